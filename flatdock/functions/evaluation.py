@@ -1,0 +1,31 @@
+"""Helpers that control how often, and for which rows, a costly expression is evaluated."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` as a column that later filters read instead of computing it again.
+
+    Catalyst copies a projected expression into every filter that it pushes past the projection,
+    which would parse a line once per condition. It pushes nothing past a generator's output.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, evaluating ``value`` a single time however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
+    """The value of the first (condition, value) pair whose condition holds, else null."""
+    cases = list(cases)
+    if not cases:
+        return F.lit(None)
+    return reduce(lambda chain, case: chain.when(*case), cases[1:], F.when(*cases[0]))
