@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatdock.functions.evaluation import with_evaluated
-from flatdock.functions.tokens import split_lines, split_tokens
+from flatdock.functions.tokens import count_tokens, split_lines
 
 CANDIDATES = ("|", ",", ";", "\t")
 
@@ -20,7 +20,7 @@ def detect_delimiters(files: DataFrame, candidates: Sequence[str] = CANDIDATES)
     candidate. A file in which no candidate splits any line gets nulls and a support of 0.
     """
     line, width = F.col("line"), F.col("token_count")
-    widths = [F.when(line.contains(mark), F.array_size(split_tokens(line, mark))) for mark in candidates]
+    widths = [F.when(line.contains(mark), count_tokens(line, mark)) for mark in candidates]
     lines = files.select("file_id", F.explode_outer(split_lines(F.col("file_text"))).alias("line"))
     vote = F.struct("count", width, (-F.col("candidate")).alias("precedence"))
     return (

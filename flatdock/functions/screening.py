@@ -1,0 +1,42 @@
+"""A quick test that spares most records the work of being split when only faults are wanted."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from flatdock.functions.tokens import delimiter_pattern
+from flatdock.schema import Field, RecordSchema
+
+# Numbers too short to leave the range of their type.
+_PLAIN_DECIMAL = r"-?[0-9]{1,30}(?:\.[0-9]*)?"
+_PLAIN_NUMBERS = {
+    "int": "-?[0-9]{1,9}",
+    "long": "-?[0-9]{1,18}",
+    "float": _PLAIN_DECIMAL,
+    "double": _PLAIN_DECIMAL,
+}
+_NUMBER_CHARACTERS = "-.0123456789"
+
+
+def surely_loadable(record: Column, schema: RecordSchema, delimiter: str, keep: str) -> Column:
+    """True only for records that load. False says nothing: such a record needs a full parse.
+
+    One match tells that the record is well formed, has few or no surplus tokens, and holds plain
+    numbers where the schema wants numbers.
+    """
+    mark = delimiter_pattern(delimiter)
+    if delimiter in _NUMBER_CHARACTERS:
+        return F.lit(False)
+    any_token = f'(?>(?:"[^"]*")++|(?!")[^{mark}]*)'
+
+    def token(field: Field) -> str:
+        if not field.numeric:
+            return any_token
+        number = _PLAIN_NUMBERS[field.type]
+        return f'(?>"{number}"|{number}|""|)' if field.optional else f'(?>"{number}"|{number})'
+
+    fields = mark.join(map(token, schema.fields))
+    if keep == "left":
+        return record.rlike(rf"\A{fields}(?:{mark}{any_token})*+\z")
+    return record.rlike(rf"\A(?:{any_token}{mark}){{0,3}}?{fields}\z")

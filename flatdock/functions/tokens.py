@@ -11,6 +11,8 @@ whatever the length of a record.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,9 +21,6 @@ from flatdock.functions.evaluation import bind
 DELIMITER = "|"
 QUOTE = '"'
 
-# Read as a series of these runs, a quoted token needs no rule for doubled quotes.
-_QUOTED_RUN = '(?:"[^"]*")'
-
 
 def is_delimiter(delimiter: str | None) -> bool:
     """Whether records can be split at this text: one character, not a quote or a line end."""
@@ -64,20 +63,32 @@ def split_tokens(record: Column, delimiter: str = DELIMITER) -> Column:
     Most records have no quotes, or a pair around every token and no others. Those need only a
     plain split, which is several times faster than the general pattern.
     """
-    bare = replace_text(record, QUOTE, "")
-    requoted = F.concat(F.lit(QUOTE), replace_text(bare, delimiter, f'"{delimiter}"'), F.lit(QUOTE))
-    return F.when(
-        ~record.contains(QUOTE) | (requoted == record), F.split(bare, delimiter_pattern(delimiter))
-    ).otherwise(_split_quoted(record, delimiter))
+    plain = F.split(replace_text(record, QUOTE, ""), delimiter_pattern(delimiter))
+    general = _with_raw_tokens(record, delimiter, lambda raw: F.transform(raw, unquote))
+    return F.when(_is_plain(record, delimiter), plain).otherwise(general)
+
+
+def count_tokens(record: Column, delimiter: str = DELIMITER) -> Column:
+    """The size of :func:`split_tokens`, without making the tokens of a plain record."""
+    delimiter_bytes = F.octet_length(record) - F.octet_length(replace_text(record, delimiter, ""))
+    plain = (delimiter_bytes / len(delimiter.encode())).cast("int") + 1
+    general = _with_raw_tokens(record, delimiter, F.array_size)
+    return F.when(_is_plain(record, delimiter), plain).otherwise(general)
 
 
-def _split_quoted(record: Column, delimiter: str) -> Column:
+def _is_plain(record: Column, delimiter: str) -> Column:
+    seams = replace_text(replace_text(record, QUOTE, ""), delimiter, f'"{delimiter}"')
+    return ~record.contains(QUOTE) | (F.concat(F.lit(QUOTE), seams, F.lit(QUOTE)) == record)
+
+
+def _with_raw_tokens(record: Column, delimiter: str, use: Callable[[Column], Column]) -> Column:
     mark = delimiter_pattern(delimiter)
-    # A faulty quoted token matches only as a lone quote, which no sound token can be.
-    token = f'{mark}({_QUOTED_RUN}++(?![^{mark}])|"|[^{mark}]*)'
+    # Read as a series of quoted runs, a token needs no rule for doubled quotes. A faulty one
+    # matches only as a lone quote, which no sound token can be.
+    token = f'{mark}((?:"[^"]*")++(?![^{mark}])|"|[^{mark}]*)'
     return bind(
         F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(token), 1),
-        lambda raw: F.when(~F.array_contains(raw, QUOTE), F.transform(raw, unquote)),
+        lambda raw: F.when(~F.array_contains(raw, QUOTE), use(raw)),
     )
 
 
@@ -87,25 +98,6 @@ def unquote(token: Column) -> Column:
     return F.when(token.startswith(QUOTE), replace_text(inner, '""', QUOTE)).otherwise(token)
 
 
-def ends_in_quotes(line: Column, delimiter: str = DELIMITER, *, continued: bool = False) -> Column:
-    """Whether a quoted token is open at the end of a line.
-
-    ``continued`` says that the line begins inside a token that an earlier line left open.
-    """
-    mark = delimiter_pattern(delimiter)
-    left_open = rf'\A(?:{_QUOTED_RUN}*+(?!")[^{mark}]*+{mark})*+{_QUOTED_RUN}*+"'
-    text = F.concat(F.lit(QUOTE), line) if continued else line
-    # After an ordinary character, a final quote either closes a token or is plain text.
-    surely_closed = line.endswith(QUOTE) & ~(
-        line.endswith('""') | line.endswith(delimiter + QUOTE) | (line == QUOTE)
-    )
-    return (
-        F.when(surely_closed, False)
-        .when(line.contains(QUOTE), text.rlike(left_open))
-        .otherwise(continued)
-    )
-
-
 def align(tokens: Column, width: int | Column, keep: str = "right") -> Column:
     """The last (``keep="right"``) or first (``"left"``) ``width`` tokens; null if too few."""
     return F.when(F.array_size(tokens) >= width, F.slice(tokens, _first_place(width, keep), width))

@@ -26,7 +26,7 @@ def with_batch_context(lines: DataFrame, delimiter: str = DELIMITER) -> DataFram
     return with_running(lines, lines=count_of(F.lit(True)), batch=latest_of(name)).select(
         *lines.columns,
         F.col("lines_before").alias("line_no"),
-        F.col("batch_before.value").alias("batch_name"),
+        F.col("batch_before").alias("batch_name"),
     )
 
 

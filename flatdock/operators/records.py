@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatdock.functions.evaluation import with_evaluated
+from flatdock.functions.evaluation import bind
 from flatdock.functions.tokens import DELIMITER, QUOTE, split_records
 from flatdock.operators.blocks import (
     BLOCK,
@@ -50,7 +50,7 @@ def assemble_records(
     )
     placed = join_blocks(
         blocks,
-        _resolve(_summarise_texts(blocks, delimiter), bits[1:]),
+        _resolve(_summarise_texts(blocks, delimiter, bits[1:]), bits[1:]),
         *("_continued", "_open", "_starts_before", "file_records", "_file_open"),
     )
 
@@ -83,19 +83,30 @@ def _split_blocks(placed: DataFrame, delimiter: str) -> DataFrame:
     ).withColumn("record_no", F.expr("_starts_before + _index - int(_continued)"))
 
 
-def _summarise_texts(blocks: DataFrame, delimiter: str) -> DataFrame:
-    """Each block as a step. Only a record that is still open keeps the block's last line end."""
-    cases = F.struct(
-        split_records(F.col("_text"), delimiter).alias("fresh"),
-        split_records(F.concat(F.lit(QUOTE), "_text"), delimiter).alias("continued"),
-    )
-    return with_evaluated(blocks, "records", cases).selectExpr(
-        "file_id",
-        "_block AS _pos",
-        "endswith(element_at(records.fresh, -1), '\n') AS _open_if_fresh",
-        "endswith(element_at(records.continued, -1), '\n') AS _open_if_continued",
-        "size(records.fresh) AS _starts_if_fresh",
-        "size(records.continued) - 1 AS _starts_if_continued",
+def _summarise_texts(blocks: DataFrame, delimiter: str, bits: Sequence[int]) -> DataFrame:
+    """Each block as a step. Only a record that is still open keeps the block's last line end.
+
+    The outcomes cross the next level's shuffle as one array. Catalyst cannot prune that, so all
+    branches of the plan share the shuffle, and no text is split twice for its summary.
+    """
+
+    def outcome(text: Column) -> Column:
+        return bind(
+            split_records(text, delimiter),
+            lambda found: F.array(F.size(found), F.element_at(found, -1).endswith("\n").cast("int")),
+        )
+
+    both = F.concat(outcome(F.col("_text")), outcome(F.concat(F.lit(QUOTE), "_text")))
+    return (
+        blocks.select("file_id", F.col("_block").alias("_pos"), both.alias("outcomes"))
+        .repartition("file_id", *(F.shiftright("_pos", level) for level in bits[:1]))
+        .selectExpr(
+            *("file_id", "_pos"),
+            "outcomes[0] AS _starts_if_fresh",
+            "outcomes[1] = 1 AS _open_if_fresh",
+            "outcomes[2] - 1 AS _starts_if_continued",
+            "outcomes[3] = 1 AS _open_if_continued",
+        )
     )
 
 
@@ -115,7 +126,8 @@ def _resolve(steps: DataFrame, bits: Sequence[int]) -> DataFrame:
     Adds ``_continued``, ``_open``, ``_starts`` and ``_starts_before``, and for the whole file
     ``file_records`` and ``_file_open``.
     """
-    steps = in_blocks(steps, bits)
+    flips = F.expr("int(_open_if_fresh AND NOT _open_if_continued)")
+    steps = in_blocks(steps, bits).withColumn("_flips", flips)
     if bits:
         steps = join_blocks(
             steps,
@@ -150,9 +162,8 @@ def _trace(steps: DataFrame) -> DataFrame:
     of all earlier flips, and ``_settled`` the last settled state with its own parity taken out.
     """
     earlier = earlier_in_block()
-    flips = F.expr("count_if(_open_if_fresh AND NOT _open_if_continued)")
     settled = F.expr("if(_open_if_fresh = _open_if_continued, _open_if_fresh != _flipped, NULL)")
-    return steps.withColumn("_flipped", flips.over(earlier) % 2 == 1).withColumn(
+    return steps.withColumn("_flipped", F.sum("_flips").over(earlier) % 2 == 1).withColumn(
         "_settled", F.last(settled, ignorenulls=True).over(earlier)
     )
 

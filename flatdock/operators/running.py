@@ -21,7 +21,7 @@ from flatdock.operators.blocks import (
 
 @dataclass(frozen=True)
 class Measure:
-    """A value per line, its aggregate over many lines, and the way to merge two aggregates."""
+    """A value per line, its aggregate over many lines, and how two aggregates in a row merge."""
 
     value: Column
     aggregate: Callable[[str], Column]
@@ -34,9 +34,12 @@ def count_of(condition: Column) -> Measure:
 
 
 def latest_of(value: Column) -> Measure:
-    """The last non-null ``value``, as a struct of ``line_pos`` and ``value``."""
-    found = F.when(value.isNotNull(), F.struct("line_pos", value.alias("value")))
-    return Measure(found, F.max, F.greatest)
+    """The last ``value`` that is not null."""
+    return Measure(
+        value,
+        lambda name: F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_pos"))),
+        lambda earlier, later: F.coalesce(later, earlier),
+    )
 
 
 def with_running(lines: DataFrame, /, **measures: Measure) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from flatdock.functions.evaluation import first_match
 from flatdock.operators.conform import REASONS, loadable
 from flatdock.operators.lookup import Lookup
-from flatdock.plans.jobs import settle_bad_records
-from flatdock.plans.layouts import Parser
+from flatdock.plans.layouts import Layout
 from flatdock.sinks.avro import write_avro
 
 
@@ -41,7 +40,7 @@ def judge_files(parsed: DataFrame, max_bad_percent: float = 0) -> DataFrame:
 
 def load_accepted_files(
     lines: DataFrame,
-    parse: Parser,
+    layout: Layout,
     target: str,
     *carry: str,
     max_bad_percent: float = 0,
@@ -54,14 +53,14 @@ def load_accepted_files(
     No row of a refused file reaches the target. ``quarantine`` receives the bad lines of accepted
     files, and ``refusals`` the first bad line of each refused one.
     """
-    verdicts = Lookup(judge_files(parse(lines), max_bad_percent))
+    verdicts = Lookup(judge_files(layout.judge(lines), max_bad_percent))
     judged = verdicts.join(lines, "inner")
     if refusals is not None:
         first_faults = judged.where("NOT accepted AND line_pos = first_bad_pos")
         columns = [*lines.columns, F.col("first_reason").alias("reason"), "bad_lines"]
         write_avro(first_faults.select(columns), refusals, mode)
-    parsed = parse(judged.where("accepted").select(lines.columns))
+    accepted = judged.where("accepted").select(lines.columns)
     if quarantine is not None:
-        settle_bad_records(parsed, quarantine, mode)
-    write_avro(loadable(parsed, *carry), target, mode)
+        write_avro(layout.rejects(accepted), quarantine, mode)
+    write_avro(loadable(layout.parse(accepted), *carry), target, mode)
     return verdicts.facts

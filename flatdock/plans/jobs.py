@@ -28,12 +28,7 @@ from flatdock.functions.markers import MARKERS
 from flatdock.functions.tokens import DELIMITER
 from flatdock.operators.conform import loadable, rejected, slim
 from flatdock.operators.edges import drop_first_lines
-from flatdock.plans.layouts import (
-    parse_by_header_names,
-    parse_headed,
-    parse_marked,
-    parse_positional,
-)
+from flatdock.plans.layouts import HeaderLayout, MarkerLayout, NamedHeaderLayout, PositionLayout
 from flatdock.schema import RecordSchema
 from flatdock.sinks.avro import saved, write_avro
 from flatdock.sources.schemas import read_schema
@@ -71,12 +66,11 @@ def run_marker_job(
     quarantine: str | None = None,
 ) -> DataFrame:
     """Load the lines that start with none of the ``markers``, without surplus leading columns."""
-    record_schema = read_schema(spark, schema)
+    layout = MarkerLayout(read_schema(spark, schema), delimiter, markers, keep)
     _check_apart(spark, source, target, quarantine)
     lines = _read_source(spark, source, source_format)
-    parsed = parse_marked(lines, record_schema, delimiter=delimiter, markers=markers, keep=keep)
-    settle_bad_records(parsed, quarantine, mode)
-    return saved(loadable(parsed), target, mode, single_file=single_file)
+    settle_bad_records(layout.rejects(lines), quarantine, mode)
+    return saved(loadable(layout.parse(lines)), target, mode, single_file=single_file)
 
 
 def run_position_job(
@@ -99,20 +93,12 @@ def run_position_job(
 
     ``keep`` is the side whose columns stay when a record has more than the schema.
     """
-    record_schema = read_schema(spark, schema)
+    layout = PositionLayout(read_schema(spark, schema), delimiter, head, tail, keep, multiline)
     _check_apart(spark, source, target, quarantine)
-    parsed = parse_positional(
-        _read_source(spark, source, source_format, verbatim=multiline),
-        record_schema,
-        head=head,
-        tail=tail,
-        delimiter=delimiter,
-        keep=keep,
-        multiline=multiline,
-    )
-    # Assembled records come out of a shuffle, which two passes should not both pay for.
+    parsed = layout.parse(_read_source(spark, source, source_format, verbatim=multiline))
+    # Assembled records come out of a shuffle, which the two passes should not both pay for.
     with cached(slim(parsed, "record_text")) if multiline else nullcontext(parsed) as records:
-        settle_bad_records(records, quarantine, mode)
+        settle_bad_records(rejected(records), quarantine, mode)
         return saved(loadable(records), target, mode, single_file=single_file)
 
 
@@ -142,18 +128,18 @@ def run_header_job(
     _check_apart(spark, source, target, quarantine)
     lines = _read_source(spark, source, source_format)
     if by_name:
-        parsed = parse_by_header_names(lines, record_schema, delimiter=delimiter)
+        layout = NamedHeaderLayout(record_schema, delimiter)
     else:
-        body = lines.where("line_pos > 0") if source_format == "text" else drop_first_lines(lines)
-        parsed = parse_headed(body, record_schema, delimiter=delimiter, strict=strict)
+        layout = HeaderLayout(record_schema, delimiter, strict)
+        lines = lines.where("line_pos > 0") if source_format == "text" else drop_first_lines(lines)
+    parsed = layout.parse(lines)
     if strict or quarantine:
-        settle_bad_records(parsed, quarantine, mode)
+        settle_bad_records(rejected(parsed), quarantine, mode)
     return saved(loadable(parsed), target, mode, single_file=single_file)
 
 
-def settle_bad_records(parsed: DataFrame, quarantine: str | None, mode: str = "overwrite") -> None:
+def settle_bad_records(bad: DataFrame, quarantine: str | None, mode: str = "overwrite") -> None:
     """Write the bad records to the quarantine; without one, raise if there is any."""
-    bad = rejected(parsed)
     if quarantine is not None:
         write_avro(bad, quarantine, mode)
     elif not bad.isEmpty():

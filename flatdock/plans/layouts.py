@@ -1,115 +1,158 @@
-"""The three file layouts: which records are data, and which tokens are the fields.
-
-Each function turns lines into a parsed frame, as :mod:`flatdock.operators.conform` defines it.
-"""
+"""The file layouts: which records are data, and which of their tokens are the fields."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatdock.functions.markers import MARKERS, has_marker, header_names
+from flatdock.functions.screening import surely_loadable
 from flatdock.functions.tokens import DELIMITER
-from flatdock.operators.conform import conform, conform_leniently, with_tokens
+from flatdock.operators.conform import conform, conform_leniently, rejected, with_tokens
 from flatdock.operators.edges import check_counts, first_lines, survives_trim, trim_lines
 from flatdock.operators.lookup import Lookup
 from flatdock.operators.records import assemble_records
 from flatdock.schema import RecordSchema
 
-# One of the functions below with its schema and options filled in.
-Parser = Callable[[DataFrame], DataFrame]
-
 # The reason of a line that is neither loaded nor rejected.
 MARKED = "marked"
 
 
-def parse_marked(
-    lines: DataFrame,
-    schema: RecordSchema,
-    *,
-    delimiter: str = DELIMITER,
-    markers: Sequence[str] = MARKERS,
-    keep: str = "right",
-    with_marked: bool = False,
-) -> DataFrame:
-    """Marker layout: every line that starts with no marker is a data record.
+@dataclass(frozen=True)
+class Layout(ABC):
+    schema: RecordSchema
+    delimiter: str = DELIMITER
+
+    @abstractmethod
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """The data records as a parsed frame, which :mod:`flatdock.operators.conform` defines."""
+
+    def judge(self, lines: DataFrame) -> DataFrame:
+        """Like :meth:`parse`, for callers that need no tokens or values of the good records."""
+        return self.parse(lines).drop("record")
+
+    def rejects(self, lines: DataFrame) -> DataFrame:
+        """Just the bad records."""
+        return rejected(self.parse(lines))
+
+
+@dataclass(frozen=True)
+class MarkerLayout(Layout):
+    """Every line that starts with none of the ``markers`` is a data record.
 
-    Lines are independent, so this needs no shuffle and works on a stream. ``with_marked`` keeps
-    the other lines too, with the reason ``marked``.
+    Lines are independent, so this layout needs no shuffle and works on a stream.
     """
-    marked = has_marker(F.col("line"), markers)
-    if not with_marked:
-        return conform(with_tokens(lines.where(~marked), delimiter), schema, keep)
-    parsed = conform(with_tokens(lines, delimiter), schema, keep)
-    return parsed.withColumn("reason", F.when(marked, MARKED).otherwise(F.col("reason")))
-
-
-def parse_lines(lines: DataFrame, schema: RecordSchema, delimiter: str = DELIMITER) -> DataFrame:
-    """Files without header or trailer: every line is a data record."""
-    return parse_marked(lines, schema, delimiter=delimiter, markers=())
-
-
-def parse_positional(
-    lines: DataFrame,
-    schema: RecordSchema,
-    *,
-    head: int = 0,
-    tail: int = 0,
-    delimiter: str = DELIMITER,
-    keep: str = "right",
-    multiline: bool = True,
-) -> DataFrame:
-    """Position layout: all but the first ``head`` and last ``tail`` records of a file are data.
+
+    markers: Sequence[str] = MARKERS
+    keep: str = "right"
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        return self._conform(lines.where(~self._marked()))
+
+    def parse_all(self, lines: DataFrame) -> DataFrame:
+        """Like :meth:`parse`, but marker lines stay, with the reason ``marked``."""
+        reason = F.when(self._marked(), MARKED).otherwise(F.col("reason"))
+        return self._conform(lines).withColumn("reason", reason)
+
+    def judge(self, lines: DataFrame) -> DataFrame:
+        """The reasons of :meth:`parse_all`, found by splitting only the doubtful lines."""
+        doubtful = F.col("_doubtful")
+        lines = lines.withColumn("_doubtful", self.is_doubtful())
+        return (
+            self._conform(lines, F.when(doubtful, F.col("line")))
+            .withColumn("reason", F.when(doubtful, F.col("reason")).when(self._marked(), MARKED))
+            .drop("_doubtful", "record")
+        )
+
+    def rejects(self, lines: DataFrame) -> DataFrame:
+        return super().rejects(lines.where(self.is_doubtful()))
+
+    def is_doubtful(self) -> Column:
+        """Whether a line is data that a quick test cannot vouch for. All bad lines are."""
+        sure = surely_loadable(F.col("line"), self.schema, self.delimiter, self.keep)
+        return ~self._marked() & ~sure
+
+    def _conform(self, lines: DataFrame, text: Column | None = None) -> DataFrame:
+        return conform(with_tokens(lines, self.delimiter, text), self.schema, self.keep)
+
+    def _marked(self) -> Column:
+        return has_marker(F.col("line"), self.markers)
+
+
+@dataclass(frozen=True)
+class PositionLayout(Layout):
+    """All but the first ``head`` and last ``tail`` records of a file are data.
 
     A file with no more records than that keeps them all. Quoted tokens may span lines; where
     they are known not to, ``multiline=False`` saves shuffling the text.
     """
-    check_counts(head, tail)
-    if not multiline:
-        return conform(with_tokens(trim_lines(lines, head, tail), delimiter), schema, keep)
-    records = assemble_records(lines, delimiter)
-    if head or tail:
-        records = records.where(survives_trim(F.col("record_no"), F.col("file_records"), head, tail))
-    # The later pieces of a record that never closes are malformed, whatever they look like.
-    text = F.when(F.col("runaway").isNull(), F.col("record_text"))
-    return conform(with_tokens(records.drop("file_records"), delimiter, text), schema, keep)
-
-
-def parse_headed(
-    body: DataFrame, schema: RecordSchema, *, delimiter: str = DELIMITER, strict: bool = False
-) -> DataFrame:
-    """Header layout: the non-empty lines below the header are data, bound by position.
-
-    ``body`` holds the lines without each file's first.
+
+    head: int = 0
+    tail: int = 0
+    keep: str = "right"
+    multiline: bool = True
+
+    def __post_init__(self) -> None:
+        check_counts(self.head, self.tail)
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        if self.multiline:
+            # The later pieces of a record that never closes are malformed, however they look.
+            text = F.when(F.col("runaway").isNull(), F.col("record_text"))
+            records = with_tokens(self._data_records(lines), self.delimiter, text)
+        else:
+            records = with_tokens(trim_lines(lines, self.head, self.tail), self.delimiter)
+        return conform(records, self.schema, self.keep)
+
+    def _data_records(self, lines: DataFrame) -> DataFrame:
+        records = assemble_records(lines, self.delimiter)
+        is_data = survives_trim(F.col("record_no"), F.col("file_records"), self.head, self.tail)
+        return records.where(is_data).drop("file_records")
+
+
+@dataclass(frozen=True)
+class HeaderLayout(Layout):
+    """The non-empty lines below the header are data, with columns bound by position.
+
+    It takes the lines without each file's first, which a caller may know more cheaply than
+    :func:`flatdock.operators.edges.drop_first_lines` can find it.
     """
-    return conform_leniently(with_tokens(body.where("line != ''"), delimiter), schema, strict=strict)
 
+    strict: bool = False
 
-def parse_by_header_names(
-    lines: DataFrame, schema: RecordSchema, *, delimiter: str = DELIMITER
-) -> DataFrame:
-    """Header layout, with each field bound to the leftmost column that its file names so.
+    def parse(self, lines: DataFrame) -> DataFrame:
+        records = with_tokens(lines.where("line != ''"), self.delimiter)
+        return conform_leniently(records, self.schema, strict=self.strict)
 
-    A field that the header lacks is null. A header that names no field at all, such as a title,
-    leaves the binding by position.
+
+@dataclass(frozen=True)
+class NamedHeaderLayout(Layout):
+    """Like :class:`HeaderLayout`, but each field takes the leftmost column of its name.
+
+    It takes whole files. A field that the header lacks is null. A header that names no field at
+    all, such as a title, leaves the binding by position.
     """
-    names = F.col("_names")
-    places = [F.nullifzero(F.array_position(names, name.lower())) for name in schema.names]
-    unnamed = F.coalesce(*places).isNull()
-    columns = {
-        f"_column_{number}": F.when(unnamed, number).otherwise(place).cast("int")
-        for number, place in enumerate(places, start=1)
-    }
-    bindings = (
-        first_lines(lines)
-        .withColumn("_names", header_names(F.col("line"), delimiter))
-        .withColumns(columns)
-        .select("file_id", F.col("line_pos").alias("_header_pos"), *columns)
-    )
-    body = Lookup(bindings).join(lines, "inner").where("line_pos > _header_pos AND line != ''")
-    parsed = conform_leniently(
-        with_tokens(body, delimiter), schema, columns=[F.col(name) for name in columns]
-    )
-    return parsed.drop("_header_pos", *columns)
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        names = F.col("_names")
+        places = [F.nullifzero(F.array_position(names, name.lower())) for name in self.schema.names]
+        unnamed = F.coalesce(*places).isNull()
+        columns = {
+            f"_column_{number}": F.when(unnamed, number).otherwise(place).cast("int")
+            for number, place in enumerate(places, start=1)
+        }
+        bindings = (
+            first_lines(lines)
+            .withColumn("_names", header_names(F.col("line"), self.delimiter))
+            .withColumns(columns)
+            .select("file_id", F.col("line_pos").alias("_header_pos"), *columns)
+        )
+        body = Lookup(bindings).join(lines, "inner").where("line_pos > _header_pos AND line != ''")
+        parsed = conform_leniently(
+            with_tokens(body, self.delimiter), self.schema, columns=list(map(F.col, columns))
+        )
+        return parsed.drop("_header_pos", *columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flatdock.operators.conform import loadable
 from flatdock.operators.lookup import Lookup
-from flatdock.plans.layouts import Parser
+from flatdock.plans.layouts import MarkerLayout
 from flatdock.sinks.versioned import Batch, VersionedTable, data_file
 from flatdock.storage import cached
 
@@ -83,7 +83,7 @@ def apply_deliveries(
     superseded: VersionedTable,
     lines: DataFrame,
     notices: DataFrame,
-    parse: Parser,
+    layout: MarkerLayout,
 ) -> None:
     """Add whole files to a table, and withdraw the files that any notice says are replaced.
 
@@ -100,7 +100,7 @@ def apply_deliveries(
         .agg(F.every("is_current").alias("is_current"))
     )
     current_lines = affected.join(lines, "inner").where("is_current").select(lines.columns)
-    rows = loadable(parse(current_lines), *ARRIVAL)
+    rows = loadable(layout.parse(current_lines), *ARRIVAL)
     table.rewrite(
         affected.facts.select("file_id"),
         lambda stored: rows.unionByName(affected.join(stored, "left_anti")),

@@ -9,23 +9,25 @@ from pyspark.sql import functions as F
 
 from flatdock.functions.markers import DATA, has_type
 from flatdock.functions.tokens import DELIMITER
-from flatdock.operators.conform import REASONS, conform, loadable, with_tokens
+from flatdock.operators.conform import conform, loadable, with_tokens
 from flatdock.operators.running import number_lines
+from flatdock.plans.layouts import MarkerLayout
 from flatdock.schema import RecordSchema
 from flatdock.sinks.avro import append_once, data_files, read_avro, swap_in
 from flatdock.storage import checkpoint
 
 
-def locate_bad_lines(parsed: DataFrame) -> DataFrame:
-    """The bad lines with their ``line_no``, ``reason`` and ``token_count``.
+def locate_bad_lines(lines: DataFrame, layout: MarkerLayout) -> DataFrame:
+    """The bad lines with their ``line_no`` in the file, their ``reason`` and ``token_count``.
 
-    ``parsed`` must hold every line of its files, since all of them count for the numbers. The
-    text of the good ones is dropped before the shuffle.
+    All lines count for the numbers, but only the doubtful take their text into the shuffle.
     """
-    bad = F.col("reason").isin(*REASONS)
-    fault = F.struct("line", "reason", F.array_size("tokens").alias("token_count"))
-    lines = parsed.select("file_id", "line_pos", F.when(bad, fault).alias("fault"))
-    return number_lines(lines).where("fault IS NOT NULL").select("file_id", "line_no", "fault.*")
+    numbered = number_lines(lines.withColumn("line", F.when(layout.is_doubtful(), F.col("line"))))
+    return (
+        layout.parse(numbered.where("line IS NOT NULL"))
+        .where("reason IS NOT NULL")
+        .select("file_id", "line_no", "line", "reason", F.array_size("tokens").alias("token_count"))
+    )
 
 
 def replay_quarantine(

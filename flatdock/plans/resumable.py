@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatdock.operators.conform import loadable, rejected
 from flatdock.operators.lookup import Lookup
-from flatdock.plans.layouts import Parser
+from flatdock.plans.layouts import Layout
 from flatdock.sinks.avro import append_once
 from flatdock.storage import Storage
 
@@ -25,7 +25,7 @@ class ResumableLoad:
     def __init__(
         self,
         spark: SparkSession,
-        parse: Parser,
+        layout: Layout,
         target: str,
         ledger: str,
         *,
@@ -33,7 +33,7 @@ class ResumableLoad:
         quarantine: str | None = None,
     ):
         self.spark = spark
-        self.parse = parse
+        self.layout = layout
         self.target = target
         self.carry = carry
         self.quarantine = quarantine
@@ -52,7 +52,7 @@ class ResumableLoad:
         run = self._open_run() or self._plan(lines)
         load_id = self._ledger.read_text(f"{run}/_PLANNED")
         files = Lookup(self._files_of([run], lines))
-        parsed = self.parse(files.join(lines, "left_semi"))
+        parsed = self.layout.parse(files.join(lines, "left_semi"))
         if self.quarantine is not None:
             append_once(rejected(parsed), self.quarantine, load_id)
         append_once(loadable(parsed, *self.carry), self.target, load_id)

@@ -24,7 +24,7 @@ from flatdock.operators.conform import (
     with_tokens,
 )
 from flatdock.operators.lineage import with_notices
-from flatdock.plans.layouts import parse_lines, parse_marked
+from flatdock.plans.layouts import MarkerLayout
 from flatdock.schema import RecordSchema
 
 
@@ -39,13 +39,13 @@ def audit_marker_load(lines: DataFrame, schema: RecordSchema) -> DataFrame:
         "loaded": reason.isNull(),
     }
     counts = (F.count_if(holds).alias(f"{name}_lines") for name, holds in outcomes.items())
-    parsed = parse_marked(lines, schema, with_marked=True)
-    return parsed.groupBy("file_id").agg(F.count("*").alias("line_count"), *counts)
+    judged = MarkerLayout(schema).judge(lines)
+    return judged.groupBy("file_id").agg(F.count("*").alias("line_count"), *counts)
 
 
 def find_false_drops(lines: DataFrame, schema: RecordSchema) -> DataFrame:
     """Sound records that the marker rule drops because their first value begins with H or T."""
-    dropped = parse_lines(lines.where(has_marker(F.col("line"))), schema)
+    dropped = conform(with_tokens(lines.where(has_marker(F.col("line")))), schema)
     tokens = F.col("tokens")
     is_control = has_type(tokens, HEADER) | has_type(tokens, TRAILER)
     return loadable(dropped.where(~is_control), "file_id", "line_pos")
@@ -92,7 +92,8 @@ def sender_quality(
     announced = with_notices(lines, deliveries.withColumns(facts), "sender", *facts)
     late = F.col("record")[time_field] < F.col("late_before")
     return (
-        parse_marked(announced, schema, with_marked=True)
+        MarkerLayout(schema)
+        .parse_all(announced)
         .groupBy("sender", "arrival_date")
         .agg(
             F.count_distinct("file_id").alias("file_count"),

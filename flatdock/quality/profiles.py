@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatdock.functions.decode import empty_as_null, has_failed
-from flatdock.functions.tokens import field_tokens
+from flatdock.functions.tokens import count_tokens, field_tokens
 from flatdock.operators.conform import conform, wide_enough
 from flatdock.operators.edges import first_rows
 from flatdock.schema import RecordSchema
@@ -21,7 +21,7 @@ _MERGE_GROUPS = 256
 
 def count_widths(records: DataFrame, *by: str) -> DataFrame:
     """The records and files of each ``token_count``, which is null for malformed records."""
-    return records.groupBy(*by, F.array_size("tokens").alias("token_count")).agg(
+    return records.groupBy(*by, count_tokens(F.col("line")).alias("token_count")).agg(
         F.count("*").alias("record_count"), F.count_distinct("file_id").alias("file_count")
     )
 

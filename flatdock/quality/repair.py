@@ -22,6 +22,7 @@ from flatdock.functions.markers import DATA, HEADER, TRAILER, has_type
 from flatdock.functions.tokens import (
     DELIMITER,
     QUOTE,
+    count_tokens,
     delimiter_pattern,
     replace_text,
     split_tokens,
@@ -31,9 +32,9 @@ from flatdock.operators.conform import REASONS, conform
 from flatdock.operators.lookup import Lookup
 from flatdock.operators.records import join_in_order
 from flatdock.operators.running import latest_of, with_running
-from flatdock.plans.layouts import parse_marked
+from flatdock.plans.layouts import MarkerLayout
 from flatdock.schema import RecordSchema
-from flatdock.storage import checkpoint
+from flatdock.storage import cached, checkpoint
 
 LINE_BREAK = "line_break"
 BACKSLASH_ESCAPE = "backslash_escape"
@@ -48,7 +49,8 @@ def repair_records(lines: DataFrame, schema: RecordSchema, delimiter: str = DELI
     ``complete`` (false if values were lost) and the schema's fields. No line is used twice, and
     none that the job loads.
     """
-    records = _rejoin(checkpoint(_bad_lines(lines, schema, delimiter)))
+    with cached(_with_roles(lines, schema, delimiter)) as roles:
+        records = _rejoin(checkpoint(_bad_lines(roles)))
     mended = with_evaluated(records, "mended", _mend(F.col("text"), schema, delimiter))
     parsed = conform(mended.select("file_id", "line_pos", "line_count", "mended.*"), schema)
     return parsed.where("reason IS NULL").select(
@@ -58,33 +60,39 @@ def repair_records(lines: DataFrame, schema: RecordSchema, delimiter: str = DELI
     )
 
 
-def _bad_lines(lines: DataFrame, schema: RecordSchema, delimiter: str) -> DataFrame:
-    """The rejected lines, each with the ``start_pos`` of the record it may belong to.
+def _with_roles(lines: DataFrame, schema: RecordSchema, delimiter: str) -> DataFrame:
+    """The ``width`` of each good line, and the ``role`` that each rejected line could have.
 
-    A rejected line that does not begin like a record is a fragment. It belongs to the nearest
-    earlier rejected line that does, if only fragments lie between and none of them ends a record.
+    It is a ``start`` if it begins like a record, else an ``end`` if it ends like one, and else
+    a ``middle``.
     """
     line, bad = F.col("line"), F.col("reason").isin(*REASONS).eqNullSafe(True)
     mark = delimiter_pattern(delimiter)
     begins = line.rlike(rf'\A(?:(?:"[^"]*")++|{HEADER}|{DATA}|{TRAILER})(?:{mark}|\z)')
     last_value = decode_field(unquote(F.substring_index(line, delimiter, -1)), schema.fields[-1])
     ends = (line.contains(delimiter) | line.endswith(QUOTE)) & last_value.isNotNull()
-    roles = parse_marked(lines, schema, delimiter=delimiter, with_marked=True).select(
+    judged = MarkerLayout(schema, delimiter).judge(lines)
+    return judged.select(
         *("file_id", "line_pos"),
         F.when(bad, line).alias("line"),
         F.when(bad, F.when(begins, "start").when(ends, "end").otherwise("middle")).alias("role"),
-        F.when(F.col("reason").isNull(), F.array_size("tokens")).alias("width"),
+        F.when(F.col("reason").isNull(), count_tokens(line, delimiter)).alias("width"),
     )
-    boundary = F.expr("if(role <=> 'middle', NULL, role <=> 'start')")
-    return (
-        with_running(roles, start=latest_of(boundary), width=latest_of(F.col("width")))
-        .where("role IS NOT NULL")
-        .selectExpr(
-            *("file_id", "line_pos", "line", "role"),
-            "CASE WHEN role = 'start' THEN line_pos WHEN start_before.value"
-            " THEN start_before.line_pos END AS start_pos",
-            "coalesce(width_before.value, width_in_file.value) AS usual_width",
-        )
+
+
+def _bad_lines(roles: DataFrame) -> DataFrame:
+    """The rejected lines, with the ``start_pos`` of the start that only middles part them from."""
+    traced = with_running(
+        roles,
+        start=latest_of(F.expr("if(role = 'start', line_pos, NULL)")),
+        boundary=latest_of(F.expr("if(role = 'middle', NULL, line_pos)")),
+        width=latest_of(F.col("width")),
+    )
+    return traced.where("role IS NOT NULL").selectExpr(
+        *("file_id", "line_pos", "line", "role"),
+        "CASE WHEN role = 'start' THEN line_pos"
+        " WHEN start_before = boundary_before THEN start_before END AS start_pos",
+        "coalesce(width_before, width_in_file) AS usual_width",
     )
 
 

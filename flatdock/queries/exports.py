@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flatdock.operators.conform import loadable
 from flatdock.operators.records import assemble_records
 from flatdock.plans.exports import export_by_day, export_table
-from flatdock.plans.layouts import parse_marked, parse_positional
+from flatdock.plans.layouts import MarkerLayout, PositionLayout
 from flatdock.queries.landing import HEAD, TAIL, archived_posts
 from flatdock.sources.tables import read_table
 from flatdock.sources.text import read_lines, read_verbatim_lines
@@ -28,7 +28,7 @@ def roundtrip_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a wide numeric table as marked files, and load it back by the marker rule."""
     folder = work_folder(spark, "lineitem")
     schema = export_table(read_table(spark, data_dir, "lineitem"), folder)
-    return loadable(parse_marked(read_lines(spark, [folder]), schema))
+    return loadable(MarkerLayout(schema).parse(read_lines(spark, [folder])))
 
 
 def roundtrip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,4 +37,4 @@ def roundtrip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     schema = export_table(documents, folder, title="documents", multiline=True)
     lines = read_verbatim_lines(spark, [folder])
-    return loadable(parse_positional(lines, schema, head=HEAD, tail=TAIL))
+    return loadable(PositionLayout(schema, head=HEAD, tail=TAIL).parse(lines))

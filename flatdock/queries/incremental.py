@@ -11,10 +11,10 @@ from flatdock.plans.merges import ARRIVAL, apply_deliveries, merge_corrections,
 from flatdock.plans.resumable import ResumableLoad
 from flatdock.queries.landing import (
     ACCOUNT,
+    ACCOUNT_LINES,
+    FRAMED_POSTS,
+    MARKED_POSTS,
     archived_posts,
-    parse_accounts,
-    parse_framed_posts,
-    parse_posts,
     posts,
     run_of_file,
 )
@@ -35,7 +35,7 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "framed_lines")
     folder = work_folder(spark, "resume")
     target, ledger = f"{folder}/target", f"{folder}/ledger"
-    load = ResumableLoad(spark, parse_framed_posts, target, ledger, carry=["file_id", "record_no"])
+    load = ResumableLoad(spark, FRAMED_POSTS, target, ledger, carry=["file_id", "record_no"])
     load.write_rows(lines.where(run_of_file(RUNS) == 0))
     load.run(lines)
     return read_avro(spark, target)
@@ -50,7 +50,7 @@ def ingest_latest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     superseded = VersionedTable(spark, f"{folder}/superseded")
     for run in range(RUNS):
         taken = run_of_file(RUNS) == run
-        apply_deliveries(table, superseded, lines.where(taken), notices.where(taken), parse_posts)
+        apply_deliveries(table, superseded, lines.where(taken), notices.where(taken), MARKED_POSTS)
     return table.read()
 
 
@@ -64,7 +64,7 @@ def merge_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest version of each account while its versions arrive out of order."""
     lines = read_table(spark, data_dir, "account_lines")
-    versions = loadable(parse_accounts(lines), *ARRIVAL).select(*ACCOUNT.names, *ARRIVAL)
+    versions = loadable(ACCOUNT_LINES.parse(lines), *ARRIVAL).select(*ACCOUNT.names, *ARRIVAL)
     table = VersionedTable(spark, work_folder(spark, "accounts"))
     for run in range(RUNS):
         taken = versions.where(run_of_file(RUNS) == run)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatdock.operators.conform import loadable, with_tokens
-from flatdock.plans.layouts import parse_lines, parse_marked, parse_positional
+from flatdock.plans.layouts import HeaderLayout, MarkerLayout, PositionLayout
 from flatdock.sources.feeds import FeedCatalog, read_feeds
 from flatdock.sources.schemas import bundled_schema
 from flatdock.sources.tables import LINE_TABLES, read_table
@@ -20,13 +20,14 @@ ACCOUNT = bundled_schema("account")
 # The usual frame of a file: a batch header, a line of column names, and a trailer.
 HEAD, TAIL = 2, 1
 
-parse_posts = partial(parse_marked, schema=POST)
-parse_framed_posts = partial(parse_positional, schema=POST, head=HEAD, tail=TAIL)
-parse_accounts = partial(parse_lines, schema=ACCOUNT)
+MARKED_POSTS = MarkerLayout(POST)
+FRAMED_POSTS = PositionLayout(POST, head=HEAD, tail=TAIL)
+HEADED_POSTS = HeaderLayout(POST)
+ACCOUNT_LINES = MarkerLayout(ACCOUNT, markers=())
 
 
 def posts(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
-    return loadable(parse_posts(read_table(spark, data_dir, "marked_lines")), *carry)
+    return loadable(MARKED_POSTS.parse(read_table(spark, data_dir, "marked_lines")), *carry)
 
 
 def archived_posts(spark: SparkSession, data_dir: str) -> DataFrame:

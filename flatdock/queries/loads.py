@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +12,19 @@ from flatdock.operators.edges import drop_first_lines
 from flatdock.operators.lineage import first_copies, with_batch_context, with_notices
 from flatdock.plans.gated import load_accepted_files
 from flatdock.plans.jobs import run_header_job, run_marker_job, run_position_job
-from flatdock.plans.layouts import parse_by_header_names, parse_headed
+from flatdock.plans.layouts import HeaderLayout, NamedHeaderLayout
 from flatdock.plans.quarantine import locate_bad_lines, replay_quarantine
 from flatdock.queries.landing import (
     ACCOUNT,
+    ACCOUNT_LINES,
+    FRAMED_POSTS,
     HEAD,
+    HEADED_POSTS,
+    MARKED_POSTS,
     POST,
     TAIL,
     archived_posts,
     line_tables,
-    parse_accounts,
-    parse_framed_posts,
-    parse_posts,
     posts,
     stack,
 )
@@ -71,11 +71,8 @@ def ingest_marked_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_marked_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marker job with each file as an all-or-nothing load. Returns what became of each file."""
-    verdicts = load_accepted_files(
-        read_table(spark, data_dir, "marked_lines"),
-        partial(parse_posts, with_marked=True),
-        work_folder(spark, "strict"),
-    )
+    lines = read_table(spark, data_dir, "marked_lines")
+    verdicts = load_accepted_files(lines, MARKED_POSTS, work_folder(spark, "strict"))
     return verdicts.selectExpr(
         "file_id",
         "if(accepted, 'loaded', 'failed') AS status",
@@ -90,7 +87,7 @@ def ingest_headed_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "strict")
     load_accepted_files(
         drop_first_lines(read_table(spark, data_dir, "headed_lines")),
-        partial(parse_headed, schema=POST, strict=True),
+        HeaderLayout(POST, strict=True),
         f"{folder}/target",
         "file_id",
         refusals=f"{folder}/refusals",
@@ -103,7 +100,7 @@ def reject_rate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "gate")
     verdicts = load_accepted_files(
         read_table(spark, data_dir, "account_lines"),
-        parse_accounts,
+        ACCOUNT_LINES,
         f"{folder}/target",
         max_bad_percent=MAX_BAD_PERCENT,
         quarantine=f"{folder}/quarantine",
@@ -115,9 +112,9 @@ def ingest_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marked, framed and headed posts in one target that tells each row's table and file."""
     lines = line_tables(spark, data_dir)
     parsed = {
-        "marked_lines": parse_posts(lines["marked_lines"]),
-        "framed_lines": parse_framed_posts(lines["framed_lines"]),
-        "headed_lines": parse_headed(drop_first_lines(lines["headed_lines"]), POST),
+        "marked_lines": MARKED_POSTS.parse(lines["marked_lines"]),
+        "framed_lines": FRAMED_POSTS.parse(lines["framed_lines"]),
+        "headed_lines": HEADED_POSTS.parse(drop_first_lines(lines["headed_lines"])),
     }
     rows = stack({name: loadable(records, "file_id") for name, records in parsed.items()})
     return saved(rows, work_folder(spark, "layouts"))
@@ -125,7 +122,7 @@ def ingest_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_by_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header job with columns bound by name, so that reordered and missing columns load right."""
-    parsed = parse_by_header_names(read_table(spark, data_dir, "headed_lines"), POST)
+    parsed = NamedHeaderLayout(POST).parse(read_table(spark, data_dir, "headed_lines"))
     return saved(loadable(parsed, "file_id", "line_pos"), work_folder(spark, "named"))
 
 
@@ -135,7 +132,7 @@ def ingest_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = with_batch_context(read_table(spark, data_dir, "marked_lines"))
     dropped = F.slice("tokens", 1, F.array_size("tokens") - POST.width).alias("dropped_tokens")
     rows = (
-        parse_posts(with_notices(lines, deliveries, "file_path", "sender"))
+        MARKED_POSTS.parse(with_notices(lines, deliveries, "file_path", "sender"))
         .where("reason IS NULL")
         .select("file_id", "line_no", "record.*", "batch_name", dropped, "file_path", "sender")
     )
@@ -150,8 +147,8 @@ def ingest_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_marked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written quarantine of the marker job, with line numbers and reasons for the senders."""
-    parsed = parse_posts(read_table(spark, data_dir, "marked_lines"), with_marked=True)
-    return saved(locate_bad_lines(parsed), work_folder(spark, "quarantine"))
+    bad_lines = locate_bad_lines(read_table(spark, data_dir, "marked_lines"), MARKED_POSTS)
+    return saved(bad_lines, work_folder(spark, "quarantine"))
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from flatdock.functions.markers import HEADER_MARKER, TRAILER_MARKER, has_marker
 from flatdock.functions.render import render_record
-from flatdock.functions.tokens import align, split_tokens
+from flatdock.functions.tokens import align, count_tokens, split_tokens
 from flatdock.operators.conform import conform, loadable, wide_enough, with_tokens
 from flatdock.operators.edges import drop_first_lines, trim_groups, trim_lines
 from flatdock.operators.records import assemble_records
 from flatdock.operators.running import number_lines
 from flatdock.operators.whole_files import explode_lines
-from flatdock.plans.layouts import parse_headed
-from flatdock.queries.landing import ACCOUNT, HEAD, POST, TAIL, account_tokens
+from flatdock.queries.landing import ACCOUNT, HEAD, HEADED_POSTS, POST, TAIL, account_tokens
 from flatdock.sources.tables import read_table
 
 
@@ -32,7 +31,7 @@ def scan_indexed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_headed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headed files as typed rows with their places, to query them without loading them."""
     body = drop_first_lines(read_table(spark, data_dir, "headed_lines"))
-    return loadable(parse_headed(body, POST), "file_id", "line_pos")
+    return loadable(HEADED_POSTS.parse(body), "file_id", "line_pos")
 
 
 def filter_header_marker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +72,7 @@ def assemble_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
         *("file_id", "record_no"),
         F.array_size(F.split(text, "\n")).cast("bigint").alias("line_count"),
         text,
-        split_tokens(text).isNull().alias("malformed"),
+        count_tokens(text).isNull().alias("malformed"),
     )
 
 

@@ -10,7 +10,6 @@ from flatdock.discovery.feed_settings import propose_settings
 from flatdock.discovery.field_types import propose_fields, proposed_schema
 from flatdock.discovery.routing import route_files, train_router
 from flatdock.functions.markers import has_marker
-from flatdock.operators.conform import with_tokens
 from flatdock.operators.records import assemble_records
 from flatdock.quality.profiles import (
     count_widths,
@@ -32,7 +31,7 @@ def record_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     framed = assemble_records(tables["framed_lines"]).where("runaway IS NULL")
     tables["framed_lines"] = framed.withColumnRenamed("record_text", "line")
     records = stack({name: rows.select("file_id", "line") for name, rows in tables.items()})
-    return count_widths(with_tokens(records), "source_table")
+    return count_widths(records, "source_table")
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatdock.operators.conform import loadable
 from flatdock.plans.feeds import FeedFolders, feed_totals
 from flatdock.plans.merges import ARRIVAL
-from flatdock.queries.landing import archived_posts, feed_catalog, parse_accounts, parse_posts
+from flatdock.queries.landing import ACCOUNT_LINES, MARKED_POSTS, archived_posts, feed_catalog
 from flatdock.sinks.avro import read_avro
 from flatdock.sinks.versioned import VersionedTable
 from flatdock.sources.tables import TABLE_COLUMNS, read_table, table_path
@@ -25,7 +25,7 @@ def stream_ingest_marked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marker job on a stream of lines, appending each post to the target exactly once."""
     target, progress = _places(spark)
     with _stream(spark, data_dir, "marked_lines") as lines:
-        stream_load(parse_posts(lines), target, f"{target}-quarantine", progress).awaitTermination()
+        stream_load(lines, MARKED_POSTS, target, f"{target}-rejects", progress).awaitTermination()
     return read_avro(spark, target)
 
 
@@ -43,7 +43,8 @@ def stream_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     target, progress = _places(spark)
     archive = archived_posts(spark, data_dir)
     with _stream(spark, data_dir, "marked_lines") as lines:
-        stream_new_rows(loadable(parse_posts(lines)), archive, target, progress).awaitTermination()
+        posts = loadable(MARKED_POSTS.parse(lines))
+        stream_new_rows(posts, archive, target, progress).awaitTermination()
     return read_avro(spark, target)
 
 
@@ -52,7 +53,7 @@ def stream_upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     target, progress = _places(spark)
     table, order = VersionedTable(spark, target), ["updated", *ARRIVAL]
     with _stream(spark, data_dir, "account_lines") as lines:
-        versions = loadable(parse_accounts(lines), *ARRIVAL)
+        versions = loadable(ACCOUNT_LINES.parse(lines), *ARRIVAL)
         stream_upsert(versions, table, ["account_id"], order, progress).awaitTermination()
     return table.read().drop(*ARRIVAL)
 
@@ -71,7 +72,7 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     target, progress = _places(spark)
     table, deliveries = VersionedTable(spark, target), read_table(spark, data_dir, "deliveries")
     with _stream(spark, data_dir, "account_lines") as lines:
-        monitor_rejects(parse_accounts(lines), deliveries, table, progress).awaitTermination()
+        monitor_rejects(ACCOUNT_LINES.judge(lines), deliveries, table, progress).awaitTermination()
     return table.read()
 
 

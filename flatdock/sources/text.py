@@ -7,26 +7,34 @@ or ``.`` are skipped, and a byte order mark at the very start of a file is dropp
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatdock import settings
 
-Paths = str | Sequence[str]
+Paths = str | PathLike | Sequence[str | PathLike]
 
-_COMMA_OUTSIDE_BRACES = re.compile(r",(?![^{]*\})")
 # monotonically_increasing_id() keeps the row number within a task in its low 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
 
 
 def split_paths(source: Paths) -> list[str]:
     """The files, folders and globs in a comma list; ``{a,b}`` within a glob stays whole."""
-    if not isinstance(source, str):
-        return [str(path) for path in source]
-    return [path for path in _COMMA_OUTSIDE_BRACES.split(source) if path]
+    if isinstance(source, PathLike):
+        source = [source]
+    elif isinstance(source, str):
+        pieces, source = source.split(","), []
+        for piece in pieces:
+            if source and source[-1].count("{") > source[-1].count("}"):
+                source[-1] += f",{piece}"
+            elif piece:
+                source.append(piece)
+    if not source:
+        raise ValueError("The source names no path")
+    return [str(path) for path in source]
 
 
 def read_lines(spark: SparkSession, source: Paths) -> DataFrame:

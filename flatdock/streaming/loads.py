@@ -12,25 +12,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flatdock.operators.conform import loadable, rejected, slim
-from flatdock.operators.lookup import Lookup
+from flatdock import settings
+from flatdock.operators.conform import loadable
 from flatdock.plans.feeds import FeedFolders, run_feeds
+from flatdock.plans.layouts import MarkerLayout
 from flatdock.plans.merges import ARRIVAL, upsert
 from flatdock.sinks.avro import append_once, read_avro
 from flatdock.sinks.versioned import Batch, VersionedTable
 from flatdock.sources.feeds import FeedCatalog
-from flatdock.storage import Storage
+from flatdock.storage import Storage, cached
 from flatdock.streaming.runner import Progress, start_batches
 
+_BYTES_PER_HASH = 16
 
-def stream_load(parsed: DataFrame, target: str, quarantine: str, progress: Progress) -> StreamingQuery:
-    """Append the good lines of a parsed stream to an Avro target, the bad to a quarantine."""
+
+def stream_load(
+    lines: DataFrame, layout: MarkerLayout, target: str, quarantine: str, progress: Progress
+) -> StreamingQuery:
+    """Append the good lines, with their places, to an Avro target, and the bad to a quarantine."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        append_once(rejected(rows), quarantine, batch.load_id)
-        append_once(loadable(rows, *ARRIVAL), target, batch.load_id)
+        append_once(layout.rejects(rows), quarantine, batch.load_id)
+        append_once(loadable(layout.parse(rows), *ARRIVAL), target, batch.load_id)
 
-    return start_batches(slim(parsed), progress, handle)
+    return start_batches(lines, progress, handle)
 
 
 def stream_feeds(
@@ -53,13 +58,8 @@ def stream_new_rows(
         spark, known = rows.sparkSession, archive.select(rows.columns)
         if Storage(spark, target).exists():
             known = read_avro(spark, target, rows.schema).union(known)
-        # A batch is small next to all that is known. If its hashes can be broadcast, the known
-        # rows are only scanned, and just the likely matches are shuffled.
-        row_hash = F.xxhash64(*rows.columns).alias("_hash")
-        arrived = Lookup(rows.select(row_hash).distinct(), ["_hash"])
-        if arrived.is_small:
-            known = arrived.join(known.select("*", row_hash), "left_semi").drop("_hash")
-        append_once(_unseen(rows, known), target, batch.load_id)
+        with cached(rows):
+            append_once(_unseen(rows, _likely_matches(known, rows)), target, batch.load_id)
 
     return start_batches(stream, progress, handle)
 
@@ -80,6 +80,15 @@ def stream_upsert(
     return start_batches(counted, progress, handle)
 
 
+def _likely_matches(known: DataFrame, rows: DataFrame) -> DataFrame:
+    """Narrow the known rows before their shuffle, if the batch's hashes can be broadcast."""
+    if rows.count() * _BYTES_PER_HASH > settings.BROADCAST_BYTES.get(rows.sparkSession):
+        return known
+    row_hash = F.xxhash64(*rows.columns).alias("_hash")
+    hashes = F.broadcast(rows.select(row_hash))
+    return known.select("*", row_hash).join(hashes, "_hash", "left_semi").drop("_hash")
+
+
 def _unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Set difference as one aggregate, which combines copies before they are shuffled."""
     return (

@@ -55,8 +55,8 @@ def replay_table(spark: SparkSession, path: str, columns: str, batches: int) ->
     with scratch_folder(spark, "replay") as scratch:
         table = reader.parquet(path)
         if len(table.inputFiles()) < batches:
-            rows_per_file = math.ceil(table.count() / batches)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(scratch)
+            files = batches * spark.sparkContext.defaultParallelism
+            table.write.option("maxRecordsPerFile", math.ceil(table.count() / files)).parquet(scratch)
             path, table = scratch, reader.parquet(scratch)
         files_per_batch = math.ceil(len(table.inputFiles()) / batches)
         yield spark.readStream.load(path, "parquet", columns, maxFilesPerTrigger=files_per_batch)
