@@ -41,12 +41,12 @@ def conform(records: DataFrame, schema: RecordSchema, keep: str = "right") -> Da
     """
     tokens = F.col("tokens")
     decoded, any_failed = _decode(records, schema, field_tokens(tokens, schema.width, keep))
-    faults = [
-        (tokens.isNull(), MALFORMED),
-        (F.array_size(tokens) < schema.width, SHORT),
-        (any_failed, BAD_VALUE),
-    ]
-    return decoded.withColumn("reason", first_match(faults)).drop("_values")
+    short = F.array_size(tokens) < schema.width
+    faults = [(tokens.isNull(), MALFORMED), (short, SHORT), (any_failed, BAD_VALUE)]
+    # The tokens of a short record cannot be assigned to fields, so no field is to blame.
+    blamed = F.when(short, F.array()).otherwise(F.col("failed_fields"))
+    verdict = {"failed_fields": blamed, "reason": first_match(faults)}
+    return decoded.withColumns(verdict).drop("_values")
 
 
 def conform_leniently(

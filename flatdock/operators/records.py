@@ -163,7 +163,8 @@ def _trace(steps: DataFrame) -> DataFrame:
     """
     earlier = earlier_in_block()
     settled = F.expr("if(_open_if_fresh = _open_if_continued, _open_if_fresh != _flipped, NULL)")
-    return steps.withColumn("_flipped", F.sum("_flips").over(earlier) % 2 == 1).withColumn(
+    flips = F.zeroifnull(F.sum("_flips").over(earlier))
+    return steps.withColumn("_flipped", flips % 2 == 1).withColumn(
         "_settled", F.last(settled, ignorenulls=True).over(earlier)
     )
 
