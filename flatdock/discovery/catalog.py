@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,7 +38,7 @@ def check_schemas(schemas: DataFrame) -> DataFrame:
             fields = RecordSchema.parse(text).fields
         except SchemaError as error:
             return {"status": error.status, "bad_field_no": error.field_no}
-        described = [(field.name, field.type, field.column_type, field.optional) for field in fields]
+        described = [(each.name, each.type, each.column_type, each.optional) for each in fields]
         return {"status": USABLE, "fields": described}
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,6 +53,6 @@ def list_fields(schemas: DataFrame) -> DataFrame:
     """One row per field of every usable schema."""
     return (
         check_schemas(schemas)
-        .select("schema_id", F.posexplode("fields").alias("field_no", "field"))
+        .selectExpr("schema_id", "posexplode(fields) AS (field_no, field)")
         .select("schema_id", "field_no", "field.field_name", "field.column_type", "field.optional")
     )

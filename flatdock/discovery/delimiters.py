@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flatdock.functions.evaluation import with_evaluated
+from flatdock.functions.sql import literal, literals
 from flatdock.functions.tokens import count_tokens, split_lines
+from flatdock.operators.columns import summarise
 
 CANDIDATES = ("|", ",", ";", "\t")
 
@@ -19,23 +19,21 @@ def detect_delimiters(files: DataFrame, candidates: Sequence[str] = CANDIDATES)
     ``support`` is the number of those lines. Ties go to more tokens, then to the earlier
     candidate. A file in which no candidate splits any line gets nulls and a support of 0.
     """
-    line, width = F.col("line"), F.col("token_count")
-    widths = [F.when(line.contains(mark), count_tokens(line, mark)) for mark in candidates]
-    lines = files.select("file_id", F.explode_outer(split_lines(F.col("file_text"))).alias("line"))
-    vote = F.struct("count", width, (-F.col("candidate")).alias("precedence"))
-    return (
-        with_evaluated(lines, "widths", F.array(*widths))
-        .select("file_id", F.posexplode("widths").alias("candidate", "token_count"))
+    widths = ", ".join(
+        f"if(contains(line, {literal(mark)}), {count_tokens('line', mark)}, NULL)"
+        for mark in candidates
+    )
+    votes = (
+        files.selectExpr("file_id", f"explode_outer({split_lines('file_text')}) AS line")
+        .selectExpr("file_id", f"posexplode(array({widths})) AS (candidate, token_count)")
         # The first candidate always stays, so that every file keeps a row.
         .where("token_count > 1 OR candidate = 0")
-        .groupBy("file_id", "candidate", width)
-        .count()
-        .groupBy("file_id")
-        .agg(F.max(F.when(width > 1, vote)).alias("best"))
-        .select(
-            "file_id",
-            F.get(F.lit(list(candidates)), -F.col("best.precedence")).alias("delim"),
-            "best.token_count",
-            F.zeroifnull("best.count").alias("support"),
-        )
+    )
+    tallies = summarise(votes, votes.columns, support="count(*)")
+    best = "max(if(token_count > 1, struct(support, token_count, -candidate AS precedence), NULL))"
+    return summarise(tallies, ["file_id"], best=best).selectExpr(
+        "file_id",
+        f"get(array({literals(candidates)}), -best.precedence) AS delim",
+        "best.token_count",
+        "coalesce(best.support, 0) AS support",
     )

@@ -7,23 +7,32 @@ and the records before and after the data that it describes are the file's frame
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flatdock.discovery.catalog import check_schemas
 from flatdock.discovery.delimiters import CANDIDATES, detect_delimiters
 from flatdock.discovery.field_types import EMPTY, FITTING_KINDS, TEXT, token_kind
-from flatdock.functions.evaluation import first_match
+from flatdock.functions.sql import first_match, literal
 from flatdock.functions.tokens import DELIMITER, split_records, split_tokens
+from flatdock.operators.columns import summarise, with_columns
+from flatdock.operators.lookup import look_up
 from flatdock.operators.whole_files import by_delimiter, explode_records
 from flatdock.sources.feeds import HEADER_JOB, MARKER_JOB, POSITION_JOB
 from flatdock.storage import checkpoint
 
 # A record type: a short first token of capitals or comment signs, such as H, "T", HDR or #.
-_TYPE_TAG = r'\A("?[A-Z#*%]{1,3}"?[|,;\t])'
+_TYPE_TAG = literal(r'\A﻿?("?[A-Z#*%]{1,3}"?[|,;\t])')
 _NUMBER_KINDS = FITTING_KINDS["double"]
 _USUAL_KINDS = {**FITTING_KINDS, "float": _NUMBER_KINDS, "string": TEXT + EMPTY}
 
+_JOB = f"""CASE
+    WHEN schema_id IS NULL THEN NULL
+    WHEN keep = 'left' THEN '{HEADER_JOB}'
+    WHEN head_tag IS NOT NULL OR head = 0 AND tail_tag IS NOT NULL THEN '{MARKER_JOB}'
+    WHEN head = 1 AND tail = 0 AND surplus = 0 THEN '{HEADER_JOB}'
+    ELSE '{POSITION_JOB}'
+END"""
+
 
 def propose_settings(files: DataFrame, schemas: DataFrame) -> DataFrame:
     """One proposal per whole file, in the columns of the feed settings.
@@ -32,34 +41,21 @@ def propose_settings(files: DataFrame, schemas: DataFrame) -> DataFrame:
     ``schema_id`` are null if the file has no text or no usable schema fits any record.
     """
     shapes = checkpoint(_shapes(files))
-    frames = _frames(shapes, _best_schemas(shapes, schemas))
-    head, tail = F.col("head"), F.col("tail")
-
-    def marker(count: Column, tag: str) -> Column:
-        return F.when((count > 0) & ~F.col(tag).eqNullSafe(F.col("data_tag")), F.col(tag))
-
-    header_marker, trailer_marker = marker(head, "first_tag"), marker(tail, "last_tag")
-    job = first_match(
-        [
-            (F.col("schema_id").isNull(), None),
-            (F.col("keep") == "left", HEADER_JOB),
-            (header_marker.isNotNull() | (head == 0) & trailer_marker.isNotNull(), MARKER_JOB),
-            ((head == 1) & (tail == 0) & (F.col("surplus") == 0), HEADER_JOB),
-        ]
-    ).otherwise(POSITION_JOB)
-    by_marker, by_position = F.col("job") == MARKER_JOB, F.col("job") == POSITION_JOB
+    frames = with_columns(_frames(shapes, _best_schemas(shapes, schemas)), job=_JOB)
     return (
         files.select("file_id")
         .join(frames, "file_id", "left")
-        .withColumn("job", job)
-        .select(
-            *("file_id", "job", "schema_id", "delim"),
-            F.when(by_marker, header_marker).alias("header_marker"),
-            F.when(by_marker, trailer_marker).alias("trailer_marker"),
-            F.when(by_position, head.cast("int")).alias("head_rows"),
-            F.when(by_position, tail.cast("int")).alias("tail_rows"),
-            F.zeroifnull("record_count").alias("record_count"),
-            F.zeroifnull("fitting_records").alias("fitting_records"),
+        .selectExpr(
+            "file_id",
+            "job",
+            "schema_id",
+            "delim",
+            f"if(job = '{MARKER_JOB}', head_tag, NULL) AS header_marker",
+            f"if(job = '{MARKER_JOB}', tail_tag, NULL) AS trailer_marker",
+            f"if(job = '{POSITION_JOB}', int(head), NULL) AS head_rows",
+            f"if(job = '{POSITION_JOB}', int(tail), NULL) AS tail_rows",
+            "coalesce(record_count, 0) AS record_count",
+            "coalesce(fitting_records, 0) AS fitting_records",
         )
     )
 
@@ -70,77 +66,70 @@ def _shapes(files: DataFrame) -> DataFrame:
     texts = files.select("file_id", "file_text").join(delimiters, "file_id")
     records = explode_records(texts, by_delimiter(CANDIDATES, split_records, "file_text"))
     tokens = by_delimiter(CANDIDATES, split_tokens, "record_text")
-    tag = F.regexp_extract(F.ltrim("record_text", F.lit("﻿")), _TYPE_TAG, 1)
-    return (
-        records.withColumn("shape", F.array_join(F.transform(tokens, token_kind), ""))
-        .groupBy("file_id", "delim", "shape", F.nullif(tag, F.lit("")).alias("tag"))
-        .agg(
-            F.count("*").alias("records"),
-            F.min("record_no").alias("first"),
-            F.max("record_no").alias("last"),
-        )
+    shaped = with_columns(
+        records,
+        shape=f"array_join(transform({tokens}, _value -> {token_kind('_value')}), '')",
+        tag=f"nullif(regexp_extract(record_text, {_TYPE_TAG}, 1), '')",
     )
+    return summarise(
+        shaped,
+        ["file_id", "delim", "shape", "tag"],
+        records="count(*)",
+        first_no="min(record_no)",
+        last_no="max(record_no)",
+    )
+
+
+def _patterns(schemas: DataFrame) -> DataFrame:
+    """Each usable schema as its number of ``fields`` and a ``pattern`` of the shapes that fit."""
+    cases = ((f"_field.type = '{name}'", f"'{kinds}'") for name, kinds in _USUAL_KINDS.items())
+    field = f"concat('[', {first_match(cases)}, if(_field.optional, '{EMPTY}', ''), ']')"
+    pattern = f"array_join(transform(fields, _field -> {field}), '') AS pattern"
+    usable = check_schemas(schemas).where("fields IS NOT NULL")
+    return usable.selectExpr("schema_id", "array_size(fields) AS fields", pattern)
 
 
 def _best_schemas(shapes: DataFrame, schemas: DataFrame) -> DataFrame:
     """Per file, the schema, side and record width that explain the most tokens."""
-    patterns = (
-        check_schemas(schemas)
-        .where("fields IS NOT NULL")
-        .select(
-            "schema_id",
-            F.array_size("fields").alias("fields"),
-            F.array_join(F.transform("fields", _field_pattern), "").alias("pattern"),
-        )
+    sizes = shapes.selectExpr(
+        "*", "length(shape) AS width", "explode(sequence(1, length(shape))) AS fields"
     )
-    ends = (
-        shapes.selectExpr("*", "length(shape) AS width", "explode(sequence(1, length(shape))) AS fields")
-        .join(patterns, "fields")
-        .selectExpr(
-            "*", "stack(2, 'right', right(shape, fields), 'left', left(shape, fields)) AS (keep, end)"
-        )
+    sides = "stack(2, 'right', right(shape, fields), 'left', left(shape, fields)) AS (keep, kept)"
+    fits = summarise(
+        look_up(sizes, _patterns(schemas), "inner", keys=["fields"], spread="file_id")
+        .selectExpr("*", "width - fields AS surplus", sides)
+        .where("kept RLIKE pattern"),
+        ["file_id", "schema_id", "keep", "width", "surplus"],
+        fitting_records="sum(records)",
+        first_fit="min(first_no)",
+        data_tag="min_by(tag, first_no)",
     )
+    choice = "struct(schema_id, keep, width, surplus, fitting_records, first_fit, data_tag)"
     # Ties go to fewer surplus columns, then to the right side, which two of the jobs keep.
-    merit = F.expr("struct(fitting_records * fields, -surplus, keep, -schema_id)")
-    choice = F.struct("schema_id", "keep", "width", "surplus", "fitting_records", "first_fit", "data_tag")
-    return (
-        ends.where(F.regexp_like("end", "pattern"))
-        .groupBy("file_id", "schema_id", "keep", "width", "fields")
-        .agg(
-            F.sum("records").alias("fitting_records"),
-            F.min("first").alias("first_fit"),
-            F.min_by("tag", "first").alias("data_tag"),
-        )
-        .withColumn("surplus", F.expr("width - fields"))
-        .groupBy("file_id")
-        .agg(F.max_by(choice, merit).alias("choice"))
-        .select("file_id", "choice.*")
-    )
+    merit = "struct(fitting_records * (width - surplus), -surplus, keep, -schema_id)"
+    best = summarise(fits, ["file_id"], choice=f"max_by({choice}, {merit})")
+    return best.select("file_id", "choice.*")
 
 
 def _frames(shapes: DataFrame, choices: DataFrame) -> DataFrame:
-    """Per file, how many records come before and after its data, and how the outermost begin.
+    """Per file, how many records come before and after its data, and the tags that mark them.
 
     A damaged record at the edge is still data if it has the usual width. At the head it must
     also hold a number, since a line of column names has that width too.
     """
-    usual = F.length("shape") == F.col("width")
-    has_number = F.col("shape").rlike(f"[{_NUMBER_KINDS}]")
-    first_data = F.min(F.when(usual & has_number, F.col("first")))
-    last_data = F.max(F.when(usual, F.col("last")))
-    return (
-        shapes.join(choices, "file_id", "left")
-        .groupBy(*choices.columns, "delim")
-        .agg(
-            F.sum("records").alias("record_count"),
-            F.least("first_fit", first_data).alias("head"),
-            (F.max("last") - last_data).alias("tail"),
-            F.min_by("tag", "first").alias("first_tag"),
-            F.max_by("tag", "last").alias("last_tag"),
-        )
+    is_usual = "length(shape) = width"
+    first_data = f"min(if({is_usual} AND shape RLIKE '[{_NUMBER_KINDS}]', first_no, NULL))"
+    frames = summarise(
+        shapes.join(choices, "file_id", "left"),
+        [*choices.columns, "delim"],
+        record_count="sum(records)",
+        head=f"least(first_fit, {first_data})",
+        tail=f"max(last_no) - max(if({is_usual}, last_no, NULL))",
+        first_tag="min_by(tag, first_no)",
+        last_tag="max_by(tag, last_no)",
+    )
+    return with_columns(
+        frames,
+        head_tag="if(head > 0, nullif(first_tag, data_tag), NULL)",
+        tail_tag="if(tail > 0, nullif(last_tag, data_tag), NULL)",
     )
-
-
-def _field_pattern(field: Column) -> Column:
-    kinds = first_match((field["type"] == name, kinds) for name, kinds in _USUAL_KINDS.items())
-    return F.concat_ws("", F.lit("["), kinds, F.when(field["optional"], EMPTY), F.lit("]"))

@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flatdock.functions.decode import decode
-from flatdock.functions.evaluation import first_match
+from flatdock.functions.sql import Sql, first_match, literal, literals
+from flatdock.operators.columns import summarise, with_columns
 from flatdock.schema import Field, RecordSchema
+from flatdock.storage import checkpoint
 
 # A token's kind is one letter for the narrowest type that it fits.
 EMPTY, BOOLEAN, INT, LONG, DOUBLE, TEXT = "ebilds"
 # The kinds that fit each type, from the narrowest type to the widest.
 FITTING_KINDS = {"boolean": BOOLEAN, "int": INT, "long": INT + LONG, "double": INT + LONG + DOUBLE}
 
+_TRUE_OR_FALSE = literal(r"\A(?i:true|false)\z")
 
-def token_kind(token: Column) -> Column:
-    whole = decode(token, "long")
-    return first_match(
-        [
-            (token == "", EMPTY),
-            (whole.isNotNull(), F.when(whole.between(-(2**31), 2**31 - 1), INT).otherwise(LONG)),
-            (decode(token, "double").isNotNull(), DOUBLE),
-            (token.rlike(r"\A(?i:true|false)\z"), BOOLEAN),
-        ]
-    ).otherwise(TEXT)
+
+def token_kind(token: Sql) -> Sql:
+    fits_int = f"try_cast({token} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1}"
+    return f"""CASE
+        WHEN {token} = '' THEN '{EMPTY}'
+        WHEN {decode(token, "long")} IS NOT NULL THEN if({fits_int}, '{INT}', '{LONG}')
+        WHEN {decode(token, "double")} IS NOT NULL THEN '{DOUBLE}'
+        WHEN {token} RLIKE {_TRUE_OR_FALSE} THEN '{BOOLEAN}'
+        ELSE '{TEXT}'
+    END"""
 
 
 def propose_fields(
@@ -36,36 +38,39 @@ def propose_fields(
     is ``optional`` if more than ``max_empty_percent`` of its tokens are empty. All widths are
     counted in one pass, and the most common is picked from the counts.
     """
-    kind, filled = F.col("kind"), F.col("filled")
-    counts = (
-        records.select(
-            F.array_size("tokens").alias("width"), F.posexplode("tokens").alias("field_no", "token")
-        )
-        .groupBy("width", "field_no", token_kind(F.col("token")).alias("kind"))
-        .count()
+    tokens = records.selectExpr(
+        "array_size(tokens) AS width", "posexplode(tokens) AS (field_no, token)"
     )
-    per_width = counts.groupBy("width").agg(F.expr("sum(count) DIV width AS records"))
-    usual_width = per_width.agg(F.max_by("width", F.struct("records", "width"))).scalar()
-
-    def total(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    fields = counts.groupBy("width", "field_no").agg(
-        total(F.col("width") == usual_width).alias("records"),
-        total(kind != EMPTY).alias("filled"),
-        *(total(kind.isin(*kinds)).alias(name) for name, kinds in FITTING_KINDS.items()),
+    fitting = {
+        f"fit_{name}": f"count_if(kind IN ({literals(kinds)}))"
+        for name, kinds in FITTING_KINDS.items()
+    }
+    fields = summarise(
+        with_columns(tokens, kind=token_kind("token")),
+        ["width", "field_no"],
+        records="count(*)",
+        filled=f"count_if(kind != '{EMPTY}')",
+        **fitting,
     )
-    fits = {name: (filled > 0) & (F.col(name) * 100 >= filled * min_fit_percent) for name in FITTING_KINDS}
-    return fields.where("records > 0").select(
+    fields = checkpoint(fields)
+    usual_width = fields.selectExpr("max_by(width, struct(records, width))").scalar()
+
+    fits = {
+        name: f"filled > 0 AND fit_{name} * 100 >= filled * {min_fit_percent}"
+        for name in FITTING_KINDS
+    }
+    proposed_type = first_match(((fit, literal(name)) for name, fit in fits.items()), "'string'")
+    misfits = first_match(((fit, f"filled - fit_{name}") for name, fit in fits.items()), "0")
+    return fields.where(fields.width == usual_width).selectExpr(
         "field_no",
-        first_match((fit, name) for name, fit in fits.items()).otherwise("string").alias("proposed_type"),
-        (F.expr("(records - filled) * 100") > F.col("records") * max_empty_percent).alias("optional"),
-        filled,
-        first_match((fit, filled - F.col(name)) for name, fit in fits.items()).otherwise(0).alias("misfits"),
+        f"{proposed_type} AS proposed_type",
+        f"(records - filled) * 100 > records * {max_empty_percent} AS optional",
+        "filled",
+        f"{misfits} AS misfits",
     )
 
 
 def proposed_schema(proposal: DataFrame) -> RecordSchema:
-    """The result of :func:`propose_fields` as a schema with the names ``field_0``, ``field_1``..."""
+    """The result of :func:`propose_fields` as a schema, with names from ``field_0`` on."""
     rows = sorted(proposal.select("field_no", "proposed_type", "optional").collect())
     return RecordSchema(tuple(Field(f"field_{no}", kind, optional) for no, kind, optional in rows))

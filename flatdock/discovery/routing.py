@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from flatdock.functions.evaluation import with_evaluated
+from flatdock.functions.sql import literal
 from flatdock.functions.tokens import split_lines
+from flatdock.operators.columns import with_columns, with_evaluated
 
 _TRAIT_BUCKETS = 1 << 13
 _SMOOTHING = 0.01
@@ -28,6 +28,8 @@ _VALUE_SORTS = (
     (r"[A-Z#]{1,3}", "A"),
     (rf"(?![.9?A](?!{_IN_VALUE})){_IN_VALUE}+", "a"),
 )
+_FIRST_LINE = literal(r"[^\r\n]*")
+_LINE_END = literal(r"\r\n|\r|\n")
 
 
 def train_router(files: DataFrame) -> PipelineModel:
@@ -48,22 +50,20 @@ def train_router(files: DataFrame) -> PipelineModel:
 def route_files(files: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the ``predicted_feed_id`` of each file."""
     routed = model.transform(_with_traits(files))
-    return routed.select(*files.columns, F.col("route").cast("bigint").alias("predicted_feed_id"))
+    return routed.selectExpr(*files.columns, "bigint(route) AS predicted_feed_id")
 
 
 def _with_traits(files: DataFrame) -> DataFrame:
-    text = outline = F.coalesce("file_text", F.lit(""))
+    text = outline = "coalesce(file_text, '')"
     for pattern, symbol in _VALUE_SORTS:
-        outline = F.regexp_replace(outline, f"(?<!{_IN_VALUE})(?>{pattern})(?!{_IN_VALUE})", symbol)
-    outlines = F.col("_outlines")
-    header_words = F.split(F.regexp_extract(text, r"[^\r\n]*", 0), "[^A-Za-z_]+")
-    traits = F.concat(
-        F.array_distinct(outlines),
-        F.transform(header_words, lambda word: F.concat(F.lit("word "), word)),
-        F.array(
-            F.concat_ws(" ", F.lit("first"), F.get(outlines, 0)),
-            F.concat_ws(" ", F.lit("last"), F.try_element_at(outlines, F.lit(-1))),
-            F.concat(F.lit("end "), F.regexp_extract(text, r"\r\n|\r|\n", 0)),
-        ),
-    )
-    return with_evaluated(files, "_outlines", split_lines(outline)).withColumn("traits", traits)
+        whole_value = literal(f"(?<!{_IN_VALUE})(?>{pattern})(?!{_IN_VALUE})")
+        outline = f"regexp_replace({outline}, {whole_value}, '{symbol}')"
+    header_words = f"split(regexp_extract({text}, {_FIRST_LINE}, 0), '[^A-Za-z_]+')"
+    traits = f"""concat(
+        array_distinct(_outlines),
+        transform({header_words}, _word -> 'word ' || _word),
+        array(
+            concat_ws(' ', 'first', get(_outlines, 0)),
+            concat_ws(' ', 'last', try_element_at(_outlines, -1)),
+            'end ' || regexp_extract({text}, {_LINE_END}, 0)))"""
+    return with_columns(with_evaluated(files, "_outlines", split_lines(outline)), traits=traits)

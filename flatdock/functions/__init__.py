@@ -1 +1,7 @@
-"""Column expressions for delimited text. All of them run in the JVM and work on streams."""
+"""Spark SQL expressions for delimited text. All of them run in the JVM and work on streams.
+
+Each function takes expressions as text, usually column names, and returns one for ``selectExpr``,
+``where`` or ``F.expr``::
+
+    lines.where(f"NOT {has_marker('line')}").selectExpr(split_tokens("line"))
+"""

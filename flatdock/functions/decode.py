@@ -6,17 +6,15 @@ and ``yes``. Each cast here is guarded, and gives the same result with and witho
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from flatdock.functions.sql import Sql, literal
 from flatdock.schema import COLUMN_TYPES, Field
 
-_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-_DECIMAL_NUMBER = r"\A[+-]?(?>[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
-_TRUE = r"\A(?i)true\z"
+_WHOLE_NUMBER = literal(r"\A[+-]?[0-9]+\z")
+_DECIMAL_NUMBER = literal(r"\A[+-]?(?>[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z")
+_TRUE = literal(r"\A(?i)true\z")
 
 
-def decode(token: Column, avro_type: str) -> Column:
+def decode(token: Sql, avro_type: str) -> Sql:
     """The value of a token as an Avro type, or null if it is none.
 
     Whole numbers are a sign and ASCII digits within the type's range, and floating-point
@@ -25,24 +23,29 @@ def decode(token: Column, avro_type: str) -> Column:
     if avro_type == "string":
         return token
     if avro_type == "boolean":
-        return token.rlike(_TRUE)
-    value = token.try_cast(COLUMN_TYPES[avro_type])
+        return f"({token} RLIKE {_TRUE})"
+    value = f"try_cast({token} AS {COLUMN_TYPES[avro_type]})"
     if avro_type in ("int", "long"):
-        return F.when(token.rlike(_WHOLE_NUMBER), value)
-    return F.when(token.rlike(_DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value)
-
+        return f"if({token} RLIKE {_WHOLE_NUMBER}, {value}, NULL)"
+    return f"if({token} RLIKE {_DECIMAL_NUMBER} AND {is_finite(value)}, {value}, NULL)"
 
-def empty_as_null(token: Column) -> Column:
-    return F.when(token != "", token)
 
-
-def decode_field(token: Column, field: Field) -> Column:
+def decode_field(token: Sql, field: Field) -> Sql:
     """Like :func:`decode`, but an optional boolean is null, not false, for an empty token."""
     if field.optional and field.type == "boolean":
         token = empty_as_null(token)
     return decode(token, field.type)
 
 
-def has_failed(token: Column, value: Column, optional: bool | Column) -> Column:
+def has_failed(token: Sql, value: Sql, optional: bool | Sql) -> Sql:
     """Whether ``token`` gave no ``value`` although its field needs one."""
-    return value.isNull() & token.isNotNull() & ~((token == "") & optional)
+    return f"({value} IS NULL AND {token} IS NOT NULL AND NOT ({optional} AND {token} = ''))"
+
+
+def empty_as_null(token: Sql) -> Sql:
+    return f"if({token} != '', {token}, NULL)"
+
+
+def is_finite(number: Sql) -> Sql:
+    """False for infinities and for NaN, which Spark orders above them."""
+    return f"(abs({number}) < double('Infinity'))"

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from flatdock.functions.tokens import DELIMITER, QUOTE, split_tokens
+from flatdock.functions.sql import Sql, any_of, literal
+from flatdock.functions.tokens import DELIMITER, split_tokens
 
 # The first token of header, data and trailer records.
 HEADER, DATA, TRAILER = "H", "D", "T"
@@ -19,28 +15,26 @@ HEADER_MARKER, TRAILER_MARKER = '"H', '"T'
 MARKERS = (HEADER_MARKER, TRAILER_MARKER)
 
 
-def has_marker(line: Column, markers: Iterable[str | None] = MARKERS) -> Column:
+def has_marker(line: Sql, markers: Iterable[str | None] = MARKERS) -> Sql:
     """Whether the raw line starts with one of the markers. An empty marker matches no line."""
-    return reduce(or_, (line.startswith(marker) for marker in markers if marker), F.lit(False))
+    return any_of(f"startswith({line}, {literal(marker)})" for marker in markers if marker)
 
 
-def control_tokens(record: Column, delimiter: str = DELIMITER) -> Column:
+def control_tokens(record: Sql, delimiter: str = DELIMITER) -> Sql:
     """The tokens of a record that may be a header or trailer, quoted or not; else null.
 
     Data records are ruled out by their first characters and are never split.
     """
-    starts = (HEADER, TRAILER, QUOTE + HEADER, QUOTE + TRAILER)
-    return F.when(has_marker(record, starts), split_tokens(record, delimiter))
+    candidate = has_marker(record, (HEADER, TRAILER, *MARKERS))
+    return f"if({candidate}, {split_tokens(record, delimiter)}, NULL)"
 
 
-def has_type(tokens: Column, record_type: str) -> Column:
+def has_type(tokens: Sql, record_type: str) -> Sql:
     """Whether the first token is exactly ``record_type``; false if there are no tokens."""
-    return F.get(tokens, 0).eqNullSafe(record_type)
+    return f"(get({tokens}, 0) <=> {literal(record_type)})"
 
 
-def header_names(line: Column, delimiter: str = DELIMITER) -> Column:
+def header_names(line: Sql, delimiter: str = DELIMITER) -> Sql:
     """The column names in a header, without outer spaces and with ASCII letters lowered."""
-    return F.transform(
-        split_tokens(line, delimiter),
-        lambda name: F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase),
-    )
+    normalised = f"translate(trim(_name), '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"transform({split_tokens(line, delimiter)}, _name -> {normalised})"

@@ -4,37 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from flatdock.functions.sql import Sql, literal
+from flatdock.functions.tokens import CR, DELIMITER, LF, QUOTE, TWO_QUOTES
 
-from flatdock.functions.tokens import DELIMITER, QUOTE, replace_text
 
+def render_token(value: Sql, column_type: str = "string") -> Sql:
+    """A value in quotes, with its own quotes doubled.
 
-def render_record(values: Iterable[Column], delimiter: str = DELIMITER) -> Column:
-    """Join values into a record that splits back into the same texts.
-
-    Every value is quoted and its own quotes are doubled. A null is written as nothing, which
-    keeps it apart from the empty string.
+    A null is written as nothing, which keeps it apart from the empty string.
     """
-    return F.concat_ws(delimiter, *(_render_token(value) for value in values))
+    if column_type == "string":
+        value = f"replace({value}, {QUOTE}, {TWO_QUOTES})"
+    return f"coalesce(concat({QUOTE}, string({value}), {QUOTE}), '')"
 
 
-def render_texts(texts: Iterable[str], delimiter: str = DELIMITER) -> str:
-    """Like :func:`render_record`, for fixed texts such as a header."""
-    return delimiter.join(QUOTE + text.replace(QUOTE, '""') + QUOTE for text in texts)
+def render_record(values: Iterable[tuple[Sql, str]], delimiter: str = DELIMITER) -> Sql:
+    """Join (value, column type) pairs into a record that splits back into the same texts."""
+    tokens = ", ".join(render_token(value, column_type) for value, column_type in values)
+    return f"concat_ws({literal(delimiter)}, {tokens})"
 
 
-def _render_token(value: Column) -> Column:
-    quote = F.lit(QUOTE)
-    escaped = replace_text(value.cast("string"), QUOTE, '""')
-    return F.coalesce(F.concat(quote, escaped, quote), F.lit(""))
+def render_texts(texts: Iterable[str], delimiter: str = DELIMITER) -> str:
+    """The record itself, not an expression, for fixed texts such as a header."""
+    return delimiter.join('"' + text.replace('"', '""') + '"' for text in texts)
 
 
-def on_one_line(text: Column) -> Column:
+def on_one_line(text: Sql) -> Sql:
     """The text with a space for each carriage return and line feed."""
-    return replace_text(replace_text(text, "\r", " "), "\n", " ")
-
-
-def finite_or_null(number: Column) -> Column:
-    """Null for infinities and for NaN, which Spark orders above them."""
-    return F.when(F.abs(number) < float("inf"), number)
+    return f"replace(replace({text}, {CR}, ' '), {LF}, ' ')"

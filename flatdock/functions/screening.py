@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from flatdock.functions.sql import Sql, literal
 from flatdock.functions.tokens import delimiter_pattern
 from flatdock.schema import Field, RecordSchema
 
@@ -19,7 +17,7 @@ _PLAIN_NUMBERS = {
 _NUMBER_CHARACTERS = "-.0123456789"
 
 
-def surely_loadable(record: Column, schema: RecordSchema, delimiter: str, keep: str) -> Column:
+def surely_loadable(record: Sql, schema: RecordSchema, delimiter: str, keep: str) -> Sql:
     """True only for records that load. False says nothing: such a record needs a full parse.
 
     One match tells that the record is well formed, has few or no surplus tokens, and holds plain
@@ -27,7 +25,7 @@ def surely_loadable(record: Column, schema: RecordSchema, delimiter: str, keep:
     """
     mark = delimiter_pattern(delimiter)
     if delimiter in _NUMBER_CHARACTERS:
-        return F.lit(False)
+        return "false"
     any_token = f'(?>(?:"[^"]*")++|(?!")[^{mark}]*)'
 
     def token(field: Field) -> str:
@@ -38,5 +36,7 @@ def surely_loadable(record: Column, schema: RecordSchema, delimiter: str, keep:
 
     fields = mark.join(map(token, schema.fields))
     if keep == "left":
-        return record.rlike(rf"\A{fields}(?:{mark}{any_token})*+\z")
-    return record.rlike(rf"\A(?:{any_token}{mark}){{0,3}}?{fields}\z")
+        pattern = rf"\A{fields}(?:{mark}{any_token})*+\z"
+    else:
+        pattern = rf"\A(?:{any_token}{mark}){{0,3}}?{fields}\z"
+    return f"({record} RLIKE {literal(pattern)})"

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from flatdock.functions.sql import Sql
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -11,18 +10,18 @@ SECONDS_PER_DAY = 86_400
 LAST_PLAUSIBLE_SECOND = 4_102_444_799
 
 
-def utc_day(epoch_seconds: Column) -> Column:
+def utc_day(epoch_seconds: Sql) -> Sql:
     """The date of a time in epoch seconds, or null outside the years 1970 to 2099."""
-    days = F.floor(epoch_seconds / SECONDS_PER_DAY).cast("int")
-    return F.when(epoch_seconds.between(0, LAST_PLAUSIBLE_SECOND), F.date_from_unix_date(days))
+    day = f"date_from_unix_date(int({epoch_seconds} DIV {SECONDS_PER_DAY}))"
+    return f"if({epoch_seconds} BETWEEN 0 AND {LAST_PLAUSIBLE_SECOND}, {day}, NULL)"
 
 
-def epoch_hour(moment: Column) -> Column:
+def epoch_hour(moment: Sql) -> Sql:
     """A timestamp without zone, read as UTC and rounded down to the hour, in epoch seconds."""
-    days = F.unix_date(moment.cast("date")).cast("bigint")
-    return days * SECONDS_PER_DAY + F.hour(moment) * SECONDS_PER_HOUR
+    days = f"bigint(unix_date(date({moment})))"
+    return f"({days} * {SECONDS_PER_DAY} + hour({moment}) * {SECONDS_PER_HOUR})"
 
 
-def epoch_second(moment: Column) -> Column:
+def epoch_second(moment: Sql) -> Sql:
     """A timestamp without zone, read as UTC and rounded down, in epoch seconds."""
-    return epoch_hour(moment) + F.minute(moment) * 60 + F.second(moment)
+    return f"({epoch_hour(moment)} + minute({moment}) * 60 + second({moment}))"

@@ -11,15 +11,16 @@ whatever the length of a record.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from flatdock.functions.sql import Sql, bind, literal
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+DELIMITER = "|"
+SIDES = ("left", "right")
 
-from flatdock.functions.evaluation import bind
+QUOTE, TWO_QUOTES = literal('"'), literal('""')
+LF, CR, CR_LF = literal("\n"), literal("\r"), literal("\r\n")
 
-DELIMITER = "|"
-QUOTE = '"'
+# Marks the ends of tokens for a plain split. A record that holds it takes the general pattern.
+_UNIT_SEPARATOR = literal("\x1f")
 
 
 def is_delimiter(delimiter: str | None) -> bool:
@@ -34,82 +35,99 @@ def delimiter_pattern(delimiter: str) -> str:
     return delimiter if delimiter.isalnum() else "\\" + delimiter
 
 
-def replace_text(text: Column, old: str, new: str) -> Column:
-    return F.replace(text, F.lit(old), F.lit(new))
-
-
-def split_lines(text: Column) -> Column:
+def split_lines(text: Sql) -> Sql:
     """The lines of a whole file. LF, CR LF and a lone CR end a line; a last one adds no line."""
-    pieces = F.split(replace_text(replace_text(text, "\r\n", "\n"), "\r", "\n"), "\n")
+    unified = f"replace(replace({text}, {CR_LF}, {LF}), {CR}, {LF})"
     return bind(
-        pieces,
-        lambda lines: F.slice(
-            lines, 1, F.array_size(lines) - (F.element_at(lines, -1) == "").cast("int")
-        ),
+        "_lines",
+        f"split(if(contains({text}, {CR}), {unified}, {text}), {LF})",
+        "slice(_lines, 1, array_size(_lines) - int(element_at(_lines, -1) = ''))",
     )
 
 
-def split_records(text: Column, delimiter: str = DELIMITER) -> Column:
+def split_records(text: Sql, delimiter: str = DELIMITER) -> Sql:
     """The records of a whole file: like its lines, but quoted tokens keep their line ends."""
     mark = delimiter_pattern(delimiter)
     token = rf'(?:"[^"]*(?:"|\z))*+[^{mark}\r\n]*'
     record = rf"(?!\z)({token}(?:{mark}{token})*+)(?:\r\n|\r|\n|\z)"
-    return F.regexp_extract_all(text, F.lit(record), 1)
+    return f"regexp_extract_all({text}, {literal(record)}, 1)"
 
 
-def split_tokens(record: Column, delimiter: str = DELIMITER) -> Column:
+def split_tokens(record: Sql, delimiter: str = DELIMITER) -> Sql:
     """The token values of a record of any width, or null if it is malformed.
 
-    Most records have no quotes, or a pair around every token and no others. Those need only a
-    plain split, which is several times faster than the general pattern.
+    Most records have no quotes, or quotes around every token. Those need only a plain split,
+    which is faster than the general pattern.
     """
-    plain = F.split(replace_text(record, QUOTE, ""), delimiter_pattern(delimiter))
-    general = _with_raw_tokens(record, delimiter, lambda raw: F.transform(raw, unquote))
-    return F.when(_is_plain(record, delimiter), plain).otherwise(general)
+    unquoted = f"split({record}, {literal(delimiter_pattern(delimiter))})"
+    quoted = f"coalesce({_split_all_quoted(record, delimiter)}, {_split_any(record, delimiter)})"
+    return f"if(contains({record}, {QUOTE}), {quoted}, {unquoted})"
 
 
-def count_tokens(record: Column, delimiter: str = DELIMITER) -> Column:
-    """The size of :func:`split_tokens`, without making the tokens of a plain record."""
-    delimiter_bytes = F.octet_length(record) - F.octet_length(replace_text(record, delimiter, ""))
-    plain = (delimiter_bytes / len(delimiter.encode())).cast("int") + 1
-    general = _with_raw_tokens(record, delimiter, F.array_size)
-    return F.when(_is_plain(record, delimiter), plain).otherwise(general)
+def count_tokens(record: Sql, delimiter: str = DELIMITER) -> Sql:
+    """The number of tokens in a record, or null if it is malformed."""
+    return f"array_size({split_tokens(record, delimiter)})"
 
 
-def _is_plain(record: Column, delimiter: str) -> Column:
-    seams = replace_text(replace_text(record, QUOTE, ""), delimiter, f'"{delimiter}"')
-    return ~record.contains(QUOTE) | (F.concat(F.lit(QUOTE), seams, F.lit(QUOTE)) == record)
+def is_enclosed(text: Sql) -> Sql:
+    """Whether the text starts with one quote and ends with another."""
+    return f"(startswith({text}, {QUOTE}) AND endswith({text}, {QUOTE}) AND {text} != {QUOTE})"
 
 
-def _with_raw_tokens(record: Column, delimiter: str, use: Callable[[Column], Column]) -> Column:
-    mark = delimiter_pattern(delimiter)
-    # Read as a series of quoted runs, a token needs no rule for doubled quotes. A faulty one
-    # matches only as a lone quote, which no sound token can be.
-    token = f'{mark}((?:"[^"]*")++(?![^{mark}])|"|[^{mark}]*)'
-    return bind(
-        F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(token), 1),
-        lambda raw: F.when(~F.array_contains(raw, QUOTE), use(raw)),
-    )
+def inside_quotes(text: Sql) -> Sql:
+    """An enclosed text without its outer quotes. Cutting bytes saves counting its characters."""
+    return f"string(substr(binary({text}), 2, octet_length({text}) - 2))"
 
 
-def unquote(token: Column) -> Column:
+def unquote(token: Sql) -> Sql:
     """The value of a raw token: a quoted one loses its outer quotes and its doubling."""
-    inner = F.substring(token, 2, F.length(token) - 2)
-    return F.when(token.startswith(QUOTE), replace_text(inner, '""', QUOTE)).otherwise(token)
+    value = f"replace({inside_quotes(token)}, {TWO_QUOTES}, {QUOTE})"
+    return f"if({is_enclosed(token)}, {value}, {token})"
 
 
-def align(tokens: Column, width: int | Column, keep: str = "right") -> Column:
+def align(tokens: Sql, width: int | Sql, keep: str = "right") -> Sql:
     """The last (``keep="right"``) or first (``"left"``) ``width`` tokens; null if too few."""
-    return F.when(F.array_size(tokens) >= width, F.slice(tokens, _first_place(width, keep), width))
+    first = "1" if _keeps_left(keep) else f"-{width}"
+    return f"if(array_size({tokens}) >= {width}, slice({tokens}, {first}, {width}), NULL)"
+
+
+def field_tokens(tokens: Sql, width: int, keep: str = "right") -> list[Sql]:
+    """The same tokens as :func:`align`, one expression each; null where a token is missing."""
+    first = 1 if _keeps_left(keep) else -width
+    return [f"try_element_at({tokens}, {first + offset})" for offset in range(width)]
+
+
+def _split_all_quoted(record: Sql, delimiter: str) -> Sql:
+    """The tokens of a record that is cut at each ``"|"`` without leaving a lone quote, or null."""
+    seam = literal(f'"{delimiter}"')
+    unescaped = f"""CASE
+        WHEN NOT contains(_cut, {QUOTE}) THEN _cut
+        WHEN NOT contains(replace(_cut, {TWO_QUOTES}), {QUOTE})
+            THEN replace(_cut, {TWO_QUOTES}, {QUOTE})
+    END"""
+    tokens = bind(
+        "_cut",
+        f"replace({inside_quotes(record)}, {seam}, {_UNIT_SEPARATOR})",
+        f"split({unescaped}, {_UNIT_SEPARATOR})",
+    )
+    suitable = f"{is_enclosed(record)} AND NOT contains({record}, {_UNIT_SEPARATOR})"
+    return f"if({suitable}, {tokens}, NULL)"
 
 
-def field_tokens(tokens: Column, width: int, keep: str = "right") -> list[Column]:
-    """The same tokens as :func:`align`, one column each; null where a token is missing."""
-    first = _first_place(width, keep)
-    return [F.try_element_at(tokens, F.lit(first + offset)) for offset in range(width)]
+def _split_any(record: Sql, delimiter: str) -> Sql:
+    mark = delimiter_pattern(delimiter)
+    # Read as a series of quoted runs, a token needs no rule for doubled quotes. A faulty one
+    # matches only as a lone quote, which no sound token can be.
+    token = f'{mark}((?:"[^"]*")++(?![^{mark}])|"|[^{mark}]*)'
+    values = f"transform(_raw, _token -> {unquote('_token')})"
+    return bind(
+        "_raw",
+        f"regexp_extract_all(concat({literal(delimiter)}, {record}), {literal(token)}, 1)",
+        f"if(array_contains(_raw, {QUOTE}), NULL, {values})",
+    )
 
 
-def _first_place(width: int | Column, keep: str) -> int | Column:
-    if keep not in ("left", "right"):
-        raise ValueError(f"keep is 'left' or 'right': {keep!r}")
-    return 1 if keep == "left" else -width
+def _keeps_left(keep: str) -> bool:
+    if keep not in SIDES:
+        raise ValueError(f"keep is one of {SIDES}: {keep!r}")
+    return keep == "left"

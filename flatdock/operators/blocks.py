@@ -12,13 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flatdock import settings
+from flatdock.sizes import is_small_input
 
 BLOCK = ("file_id", "_block")
 
+_IN_BLOCK = "PARTITION BY file_id, _block ORDER BY _pos ROWS BETWEEN UNBOUNDED PRECEDING"
+EARLIER_IN_BLOCK = f"({_IN_BLOCK} AND 1 PRECEDING)"
+WHOLE_BLOCK = f"({_IN_BLOCK} AND UNBOUNDED FOLLOWING)"
+
 # Each level of summaries takes this many bits of the position.
 _SUMMARY_BITS = 17
 
@@ -30,36 +34,29 @@ def level_bits(lines: DataFrame) -> list[int]:
     however the positions are spread. A small input has too few blocks to need upper levels.
     """
     lowest = settings.BLOCK_BITS.get(lines.sparkSession)
-    return [lowest] if settings.is_small_input(lines) else [lowest, _SUMMARY_BITS, _SUMMARY_BITS]
+    return [lowest] if is_small_input(lines) else [lowest, _SUMMARY_BITS, _SUMMARY_BITS]
 
 
-def as_steps(lines: DataFrame) -> DataFrame:
-    """Lines as the steps of the lowest level.
+def as_steps(lines: DataFrame, *columns: str) -> DataFrame:
+    """Lines as the steps of the lowest level, with further ``columns``.
 
     Stating that the keys are not null keeps Catalyst from adding that filter to some branches
     of a plan only, which would stop them from sharing one shuffle.
     """
-    position = F.zeroifnull(F.col("line_pos").cast("bigint"))
-    return lines.where("file_id IS NOT NULL").withColumn("_pos", position)
-
-
-def in_blocks(steps: DataFrame, bits: Sequence[int]) -> DataFrame:
-    """Add the ``_block`` of each step. Above the last level a file is a single block."""
-    return steps.withColumn("_block", F.shiftright("_pos", bits[0]) if bits else F.lit(0))
-
-
-def whole_block() -> WindowSpec:
-    return Window.partitionBy(*BLOCK)
+    position = "coalesce(bigint(line_pos), 0L) AS _pos"
+    return lines.where("file_id IS NOT NULL").selectExpr("*", position, *columns)
 
 
-def earlier_in_block() -> WindowSpec:
-    return whole_block().orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+def in_blocks(steps: DataFrame, bits: Sequence[int], *columns: str) -> DataFrame:
+    """Add ``_block`` and ``columns`` to each step. Above the last level a file is one block."""
+    block = f"shiftright(_pos, {bits[0]})" if bits else "0"
+    return steps.selectExpr("*", f"{block} AS _block", *columns)
 
 
-def join_blocks(steps: DataFrame, blocks: DataFrame, *columns: Column | str) -> DataFrame:
+def join_blocks(steps: DataFrame, blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each step ``columns`` of its block, whose number is ``_pos`` one level up.
 
     The join shares its shuffle with the work within blocks, and as a hash join needs no sort.
     """
-    carried = blocks.select("file_id", F.col("_pos").alias("_block"), *columns)
+    carried = blocks.selectExpr("file_id", "_pos AS _block", *columns)
     return steps.join(carried.hint("shuffle_hash"), list(BLOCK))

@@ -11,26 +11,24 @@ A *parsed* frame keeps the columns of its input and adds:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flatdock.functions.decode import decode_field, empty_as_null, has_failed
-from flatdock.functions.evaluation import first_match, with_evaluated
+from flatdock.functions.sql import Sql, any_of, first_match, identifier, literal, literals
 from flatdock.functions.tokens import DELIMITER, field_tokens, split_tokens
+from flatdock.operators.columns import with_columns, with_evaluated
 from flatdock.schema import RecordSchema
 
 MALFORMED, SHORT, LONG, BAD_VALUE = "malformed", "short", "long", "bad_value"
 REASONS = (MALFORMED, SHORT, LONG, BAD_VALUE)
 
+IS_GOOD = "(reason IS NULL)"
+IS_BAD = f"(reason IN ({literals(REASONS)}))"
 
-def with_tokens(
-    records: DataFrame, delimiter: str = DELIMITER, text: Column | None = None
-) -> DataFrame:
-    """Add the ``tokens`` of ``text``, by default of the column ``line``."""
-    text = F.col("line") if text is None else text
+
+def with_tokens(records: DataFrame, delimiter: str = DELIMITER, text: Sql = "line") -> DataFrame:
+    """Add the ``tokens`` of ``text``."""
     return with_evaluated(records, "tokens", split_tokens(text, delimiter))
 
 
@@ -39,14 +37,8 @@ def conform(records: DataFrame, schema: RecordSchema, keep: str = "right") -> Da
 
     Surplus tokens are ignored. Every field needs a token that decodes.
     """
-    tokens = F.col("tokens")
-    decoded, any_failed = _decode(records, schema, field_tokens(tokens, schema.width, keep))
-    short = F.array_size(tokens) < schema.width
-    faults = [(tokens.isNull(), MALFORMED), (short, SHORT), (any_failed, BAD_VALUE)]
-    # The tokens of a short record cannot be assigned to fields, so no field is to blame.
-    blamed = F.when(short, F.array()).otherwise(F.col("failed_fields"))
-    verdict = {"failed_fields": blamed, "reason": first_match(faults)}
-    return decoded.withColumns(verdict).drop("_values")
+    tokens = field_tokens("tokens", schema.width, keep)
+    return _parse(records, schema, tokens, (MALFORMED, SHORT, BAD_VALUE))
 
 
 def conform_leniently(
@@ -54,71 +46,67 @@ def conform_leniently(
     schema: RecordSchema,
     *,
     strict: bool = False,
-    columns: Sequence[Column] | None = None,
+    places: Sequence[Sql] | None = None,
 ) -> DataFrame:
     """Decode the first tokens as the schema's fields; missing and empty tokens are null.
 
     Only malformed records are faulty. With ``strict``, so are records of another width than the
-    schema and those with an undecodable token. ``columns`` gives each field's place in the
+    schema and those with an undecodable token. ``places`` gives each field's place in the
     record, from 1, if that is not its place in the schema.
     """
-    tokens = F.col("tokens")
-    if columns is None:
-        chosen = field_tokens(tokens, schema.width, "left")
-    else:
-        chosen = [F.try_element_at(tokens, column) for column in columns]
-    decoded, any_failed = _decode(records, schema, [empty_as_null(token) for token in chosen])
-    faults = [(tokens.isNull(), MALFORMED)]
-    if strict:
-        width = F.array_size(tokens)
-        faults += [(width < schema.width, SHORT), (width > schema.width, LONG)]
-        faults += [(any_failed, BAD_VALUE)]
-    return decoded.withColumn("reason", first_match(faults)).drop("_values")
-
-
-def loadable(parsed: DataFrame, *carry: Column | str) -> DataFrame:
+    chosen = places or range(1, schema.width + 1)
+    tokens = [empty_as_null(f"try_element_at(tokens, {place})") for place in chosen]
+    return _parse(records, schema, tokens, REASONS if strict else (MALFORMED,))
+
+
+def loadable(parsed: DataFrame, *carry: str) -> DataFrame:
     """The typed fields of the good records, after the ``carry`` columns."""
-    return parsed.where("reason IS NULL").select(*carry, "record.*")
+    return parsed.where(IS_GOOD).selectExpr(*carry, "record.*")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The bad records as they came in, with ``failed_fields`` and ``reason``."""
-    return parsed.where(F.col("reason").isin(*REASONS)).drop("tokens", "record")
+    return parsed.where(IS_BAD).drop("tokens", "record")
 
 
 def slim(parsed: DataFrame, text: str = "line") -> DataFrame:
     """Hold each record once, before caching or shuffling: typed if good, else as raw ``text``."""
-    good = F.col("reason").isNull()
-    return parsed.drop("tokens").withColumns(
-        {text: F.when(~good, F.col(text)), "record": F.when(good, F.col("record"))}
-    )
+    either = {text: f"if({IS_GOOD}, NULL, {text})", "record": f"if({IS_GOOD}, record, NULL)"}
+    return with_columns(parsed, **either).drop("tokens")
 
 
 def wide_enough(records: DataFrame, schema: RecordSchema) -> DataFrame:
     """The well-formed records that have a token for every field."""
-    return records.where(F.array_size("tokens") >= schema.width)
+    return records.where(f"array_size(tokens) >= {schema.width}")
 
 
-def _decode(
-    records: DataFrame, schema: RecordSchema, tokens: Sequence[Column]
-) -> tuple[DataFrame, Column]:
-    """Add ``record`` and ``failed_fields``; also return whether any field failed.
+def _parse(
+    records: DataFrame, schema: RecordSchema, tokens: Sequence[Sql], reasons: Sequence[str]
+) -> DataFrame:
+    """Decode one token per field, and give each record the first of ``reasons`` that applies.
 
     Values go by their place until the end, since Spark would confuse names that differ in case.
     """
-    places = list(enumerate(zip(schema.fields, tokens)))
-    values = F.struct(*(decode_field(token, field).alias(f"_{i}") for i, (field, token) in places))
-    named, failures = [], {}
-    for i, (field, token) in places:
-        value = F.col(f"_values._{i}")
-        named.append(value.alias(field.name))
+    values, fields, failures = [], [], {}
+    for place, (field, token) in enumerate(zip(schema.fields, tokens, strict=True)):
+        values.append(f"{decode_field(token, field)} AS _{place}")
+        fields.append(f"_values._{place} AS {identifier(field.name)}")
         if field.numeric:
-            failures[field.name] = has_failed(token, value, field.optional)
-    failed_names = F.array(*(F.when(failed, name) for name, failed in failures.items()))
-    decoded = with_evaluated(records, "_values", values).withColumns(
-        {
-            "record": F.struct(*named),
-            "failed_fields": F.array_compact(failed_names.cast("array<string>")),
-        }
+            failures[field.name] = has_failed(token, f"_values._{place}", field.optional)
+
+    faults = {
+        MALFORMED: "tokens IS NULL",
+        SHORT: f"array_size(tokens) < {schema.width}",
+        LONG: f"array_size(tokens) > {schema.width}",
+        BAD_VALUE: any_of(failures.values()),
+    }
+    names = ", ".join(f"if({failed}, {literal(name)}, NULL)" for name, failed in failures.items())
+    # The tokens of a record that is refused as short belong to no field, so none is to blame.
+    blameless = any_of([f"NOT {faults[BAD_VALUE]}", f"{SHORT in reasons} AND {faults[SHORT]}"])
+    failed_fields = f"if({blameless}, array(), array_except(array({names}), array(NULL)))"
+    return with_evaluated(records, "_values", f"struct({', '.join(values)})").selectExpr(
+        "* EXCEPT (_values)",
+        f"struct({', '.join(fields)}) AS record",
+        f"cast({failed_fields} AS array<string>) AS failed_fields",
+        f"{first_match((faults[name], literal(name)) for name in reasons)} AS reason",
     )
-    return decoded, reduce(or_, failures.values(), F.lit(False))

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from flatdock.operators.lookup import Lookup
+from flatdock.functions.sql import Sql, identifier, identifiers
+from flatdock.operators.columns import summarise, with_columns
+from flatdock.operators.lookup import look_up
 
 _LINE = ("file_id", "line_pos")
 
@@ -21,45 +22,50 @@ def check_counts(head: int, tail: int) -> None:
         raise ValueError(f"Head and tail counts cannot be negative: {head}, {tail}")
 
 
-def survives_trim(index: Column, count: Column, head: int | Column, tail: int | Column) -> Column:
+def survives_trim(index: Sql, count: Sql, head: int | Sql, tail: int | Sql) -> Sql:
     """Whether the row at a 0-based ``index`` stays in a group of ``count`` rows."""
-    return (count - head <= tail) | ((index >= head) & (index < count - tail))
+    return f"({count} - {head} <= {tail} OR ({index} >= {head} AND {index} < {count} - {tail}))"
 
 
 def first_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], limit: int, rank: str = "_rank"
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], limit: int, rank: str = "_rank"
 ) -> DataFrame:
-    """The first ``limit`` rows of each group, with their ``rank`` from 1.
+    """The first ``limit`` rows of each group by the SQL sort keys ``order``, with their ``rank``.
 
     Spark applies a small limit in each task before it shuffles. A larger one gets the same
     treatment here, from a window per input partition.
     """
 
-    def top(frame: DataFrame, *salt: str) -> DataFrame:
-        window = Window.partitionBy(*group, *salt).orderBy(*order)
-        return frame.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= limit)
+    def top(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+        window = f"PARTITION BY {identifiers(keys)} ORDER BY {', '.join(order)}"
+        ranked = with_columns(frame, **{rank: f"row_number() OVER ({window})"})
+        return ranked.where(f"{rank} <= {limit}")
 
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = top(rows.withColumn("_part", F.spark_partition_id()), "_part").drop("_part")
-    return top(rows)
+        rows = with_columns(rows, _part="spark_partition_id()")
+        rows = top(rows, [*group, "_part"]).drop("_part")
+    return top(rows, group)
 
 
 def group_edges(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], head: int, tail: int
 ) -> DataFrame:
-    """The rows that a guarded trim removes. Order ascends, nulls first; other columns break ties."""
+    """The rows that a guarded trim removes.
+
+    The ``order`` columns ascend with nulls first, and the other columns break ties.
+    """
     check_counts(head, tail)
-    full_order = [*order, *(name for name in rows.columns if name not in (*group, *order))]
+    others = [name for name in rows.columns if name not in (*group, *order)]
+    keys = [identifier(name) for name in (*order, *others)]
     # One row beyond the two edges shows that a group is long enough to be trimmed.
-    leading = first_rows(rows, group, [F.asc(name) for name in full_order], head + tail + 1)
-    closing = first_rows(rows, group, [F.desc(name) for name in full_order], tail)
-    rank = F.col("_rank")
+    leading = first_rows(rows, group, keys, head + tail + 1)
+    closing = first_rows(rows, group, [f"{key} DESC" for key in keys], tail)
     return (
-        leading.withColumn("_edge", rank <= head)
-        .unionByName(closing.withColumn("_edge", F.lit(True)))
-        .withColumn("_longest", F.max(rank).over(Window.partitionBy(*group)))
-        .where(F.col("_edge") & (F.col("_longest") > head + tail))
-        .select(rows.columns)
+        leading.selectExpr("*", f"_rank <= {head} AS _is_edge")
+        .union(closing.selectExpr("*", "true"))
+        .selectExpr("*", f"max(_rank) OVER (PARTITION BY {identifiers(group)}) AS _longest")
+        .where(f"_is_edge AND _longest > {head + tail}")
+        .drop("_rank", "_is_edge", "_longest")
     )
 
 
@@ -77,17 +83,15 @@ def trim_lines(lines: DataFrame, head: int = 0, tail: int = 0) -> DataFrame:
     if head == tail == 0:
         return lines
     edges = group_edges(lines.select(*_LINE), ["file_id"], ["line_pos"], head, tail)
-    return Lookup(edges, _LINE).join(lines, "left_anti")
+    return look_up(lines, edges, "left_anti", keys=_LINE)
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
     """The first line of each file."""
-    return lines.groupBy("file_id").agg(
-        F.min("line_pos").alias("line_pos"), F.min_by("line", "line_pos").alias("line")
-    )
+    return summarise(lines, ["file_id"], line_pos="min(line_pos)", line="min_by(line, line_pos)")
 
 
 def drop_first_lines(lines: DataFrame) -> DataFrame:
     """Remove the first line of each file, even if it is the only one."""
-    starts = Lookup(lines.groupBy("file_id").agg(F.min("line_pos").alias("_first_pos")))
-    return starts.join(lines, "inner").where("line_pos > _first_pos").drop("_first_pos")
+    starts = summarise(lines, ["file_id"], _first_pos="min(line_pos)")
+    return look_up(lines, starts, "inner").where("line_pos > _first_pos").drop("_first_pos")

@@ -3,31 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flatdock.functions.evaluation import bind
 from flatdock.functions.markers import HEADER, control_tokens, has_type
+from flatdock.functions.sql import bind
 from flatdock.functions.tokens import DELIMITER
-from flatdock.operators.lookup import Lookup
+from flatdock.operators.columns import summarise
+from flatdock.operators.lookup import look_up
 from flatdock.operators.running import count_of, latest_of, with_running
 
 
 def with_notices(lines: DataFrame, deliveries: DataFrame, *columns: str) -> DataFrame:
     """Add ``columns`` of each file's delivery notice, null without one. Repeats count once."""
-    return Lookup(deliveries.select("file_id", *columns).distinct()).join(lines)
+    return look_up(lines, deliveries.selectExpr("file_id", *columns).distinct())
 
 
 def with_batch_context(lines: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
     """Add ``line_no``, and ``batch_name`` from the nearest earlier header of two tokens."""
     name = bind(
-        control_tokens(F.col("line"), delimiter),
-        lambda tokens: F.when(has_type(tokens, HEADER) & (F.array_size(tokens) == 2), tokens[1]),
-    )
-    return with_running(lines, lines=count_of(F.lit(True)), batch=latest_of(name)).select(
-        *lines.columns,
-        F.col("lines_before").alias("line_no"),
-        F.col("batch_before").alias("batch_name"),
+        "_control",
+        control_tokens("line", delimiter),
+        f"if({has_type('_control', HEADER)} AND array_size(_control) = 2, _control[1], NULL)",
     )
+    traced = with_running(lines, lines=count_of(), batch=latest_of(name))
+    return traced.selectExpr(*lines.columns, "lines_before line_no", "batch_before batch_name")
 
 
 def first_copies(rows: DataFrame) -> DataFrame:
@@ -37,15 +35,13 @@ def first_copies(rows: DataFrame) -> DataFrame:
     repeated in very many files does not gather them in one task.
     """
     values = [name for name in rows.columns if name not in ("file_id", "line_pos")]
-    return (
-        rows.groupBy(*values, "file_id")
-        .agg(F.min("line_pos").alias("line_pos"), F.count("*").alias("copies"))
-        .groupBy(*values)
-        .agg(
-            F.min("file_id").alias("file_id"),
-            F.min_by("line_pos", "file_id").alias("line_pos"),
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("file_count"),
-        )
-        .select("file_id", "line_pos", *values, "copies", "file_count")
+    per_file = summarise(rows, [*values, "file_id"], line_pos="min(line_pos)", copies="count(*)")
+    distinct = summarise(
+        per_file,
+        values,
+        file_id="min(file_id)",
+        line_pos="min_by(line_pos, file_id)",
+        copies="sum(copies)",
+        file_count="count(*)",
     )
+    return distinct.select("file_id", "line_pos", *values, "copies", "file_count")

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatdock import settings
+from flatdock.functions.sql import Sql, identifier
+from flatdock.operators.columns import with_columns
+from flatdock.sizes import fits_one_task
 from flatdock.storage import checkpoint
 
+FILE = ("file_id",)
+
 # The most shards that the rows of one key are spread over.
 _SHARDS = 1 << 16
 # What a value takes in a Spark row besides its text.
@@ -24,25 +30,45 @@ class Lookup:
     key are spread over shards, and its facts are copied to just the shards that occur.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str] = ("file_id",)):
+    def __init__(self, facts: DataFrame, keys: Sequence[str] = FILE):
         self.keys = list(keys)
         self.facts = checkpoint(facts)
-        text = F.concat_ws("", *(F.col(name).cast("string") for name in facts.columns))
-        row_bytes = F.octet_length(text) + _BYTES_PER_VALUE * len(facts.columns)
-        self.count, size = self.facts.agg(F.count("*"), F.sum(row_bytes)).first()
-        self.is_small = (size or 0) <= settings.BROADCAST_BYTES.get(facts.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "left", spread: Column | None = None) -> DataFrame:
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the facts may be broadcast."""
+        texts = [f"string({identifier(name)})" for name in self.facts.columns]
+        text_bytes = f"octet_length(concat_ws('', {', '.join(texts)}))"
+        total = f"coalesce(sum({text_bytes} + {_BYTES_PER_VALUE * len(texts)}), 0)"
+        (size,) = self.facts.selectExpr(total).first()
+        return size <= settings.BROADCAST_BYTES.get(self.facts.sparkSession)
+
+    def join(self, rows: DataFrame, how: str = "left", spread: Sql | None = None) -> DataFrame:
         """``rows`` joined to the facts; ``how`` is inner, left, left_semi or left_anti.
 
         ``spread`` is a deterministic value that varies among the rows of a hot key. The default
         suits lines: the block of ``line_pos``, which leaves a small file in one shard.
         """
+        if fits_one_task(rows):
+            return rows.join(self.facts, self.keys, how)
         if self.is_small:
             return rows.join(F.broadcast(self.facts), self.keys, how)
-        if spread is None:
-            spread = F.shiftright("line_pos", settings.BLOCK_BITS.get(rows.sparkSession))
-        sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(spread), F.lit(_SHARDS)))
+        spread = spread or f"shiftright(line_pos, {settings.BLOCK_BITS.get(rows.sparkSession)})"
+        sharded = with_columns(rows, _shard=f"pmod(xxhash64({spread}), {_SHARDS})")
         shard_keys = [*self.keys, "_shard"]
         copies = sharded.select(shard_keys).distinct().join(self.facts, self.keys)
         return sharded.join(copies, shard_keys, how).drop("_shard")
+
+
+def look_up(
+    rows: DataFrame,
+    facts: DataFrame,
+    how: str = "left",
+    *,
+    keys: Sequence[str] = FILE,
+    spread: Sql | None = None,
+) -> DataFrame:
+    """A :class:`Lookup` for a single join, which stores the facts only if it must measure them."""
+    if fits_one_task(rows):
+        return rows.join(facts, list(keys), how)
+    return Lookup(facts, keys).join(rows, how, spread)

@@ -11,22 +11,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatdock.functions.evaluation import bind
-from flatdock.functions.tokens import DELIMITER, QUOTE, split_records
+from flatdock.functions.sql import Sql, bind
+from flatdock.functions.tokens import DELIMITER, LF, QUOTE, split_records
 from flatdock.operators.blocks import (
     BLOCK,
+    EARLIER_IN_BLOCK,
+    WHOLE_BLOCK,
     as_steps,
-    earlier_in_block,
     in_blocks,
     join_blocks,
     level_bits,
-    whole_block,
 )
+from flatdock.operators.columns import summarise, with_columns
 
 _RECORD = ("file_id", "record_no", "file_records")
+_FILE_TOTALS = ("file_records", "_file_open")
 
 
 def assemble_records(
@@ -43,44 +45,48 @@ def assemble_records(
     for the first piece, and rises along the later pieces.
     """
     bits = level_bits(lines)
-    blocks = (
-        in_blocks(as_steps(lines), bits)
-        .groupBy(*BLOCK)
-        .agg(F.concat(join_in_order("_pos", "line", "\n"), F.lit("\n")).alias("_text"))
-    )
-    placed = join_blocks(
-        blocks,
-        _resolve(_summarise_texts(blocks, delimiter, bits[1:]), bits[1:]),
-        *("_continued", "_open", "_starts_before", "file_records", "_file_open"),
-    )
+    text = f"concat({join_in_order('_pos', 'line', LF)}, {LF})"
+    blocks = summarise(in_blocks(as_steps(lines), bits), BLOCK, _text=text)
+    states = _resolve(_summarise_texts(blocks, delimiter, bits[1:]), bits[1:])
+    placed = join_blocks(blocks, states, ["_continued", "_open", "_starts_before", *_FILE_TOTALS])
 
-    continued, left_open, text = F.col("_continued"), F.col("_open"), F.col("record_text")
-    is_rest = continued & (F.col("_index") == 0)
-    is_piece = is_rest | text.endswith("\n")
-    whole = _split_blocks(placed, delimiter).where(~is_piece)
-    pieces = _split_blocks(placed.where(continued | left_open), delimiter).where(is_piece)
-
-    unclosed = F.expr("_file_open AND record_no = file_records - 1")
-    runaway = F.when(is_rest & unclosed & (not join_unclosed), F.col("_block"))
-    joined = (
-        pieces.withColumn("_piece", F.substr(text, is_rest.cast("int") + 1))
-        .groupBy(*_RECORD, runaway.alias("runaway"))
-        .agg(F.regexp_replace(join_in_order("_block", "_piece"), r"\n\z", "").alias("record_text"))
-    )
-    return whole.select(*_RECORD, text).unionByName(joined, allowMissingColumns=True)
+    parts = _split_blocks(placed, delimiter)
+    is_piece = f"_is_rest OR endswith(record_text, {LF})"
+    whole = parts.where(f"NOT ({is_piece})").selectExpr(*_RECORD, "record_text", "NULL AS runaway")
+    # The first condition reaches the blocks, so those without any piece are not split again.
+    pieces = parts.where(f"(_continued OR _open) AND ({is_piece})")
+    return whole.unionByName(_join_pieces(pieces, join_unclosed))
 
 
-def join_in_order(position: str, text: str, separator: str = "") -> Column:
-    """Aggregate the texts of a bounded group into one, ordered by their positions."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(position, text)))[text], separator)
+def join_in_order(position: str, text: str, separator: Sql = "''") -> Sql:
+    """Aggregate the ``text`` column of a bounded group into one, ordered by ``position``."""
+    return f"array_join(sort_array(collect_list(struct({position}, {text}))).{text}, {separator})"
 
 
 def _split_blocks(placed: DataFrame, delimiter: str) -> DataFrame:
     """One row per record or piece. A continued block is read as if a quote stood before it."""
-    text = F.concat_ws("", F.when(F.col("_continued"), QUOTE), "_text")
-    return placed.select(
-        "*", F.posexplode(split_records(text, delimiter)).alias("_index", "record_text")
-    ).withColumn("record_no", F.expr("_starts_before + _index - int(_continued)"))
+    records = split_records(f"if(_continued, concat({QUOTE}, _text), _text)", delimiter)
+    return placed.selectExpr("*", f"posexplode({records}) AS (_index, record_text)").selectExpr(
+        "*",
+        "_starts_before + _index - int(_continued) AS record_no",
+        "_continued AND _index = 0 AS _is_rest",
+    )
+
+
+def _join_pieces(pieces: DataFrame, join_unclosed: bool) -> DataFrame:
+    """Put together the records that cross blocks, without the quotes that were put before them."""
+    stays_apart = f"NOT {join_unclosed} AND _is_rest AND _file_open AND record_no = file_records - 1"
+    pieces = with_columns(
+        pieces,
+        _piece="substr(record_text, 1 + int(_is_rest))",
+        runaway=f"if({stays_apart}, _block, NULL)",
+    )
+    text = bind(
+        "_joined",
+        join_in_order("_block", "_piece"),
+        f"if(endswith(_joined, {LF}), left(_joined, length(_joined) - 1), _joined)",
+    )
+    return summarise(pieces, [*_RECORD, "runaway"], record_text=text)
 
 
 def _summarise_texts(blocks: DataFrame, delimiter: str, bits: Sequence[int]) -> DataFrame:
@@ -89,19 +95,15 @@ def _summarise_texts(blocks: DataFrame, delimiter: str, bits: Sequence[int]) ->
     The outcomes cross the next level's shuffle as one array. Catalyst cannot prune that, so all
     branches of the plan share the shuffle, and no text is split twice for its summary.
     """
-
-    def outcome(text: Column) -> Column:
-        return bind(
-            split_records(text, delimiter),
-            lambda found: F.array(F.size(found), F.element_at(found, -1).endswith("\n").cast("int")),
-        )
-
-    both = F.concat(outcome(F.col("_text")), outcome(F.concat(F.lit(QUOTE), "_text")))
+    outcome = f"array(size(_found), int(endswith(element_at(_found, -1), {LF})))"
+    fresh = bind("_found", split_records("_text", delimiter), outcome)
+    continued = bind("_found", split_records(f"concat({QUOTE}, _text)", delimiter), outcome)
     return (
-        blocks.select("file_id", F.col("_block").alias("_pos"), both.alias("outcomes"))
+        blocks.selectExpr("file_id", "_block AS _pos", f"concat({fresh}, {continued}) AS outcomes")
         .repartition("file_id", *(F.shiftright("_pos", level) for level in bits[:1]))
         .selectExpr(
-            *("file_id", "_pos"),
+            "file_id",
+            "_pos",
             "outcomes[0] AS _starts_if_fresh",
             "outcomes[1] = 1 AS _open_if_fresh",
             "outcomes[2] - 1 AS _starts_if_continued",
@@ -112,46 +114,36 @@ def _summarise_texts(blocks: DataFrame, delimiter: str, bits: Sequence[int]) ->
 
 def _summarise_steps(steps: DataFrame) -> DataFrame:
     """Each block of steps as one step of the next level."""
-    outcomes = []
+    outcomes = {}
     for case, block_continued in (("fresh", "false"), ("continued", "true")):
         continued = _is_continued(block_continued)
-        outcomes.append(F.max_by(_pick("_open", continued), "_pos").alias(f"_open_if_{case}"))
-        outcomes.append(F.sum(_pick("_starts", continued)).alias(f"_starts_if_{case}"))
-    return _trace(steps).groupBy(*BLOCK).agg(*outcomes).withColumnRenamed("_block", "_pos")
+        outcomes[f"_open_if_{case}"] = f"max_by({_pick('_open', continued)}, _pos)"
+        outcomes[f"_starts_if_{case}"] = f"sum({_pick('_starts', continued)})"
+    return summarise(_trace(steps), BLOCK, **outcomes).withColumnRenamed("_block", "_pos")
 
 
 def _resolve(steps: DataFrame, bits: Sequence[int]) -> DataFrame:
     """Settle which case holds for each step.
 
-    Adds ``_continued``, ``_open``, ``_starts`` and ``_starts_before``, and for the whole file
-    ``file_records`` and ``_file_open``.
+    Adds ``_continued``, ``_open`` and ``_starts_before``, and for the whole file ``file_records``
+    and ``_file_open``.
     """
-    flips = F.expr("int(_open_if_fresh AND NOT _open_if_continued)")
-    steps = in_blocks(steps, bits).withColumn("_flips", flips)
+    steps = in_blocks(steps, bits, "int(_open_if_fresh AND NOT _open_if_continued) AS _flips")
+    continued = _is_continued("_block_continued" if bits else "false")
+    starts, is_open = _pick("_starts", continued), _pick("_open", continued)
+    starts_before = f"coalesce(sum({starts}) OVER {EARLIER_IN_BLOCK}, 0)"
     if bits:
-        steps = join_blocks(
-            steps,
-            _resolve(_summarise_steps(steps), bits[1:]),
-            F.expr("_continued AS _block_continued"),
-            F.expr("_starts_before AS _block_offset"),
-            *("file_records", "_file_open"),
-        )
+        blocks = _resolve(_summarise_steps(steps), bits[1:])
+        carried = ["_continued AS _block_continued", "_starts_before AS _offset", *_FILE_TOTALS]
+        steps = join_blocks(steps, blocks, carried)
+        totals = {"_starts_before": f"_offset + {starts_before}"}
     else:
-        steps = steps.selectExpr("*", "false AS _block_continued", "0 AS _block_offset")
-    continued = _is_continued("_block_continued")
-    steps = _trace(steps).withColumns(
-        {
-            "_continued": F.expr(continued),
-            "_open": _pick("_open", continued),
-            "_starts": _pick("_starts", continued),
+        totals = {
+            "_starts_before": starts_before,
+            "file_records": f"sum({starts}) OVER {WHOLE_BLOCK}",
+            "_file_open": f"last({is_open}) OVER {WHOLE_BLOCK}",
         }
-    )
-    earlier_starts = F.zeroifnull(F.sum("_starts").over(earlier_in_block()))
-    totals = {"_starts_before": F.col("_block_offset") + earlier_starts}
-    if not bits:
-        totals["file_records"] = F.sum("_starts").over(whole_block())
-        totals["_file_open"] = F.max_by("_open", "_pos").over(whole_block())
-    return steps.withColumns(totals)
+    return with_columns(_trace(steps), _continued=continued, _open=is_open, **totals)
 
 
 def _trace(steps: DataFrame) -> DataFrame:
@@ -161,17 +153,15 @@ def _trace(steps: DataFrame) -> DataFrame:
     therefore the last settled one, flipped once for every flip since. ``_flipped`` is the parity
     of all earlier flips, and ``_settled`` the last settled state with its own parity taken out.
     """
-    earlier = earlier_in_block()
-    settled = F.expr("if(_open_if_fresh = _open_if_continued, _open_if_fresh != _flipped, NULL)")
-    flips = F.zeroifnull(F.sum("_flips").over(earlier))
-    return steps.withColumn("_flipped", flips % 2 == 1).withColumn(
-        "_settled", F.last(settled, ignorenulls=True).over(earlier)
-    )
+    flipped = f"coalesce(sum(_flips) OVER {EARLIER_IN_BLOCK}, 0) % 2 = 1"
+    settles = "if(_open_if_fresh = _open_if_continued, _open_if_fresh != _flipped, NULL)"
+    settled = f"last({settles}) IGNORE NULLS OVER {EARLIER_IN_BLOCK}"
+    return with_columns(with_columns(steps, _flipped=flipped), _settled=settled)
 
 
-def _is_continued(block_continued: str) -> str:
-    return f"coalesce(_settled, {block_continued}) != _flipped"
+def _is_continued(block_continued: Sql) -> Sql:
+    return f"(coalesce(_settled, {block_continued}) != _flipped)"
 
 
-def _pick(outcome: str, continued: str) -> Column:
-    return F.expr(f"if({continued}, {outcome}_if_continued, {outcome}_if_fresh)")
+def _pick(outcome: str, continued: Sql) -> Sql:
+    return f"if({continued}, {outcome}_if_continued, {outcome}_if_fresh)"

@@ -2,43 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flatdock.operators.blocks import (
     BLOCK,
+    EARLIER_IN_BLOCK,
+    WHOLE_BLOCK,
     as_steps,
-    earlier_in_block,
     in_blocks,
     join_blocks,
     level_bits,
-    whole_block,
 )
+from flatdock.operators.columns import summarise, with_columns
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A value per line, its aggregate over many lines, and how two aggregates in a row merge."""
+    """Something that adds up along a file.
 
-    value: Column
-    aggregate: Callable[[str], Column]
-    merge: Callable[[Column, Column], Column]
+    ``value`` is its expression for one line, ``aggregate`` sums up the ``{values}`` of many
+    lines, and ``merge`` joins the aggregates of an ``{earlier}`` and a ``{later}`` stretch.
+    """
+
+    value: str
+    aggregate: str
+    merge: str
 
 
-def count_of(condition: Column) -> Measure:
+def count_of(condition: str = "true") -> Measure:
     """The number of lines on which ``condition`` holds."""
-    return Measure(condition.cast("bigint"), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    return Measure(
+        value=f"bigint({condition})",
+        aggregate="sum({values})",
+        merge="coalesce({earlier}, 0L) + coalesce({later}, 0L)",
+    )
 
 
-def latest_of(value: Column) -> Measure:
+def latest_of(value: str) -> Measure:
     """The last ``value`` that is not null."""
     return Measure(
-        value,
-        lambda name: F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_pos"))),
-        lambda earlier, later: F.coalesce(later, earlier),
+        value=value,
+        aggregate="max_by({values}, if({values} IS NULL, NULL, _pos))",
+        merge="coalesce({later}, {earlier})",
     )
 
 
@@ -48,42 +56,41 @@ def with_running(lines: DataFrame, /, **measures: Measure) -> DataFrame:
     The first covers the earlier lines of the same file, the second all its lines. The lines are
     shuffled once, by block; the block totals are combined before their shuffle.
     """
-    steps = as_steps(lines).withColumns({f"_{name}": m.value for name, m in measures.items()})
-    added = [f"{name}_{extent}" for name in measures for extent in ("before", "in_file")]
-    return _accumulate(steps, measures, level_bits(lines)).select(*lines.columns, *added)
+    steps = as_steps(lines, *(f"{measure.value} AS _{name}" for name, measure in measures.items()))
+    totals = _accumulate(steps, measures, level_bits(lines))
+    return totals.select(*lines.columns, *_total_columns(measures))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_no``, counting from 0 in each file, and the file's count ``file_lines``."""
-    return with_running(lines, lines=count_of(F.lit(True))).withColumnsRenamed(
-        {"lines_before": "line_no", "lines_in_file": "file_lines"}
-    )
+    names = {"lines_before": "line_no", "lines_in_file": "file_lines"}
+    return with_running(lines, lines=count_of()).withColumnsRenamed(names)
 
 
-def _accumulate(steps: DataFrame, measures: dict[str, Measure], bits: Sequence[int]) -> DataFrame:
+def _accumulate(
+    steps: DataFrame, measures: Mapping[str, Measure], bits: Sequence[int]
+) -> DataFrame:
     steps = in_blocks(steps, bits)
-    totals = {name: measure.aggregate(f"_{name}") for name, measure in measures.items()}
+    aggregates = {
+        f"_{name}": measure.aggregate.format(values=f"_{name}")
+        for name, measure in measures.items()
+    }
     if bits:
-        summaries = (
-            steps.groupBy(*BLOCK)
-            .agg(*(total.alias(f"_{name}") for name, total in totals.items()))
-            .withColumnRenamed("_block", "_pos")
+        blocks = summarise(steps, BLOCK, **aggregates).withColumnRenamed("_block", "_pos")
+        blocks = _accumulate(blocks, measures, bits[1:])
+        steps = join_blocks(steps, blocks, _total_columns(measures))
+
+    totals = {}
+    for name, measure in measures.items():
+        aggregate = aggregates[f"_{name}"]
+        totals[f"{name}_before"] = measure.merge.format(
+            earlier=f"{name}_before" if bits else "NULL",
+            later=f"{aggregate} OVER {EARLIER_IN_BLOCK}",
         )
-        steps = join_blocks(
-            steps,
-            _accumulate(summaries, measures, bits[1:]),
-            *(f"{name}_{extent}" for name in measures for extent in ("before", "in_file")),
-        )
-        carried = {name: F.col(f"{name}_before") for name in measures}
-    else:
-        steps = steps.withColumns(
-            {f"{name}_in_file": total.over(whole_block()) for name, total in totals.items()}
-        )
-        carried = dict.fromkeys(measures, F.lit(None))
-    earlier = earlier_in_block()
-    return steps.withColumns(
-        {
-            f"{name}_before": measure.merge(carried[name], totals[name].over(earlier))
-            for name, measure in measures.items()
-        }
-    )
+        if not bits:
+            totals[f"{name}_in_file"] = f"{aggregate} OVER {WHOLE_BLOCK}"
+    return with_columns(steps, **totals)
+
+
+def _total_columns(measures: Mapping[str, Measure]) -> list[str]:
+    return [f"{name}_{extent}" for name in measures for extent in ("before", "in_file")]

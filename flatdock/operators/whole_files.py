@@ -9,46 +9,50 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from flatdock.functions.decode import decode, decode_field, empty_as_null, has_failed
-from flatdock.functions.evaluation import first_match, with_evaluated
+from flatdock.functions.sql import Sql, bind, first_match, identifier, literal
 from flatdock.functions.tokens import align, split_lines, split_records, split_tokens
-from flatdock.operators.conform import BAD_VALUE, MALFORMED, SHORT
+from flatdock.operators.columns import with_columns, with_evaluated
+from flatdock.operators.conform import BAD_VALUE, IS_GOOD, MALFORMED, SHORT
 from flatdock.operators.edges import survives_trim
 from flatdock.schema import NUMERIC_TYPES, Field, RecordSchema
 from flatdock.sources.feeds import HEADER_JOB, MARKER_JOB, POSITION_JOB, Feed
 from flatdock.sources.local import local_table
 
-# The types that a field may have had in another version of its schema, besides its own.
+# The type that a field may have had in another version of its schema, besides its own.
 _NARROWER = {"long": "int", "double": "float"}
 
+_IS_DATA = f"""CASE job
+    WHEN '{MARKER_JOB}' THEN
+        (startswith(record_text, header_marker) OR startswith(record_text, trailer_marker))
+        IS NOT TRUE
+    WHEN '{HEADER_JOB}' THEN record_no > 0 AND record_text != ''
+    ELSE {survives_trim("record_no", "file_records", "head", "tail")}
+END"""
+
 
 def explode_lines(files: DataFrame) -> DataFrame:
     """One row per physical line: ``file_id``, ``line_no`` from 0, and ``line``."""
-    lines = F.posexplode(split_lines(F.col("file_text"))).alias("line_no", "line")
-    return files.select("file_id", lines).withColumn("line_no", F.col("line_no").cast("bigint"))
+    lines = files.selectExpr("file_id", f"posexplode({split_lines('file_text')}) AS (place, line)")
+    return lines.selectExpr("file_id", "bigint(place) AS line_no", "line")
 
 
-def explode_records(files: DataFrame, records: Column) -> DataFrame:
+def explode_records(files: DataFrame, records: Sql) -> DataFrame:
     """One row per element of ``records``: ``record_no``, ``record_text`` and ``file_records``."""
-    carried = [name for name in files.columns if name != "file_text"]
     return (
         with_evaluated(files, "_records", records)
-        .withColumn("file_records", F.array_size("_records"))
-        .select(*carried, "file_records", F.posexplode("_records").alias("_index", "record_text"))
-        .withColumn("record_no", F.col("_index").cast("bigint"))
-        .drop("_index")
+        .selectExpr("* EXCEPT (file_text)", "array_size(_records) AS file_records")
+        .selectExpr("* EXCEPT (_records)", "posexplode(_records) AS (_index, record_text)")
+        .selectExpr("* EXCEPT (_index)", "bigint(_index) AS record_no")
     )
 
 
-def by_delimiter(
-    delimiters: Iterable[str], split: Callable[[Column, str], Column], text: str
-) -> Column:
+def by_delimiter(delimiters: Iterable[str], split: Callable[[Sql, str], Sql], text: Sql) -> Sql:
     """Split ``text`` at the row's ``delim``, with patterns compiled once per delimiter."""
-    cases = ((F.col("delim") == mark, split(F.col(text), mark)) for mark in sorted(set(delimiters)))
-    return first_match(cases).cast("array<string>")
+    cases = ((f"delim = {literal(mark)}", split(text, mark)) for mark in sorted(set(delimiters)))
+    return f"cast({first_match(cases)} AS array<string>)"
 
 
 def parse_feed_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -59,43 +63,32 @@ def parse_feed_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     record can be loaded). Under the header job, empty tokens are null and some may be missing.
     """
     delimiters = [feed.delimiter for feed in feeds]
-    job, text, tokens = F.col("job"), F.col("record_text"), F.col("tokens")
-    routed = files.select("feed_id", "file_id", "file_text").join(
-        _settings_table(files.sparkSession, feeds), "feed_id"
-    )
-    records = F.when(
-        job == POSITION_JOB, by_delimiter(delimiters, split_records, "file_text")
-    ).otherwise(split_lines(F.col("file_text")))
-
-    marked = text.startswith(F.col("header_marker")) | text.startswith(F.col("trailer_marker"))
-    is_data = (
-        F.when(job == MARKER_JOB, ~marked.eqNullSafe(True))
-        .when(job == HEADER_JOB, F.expr("record_no > 0 AND record_text != ''"))
-        .otherwise(survives_trim(*map(F.col, ("record_no", "file_records", "head", "tail"))))
-    )
-    data = explode_records(routed, records).where(is_data)
+    spanning = by_delimiter(delimiters, split_records, "file_text")
+    records = f"if(job = '{POSITION_JOB}', {spanning}, {split_lines('file_text')})"
+    leading = f"transform(slice(tokens, 1, width), _token -> {empty_as_null('_token')})"
+    fields = f"if(job = '{HEADER_JOB}', {leading}, {align('tokens', 'width')})"
+    reason = f"""CASE
+        WHEN tokens IS NULL THEN '{MALFORMED}'
+        WHEN job = '{HEADER_JOB}' THEN NULL
+        WHEN array_size(tokens) < width THEN '{SHORT}'
+        WHEN exists(numbers, _number -> {_number_fails("_number")}) THEN '{BAD_VALUE}'
+    END"""
+
+    texts = files.select("feed_id", "file_id", "file_text")
+    routed = texts.join(_settings_table(files.sparkSession, feeds), "feed_id")
+    data = explode_records(routed, records).where(_IS_DATA)
     data = with_evaluated(data, "tokens", by_delimiter(delimiters, split_tokens, "record_text"))
-
-    leading = F.transform(F.slice(tokens, 1, F.col("width")), empty_as_null)
-    fields = F.when(job == HEADER_JOB, leading).otherwise(align(tokens, F.col("width")))
-    faults = [
-        (tokens.isNull(), MALFORMED),
-        (job == HEADER_JOB, None),
-        (F.col("fields").isNull(), SHORT),
-        (F.exists("numbers", _number_fails), BAD_VALUE),
-    ]
-    return with_evaluated(data, "fields", fields).select(
-        "feed_id", "file_id", "record_no", text, "fields", first_match(faults).alias("reason")
-    )
+    parsed = with_columns(data, fields=fields, reason=reason)
+    return parsed.select("feed_id", "file_id", "record_no", "record_text", "fields", "reason")
 
 
-def typed_fields(schema: RecordSchema) -> list[Column]:
-    """The columns of one feed's loadable records, from their ``fields``."""
-    fields = F.col("fields")
-    return [
-        decode_field(F.get(fields, place), field).alias(field.name)
+def typed_fields(records: DataFrame, schema: RecordSchema) -> DataFrame:
+    """One feed's loadable records as typed rows, from their ``fields``."""
+    columns = [
+        f"{_field_value(place, field)} AS {identifier(field.name)}"
         for place, field in enumerate(schema.fields)
     ]
+    return records.selectExpr(*columns)
 
 
 def field_values(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -109,22 +102,19 @@ def field_values(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         ),
         "feed_id bigint, place int, field_name string, type string, optional boolean",
     )
-    token = F.col("token")
-
-    def value(*types: str) -> Column:
-        return first_match((F.col("type") == name, decode(token, name)) for name in types)
 
-    return (
-        records.where("reason IS NULL")
-        .join(catalog, "feed_id")
-        .withColumn("token", F.get("fields", "place"))
-        .select(
-            *("file_id", "record_no", "field_name"),
-            value("string").alias("text_value"),
-            value("int", "long").alias("long_value"),
-            value("float", "double").alias("double_value"),
-            F.when(F.expr("NOT optional OR token != ''"), value("boolean")).alias("bool_value"),
-        )
+    def value(*types: str) -> Sql:
+        return first_match((f"type = '{name}'", decode("token", name)) for name in types)
+
+    per_field = records.where(IS_GOOD).join(catalog, "feed_id")
+    return with_columns(per_field, token="get(fields, place)").selectExpr(
+        "file_id",
+        "record_no",
+        "field_name",
+        f"{value('string')} AS text_value",
+        f"{value('int', 'long')} AS long_value",
+        f"{value('float', 'double')} AS double_value",
+        f"if(optional AND token = '', NULL, {value('boolean')}) AS bool_value",
     )
 
 
@@ -134,41 +124,45 @@ def match_by_name(records: DataFrame, feeds: Sequence[Feed], common: RecordSchem
     A column takes the field of the same name, wherever it stands, if that has the same or a
     narrower type. Otherwise it is null.
     """
-    columns = (_matched(wanted, feeds).alias(wanted.name) for wanted in common.fields)
-    return records.where("reason IS NULL").select("file_id", "record_no", *columns)
+    columns = (f"{_matched(field, feeds)} AS {identifier(field.name)}" for field in common.fields)
+    return records.where(IS_GOOD).selectExpr("file_id", "record_no", *columns)
 
 
-def _matched(wanted: Field, feeds: Sequence[Feed]) -> Column:
-    sources = defaultdict(list)
+def _matched(wanted: Field, feeds: Sequence[Feed]) -> Sql:
+    types = (wanted.type, _NARROWER.get(wanted.type))
+    feeds_by_value = defaultdict(list)
     for feed in feeds:
         for place, field in enumerate(feed.schema.fields):
-            if field.name == wanted.name and field.type in (wanted.type, _NARROWER.get(wanted.type)):
-                sources[place, field].append(feed.feed_id)
-    return first_match(
-        (F.col("feed_id").isin(feed_ids), decode_field(F.get("fields", place), field))
-        for (place, field), feed_ids in sources.items()
-    ).cast(wanted.column_type)
+            if field.name == wanted.name and field.type in types:
+                feeds_by_value[_field_value(place, field)].append(str(feed.feed_id))
+    cases = ((f"feed_id IN ({', '.join(ids)})", value) for value, ids in feeds_by_value.items())
+    return f"cast({first_match(cases)} AS {wanted.column_type})"
+
 
+def _field_value(place: int, field: Field) -> Sql:
+    return decode_field(f"get(fields, {place})", field)
 
-def _number_fails(number: Column) -> Column:
-    token = F.get("fields", number["place"])
-    value = first_match((number["type"] == name, decode(token, name)) for name in NUMERIC_TYPES)
-    return has_failed(token, value, number["optional"])
+
+def _number_fails(number: Sql) -> Sql:
+    cases = ((f"{number}.type = '{name}'", decode("_token", name)) for name in NUMERIC_TYPES)
+    return bind(
+        "_token",
+        f"element_at(tokens, {number}.place - width)",
+        has_failed("_token", first_match(cases), f"{number}.optional"),
+    )
 
 
 def _settings_table(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
-    def numbers(schema: RecordSchema) -> list[tuple]:
-        fields = enumerate(schema.fields)
-        return [(place, field.type, field.optional) for place, field in fields if field.numeric]
+    def row(feed: Feed) -> tuple:
+        fields = enumerate(feed.schema.fields)
+        numbers = [(place, field.type, field.optional) for place, field in fields if field.numeric]
+        frame = (feed.header_marker, feed.trailer_marker, feed.head, feed.tail)
+        return feed.feed_id, feed.job, feed.delimiter, *frame, feed.schema.width, numbers
 
     return local_table(
         spark,
-        (
-            (feed.feed_id, feed.job, feed.delimiter, feed.header_marker, feed.trailer_marker)
-            + (feed.head, feed.tail, feed.schema.width, numbers(feed.schema))
-            for feed in feeds
-        ),
-        "feed_id bigint, job string, delim string, header_marker string, trailer_marker string, "
-        "head int, tail int, width int, "
-        "numbers array<struct<place: int, type: string, optional: boolean>>",
+        map(row, feeds),
+        "feed_id bigint, job string, delim string, "
+        "header_marker string, trailer_marker string, head int, tail int, "
+        "width int, numbers array<struct<place: int, type: string, optional: boolean>>",
     )

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from flatdock import settings
+from flatdock.functions.decode import is_finite
 from flatdock.functions.markers import DATA, HEADER, TRAILER
-from flatdock.functions.render import finite_or_null, on_one_line, render_record, render_texts
+from flatdock.functions.render import on_one_line, render_record, render_texts
+from flatdock.functions.sql import Sql, identifier, literal
 from flatdock.functions.times import epoch_second, utc_day
 from flatdock.functions.tokens import DELIMITER
+from flatdock.operators.columns import summarise, with_columns
 from flatdock.schema import RecordSchema
 from flatdock.sinks.text import write_framed_files, write_named_files
+from flatdock.sizes import is_small_input
 
 
 def export_table(
@@ -31,14 +31,15 @@ def export_table(
     that are not finite become empty tokens. Line breaks in text become spaces, as the marker job
     needs, unless ``multiline`` is set.
     """
-    if settings.is_small_input(rows):
+    if is_small_input(rows):
         cores = rows.sparkSession.sparkContext.defaultParallelism
         rows = rows.repartition(max(cores, 2), *rows.columns)
-    rows = rows.select([_portable(name, kind, multiline).alias(name) for name, kind in rows.dtypes])
+    portable = {name: _portable(identifier(name), kind, multiline) for name, kind in rows.dtypes}
+    rows = with_columns(rows, **portable)
     schema = RecordSchema.of_columns(rows.dtypes)
     headers = [[HEADER, title]] if title is not None else []
     write_framed_files(
-        rows.select(_data_record(rows, delimiter).alias("record_text")),
+        rows.selectExpr(f"{_data_record(rows, delimiter)} AS record_text"),
         path,
         [render_texts(header, delimiter) for header in (*headers, [HEADER, *schema.names])],
         render_texts([TRAILER, "{count}"], delimiter),
@@ -52,36 +53,37 @@ def export_by_day(rows: DataFrame, path: str, time: str, delimiter: str = DELIMI
     Rows without a plausible time go to ``undated.psv``. Records ascend by time and then by the
     other columns, so the same rows always give the same bytes.
     """
-    day = F.coalesce(utc_day(F.col(time)).cast("string"), F.lit("undated"))
-    named = rows.withColumn("file_name", F.concat(day, F.lit(".psv")))
-
-    def section(number: int, *values: Column) -> Column:
-        text = render_record(values, delimiter)
-        return F.struct(F.lit(number).alias("section"), text.alias("record_text"))
 
-    frame = F.array(
-        section(0, F.lit(HEADER), F.col("file_name")),
-        section(1, *map(F.lit, [HEADER, *rows.columns])),
-        section(3, F.lit(TRAILER), F.col("count")),
+    def control(record_type: str, value: Sql) -> Sql:
+        return render_record([(literal(record_type), "string"), (value, "string")], delimiter)
+
+    day = f"coalesce(string({utc_day(identifier(time))}), 'undated')"
+    data = with_columns(rows, file_name=f"{day} || '.psv'", _section="2")
+    frame = f"""stack(3,
+        0, {control(HEADER, "file_name")},
+        1, {literal(render_texts([HEADER, *rows.columns], delimiter))},
+        3, {control(TRAILER, "string(records)")}) AS (_section, _control)"""
+    controls = summarise(data, ["file_name"], records="count(*)").selectExpr("file_name", frame)
+    write_named_files(
+        data.unionByName(controls, allowMissingColumns=True),
+        path,
+        text=f"coalesce(_control, {_data_record(rows, delimiter)})",
+        order=["_section", time, *(name for name in rows.columns if name != time)],
     )
-    controls = named.groupBy("file_name").count().select("file_name", F.inline(frame))
-    entries = named.withColumn("section", F.lit(2)).unionByName(controls, allowMissingColumns=True)
-    order = ["section", time, *(name for name in rows.columns if name != time)]
-    write_named_files(entries, path, F.coalesce("record_text", _data_record(rows, delimiter)), order)
 
 
-def _data_record(rows: DataFrame, delimiter: str) -> Column:
-    return render_record([F.lit(DATA), *map(F.col, rows.columns)], delimiter)
+def _data_record(rows: DataFrame, delimiter: str) -> Sql:
+    values = ((identifier(name), column_type) for name, column_type in rows.dtypes)
+    return render_record([(literal(DATA), "string"), *values], delimiter)
 
 
-def _portable(name: str, column_type: str, multiline: bool) -> Column:
-    value = F.col(name)
+def _portable(value: Sql, column_type: str, multiline: bool) -> Sql:
     if column_type in ("float", "double"):
-        return finite_or_null(value)
+        return f"if({is_finite(value)}, {value}, NULL)"
     if column_type == "timestamp_ntz":
         return epoch_second(value)
     if column_type == "timestamp":
-        return F.unix_seconds(value)
+        return f"unix_seconds({value})"
     if column_type == "string" and not multiline:
         return on_one_line(value)
     return value

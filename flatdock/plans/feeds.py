@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatdock.functions.evaluation import first_match
+from flatdock.operators.columns import summarise, with_columns
+from flatdock.operators.conform import IS_BAD, IS_GOOD
 from flatdock.operators.whole_files import parse_feed_files, typed_fields
+from flatdock.parallel import run_together
 from flatdock.sinks.avro import append_once, read_avro, write_avro
 from flatdock.sources.feeds import Feed, FeedCatalog
-from flatdock.storage import scratch_folder
+from flatdock.storage import Storage, scratch_folder
 
 DONE = "done"
 
-_PARALLEL_WRITES = 8
 _REJECTED = "rejected"
 
 
@@ -56,13 +54,11 @@ def run_feeds(
     reads only its own records.
     """
     spark = files.sparkSession
-    good = F.col("reason").isNull()
-    records = parse_feed_files(files, catalog.runnable).withColumns(
-        {
-            "record_text": F.when(~good, F.col("record_text")),
-            "fields": F.when(good, F.col("fields")),
-            "route": F.when(good, F.col("feed_id").cast("string")).otherwise(_REJECTED),
-        }
+    records = with_columns(
+        parse_feed_files(files, catalog.runnable),
+        record_text=f"if({IS_GOOD}, NULL, record_text)",
+        fields=f"if({IS_GOOD}, fields, NULL)",
+        route=f"if({IS_GOOD}, string(feed_id), '{_REJECTED}')",
     )
 
     def write(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -76,54 +72,35 @@ def run_feeds(
         staged = spark.read.schema(records.schema).parquet(scratch)
 
         def write_feed(feed: Feed) -> None:
-            rows = staged.where(F.col("route") == str(feed.feed_id))
-            write(rows.select(typed_fields(feed.schema)), folders.target(feed.feed_id), feed.mode)
-
-        bad = staged.where(F.col("route") == _REJECTED).drop("fields", "route")
-        writes = [partial(write_feed, feed) for feed in catalog.runnable]
-        _run_all(spark, [*writes, partial(write, bad, folders.quarantine)])
+            rows = typed_fields(staged.where(f"route = '{feed.feed_id}'"), feed.schema)
+            write(rows, folders.target(feed.feed_id), feed.mode)
+
+        feeds = catalog.runnable
+        if load_id is not None:
+            routes = Storage(spark, scratch).names()
+            feeds = [feed for feed in feeds if f"route={feed.feed_id}" in routes]
+        bad = staged.where(f"route = '{_REJECTED}'").drop("fields", "route")
         report = _report(files, staged, catalog)
-        write(report, folders.report)
+        shared = [partial(write, report, folders.report), partial(write, bad, folders.quarantine)]
+        run_together(spark, [*shared, *(partial(write_feed, feed) for feed in feeds)])
     return read_avro(spark, folders.report, report.schema)
 
 
 def feed_totals(report: DataFrame) -> DataFrame:
     """Per feed, the files that were run and their loaded and rejected records."""
-    return (
-        report.where(F.col("status") == DONE)
-        .groupBy("feed_id")
-        .agg(
-            F.count("*").alias("file_count"),
-            F.sum("loaded").alias("loaded"),
-            F.sum("rejected").alias("rejected"),
-        )
-    )
+    totals = {"file_count": "count(*)", "loaded": "sum(loaded)", "rejected": "sum(rejected)"}
+    return summarise(report.where(f"status = '{DONE}'"), ["feed_id"], **totals)
 
 
 def _report(files: DataFrame, records: DataFrame, catalog: FeedCatalog) -> DataFrame:
-    feed_id = F.col("feed_id")
-    runnable = feed_id.isin([feed.feed_id for feed in catalog.runnable])
-    status = first_match(
-        [
-            (feed_id.isin(list(catalog.problems)), "bad_feed"),
-            (runnable & F.col("file_text").isNull(), "no_text"),
-            (runnable, DONE),
-        ]
-    ).otherwise("no_feed")
-    counts = records.groupBy("file_id").agg(
-        F.count_if(F.col("reason").isNull()).alias("loaded"), F.count("reason").alias("rejected")
-    )
-    done = F.col("status") == DONE
-    return (
-        files.select("file_id", "feed_id", status.alias("status"))
-        .join(counts, "file_id", "left")
-        .withColumns({name: F.when(done, F.zeroifnull(name)) for name in ("loaded", "rejected")})
+    runnable = files.feed_id.isin([feed.feed_id for feed in catalog.runnable])
+    status = (
+        F.when(runnable, F.expr(f"if(file_text IS NULL, 'no_text', '{DONE}')"))
+        .when(files.feed_id.isin(list(catalog.problems)), "bad_feed")
+        .otherwise("no_feed")
     )
-
-
-def _run_all(spark: SparkSession, writes: Sequence[Callable[[], None]]) -> None:
-    """Run independent writes side by side. One that fails stops no other, and is raised last."""
-    with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for outcome in outcomes:
-        outcome.result()
+    counts = {"loaded": f"count_if({IS_GOOD})", "rejected": f"count_if({IS_BAD})"}
+    statuses = files.select("file_id", "feed_id", status.alias("status"))
+    report = statuses.join(summarise(records, ["file_id"], **counts), "file_id", "left")
+    filled = {name: f"if(status = '{DONE}', coalesce({name}, 0), NULL)" for name in counts}
+    return with_columns(report, **filled)

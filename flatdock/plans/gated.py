@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flatdock.functions.evaluation import first_match
-from flatdock.operators.conform import REASONS, loadable
+from flatdock.functions.sql import first_match, literal
+from flatdock.operators.columns import summarise
+from flatdock.operators.conform import IS_BAD, IS_GOOD, REASONS, loadable
 from flatdock.operators.lookup import Lookup
+from flatdock.parallel import run_together
 from flatdock.plans.layouts import Layout
 from flatdock.sinks.avro import write_avro
 
@@ -18,23 +21,22 @@ def judge_files(parsed: DataFrame, max_bad_percent: float = 0) -> DataFrame:
     Columns: ``line_count``, ``bad_lines``, ``accepted``, ``rows_loaded``, and the position and
     reason of the first bad line, ``first_bad_pos`` and ``first_reason``.
     """
-    reason = F.col("reason")
+    accepted = f"count_if({IS_BAD}) * 100 <= count(*) * {max_bad_percent}"
+    first_bad = f"min(if({IS_BAD}, line_pos, NULL))"
     # One minimum per reason keeps the aggregate's state numeric, and so avoids a sort.
-    earliest = [F.min(F.when(reason == name, F.col("line_pos"))).alias(name) for name in REASONS]
-    counts = parsed.groupBy("file_id").agg(
-        F.count("*").alias("line_count"),
-        F.count_if(reason.isNull()).alias("good_lines"),
-        F.count_if(reason.isin(*REASONS)).alias("bad_lines"),
-        *earliest,
+    first_reason = first_match(
+        (f"min(if(reason = {name}, line_pos, NULL)) = {first_bad}", name)
+        for name in map(literal, REASONS)
     )
-    accepted = F.col("bad_lines") * 100 <= F.col("line_count") * max_bad_percent
-    first_bad = F.least(*REASONS)
-    return counts.select(
-        *("file_id", "line_count", "bad_lines"),
-        accepted.alias("accepted"),
-        F.when(accepted, F.col("good_lines")).otherwise(0).alias("rows_loaded"),
-        first_bad.alias("first_bad_pos"),
-        first_match((F.col(name) == first_bad, name) for name in REASONS).alias("first_reason"),
+    return summarise(
+        parsed,
+        ["file_id"],
+        line_count="count(*)",
+        bad_lines=f"count_if({IS_BAD})",
+        accepted=accepted,
+        rows_loaded=f"if({accepted}, count_if({IS_GOOD}), 0)",
+        first_bad_pos=first_bad,
+        first_reason=first_reason,
     )
 
 
@@ -55,12 +57,14 @@ def load_accepted_files(
     """
     verdicts = Lookup(judge_files(layout.judge(lines), max_bad_percent))
     judged = verdicts.join(lines, "inner")
-    if refusals is not None:
-        first_faults = judged.where("NOT accepted AND line_pos = first_bad_pos")
-        columns = [*lines.columns, F.col("first_reason").alias("reason"), "bad_lines"]
-        write_avro(first_faults.select(columns), refusals, mode)
     accepted = judged.where("accepted").select(lines.columns)
+    outputs = [(loadable(layout.parse(accepted), *carry), target)]
     if quarantine is not None:
-        write_avro(layout.rejects(accepted), quarantine, mode)
-    write_avro(loadable(layout.parse(accepted), *carry), target, mode)
+        flawed = judged.where("accepted AND line_pos >= first_bad_pos").select(lines.columns)
+        outputs.append((layout.rejects(flawed), quarantine))
+    if refusals is not None:
+        faults = judged.where("NOT accepted AND line_pos = first_bad_pos")
+        listed = faults.selectExpr(*lines.columns, "first_reason AS reason", "bad_lines")
+        outputs.append((listed, refusals))
+    run_together(lines.sparkSession, [partial(write_avro, *output, mode) for output in outputs])
     return verdicts.facts

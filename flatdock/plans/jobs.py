@@ -20,6 +20,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import nullcontext
+from dataclasses import dataclass
+from functools import partial
 from itertools import permutations
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -28,9 +30,10 @@ from flatdock.functions.markers import MARKERS
 from flatdock.functions.tokens import DELIMITER
 from flatdock.operators.conform import loadable, rejected, slim
 from flatdock.operators.edges import drop_first_lines
+from flatdock.parallel import run_together
 from flatdock.plans.layouts import HeaderLayout, MarkerLayout, NamedHeaderLayout, PositionLayout
 from flatdock.schema import RecordSchema
-from flatdock.sinks.avro import saved, write_avro
+from flatdock.sinks.avro import read_avro, write_avro
 from flatdock.sources.schemas import read_schema
 from flatdock.sources.tables import read_line_table
 from flatdock.sources.text import Paths, read_lines, read_verbatim_lines, split_paths
@@ -69,8 +72,8 @@ def run_marker_job(
     layout = MarkerLayout(read_schema(spark, schema), delimiter, markers, keep)
     _check_apart(spark, source, target, quarantine)
     lines = _read_source(spark, source, source_format)
-    settle_bad_records(layout.rejects(lines), quarantine, mode)
-    return saved(loadable(layout.parse(lines)), target, mode, single_file=single_file)
+    output = _Output(target, quarantine, mode, single_file)
+    return output.write(loadable(layout.parse(lines)), layout.rejects(lines))
 
 
 def run_position_job(
@@ -96,10 +99,10 @@ def run_position_job(
     layout = PositionLayout(read_schema(spark, schema), delimiter, head, tail, keep, multiline)
     _check_apart(spark, source, target, quarantine)
     parsed = layout.parse(_read_source(spark, source, source_format, verbatim=multiline))
+    output = _Output(target, quarantine, mode, single_file)
     # Assembled records come out of a shuffle, which the two passes should not both pay for.
     with cached(slim(parsed, "record_text")) if multiline else nullcontext(parsed) as records:
-        settle_bad_records(rejected(records), quarantine, mode)
-        return saved(loadable(records), target, mode, single_file=single_file)
+        return output.write(loadable(records), rejected(records), together=not multiline)
 
 
 def run_header_job(
@@ -133,17 +136,31 @@ def run_header_job(
         layout = HeaderLayout(record_schema, delimiter, strict)
         lines = lines.where("line_pos > 0") if source_format == "text" else drop_first_lines(lines)
     parsed = layout.parse(lines)
-    if strict or quarantine:
-        settle_bad_records(rejected(parsed), quarantine, mode)
-    return saved(loadable(parsed), target, mode, single_file=single_file)
-
-
-def settle_bad_records(bad: DataFrame, quarantine: str | None, mode: str = "overwrite") -> None:
-    """Write the bad records to the quarantine; without one, raise if there is any."""
-    if quarantine is not None:
-        write_avro(bad, quarantine, mode)
-    elif not bad.isEmpty():
-        raise BadRecordError(bad.first())
+    output = _Output(target, quarantine, mode, single_file)
+    return output.write(loadable(parsed), rejected(parsed) if strict or quarantine else None)
+
+
+@dataclass(frozen=True)
+class _Output:
+    target: str
+    quarantine: str | None
+    mode: str
+    single_file: bool
+
+    def write(self, rows: DataFrame, bad: DataFrame | None, together: bool = True) -> DataFrame:
+        """Write the target and read it back. ``bad`` records are quarantined or fail the run."""
+        load = partial(write_avro, rows, self.target, self.mode, single_file=self.single_file)
+        set_aside = partial(write_avro, bad, self.quarantine, self.mode)
+        if self.quarantine is None:
+            if bad is not None and not bad.isEmpty():
+                raise BadRecordError(bad.first())
+            load()
+        elif together:
+            run_together(rows.sparkSession, [load, set_aside])
+        else:
+            set_aside()
+            load()
+        return read_avro(rows.sparkSession, self.target, rows.schema)
 
 
 def _read_source(

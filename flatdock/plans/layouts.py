@@ -6,15 +6,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flatdock.functions.markers import MARKERS, has_marker, header_names
 from flatdock.functions.screening import surely_loadable
+from flatdock.functions.sql import Sql, literal, literals
 from flatdock.functions.tokens import DELIMITER
+from flatdock.operators.columns import with_columns
 from flatdock.operators.conform import conform, conform_leniently, rejected, with_tokens
 from flatdock.operators.edges import check_counts, first_lines, survives_trim, trim_lines
-from flatdock.operators.lookup import Lookup
+from flatdock.operators.lookup import look_up
 from flatdock.operators.records import assemble_records
 from flatdock.schema import RecordSchema
 
@@ -24,6 +25,8 @@ MARKED = "marked"
 
 @dataclass(frozen=True)
 class Layout(ABC):
+    """A rule that turns lines into records of a ``schema``."""
+
     schema: RecordSchema
     delimiter: str = DELIMITER
 
@@ -51,36 +54,34 @@ class MarkerLayout(Layout):
     keep: str = "right"
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        return self._conform(lines.where(~self._marked()))
+        return self._conform(lines.where(f"NOT {self._marked}"))
 
     def parse_all(self, lines: DataFrame) -> DataFrame:
         """Like :meth:`parse`, but marker lines stay, with the reason ``marked``."""
-        reason = F.when(self._marked(), MARKED).otherwise(F.col("reason"))
-        return self._conform(lines).withColumn("reason", reason)
+        return with_columns(self._conform(lines), reason=f"if({self._marked}, '{MARKED}', reason)")
 
     def judge(self, lines: DataFrame) -> DataFrame:
         """The reasons of :meth:`parse_all`, found by splitting only the doubtful lines."""
-        doubtful = F.col("_doubtful")
-        lines = lines.withColumn("_doubtful", self.is_doubtful())
-        return (
-            self._conform(lines, F.when(doubtful, F.col("line")))
-            .withColumn("reason", F.when(doubtful, F.col("reason")).when(self._marked(), MARKED))
-            .drop("_doubtful", "record")
-        )
+        screened = with_columns(lines, _doubtful=f"if({self.is_doubtful}, line, NULL)")
+        reason = f"if(_doubtful IS NOT NULL, reason, if({self._marked}, '{MARKED}', NULL))"
+        judged = with_columns(self._conform(screened, "_doubtful"), reason=reason)
+        return judged.drop("_doubtful", "record")
 
     def rejects(self, lines: DataFrame) -> DataFrame:
-        return super().rejects(lines.where(self.is_doubtful()))
+        return rejected(self._conform(lines.where(self.is_doubtful)))
 
-    def is_doubtful(self) -> Column:
+    @property
+    def is_doubtful(self) -> Sql:
         """Whether a line is data that a quick test cannot vouch for. All bad lines are."""
-        sure = surely_loadable(F.col("line"), self.schema, self.delimiter, self.keep)
-        return ~self._marked() & ~sure
+        sure = surely_loadable("line", self.schema, self.delimiter, self.keep)
+        return f"(NOT {self._marked} AND NOT {sure})"
 
-    def _conform(self, lines: DataFrame, text: Column | None = None) -> DataFrame:
-        return conform(with_tokens(lines, self.delimiter, text), self.schema, self.keep)
+    @property
+    def _marked(self) -> Sql:
+        return has_marker("line", self.markers)
 
-    def _marked(self) -> Column:
-        return has_marker(F.col("line"), self.markers)
+    def _conform(self, lines: DataFrame, text: Sql = "line") -> DataFrame:
+        return conform(with_tokens(lines, self.delimiter, text), self.schema, self.keep)
 
 
 @dataclass(frozen=True)
@@ -102,16 +103,16 @@ class PositionLayout(Layout):
     def parse(self, lines: DataFrame) -> DataFrame:
         if self.multiline:
             # The later pieces of a record that never closes are malformed, however they look.
-            text = F.when(F.col("runaway").isNull(), F.col("record_text"))
-            records = with_tokens(self._data_records(lines), self.delimiter, text)
+            text = "if(runaway IS NULL, record_text, NULL)"
+            data = with_columns(self._data_records(lines), _text=text)
+            records = with_tokens(data, self.delimiter, "_text").drop("_text", "file_records")
         else:
             records = with_tokens(trim_lines(lines, self.head, self.tail), self.delimiter)
         return conform(records, self.schema, self.keep)
 
     def _data_records(self, lines: DataFrame) -> DataFrame:
         records = assemble_records(lines, self.delimiter)
-        is_data = survives_trim(F.col("record_no"), F.col("file_records"), self.head, self.tail)
-        return records.where(is_data).drop("file_records")
+        return records.where(survives_trim("record_no", "file_records", self.head, self.tail))
 
 
 @dataclass(frozen=True)
@@ -138,21 +139,18 @@ class NamedHeaderLayout(Layout):
     """
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        names = F.col("_names")
-        places = [F.nullifzero(F.array_position(names, name.lower())) for name in self.schema.names]
-        unnamed = F.coalesce(*places).isNull()
-        columns = {
-            f"_column_{number}": F.when(unnamed, number).otherwise(place).cast("int")
-            for number, place in enumerate(places, start=1)
+        wanted = [name.lower() for name in self.schema.names]
+        is_named = f"arrays_overlap(_names, array({literals(wanted)}))"
+        places = {
+            f"_place_{number}": (
+                f"if({is_named}, nullif(int(array_position(_names, {literal(name)})), 0), {number})"
+            )
+            for number, name in enumerate(wanted, start=1)
         }
-        bindings = (
-            first_lines(lines)
-            .withColumn("_names", header_names(F.col("line"), self.delimiter))
-            .withColumns(columns)
-            .select("file_id", F.col("line_pos").alias("_header_pos"), *columns)
-        )
-        body = Lookup(bindings).join(lines, "inner").where("line_pos > _header_pos AND line != ''")
-        parsed = conform_leniently(
-            with_tokens(body, self.delimiter), self.schema, columns=list(map(F.col, columns))
+        headers = first_lines(lines).selectExpr(
+            "file_id", "line_pos AS _header_pos", f"{header_names('line', self.delimiter)} _names"
         )
-        return parsed.drop("_header_pos", *columns)
+        bound = look_up(lines, with_columns(headers, **places).drop("_names"), "inner")
+        records = with_tokens(bound.where("line_pos > _header_pos AND line != ''"), self.delimiter)
+        parsed = conform_leniently(records, self.schema, places=list(places))
+        return parsed.drop("_header_pos", *places)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from flatdock.functions.sql import identifier, identifiers
+from flatdock.operators.columns import summarise, with_columns
 from flatdock.operators.conform import loadable
-from flatdock.operators.lookup import Lookup
+from flatdock.operators.lookup import Lookup, look_up
 from flatdock.plans.layouts import MarkerLayout
-from flatdock.sinks.versioned import Batch, VersionedTable, data_file
+from flatdock.sinks.versioned import DATA_FILE, Batch, VersionedTable
 from flatdock.storage import cached
 
 # Of two lines, the one in the later file, and then at the later place, arrived last.
@@ -24,24 +25,25 @@ def upsert(
     *,
     order: Sequence[str] = (),
     sums: Sequence[str] = (),
-    derived: Mapping[str, Column] | None = None,
+    derived: Mapping[str, str] | None = None,
     batch: Batch | None = None,
 ) -> None:
     """Keep one row per key, whatever order ``rows`` arrive in. Null keys group together.
 
     The ``sums`` columns add up over all rows of a key. The other columns are those of the row
-    that is greatest in ``order``, and ``derived`` columns are computed from the result. Without
+    that is greatest in ``order``, and ``derived`` names SQL expressions over the result. Without
     sums, repeating a call changes nothing; with them, a ``batch`` ensures that.
     """
     latest = [name for name in rows.columns if name not in (*keys, *sums)]
-    merged = [F.sum(name).alias(name) for name in sums]
+    aggregates = {name: f"sum({identifier(name)})" for name in sums}
     if latest:
-        merged.append(F.max_by(F.struct(*latest), F.struct(*order)).alias("_latest"))
-    columns = [F.col("_latest")[name].alias(name) if name in latest else name for name in rows.columns]
+        values, rank = identifiers(latest), identifiers(order)
+        aggregates["_latest"] = f"max_by(struct({values}), struct({rank}))"
+    columns = [("_latest." if name in latest else "") + identifier(name) for name in rows.columns]
+    columns += [f"{sql} AS {identifier(name)}" for name, sql in (derived or {}).items()]
 
     def change(stored: DataFrame) -> DataFrame:
-        current = stored.unionByName(rows).groupBy(*keys).agg(*merged).select(columns)
-        return current.withColumns(dict(derived or {}))
+        return summarise(stored.unionByName(rows), keys, **aggregates).selectExpr(*columns)
 
     table.rewrite(rows.select(*keys), change, rows.schema, batch)
 
@@ -55,27 +57,28 @@ def merge_corrections(
     columns are not stored. Returns the merged table with the ``outcome`` of this merge for each
     row: ``replaced``, ``inserted`` or ``kept``.
     """
-    values = rows.drop(*order)
-    schema = values.schema
-    offers = rows.select(*keys, F.struct(*schema.names).alias("row"), F.struct(*order).alias("order"))
+    schema = rows.drop(*order).schema
     # Stored keys ride along in the shuffle that picks the winners, at most once per task.
-    stored_keys = table.read(schema).select(*keys).dropna().withColumn("stored", F.lit(True))
-    winners = (
-        offers.unionByName(stored_keys, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.max_by("row", "order").alias("row"), F.max("stored").alias("stored"))
-        .where("row IS NOT NULL")
-        .select("row.*", F.when(F.col("stored"), "replaced").otherwise("inserted").alias("outcome"))
-    )
+    stored_keys = with_columns(table.read(schema).select(*keys).dropna(), _stored="true")
+    offers = with_columns(rows, _rank=f"struct({identifiers(order)})")
+    latest = {
+        name: f"max_by({identifier(name)}, _rank)" for name in schema.names if name not in keys
+    }
+    outcome = "CASE WHEN count(_rank) > 0 THEN if(any(_stored), 'replaced', 'inserted') END"
+    candidates = offers.unionByName(stored_keys, allowMissingColumns=True)
+    winners = summarise(candidates, keys, **latest, outcome=outcome).where("outcome IS NOT NULL")
+
     with cached(winners):
-        replaced = Lookup(winners.where("outcome = 'replaced'").select(*keys), keys)
+        replaced = winners.where("outcome = 'replaced'").select(*keys)
 
         def change(stored: DataFrame) -> DataFrame:
-            kept = replaced.join(stored, "left_anti", spread=data_file())
-            return winners.unionByName(kept, allowMissingColumns=True)
+            kept = look_up(stored, replaced, "left_anti", keys=keys, spread=DATA_FILE)
+            return kept.select(schema.names).unionByName(winners, allowMissingColumns=True)
 
-        written = table.rewrite(replaced.facts, change, schema)
-    return table.read().withColumn("outcome", _outcome_of(written))
+        written = table.rewrite(replaced, change, schema)
+    # Files that this merge did not write may still tell the outcome of an earlier one.
+    is_current = f"contains(_metadata.file_path, '{written}') AND outcome IS NOT NULL"
+    return with_columns(table.read(), outcome=f"if({is_current}, outcome, 'kept')")
 
 
 def apply_deliveries(
@@ -93,12 +96,10 @@ def apply_deliveries(
     """
     named = notices.where("replaces_file_id != file_id").selectExpr("replaces_file_id AS file_id")
     superseded.rewrite(named, lambda stored: stored.union(named).distinct(), named.schema)
-    affected = Lookup(
-        lines.selectExpr("file_id", "true AS is_current")
-        .union(superseded.read().selectExpr("file_id", "false"))
-        .groupBy("file_id")
-        .agg(F.every("is_current").alias("is_current"))
-    )
+
+    offered = lines.selectExpr("file_id", "true AS is_current")
+    mentions = offered.union(superseded.read().selectExpr("file_id", "false"))
+    affected = Lookup(summarise(mentions, ["file_id"], is_current="every(is_current)"))
     current_lines = affected.join(lines, "inner").where("is_current").select(lines.columns)
     rows = loadable(layout.parse(current_lines), *ARRIVAL)
     table.rewrite(
@@ -106,9 +107,3 @@ def apply_deliveries(
         lambda stored: rows.unionByName(affected.join(stored, "left_anti")),
         rows.schema,
     )
-
-
-def _outcome_of(written_folder: str) -> Column:
-    """Files that this merge did not write may still tell the outcome of an earlier one."""
-    is_new = F.col("_metadata.file_path").contains(written_folder)
-    return F.coalesce(F.when(is_new, F.col("outcome")), F.lit("kept"))

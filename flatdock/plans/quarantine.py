@@ -5,11 +5,11 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flatdock.functions.markers import DATA, has_type
 from flatdock.functions.tokens import DELIMITER
-from flatdock.operators.conform import conform, loadable, with_tokens
+from flatdock.operators.columns import with_columns
+from flatdock.operators.conform import IS_BAD, conform, loadable, with_tokens
 from flatdock.operators.running import number_lines
 from flatdock.plans.layouts import MarkerLayout
 from flatdock.schema import RecordSchema
@@ -22,11 +22,11 @@ def locate_bad_lines(lines: DataFrame, layout: MarkerLayout) -> DataFrame:
 
     All lines count for the numbers, but only the doubtful take their text into the shuffle.
     """
-    numbered = number_lines(lines.withColumn("line", F.when(layout.is_doubtful(), F.col("line"))))
+    numbered = number_lines(with_columns(lines, line=f"if({layout.is_doubtful}, line, NULL)"))
     return (
         layout.parse(numbered.where("line IS NOT NULL"))
-        .where("reason IS NOT NULL")
-        .select("file_id", "line_no", "line", "reason", F.array_size("tokens").alias("token_count"))
+        .where(IS_BAD)
+        .selectExpr("file_id", "line_no", "line", "reason", "array_size(tokens) AS token_count")
     )
 
 
@@ -45,15 +45,15 @@ def replay_quarantine(
     half way can be run again, and adds no row twice.
     """
     held = read_avro(spark, quarantine)
-    tokens = F.col("tokens")
-    after_type = F.when(has_type(tokens, DATA), F.slice(tokens, 2, F.array_size(tokens)))
-    lines = held.select("file_id", "line_pos", "line", F.struct("*").alias("entry"))
-    retried = conform(with_tokens(lines, delimiter).withColumn("tokens", after_type), schema, "left")
+    lines = held.selectExpr("file_id", "line_pos", "line", "struct(*) AS entry")
+    after_type = f"if({has_type('tokens', DATA)}, slice(tokens, 2, array_size(tokens)), NULL)"
+    shifted = with_columns(with_tokens(lines, delimiter), tokens=after_type)
+    retried = conform(shifted, schema, keep="left")
 
     recovered = checkpoint(loadable(retried, "file_id", "line_pos"))
     if not recovered.isEmpty():
         # The same files hold the same lines, so their names identify this replay.
         state = hashlib.sha256("/".join(data_files(spark, quarantine)).encode()).hexdigest()
         append_once(recovered.drop("file_id", "line_pos"), target, f"replay-{state}")
-        swap_in(retried.where("reason IS NOT NULL").select("entry.*"), quarantine)
+        swap_in(retried.where(IS_BAD).select("entry.*"), quarantine)
     return recovered

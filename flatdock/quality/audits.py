@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flatdock.functions.markers import (
     HEADER,
@@ -13,11 +12,15 @@ from flatdock.functions.markers import (
     has_marker,
     has_type,
 )
+from flatdock.functions.sql import identifier
 from flatdock.functions.times import SECONDS_PER_DAY, epoch_second
+from flatdock.functions.tokens import DELIMITER
+from flatdock.operators.columns import summarise, with_columns
 from flatdock.operators.conform import (
     BAD_VALUE,
+    IS_BAD,
+    IS_GOOD,
     MALFORMED,
-    REASONS,
     SHORT,
     conform,
     loadable,
@@ -28,77 +31,82 @@ from flatdock.plans.layouts import MarkerLayout
 from flatdock.schema import RecordSchema
 
 
-def audit_marker_load(lines: DataFrame, schema: RecordSchema) -> DataFrame:
+def audit_marker_load(
+    lines: DataFrame, schema: RecordSchema, delimiter: str = DELIMITER
+) -> DataFrame:
     """Per file, how many lines the marker job removes, rejects and loads. They add up."""
-    line, reason = F.col("line"), F.col("reason")
-    outcomes = {
-        "header": line.startswith(HEADER_MARKER),
-        "trailer": line.startswith(TRAILER_MARKER),
-        "empty": (line == "") & reason.isNotNull(),
-        **{name: (line != "") & (reason == name) for name in (MALFORMED, SHORT, BAD_VALUE)},
-        "loaded": reason.isNull(),
-    }
-    counts = (F.count_if(holds).alias(f"{name}_lines") for name, holds in outcomes.items())
-    judged = MarkerLayout(schema).judge(lines)
-    return judged.groupBy("file_id").agg(F.count("*").alias("line_count"), *counts)
+    return summarise(
+        MarkerLayout(schema, delimiter).judge(lines),
+        ["file_id"],
+        line_count="count(*)",
+        header_lines=f"count_if({has_marker('line', [HEADER_MARKER])})",
+        trailer_lines=f"count_if({has_marker('line', [TRAILER_MARKER])})",
+        empty_lines=f"count_if({IS_BAD} AND line = '')",
+        malformed_lines=f"count_if(reason = '{MALFORMED}')",
+        short_lines=f"count_if(reason = '{SHORT}' AND line != '')",
+        bad_value_lines=f"count_if(reason = '{BAD_VALUE}' AND line != '')",
+        loaded_lines=f"count_if({IS_GOOD})",
+    )
 
 
-def find_false_drops(lines: DataFrame, schema: RecordSchema) -> DataFrame:
+def find_false_drops(
+    lines: DataFrame, schema: RecordSchema, delimiter: str = DELIMITER
+) -> DataFrame:
     """Sound records that the marker rule drops because their first value begins with H or T."""
-    dropped = conform(with_tokens(lines.where(has_marker(F.col("line")))), schema)
-    tokens = F.col("tokens")
-    is_control = has_type(tokens, HEADER) | has_type(tokens, TRAILER)
-    return loadable(dropped.where(~is_control), "file_id", "line_pos")
+    dropped = with_tokens(lines.where(has_marker("line")), delimiter)
+    is_control = f"{has_type('tokens', HEADER)} OR {has_type('tokens', TRAILER)}"
+    return loadable(conform(dropped.where(f"NOT ({is_control})"), schema), "file_id", "line_pos")
 
 
-def compare_alignments(lines: DataFrame, schema: RecordSchema) -> DataFrame:
+def compare_alignments(
+    lines: DataFrame, schema: RecordSchema, delimiter: str = DELIMITER
+) -> DataFrame:
     """Per file with surplus columns, whether its first or its last columns fit the schema."""
-    wide = with_tokens(lines).where(F.array_size("tokens") > schema.width)
-    for side in ("left", "right"):
-        wide = conform(wide, schema, side).withColumn(side, F.col("reason").isNull())
-    left, right = F.col("left"), F.col("right")
-    lead = F.col("left_only") - F.col("right_only")
-    return (
-        wide.groupBy("file_id")
-        .agg(
-            F.count_if(left & ~right).alias("left_only"),
-            F.count_if(~left & right).alias("right_only"),
-            F.count_if(left & right).alias("both_sides"),
-            F.count_if(~left & ~right).alias("neither_side"),
-        )
-        .withColumn(
-            "better_side", F.when(lead > 0, "left").when(lead < 0, "right").otherwise("undecided")
-        )
+    wide = with_tokens(lines, delimiter).where(f"array_size(tokens) > {schema.width}")
+    tried = conform(wide, schema, "left").selectExpr("file_id", "tokens", f"{IS_GOOD} AS fits_left")
+    counts = summarise(
+        with_columns(conform(tried, schema, "right"), fits_right=IS_GOOD),
+        ["file_id"],
+        left_only="count_if(fits_left AND NOT fits_right)",
+        right_only="count_if(fits_right AND NOT fits_left)",
+        both_sides="count_if(fits_left AND fits_right)",
+        neither_side="count_if(NOT fits_left AND NOT fits_right)",
     )
+    better_side = """CASE
+        WHEN left_only > right_only THEN 'left'
+        WHEN right_only > left_only THEN 'right'
+        ELSE 'undecided'
+    END"""
+    return with_columns(counts, better_side=better_side)
 
 
 def sender_quality(
     lines: DataFrame,
     deliveries: DataFrame,
-    schema: RecordSchema,
+    layout: MarkerLayout,
     time_field: str,
     late_after: int = SECONDS_PER_DAY,
 ) -> DataFrame:
-    """Per sender and arrival day: files, loaded rows, bad lines, and rows that came late.
+    """Per sender and arrival day: files, ``loaded`` rows, bad lines, and rows that came ``late``.
 
     A row is late if its ``time_field``, in epoch seconds, lies more than ``late_after`` seconds
-    before the arrival of its file.
+    before the arrival of its file. Lines meet the notices only after their text is dropped.
     """
-    arrived_at, reason = F.col("arrived_at"), F.col("reason")
-    facts: dict[str, Column] = {
-        "arrival_date": arrived_at.cast("date"),
-        "late_before": epoch_second(arrived_at) - late_after,
-    }
-    announced = with_notices(lines, deliveries.withColumns(facts), "sender", *facts)
-    late = F.col("record")[time_field] < F.col("late_before")
-    return (
-        MarkerLayout(schema)
-        .parse_all(announced)
-        .groupBy("sender", "arrival_date")
-        .agg(
-            F.count_distinct("file_id").alias("file_count"),
-            F.count_if(reason.isNull()).alias("loaded"),
-            F.count_if(reason.isin(*REASONS)).alias("bad_lines"),
-            F.count_if(reason.isNull() & late).alias("late"),
-        )
+    outcomes = layout.parse_all(lines).selectExpr(
+        "file_id", "line_pos", "reason", f"record.{identifier(time_field)} AS sent"
+    )
+    announced = with_notices(
+        outcomes,
+        deliveries,
+        "sender",
+        "date(arrived_at) AS arrival_date",
+        f"{epoch_second('arrived_at')} - {late_after} AS late_before",
+    )
+    return summarise(
+        announced,
+        ["sender", "arrival_date"],
+        file_count="count(DISTINCT file_id)",
+        loaded=f"count_if({IS_GOOD})",
+        bad_lines=f"count_if({IS_BAD})",
+        late=f"count_if({IS_GOOD} AND sent < late_before)",
     )

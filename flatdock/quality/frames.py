@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flatdock.functions.decode import decode
-from flatdock.functions.evaluation import first_match, with_evaluated
 from flatdock.functions.markers import (
     HEADER,
     TRAILER,
@@ -15,7 +13,9 @@ from flatdock.functions.markers import (
     has_type,
     header_names,
 )
+from flatdock.functions.sql import literals
 from flatdock.functions.tokens import DELIMITER
+from flatdock.operators.columns import summarise, with_columns, with_evaluated
 from flatdock.operators.edges import first_lines, group_edges
 from flatdock.operators.records import assemble_records
 from flatdock.operators.running import count_of, with_running
@@ -28,16 +28,14 @@ def with_roles(records: DataFrame, delimiter: str = DELIMITER, text: str = "line
     A header or trailer is well formed and has exactly ``H`` or ``T`` as its first token, quoted
     or not. Every other record with any text is data, whether or not it can be loaded.
     """
-    tokens = F.col("_control")
-    header, trailer = has_type(tokens, HEADER), has_type(tokens, TRAILER)
-    roles = {
-        "is_header": header,
-        "is_trailer": trailer,
-        "is_data": ~header & ~trailer & (F.col(text) != ""),
-        "count_token": F.when(trailer, F.get(tokens, 1)),
-    }
-    records = with_evaluated(records, "_control", control_tokens(F.col(text), delimiter))
-    return records.withColumns(roles).drop("_control")
+    is_header, is_trailer = has_type("_control", HEADER), has_type("_control", TRAILER)
+    return with_evaluated(records, "_control", control_tokens(text, delimiter)).selectExpr(
+        "* EXCEPT (_control)",
+        f"{is_header} AS is_header",
+        f"{is_trailer} AS is_trailer",
+        f"NOT {is_header} AND NOT {is_trailer} AND {text} != '' AS is_data",
+        f"if({is_trailer}, get(_control, 1), NULL) AS count_token",
+    )
 
 
 def check_trailer_counts(lines: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
@@ -46,50 +44,38 @@ def check_trailer_counts(lines: DataFrame, delimiter: str = DELIMITER) -> DataFr
     Lines after a file's last trailer form one more batch. ``status`` is ``no_trailer``,
     ``unreadable``, ``mismatch`` or ``ok``.
     """
-    declared = F.col("declared")
-    roles = with_roles(lines, delimiter).withColumn("declared", decode(F.col("count_token"), "long"))
-    faults = [
-        (~F.col("closed"), "no_trailer"),
-        (declared.isNull(), "unreadable"),
-        (declared != F.col("counted"), "mismatch"),
-    ]
-    return (
-        with_running(roles, trailers=count_of(F.col("is_trailer")))
-        .groupBy("file_id", F.col("trailers_before").alias("batch_no"))
-        .agg(
-            F.max(declared).alias("declared"),
-            F.count_if("is_data").alias("counted"),
-            F.max("is_trailer").alias("closed"),
-        )
-        .withColumn("status", first_match(faults).otherwise("ok"))
-        .drop("closed")
+    traced = with_running(with_roles(lines, delimiter), trailers=count_of("is_trailer"))
+    batches = summarise(
+        traced.withColumnRenamed("trailers_before", "batch_no"),
+        ["file_id", "batch_no"],
+        declared=f"max({decode('count_token', 'long')})",
+        counted="count_if(is_data)",
+        closed="any(is_trailer)",
     )
+    status = """CASE
+        WHEN NOT closed THEN 'no_trailer'
+        WHEN declared IS NULL THEN 'unreadable'
+        WHEN declared != counted THEN 'mismatch'
+        ELSE 'ok'
+    END"""
+    return with_columns(batches, status=status).drop("closed")
 
 
 def check_frames(lines: DataFrame, head: int, tail: int, delimiter: str = DELIMITER) -> DataFrame:
-    """Tell per file whether trimming ``head`` and ``tail`` records takes just its control records."""
+    """Per file, whether trimming ``head`` and ``tail`` records takes just its control records."""
     records = assemble_records(lines, delimiter).where("runaway IS NULL")
-    counts = (
-        with_roles(records, delimiter, "record_text")
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.expr("count_if(is_header OR is_trailer) AS controls"),
-            F.expr("min(record_no) FILTER (WHERE NOT is_header) AS first_other"),
-            F.expr("max(record_no) FILTER (WHERE NOT is_trailer) AS last_other"),
-        )
-    )
-    leading = F.coalesce("first_other", "record_count")
-    closing = F.expr("record_count - 1 - coalesce(last_other, -1)")
-    inner = F.col("controls") - leading - closing
-    exact = (leading == head) & (closing == tail) & (inner == 0)
-    return counts.select(
-        *("file_id", "record_count"),
-        leading.alias("leading_headers"),
-        closing.alias("closing_trailers"),
-        inner.alias("inner_controls"),
-        (exact & (F.col("record_count") > head + tail)).alias("safe_to_trim"),
+    leading = "coalesce(min(if(is_header, NULL, record_no)), count(*))"
+    closing = "(count(*) - 1 - max(if(is_trailer, -1, record_no)))"
+    counts = summarise(
+        with_roles(records, delimiter, "record_text"),
+        ["file_id"],
+        record_count="count(*)",
+        leading_headers=leading,
+        closing_trailers=closing,
+        inner_controls=f"count_if(is_header OR is_trailer) - {leading} - {closing}",
     )
+    is_exact = f"leading_headers = {head} AND closing_trailers = {tail} AND inner_controls = 0"
+    return with_columns(counts, safe_to_trim=f"{is_exact} AND record_count > {head + tail}")
 
 
 def check_header_names(
@@ -100,31 +86,24 @@ def check_header_names(
     ``status`` is ``malformed``, ``match``, ``extended`` (more names follow), ``moved``,
     ``incomplete`` or ``unnamed``.
     """
-    names = F.col("header_names")
-    expected = F.lit([name.lower() for name in schema.names])
-    verdicts = [
-        (names.isNull(), "malformed"),
-        (names == expected, "match"),
-        (F.slice(names, 1, schema.width) == expected, "extended"),
-        (F.array_size(F.array_except(expected, names)) == 0, "moved"),
-        (F.arrays_overlap(expected, names), "incomplete"),
-    ]
-    return (
-        first_lines(lines)
-        .select("file_id", header_names(F.col("line"), delimiter).alias("header_names"))
-        .withColumn("status", first_match(verdicts).otherwise("unnamed"))
-    )
+    expected = f"array({literals(name.lower() for name in schema.names)})"
+    status = f"""CASE
+        WHEN header_names IS NULL THEN 'malformed'
+        WHEN header_names = {expected} THEN 'match'
+        WHEN slice(header_names, 1, {schema.width}) = {expected} THEN 'extended'
+        WHEN array_size(array_except({expected}, header_names)) = 0 THEN 'moved'
+        WHEN arrays_overlap({expected}, header_names) THEN 'incomplete'
+        ELSE 'unnamed'
+    END"""
+    names = f"{header_names('line', delimiter)} AS header_names"
+    return with_columns(first_lines(lines).selectExpr("file_id", names), status=status)
 
 
 def compare_removal_rules(lines: DataFrame, head: int, tail: int) -> DataFrame:
     """The lines that either the marker rule or the position rule removes, but not both."""
     lines = lines.select("file_id", "line_pos", "line")
-    by_marker = lines.where(has_marker(F.col("line"))).withColumn("vote", F.lit(1))
-    by_position = group_edges(lines, ["file_id"], ["line_pos"], head, tail)
-    return (
-        by_marker.union(by_position.withColumn("vote", F.lit(-1)))
-        .groupBy(lines.columns)
-        .agg(F.sum("vote").alias("vote"))
-        .where("vote != 0")
-        .selectExpr("file_id", "line_pos", "if(vote > 0, 'marker', 'position') AS removed_by", "line")
-    )
+    by_marker = with_columns(lines.where(has_marker("line")), vote="1")
+    by_position = with_columns(group_edges(lines, ["file_id"], ["line_pos"], head, tail), vote="-1")
+    votes = summarise(by_marker.union(by_position), lines.columns, vote="sum(vote)")
+    removed_by = "if(vote > 0, 'marker', 'position') AS removed_by"
+    return votes.where("vote != 0").selectExpr("file_id", "line_pos", removed_by, "line")

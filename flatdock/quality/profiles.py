@@ -1,17 +1,21 @@
-"""Profiles of raw lines and their tokens."""
+"""Profiles of raw lines and their tokens.
+
+Those that take a schema take records with ``tokens``, and align them to the right.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flatdock.functions.decode import empty_as_null, has_failed
-from flatdock.functions.tokens import count_tokens, field_tokens
-from flatdock.operators.conform import conform, wide_enough
+from flatdock.functions.sql import Sql, identifier, literal
+from flatdock.functions.tokens import DELIMITER, count_tokens, field_tokens
+from flatdock.operators.columns import summarise, with_columns
+from flatdock.operators.conform import IS_BAD, conform, wide_enough
 from flatdock.operators.edges import first_rows
-from flatdock.schema import RecordSchema
+from flatdock.schema import Field, RecordSchema
 
 # 2**14 buckets give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -19,82 +23,63 @@ _SKETCH_BITS = 14
 _MERGE_GROUPS = 256
 
 
-def count_widths(records: DataFrame, *by: str) -> DataFrame:
+def count_widths(records: DataFrame, *by: str, delimiter: str = DELIMITER) -> DataFrame:
     """The records and files of each ``token_count``, which is null for malformed records."""
-    return records.groupBy(*by, count_tokens(F.col("line")).alias("token_count")).agg(
-        F.count("*").alias("record_count"), F.count_distinct("file_id").alias("file_count")
+    return summarise(
+        with_columns(records, token_count=count_tokens("line", delimiter)),
+        [*by, "token_count"],
+        record_count="count(*)",
+        file_count="count(DISTINCT file_id)",
     )
 
 
 def profile_fields(records: DataFrame, schema: RecordSchema) -> DataFrame:
-    """One row per field: its tokens, empty and failed ones, longest token and numeric range.
-
-    Like the next two functions, it takes records with ``tokens`` and aligns them to the right.
-    """
-    no_number = F.lit(None).cast("double")
-    profiles = []
-    for field, token in zip(schema.fields, field_tokens(F.col("tokens"), schema.width)):
-        value = F.col("record")[field.name]
-        profiles.append(
-            F.struct(
-                F.lit(field.name).alias("field_name"),
-                F.count("*").alias("token_count"),
-                F.count_if(token == "").alias("empty_count"),
-                F.count_if(has_failed(token, value, field.optional)).alias("failed_count"),
-                F.max(F.length(token)).alias("max_length"),
-                (F.min(value).cast("double") if field.numeric else no_number).alias("min_value"),
-                (F.max(value).cast("double") if field.numeric else no_number).alias("max_value"),
-            )
-        )
-    parsed = conform(wide_enough(records, schema), schema)
-    return parsed.agg(F.array(*profiles).alias("fields")).select(F.inline("fields"))
+    """One row per field: its tokens, empty and failed ones, longest token and numeric range."""
+    profiles = {}
+    for field, token, value in _fields(schema):
+        number = f"double({value if field.numeric else 'NULL'})"
+        profiles[field.name] = [
+            "count(*) AS token_count",
+            f"count_if({token} = '') AS empty_count",
+            f"count_if({field.numeric} AND {has_failed(token, value, field.optional)}) failed_count",
+            f"max(length({token})) AS max_length",
+            f"min({number}) AS min_value",
+            f"max({number}) AS max_value",
+        ]
+    return _row_per_field(conform(wide_enough(records, schema), schema), profiles)
 
 
 def top_failing_tokens(records: DataFrame, schema: RecordSchema, limit: int) -> DataFrame:
     """The ``limit`` most frequent tokens that do not decode, per field."""
-    checks = [
-        F.struct(
-            F.lit(field.name).alias("field_name"),
-            token.alias("token"),
-            has_failed(token, F.col("record")[field.name], field.optional).alias("failed"),
-        )
-        for field, token in zip(schema.fields, field_tokens(F.col("tokens"), schema.width))
-    ]
-    counts = (
-        conform(wide_enough(records, schema), schema)
-        .where("reason IS NOT NULL")
-        .select("file_id", F.inline(F.array(*checks)))
-        .where("failed")
-        .groupBy("field_name", "token")
-        .agg(F.count("*").alias("occurrences"), F.count_distinct("file_id").alias("file_count"))
+    failures = ", ".join(
+        f"{literal(field.name)}, if({has_failed(token, value, field.optional)}, {token}, NULL)"
+        for field, token, value in _fields(schema)
     )
-    order = [F.desc("occurrences"), F.asc("token")]
-    return first_rows(counts, ["field_name"], order, limit, "token_rank").select(
-        "field_name", "token_rank", "token", "occurrences", "file_count"
+    failed = (
+        conform(wide_enough(records, schema), schema)
+        .where(IS_BAD)
+        .selectExpr("file_id", f"stack({schema.width}, {failures}) AS (field_name, token)")
+        .where("token IS NOT NULL")
     )
+    totals = {"occurrences": "count(*)", "file_count": "count(DISTINCT file_id)"}
+    counts = summarise(failed, ["field_name", "token"], **totals)
+    top = first_rows(counts, ["field_name"], ["occurrences DESC", "token"], limit, "token_rank")
+    return top.select("field_name", "token_rank", "token", *totals)
 
 
 def estimate_cardinality(records: DataFrame, schema: RecordSchema) -> DataFrame:
     """Per field, the exact number of non-empty tokens and a HyperLogLog count of distinct ones."""
-    partial, fields = [], []
-    for i, token in enumerate(map(empty_as_null, field_tokens(F.col("tokens"), schema.width))):
-        partial.append(F.count(token).alias(f"filled_{i}"))
-        partial.append(F.hll_sketch_agg(token, _SKETCH_BITS).alias(f"sketch_{i}"))
-        fields.append(
-            F.struct(
-                F.lit(schema.names[i]).alias("field_name"),
-                F.zeroifnull(F.sum(f"filled_{i}")).alias("filled"),
-                F.hll_sketch_estimate(F.hll_union_agg(f"sketch_{i}")).alias("distinct_estimate"),
-            )
-        )
-    return (
-        wide_enough(records, schema)
-        .withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("_group")
-        .agg(*partial)
-        .agg(F.array(*fields).alias("fields"))
-        .select(F.inline("fields"))
-    )
+    partials, estimates = {}, {}
+    for place, (field, token, _) in enumerate(_fields(schema)):
+        partials[f"filled_{place}"] = f"count_if({token} != '')"
+        partials[f"sketch_{place}"] = f"hll_sketch_agg({empty_as_null(token)}, {_SKETCH_BITS})"
+        estimates[field.name] = [
+            f"coalesce(sum(filled_{place}), 0) AS filled",
+            f"hll_sketch_estimate(hll_union_agg(sketch_{place})) AS distinct_estimate",
+        ]
+    group = f"spark_partition_id() % {_MERGE_GROUPS}"
+    grouped = with_columns(wide_enough(records, schema), _group=group)
+    return _row_per_field(summarise(grouped, ["_group"], **partials), estimates)
 
 
 def length_quantiles(lines: DataFrame, by: str, permilles: Sequence[int]) -> DataFrame:
@@ -102,19 +87,18 @@ def length_quantiles(lines: DataFrame, by: str, permilles: Sequence[int]) -> Dat
 
     Lines have few distinct lengths, so a histogram is both smaller than a sketch and exact.
     """
-    group = Window.partitionBy(by)
+    lengths = with_columns(lines, length_bytes="bigint(octet_length(line))")
+    group = f"PARTITION BY {identifier(by)}"
+    histogram = with_columns(
+        summarise(lengths, [by, "length_bytes"], lines="count(*)"),
+        last_rank=f"sum(lines) OVER ({group} ORDER BY length_bytes)",
+        line_count=f"sum(lines) OVER ({group})",
+        max_bytes=f"max(length_bytes) OVER ({group})",
+    )
+    wanted_rank = "greatest((line_count * permille + 999) DIV 1000, 1)"
     return (
-        lines.groupBy(by, F.octet_length("line").cast("bigint").alias("length_bytes"))
-        .count()
-        .withColumns(
-            {
-                "rank": F.sum("count").over(group.orderBy("length_bytes")),
-                "line_count": F.sum("count").over(group),
-                "max_bytes": F.max("length_bytes").over(group),
-            }
-        )
-        .withColumn("permille", F.explode(F.lit(list(permilles))))
-        .where("greatest((line_count * permille + 999) DIV 1000, 1) BETWEEN rank - count + 1 AND rank")
+        with_columns(histogram, permille=f"explode(array({', '.join(map(str, permilles))}))")
+        .where(f"{wanted_rank} BETWEEN last_rank - lines + 1 AND last_rank")
         .select(by, "permille", "length_bytes", "line_count", "max_bytes")
     )
 
@@ -125,10 +109,8 @@ def heavy_values(rows: DataFrame, column: str, min_permille: int) -> DataFrame:
     The counts are exact. Both they and the total come from one shuffle of partial counts.
     """
     counts = rows.groupBy(column).count()
-    total = counts.agg(F.sum("count")).scalar()
-    return counts.withColumn("total", total).where(
-        F.col("count") * 1000 >= F.col("total") * min_permille
-    )
+    total = counts.selectExpr("sum(count)").scalar()
+    return counts.withColumn("total", total).where(f"count * 1000 >= total * {min_permille}")
 
 
 def sample_lines(lines: DataFrame, size: int, seed: int = 0) -> DataFrame:
@@ -136,6 +118,21 @@ def sample_lines(lines: DataFrame, size: int, seed: int = 0) -> DataFrame:
 
     Lines are ranked by a hash of their place, so the draw does not depend on how they are stored.
     """
-    order = [F.xxhash64(F.lit(seed), "file_id", "line_pos"), F.col("line_pos")]
-    totals = lines.groupBy("file_id").agg(F.count("*").alias("file_lines"))
+    order = [f"xxhash64({seed}, file_id, line_pos)", "line_pos"]
+    totals = summarise(lines, ["file_id"], file_lines="count(*)")
     return first_rows(lines, ["file_id"], order, size).select(lines.columns).join(totals, "file_id")
+
+
+def _fields(schema: RecordSchema) -> Iterator[tuple[Field, Sql, Sql]]:
+    """Each field with its token, and its value in a parsed frame."""
+    for field, token in zip(schema.fields, field_tokens("tokens", schema.width), strict=True):
+        yield field, token, f"record.{identifier(field.name)}"
+
+
+def _row_per_field(rows: DataFrame, aggregates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Compute the aggregates of all fields in one pass, and give each field its own row."""
+    fields = ", ".join(
+        f"struct({literal(name)} AS field_name, {', '.join(columns)})"
+        for name, columns in aggregates.items()
+    )
+    return rows.selectExpr(f"array({fields}) AS fields").selectExpr("inline(fields)")

@@ -2,45 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from flatdock.operators.columns import summarise, with_columns
 
 
 def reconcile_deliveries(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The files that were only announced (``no_lines``) or only landed (``unannounced``)."""
-    landed = lines.groupBy("file_id").count()
-    announced = deliveries.select("file_id", "file_path", F.lit(True).alias("announced")).distinct()
+    landed = summarise(lines, ["file_id"], line_count="count(*)")
+    announced = deliveries.selectExpr("file_id", "file_path", "true AS announced").distinct()
     return (
         landed.join(announced, "file_id", "full")
-        .where("count IS NULL OR announced IS NULL")
+        .where("line_count IS NULL OR announced IS NULL")
         .selectExpr(
             "file_id",
             "if(announced, 'no_lines', 'unannounced') AS status",
-            "coalesce(count, 0) AS line_count",
+            "coalesce(line_count, 0) AS line_count",
             "file_path",
         )
     )
 
 
-def reconcile_rows(source: DataFrame, target: DataFrame, *by: Column | str) -> DataFrame:
+def reconcile_rows(source: DataFrame, target: DataFrame, /, **by: str) -> DataFrame:
     """Compare two tables as bags of rows: ``matched``, ``only_source`` and ``only_target``.
 
-    Both sides are counted in one aggregate instead of being joined, so copies cost nothing.
+    The sums are given per value of the named ``by`` expressions. Both sides are counted in one
+    aggregate instead of being joined, so copies cost nothing.
     """
-    in_source, in_target = F.col("in_source"), F.col("in_target")
-    matched = F.least(in_source, in_target)
-    return (
-        source.withColumn("_is_source", F.lit(True))
-        .unionByName(target.withColumn("_is_source", F.lit(False)))
-        .groupBy(source.columns)
-        .agg(
-            F.expr("count_if(_is_source) AS in_source"),
-            F.expr("count_if(NOT _is_source) AS in_target"),
-        )
-        .groupBy(*by)
-        .agg(
-            F.sum(matched).alias("matched"),
-            F.sum(in_source - matched).alias("only_source"),
-            F.sum(in_target - matched).alias("only_target"),
-        )
+    both = with_columns(source, _is_source="true").unionByName(
+        with_columns(target, _is_source="false")
+    )
+    copies = summarise(
+        both,
+        source.columns,
+        _in_source="count_if(_is_source)",
+        _in_target="count_if(NOT _is_source)",
+    )
+    return summarise(
+        with_columns(copies, **by),
+        list(by),
+        matched="sum(least(_in_source, _in_target))",
+        only_source="sum(greatest(_in_source - _in_target, 0))",
+        only_target="sum(greatest(_in_target - _in_source, 0))",
     )

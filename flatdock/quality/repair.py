@@ -13,23 +13,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flatdock.functions.decode import decode_field
-from flatdock.functions.evaluation import bind, first_match, with_evaluated
 from flatdock.functions.markers import DATA, HEADER, TRAILER, has_type
+from flatdock.functions.sql import Sql, literal
 from flatdock.functions.tokens import (
     DELIMITER,
+    LF,
     QUOTE,
-    count_tokens,
+    TWO_QUOTES,
     delimiter_pattern,
-    replace_text,
+    inside_quotes,
+    is_enclosed,
     split_tokens,
     unquote,
 )
-from flatdock.operators.conform import REASONS, conform
-from flatdock.operators.lookup import Lookup
+from flatdock.operators.columns import summarise, with_columns, with_evaluated
+from flatdock.operators.conform import IS_BAD, IS_GOOD, conform, loadable
+from flatdock.operators.lookup import look_up
 from flatdock.operators.records import join_in_order
 from flatdock.operators.running import latest_of, with_running
 from flatdock.plans.layouts import MarkerLayout
@@ -41,6 +43,9 @@ BACKSLASH_ESCAPE = "backslash_escape"
 UNESCAPED_QUOTE = "unescaped_quote"
 CUT_OFF = "cut_off"
 
+_ESCAPED_QUOTE = literal('\\"')
+_PLACE = ("file_id", "line_pos", "line_count")
+
 
 def repair_records(lines: DataFrame, schema: RecordSchema, delimiter: str = DELIMITER) -> DataFrame:
     """One row per record recovered from lines that the marker job rejects.
@@ -51,13 +56,11 @@ def repair_records(lines: DataFrame, schema: RecordSchema, delimiter: str = DELI
     """
     with cached(_with_roles(lines, schema, delimiter)) as roles:
         records = _rejoin(checkpoint(_bad_lines(roles)))
-    mended = with_evaluated(records, "mended", _mend(F.col("text"), schema, delimiter))
-    parsed = conform(mended.select("file_id", "line_pos", "line_count", "mended.*"), schema)
-    return parsed.where("reason IS NULL").select(
-        *("file_id", "line_pos", "line_count", "damage"),
-        (F.col("damage") != CUT_OFF).alias("complete"),
-        "record.*",
-    )
+    mended = with_evaluated(records, "reading", _first_sound_reading(delimiter))
+    tokens = f"if(reading.damage = '{CUT_OFF}', {_surviving_fields(schema)}, reading.tokens)"
+    # A single well-formed line was rejected for its values, and is rejected here again.
+    parsed = conform(mended.selectExpr(*_PLACE, "reading.damage", f"{tokens} AS tokens"), schema)
+    return loadable(parsed, *_PLACE, "damage", f"damage != '{CUT_OFF}' AS complete")
 
 
 def _with_roles(lines: DataFrame, schema: RecordSchema, delimiter: str) -> DataFrame:
@@ -66,17 +69,24 @@ def _with_roles(lines: DataFrame, schema: RecordSchema, delimiter: str) -> DataF
     It is a ``start`` if it begins like a record, else an ``end`` if it ends like one, and else
     a ``middle``.
     """
-    line, bad = F.col("line"), F.col("reason").isin(*REASONS).eqNullSafe(True)
-    mark = delimiter_pattern(delimiter)
-    begins = line.rlike(rf'\A(?:(?:"[^"]*")++|{HEADER}|{DATA}|{TRAILER})(?:{mark}|\z)')
-    last_value = decode_field(unquote(F.substring_index(line, delimiter, -1)), schema.fields[-1])
-    ends = (line.contains(delimiter) | line.endswith(QUOTE)) & last_value.isNotNull()
-    judged = MarkerLayout(schema, delimiter).judge(lines)
-    return judged.select(
-        *("file_id", "line_pos"),
-        F.when(bad, line).alias("line"),
-        F.when(bad, F.when(begins, "start").when(ends, "end").otherwise("middle")).alias("role"),
-        F.when(F.col("reason").isNull(), count_tokens(line, delimiter)).alias("width"),
+    mark = literal(delimiter)
+    first_token = rf'\A(?:(?:"[^"]*")++|{HEADER}|{DATA}|{TRAILER})'
+    begins = literal(rf"{first_token}(?:{delimiter_pattern(delimiter)}|\z)")
+    last_value = decode_field(unquote(f"substring_index(line, {mark}, -1)"), schema.fields[-1])
+    role = f"""CASE
+        WHEN {IS_BAD} IS NOT TRUE THEN NULL
+        WHEN line RLIKE {begins} THEN 'start'
+        WHEN (contains(line, {mark}) OR endswith(line, {QUOTE})) AND {last_value} IS NOT NULL
+            THEN 'end'
+        ELSE 'middle'
+    END"""
+    parsed = MarkerLayout(schema, delimiter).parse_all(lines)
+    return parsed.selectExpr(
+        "file_id",
+        "line_pos",
+        f"if({IS_BAD}, line, NULL) AS line",
+        f"{role} AS role",
+        f"if({IS_GOOD}, array_size(tokens), NULL) AS width",
     )
 
 
@@ -84,14 +94,20 @@ def _bad_lines(roles: DataFrame) -> DataFrame:
     """The rejected lines, with the ``start_pos`` of the start that only middles part them from."""
     traced = with_running(
         roles,
-        start=latest_of(F.expr("if(role = 'start', line_pos, NULL)")),
-        boundary=latest_of(F.expr("if(role = 'middle', NULL, line_pos)")),
-        width=latest_of(F.col("width")),
+        start=latest_of("if(role = 'start', line_pos, NULL)"),
+        boundary=latest_of("if(role = 'middle', NULL, line_pos)"),
+        width=latest_of("width"),
     )
+    start_pos = """CASE
+        WHEN role = 'start' THEN line_pos
+        WHEN start_before = boundary_before THEN start_before
+    END"""
     return traced.where("role IS NOT NULL").selectExpr(
-        *("file_id", "line_pos", "line", "role"),
-        "CASE WHEN role = 'start' THEN line_pos"
-        " WHEN start_before = boundary_before THEN start_before END AS start_pos",
+        "file_id",
+        "line_pos",
+        "line",
+        "role",
+        f"{start_pos} AS start_pos",
         "coalesce(width_before, width_in_file) AS usual_width",
     )
 
@@ -99,53 +115,44 @@ def _bad_lines(roles: DataFrame) -> DataFrame:
 def _rejoin(bad_lines: DataFrame) -> DataFrame:
     """Join the lines of each record that has both a start and an end; other lines stay alone."""
     keys = ["file_id", "start_pos"]
-    ended = bad_lines.where("role = 'end' AND start_pos IS NOT NULL")
-    grouped = Lookup(ended.select(*keys, F.col("start_pos").alias("record_pos")), keys)
-    return (
-        grouped.join(bad_lines)
-        .groupBy("file_id", F.coalesce("record_pos", "line_pos").alias("line_pos"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.min_by("usual_width", "line_pos").alias("usual_width"),
-            join_in_order("line_pos", "line", "\n").alias("text"),
-        )
-    )
-
-
-def _mend(text: Column, schema: RecordSchema, delimiter: str) -> Column:
-    """The ``damage`` and the ``tokens`` of the first reading under which the text is sound."""
-    seam = f'"{delimiter}"'
-    inner = F.substring(text, 2, F.length(text) - 2)
-    enclosed = text.startswith(QUOTE) & text.endswith(QUOTE) & ~text.endswith(seam)
-    as_sent = split_tokens(text, delimiter)
-    readings = {
-        LINE_BREAK: as_sent,
-        BACKSLASH_ESCAPE: split_tokens(replace_text(text, '\\"', '""'), delimiter),
-        UNESCAPED_QUOTE: F.when(enclosed, F.split(inner, f'"{delimiter_pattern(delimiter)}"')),
-        CUT_OFF: bind(
-            split_tokens(F.concat(text, F.lit(QUOTE)), delimiter),
-            lambda tokens: _surviving_fields(tokens, schema),
-        ),
+    ends = bad_lines.where("role = 'end' AND start_pos IS NOT NULL")
+    grouped = look_up(bad_lines, ends.selectExpr(*keys, "true AS has_end"), keys=keys)
+    return summarise(
+        with_columns(grouped, record_pos="if(has_end, start_pos, line_pos)"),
+        ["file_id", "record_pos"],
+        line_count="count(*)",
+        usual_width="min_by(usual_width, line_pos)",
+        text=join_in_order("line_pos", "line", LF),
+    ).withColumnRenamed("record_pos", "line_pos")
+
+
+def _first_sound_reading(delimiter: str) -> Sql:
+    """The ``damage`` whose undoing makes the ``text`` well formed, and the ``tokens`` it then has."""
+    seam = literal(f'"{delimiter}"')
+    doubled_seam = literal(f'""{delimiter}""')
+    doubled = f"replace({inside_quotes('text')}, {QUOTE}, {TWO_QUOTES})"
+    escaped = f"concat({QUOTE}, replace({doubled}, {doubled_seam}, {seam}), {QUOTE})"
+    is_whole = f"{is_enclosed('text')} AND NOT endswith(text, {seam})"
+    undone = {
+        LINE_BREAK: "text",
+        BACKSLASH_ESCAPE: f"replace(text, {_ESCAPED_QUOTE}, {TWO_QUOTES})",
+        UNESCAPED_QUOTE: f"if({is_whole}, {escaped}, NULL)",
+        CUT_OFF: f"concat(text, {QUOTE})",
     }
-    # A single well-formed line was rejected for its values, which no reading can mend.
-    undamaged = (F.col("line_count") == 1) & as_sent.isNotNull()
-    return first_match(
-        [(undamaged, None)]
-        + [
-            (tokens.isNotNull(), F.struct(F.lit(damage).alias("damage"), tokens.alias("tokens")))
-            for damage, tokens in readings.items()
-        ]
-    )
+    tries = ", ".join(f"struct('{name}' AS damage, {sql} AS text)" for name, sql in undone.items())
+    reading = f"struct(_try.damage, {split_tokens('_try.text', delimiter)} AS tokens)"
+    readings = f"transform(array({tries}), _try -> {reading})"
+    return f"get(filter({readings}, _reading -> _reading.tokens IS NOT NULL), 0)"
 
 
-def _surviving_fields(tokens: Column, schema: RecordSchema) -> Column:
+def _surviving_fields(schema: RecordSchema) -> Sql:
     """The field tokens before a cut, filled up with nulls; null if there are none.
 
     A cut record cannot be aligned from its end. Its surplus leading columns are taken to be as
     many as in the nearest good line, or else just a ``D`` token.
     """
-    surplus = F.coalesce(F.col("usual_width") - schema.width, has_type(tokens, DATA).cast("int"))
-    whole = F.array_size(tokens) - 1 - surplus
-    lost = F.array_repeat(F.lit(None).cast("string"), schema.width - whole)
-    survivors = F.concat(F.slice(tokens, surplus + 1, whole), lost)
-    return F.when(whole.between(1, schema.width - 1), survivors)
+    surplus = f"coalesce(usual_width - {schema.width}, int({has_type('reading.tokens', DATA)}))"
+    whole = f"(array_size(reading.tokens) - 1 - {surplus})"
+    lost = f"array_repeat(string(NULL), {schema.width} - {whole})"
+    survivors = f"concat(slice(reading.tokens, {surplus} + 1, {whole}), {lost})"
+    return f"if({whole} > 0 AND {whole} < {schema.width}, {survivors}, NULL)"

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flatdock.operators.lookup import Lookup
+from flatdock.operators.columns import summarise, with_columns
+from flatdock.operators.lookup import Lookup, look_up
 from flatdock.operators.running import number_lines
 from flatdock.storage import checkpoint
 
-_HEX_DIGITS_PER_WORD = 16
+# A SHA-256 digest in hexadecimal, as four numbers whose sums over a file cannot overflow.
+_DIGEST_SUMS = {
+    f"sum_{start}": f"sum(cast(conv(substr(digest, {start}, 16), 16, 10) AS decimal(28)))"
+    for start in (1, 17, 33, 49)
+}
 # Joins to a broadcast table share one stage, so a pass may as well take several steps.
 _STEPS_PER_BROADCAST = 7
 
@@ -21,19 +25,12 @@ def find_copies(lines: DataFrame) -> DataFrame:
     others are compared by the sum of the SHA-256 digests of their numbered lines, so that no
     file is ever gathered in one place.
     """
-    line_count = F.count("*").alias("line_count")
-    checksums = lines.groupBy("file_id").agg(line_count, F.bit_xor(F.xxhash64("line")).alias("xor"))
+    checksums = summarise(lines, ["file_id"], line_count="count(*)", xor="bit_xor(xxhash64(line))")
     suspects = Lookup(_with_original(checksums).select("file_id")).join(lines, "left_semi")
-
-    digest = F.sha2(F.concat_ws(":", "line_no", "line"), 256).alias("digest")
-    sums = [
-        F.sum(F.conv(F.substring("digest", start, _HEX_DIGITS_PER_WORD), 16, 10).cast("decimal(28)"))
-        .alias(f"sum_{start}")
-        for start in range(1, 64, _HEX_DIGITS_PER_WORD)
-    ]
-    digests = number_lines(suspects).select("file_id", digest).groupBy("file_id")
+    digests = with_columns(number_lines(suspects), digest="sha2(line_no || ':' || line, 256)")
+    fingerprints = summarise(digests, ["file_id"], line_count="count(*)", **_DIGEST_SUMS)
     return (
-        _with_original(digests.agg(line_count, *sums))
+        _with_original(fingerprints)
         .where("file_id != original_file_id")
         .select("file_id", "original_file_id", "line_count")
     )
@@ -46,19 +43,18 @@ def trace_replacements(deliveries: DataFrame) -> DataFrame:
     over the whole walk of the file it has reached (pointer jumping), so the number of passes
     grows with the logarithm of the longest chain.
     """
-    files = deliveries.select("file_id", F.col("replaces_file_id").alias("reached")).distinct()
-    replaced = files.select("reached").intersect(files.select("file_id"))
-    links = Lookup(replaced, ["reached"]).join(files, "left_semi", spread=F.col("file_id"))
+    files = deliveries.selectExpr("file_id", "replaces_file_id AS reached").distinct()
+    announced = files.selectExpr("file_id AS reached")
+    links = look_up(files.dropna(), announced, "left_semi", keys=["reached"], spread="file_id")
     walks = _follow(links.selectExpr("file_id", "reached", "1L AS depth", "false AS ended"))
     return (
         files.select("file_id")
         .join(walks, "file_id", "left")
-        .withColumn("looped", F.expr("ended <=> false"))
         .selectExpr(
             "file_id",
-            "if(looped, NULL, coalesce(reached, file_id)) AS original_file_id",
-            "if(looped, NULL, coalesce(depth, 0)) AS depth",
-            "looped",
+            "if(NOT ended, NULL, coalesce(reached, file_id)) AS original_file_id",
+            "if(NOT ended, NULL, coalesce(depth, 0)) AS depth",
+            "ended IS FALSE AS looped",
         )
     )
 
@@ -77,7 +73,7 @@ def _follow(walks: DataFrame) -> DataFrame:
         if unfinished in (0, earlier):
             return walks
         for _ in range(_STEPS_PER_BROADCAST if ahead.is_small else 1):
-            walks = ahead.join(walks, spread=F.col("file_id")).selectExpr(
+            walks = ahead.join(walks, spread="file_id").selectExpr(
                 "file_id",
                 "coalesce(next, reached) AS reached",
                 "depth + coalesce(next_depth, 0) AS depth",
@@ -88,10 +84,6 @@ def _follow(walks: DataFrame) -> DataFrame:
 def _with_original(fingerprints: DataFrame) -> DataFrame:
     """The files that share all their other columns with another, and the lowest id among them."""
     fingerprints = checkpoint(fingerprints)
-    keys = fingerprints.drop("file_id").columns
-    shared = (
-        fingerprints.groupBy(keys)
-        .agg(F.min("file_id").alias("original_file_id"), F.count("*").alias("files"))
-        .where("files > 1")
-    )
-    return Lookup(shared, keys).join(fingerprints, "inner", spread=F.col("file_id"))
+    keys = [name for name in fingerprints.columns if name != "file_id"]
+    groups = summarise(fingerprints, keys, original_file_id="min(file_id)", files="count(*)")
+    return look_up(fingerprints, groups.where("files > 1"), "inner", keys=keys, spread="file_id")

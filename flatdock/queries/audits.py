@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flatdock.functions.times import utc_day
 from flatdock.operators.edges import drop_first_lines
@@ -22,7 +21,16 @@ from flatdock.quality.frames import (
 from flatdock.quality.reconcile import reconcile_deliveries, reconcile_rows
 from flatdock.quality.repair import repair_records
 from flatdock.quality.resends import find_copies, trace_replacements
-from flatdock.queries.landing import HEAD, POST, TAIL, archived_posts, line_tables, posts, stack
+from flatdock.queries.landing import (
+    HEAD,
+    MARKED_POSTS,
+    POST,
+    TAIL,
+    archived_posts,
+    line_tables,
+    posts,
+    stack,
+)
 from flatdock.sources.tables import read_table
 
 
@@ -64,7 +72,8 @@ def alignment_side_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def sender_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender and arrival day: files, posts, bad lines, and posts more than a day old."""
     lines = read_table(spark, data_dir, "marked_lines")
-    report = sender_quality(lines, read_table(spark, data_dir, "deliveries"), POST, "timestamp")
+    deliveries = read_table(spark, data_dir, "deliveries")
+    report = sender_quality(lines, deliveries, MARKED_POSTS, "timestamp")
     return report.withColumnsRenamed({"loaded": "posts", "late": "late_posts"})
 
 
@@ -76,8 +85,8 @@ def delivery_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_target_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many landed posts the archive holds, lacks, or has in excess."""
-    day = utc_day(F.col("timestamp")).alias("day")
-    return reconcile_rows(posts(spark, data_dir), archived_posts(spark, data_dir), day)
+    landed, archive = posts(spark, data_dir), archived_posts(spark, data_dir)
+    return reconcile_rows(landed, archive, day=utc_day("timestamp"))
 
 
 def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flatdock.operators.conform import loadable
 from flatdock.operators.records import assemble_records
@@ -19,9 +18,9 @@ def export_marked_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as one framed file per day. Returns the records found in the files."""
     folder = work_folder(spark, "export")
     export_by_day(archived_posts(spark, data_dir), folder, "timestamp")
-    return assemble_records(read_verbatim_lines(spark, [folder])).select(
-        F.substring_index("file_id", "/", -1).alias("file_name"), "record_no", "record_text"
-    )
+    records = assemble_records(read_verbatim_lines(spark, [folder]))
+    file_name = "substring_index(file_id, '/', -1) AS file_name"
+    return records.selectExpr(file_name, "record_no", "record_text")
 
 
 def roundtrip_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:

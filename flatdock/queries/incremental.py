@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flatdock.functions.times import utc_day
 from flatdock.operators.conform import loadable
@@ -15,8 +14,8 @@ from flatdock.queries.landing import (
     FRAMED_POSTS,
     MARKED_POSTS,
     archived_posts,
+    file_shares,
     posts,
-    run_of_file,
 )
 from flatdock.sinks.avro import read_avro, replace_partitions, write_avro
 from flatdock.sinks.versioned import VersionedTable
@@ -36,7 +35,7 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "resume")
     target, ledger = f"{folder}/target", f"{folder}/ledger"
     load = ResumableLoad(spark, FRAMED_POSTS, target, ledger, carry=["file_id", "record_no"])
-    load.write_rows(lines.where(run_of_file(RUNS) == 0))
+    load.write_rows(lines.where(file_shares(RUNS)[0]))
     load.run(lines)
     return read_avro(spark, target)
 
@@ -48,9 +47,8 @@ def ingest_latest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "deliveries")
     table = VersionedTable(spark, f"{folder}/posts")
     superseded = VersionedTable(spark, f"{folder}/superseded")
-    for run in range(RUNS):
-        taken = run_of_file(RUNS) == run
-        apply_deliveries(table, superseded, lines.where(taken), notices.where(taken), MARKED_POSTS)
+    for share in file_shares(RUNS):
+        apply_deliveries(table, superseded, lines.where(share), notices.where(share), MARKED_POSTS)
     return table.read()
 
 
@@ -66,9 +64,8 @@ def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "account_lines")
     versions = loadable(ACCOUNT_LINES.parse(lines), *ARRIVAL).select(*ACCOUNT.names, *ARRIVAL)
     table = VersionedTable(spark, work_folder(spark, "accounts"))
-    for run in range(RUNS):
-        taken = versions.where(run_of_file(RUNS) == run)
-        upsert(table, taken, ["account_id"], order=["updated", *ARRIVAL])
+    for share in file_shares(RUNS):
+        upsert(table, versions.where(share), ["account_id"], order=["updated", *ARRIVAL])
     return table.read()
 
 
@@ -76,8 +73,7 @@ def reload_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """In an archive stored by day, replace just the days for which posts have landed."""
 
     def by_day(rows: DataFrame, reloaded: bool) -> DataFrame:
-        day = utc_day(F.col("timestamp")).alias("day")
-        return rows.select(day, "*", F.lit(reloaded).alias("reloaded"))
+        return rows.selectExpr(f"{utc_day('timestamp')} AS day", "*", f"{reloaded} AS reloaded")
 
     target = work_folder(spark, "days")
     earlier = by_day(archived_posts(spark, data_dir), False)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from flatdock.functions.sql import Sql, literal
 from flatdock.operators.conform import loadable, with_tokens
 from flatdock.plans.layouts import HeaderLayout, MarkerLayout, PositionLayout
 from flatdock.sources.feeds import FeedCatalog, read_feeds
@@ -50,10 +50,12 @@ def line_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def stack(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all tables, led by their ``source_table``."""
-    named = (rows.select(F.lit(name).alias("source_table"), "*") for name, rows in tables.items())
+    named = (
+        rows.selectExpr(f"{literal(name)} AS source_table", "*") for name, rows in tables.items()
+    )
     return reduce(DataFrame.unionByName, named)
 
 
-def run_of_file(runs: int) -> Column:
-    """Which of several runs, counted from 0, takes a file. Together they take every file."""
-    return F.pmod(F.xxhash64("file_id"), F.lit(runs))
+def file_shares(runs: int) -> list[Sql]:
+    """One condition per run on the files that it brings. Together they take every file once."""
+    return [f"(pmod(xxhash64(file_id), {runs}) = {run})" for run in range(runs)]

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatdock.operators.conform import loadable
+from flatdock.operators.conform import IS_GOOD, loadable
 from flatdock.operators.edges import drop_first_lines
 from flatdock.operators.lineage import first_copies, with_batch_context, with_notices
 from flatdock.plans.gated import load_accepted_files
@@ -130,11 +130,15 @@ def ingest_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts with what the marker job discards: place, batch, surplus columns and sender."""
     deliveries = read_table(spark, data_dir, "deliveries")
     lines = with_batch_context(read_table(spark, data_dir, "marked_lines"))
-    dropped = F.slice("tokens", 1, F.array_size("tokens") - POST.width).alias("dropped_tokens")
-    rows = (
-        MARKED_POSTS.parse(with_notices(lines, deliveries, "file_path", "sender"))
-        .where("reason IS NULL")
-        .select("file_id", "line_no", "record.*", "batch_name", dropped, "file_path", "sender")
+    parsed = MARKED_POSTS.parse(with_notices(lines, deliveries, "file_path", "sender"))
+    rows = parsed.where(IS_GOOD).selectExpr(
+        "file_id",
+        "line_no",
+        "record.*",
+        "batch_name",
+        f"slice(tokens, 1, array_size(tokens) - {POST.width}) AS dropped_tokens",
+        "file_path",
+        "sender",
     )
     return saved(rows, work_folder(spark, "lineage"))
 

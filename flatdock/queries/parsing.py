@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flatdock.functions.markers import HEADER_MARKER, TRAILER_MARKER, has_marker
 from flatdock.functions.render import render_record
-from flatdock.functions.tokens import align, count_tokens, split_tokens
+from flatdock.functions.tokens import LF, align, split_tokens
+from flatdock.operators.columns import with_columns
 from flatdock.operators.conform import conform, loadable, wide_enough, with_tokens
 from flatdock.operators.edges import drop_first_lines, trim_groups, trim_lines
 from flatdock.operators.records import assemble_records
@@ -37,13 +37,13 @@ def scan_headed(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_header_marker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marked lines without those that start with the header marker."""
     lines = read_table(spark, data_dir, "marked_lines")
-    return lines.where(~has_marker(F.col("line"), [HEADER_MARKER]))
+    return lines.where(f"NOT {has_marker('line', [HEADER_MARKER])}")
 
 
 def filter_trailer_marker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marked lines without those that start with the trailer marker."""
     lines = read_table(spark, data_dir, "marked_lines")
-    return lines.where(~has_marker(F.col("line"), [TRAILER_MARKER]))
+    return lines.where(f"NOT {has_marker('line', [TRAILER_MARKER])}")
 
 
 def trim_file_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,33 +60,33 @@ def trim_group_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact tokens of every marked line and their number; both null if it is malformed."""
     lines = read_table(spark, data_dir, "marked_lines")
-    tokens = lines.select("file_id", "line_pos", split_tokens(F.col("line")).alias("tokens"))
-    return tokens.withColumn("token_count", F.array_size("tokens"))
+    tokens = lines.selectExpr("file_id", "line_pos", f"{split_tokens('line')} AS tokens")
+    return with_columns(tokens, token_count="array_size(tokens)")
 
 
 def assemble_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the framed files, whose quoted values may hold line breaks."""
     records = assemble_records(read_table(spark, data_dir, "framed_lines"), join_unclosed=True)
-    text = F.col("record_text")
-    return records.select(
-        *("file_id", "record_no"),
-        F.array_size(F.split(text, "\n")).cast("bigint").alias("line_count"),
-        text,
-        count_tokens(text).isNull().alias("malformed"),
+    return records.selectExpr(
+        "file_id",
+        "record_no",
+        f"bigint(array_size(split(record_text, {LF}))) AS line_count",
+        "record_text",
+        f"{split_tokens('record_text')} IS NULL AS malformed",
     )
 
 
 def align_right(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last nine tokens of each account line that has as many, without its leading columns."""
-    fields = align(F.col("tokens"), ACCOUNT.width, "right").alias("fields")
-    return wide_enough(account_tokens(spark, data_dir), ACCOUNT).select("file_id", "line_pos", fields)
+    lines = wide_enough(account_tokens(spark, data_dir), ACCOUNT)
+    return lines.selectExpr("file_id", "line_pos", f"{align('tokens', ACCOUNT.width)} AS fields")
 
 
 def align_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three tokens of each headed line that has as many, without its trailing columns."""
-    lines = with_tokens(read_table(spark, data_dir, "headed_lines"))
-    fields = align(F.col("tokens"), POST.width, "left").alias("fields")
-    return wide_enough(lines, POST).select("file_id", "line_pos", fields)
+    lines = wide_enough(with_tokens(read_table(spark, data_dir, "headed_lines")), POST)
+    fields = align("tokens", POST.width, keep="left")
+    return lines.selectExpr("file_id", "line_pos", f"{fields} AS fields")
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +103,4 @@ def conform_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived post as a quoted record that can be parsed again without loss."""
     archive = read_table(spark, data_dir, "post_archive")
-    return archive.select(render_record(map(F.col, archive.columns)).alias("record_text"))
+    return archive.selectExpr(f"{render_record(archive.dtypes)} AS record_text")

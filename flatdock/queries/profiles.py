@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flatdock.discovery.delimiters import detect_delimiters
 from flatdock.discovery.feed_settings import propose_settings
 from flatdock.discovery.field_types import propose_fields, proposed_schema
 from flatdock.discovery.routing import route_files, train_router
 from flatdock.functions.markers import has_marker
+from flatdock.operators.columns import with_columns
 from flatdock.operators.records import assemble_records
 from flatdock.quality.profiles import (
     count_widths,
@@ -22,7 +22,7 @@ from flatdock.quality.profiles import (
 )
 from flatdock.queries.landing import ACCOUNT, account_tokens, line_tables, posts, stack
 from flatdock.sources.tables import read_table
-from flatdock.storage import Storage, checkpoint, work_folder
+from flatdock.storage import Storage, work_folder
 
 
 def record_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +63,13 @@ def approx_heavy_usernames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five data lines of each marked file, drawn at random but repeatably, as a preview."""
-    data = read_table(spark, data_dir, "marked_lines").where(~has_marker(F.col("line")))
+    data = read_table(spark, data_dir, "marked_lines").where(f"NOT {has_marker('line')}")
     return sample_lines(data, size=5).withColumnRenamed("file_lines", "data_lines")
 
 
 def infer_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose field types from the account lines alone, and write them as an Avro schema file."""
-    proposal = checkpoint(propose_fields(account_tokens(spark, data_dir)))
+    proposal = propose_fields(account_tokens(spark, data_dir))
     schema = proposed_schema(proposal)
     if schema.fields:
         Storage(spark, work_folder(spark, "schema")).write_text(schema.to_json(), "proposed.avsc")
@@ -82,9 +82,12 @@ def detect_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_feed_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A job, markers, counts and schema for each inbox file that no feed describes."""
-    unrouted = read_table(spark, data_dir, "inbox_files").where("feed_id IS NULL")
-    return propose_settings(unrouted, read_table(spark, data_dir, "record_schemas"))
+    """A job, markers, counts and schema for each inbox file, told from its text alone.
+
+    For a file that no feed describes this is a draft of its settings; for the others, a check.
+    """
+    files = read_table(spark, data_dir, "inbox_files")
+    return propose_settings(files, read_table(spark, data_dir, "record_schemas"))
 
 
 def learn_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +95,8 @@ def learn_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every fifth routed file is held out of training, so that the model can be judged on it.
     """
-    split = F.expr(
-        "CASE WHEN feed_id IS NULL THEN 'unrouted' WHEN file_id % 5 = 0 THEN 'holdout'"
-        " ELSE 'train' END"
-    )
-    files = read_table(spark, data_dir, "inbox_files").withColumn("data_split", split)
+    split = "if(feed_id IS NULL, 'unrouted', if(file_id % 5 = 0, 'holdout', 'train'))"
+    files = with_columns(read_table(spark, data_dir, "inbox_files"), data_split=split)
     training = files.where("data_split = 'train'")
     if training.isEmpty():
         return files.selectExpr("file_id", "data_split", "bigint(NULL) AS predicted_feed_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
@@ -16,7 +16,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A lookup table is broadcast only if its measured size is at most this.
+# The most that one task may be handed whole: a broadcast table, or all rows of a tiny input.
 BROADCAST_BYTES = Setting("spark.flatdock.broadcastBytes", 32 << 20)
 # A block holds the lines whose positions differ in this many low bits only: at most 16,384.
 BLOCK_BITS = Setting("spark.flatdock.blockBits", 14)
@@ -24,9 +24,3 @@ BLOCK_BITS = Setting("spark.flatdock.blockBits", 14)
 SMALL_INPUT_BYTES = Setting("spark.flatdock.smallInputBytes", 1 << 30)
 # A stored table of up to this many files is rewritten whole instead of being searched first.
 SMALL_TABLE_FILES = Setting("spark.flatdock.smallTableFiles", 32)
-
-
-def is_small_input(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which it takes from the files, is within the setting."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= SMALL_INPUT_BYTES.get(rows.sparkSession)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from flatdock.schema import RecordSchema
+from flatdock.sizes import fits_one_task
 from flatdock.storage import Storage
 
 # The class is part of Spark SQL. Only its short name "avro" needs the separate spark-avro jar.
@@ -16,6 +17,7 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 WRITE_MODES = ("overwrite", "append")
 
 _BY_POSITION = {"positionalFieldMatching": "true"}
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def read_avro(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -39,12 +41,14 @@ def write_avro(
 
     With ``single_file`` the rows meet in one task only after all other work is done. With
     ``partition_by`` they are rebalanced, so that a small partition gets one file and a hot one
-    is shared among tasks.
+    is shared among tasks. A tiny input, whose cost lies in creating files, uses all cores.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode is one of {WRITE_MODES}: {mode!r}")
     if single_file:
         rows = rows.repartition(1)
+    elif partition_by and fits_one_task(rows):
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
     elif partition_by:
         rows = rows.hint("rebalance", *partition_by)
     if _names_clash(rows.columns):
@@ -74,9 +78,8 @@ def append_once(rows: DataFrame, path: str, load_id: str) -> None:
     """
     target = Storage(rows.sparkSession, path)
     staging = f"_loads/{load_id}"
-    if not target.exists(f"{staging}/_STAGED"):
-        write_avro(rows, target.path(staging))
-        target.write_text("", f"{staging}/_STAGED")
+    if not target.exists(f"{staging}/_SUCCESS"):
+        write_avro(rows, target.path(staging), **_MARK_SUCCESS)
     for name in target.names(staging):
         target.rename(f"{staging}/{name}", name)
 

@@ -6,9 +6,11 @@ from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from flatdock.functions.sql import Sql
+from flatdock.operators.columns import with_columns
+from flatdock.sizes import is_small_input
 from flatdock.storage import Storage
 
 
@@ -31,29 +33,32 @@ def write_framed_files(records: DataFrame, path: str, headers: Sequence[str], tr
         if schema is not None:
             yield pa.record_batch([[trailer.replace("{count}", str(count))]], schema=schema)
 
-    records.mapInArrow(frame, records.schema).write.mode("overwrite").text(str(path))
+    framed = records.mapInArrow(frame, records.schema)
+    framed.write.options(maxRecordsPerFile=0).mode("overwrite").text(str(path))
 
 
-def write_named_files(records: DataFrame, path: str, text: Column, order: Sequence[str]) -> None:
+def write_named_files(records: DataFrame, path: str, text: Sql, order: Sequence[str]) -> None:
     """Replace a folder by one file per ``file_name``, with the ``text`` of its rows in ``order``.
 
     A file has a single writer by nature. That task only sorts, spilling as needed, and writes.
     """
-    target = Storage(records.sparkSession, path)
+    spark = records.sparkSession
+    target = Storage(spark, path)
+    # Few rows may still make many files, so Spark must not merge their partitions.
+    tasks = [spark.sparkContext.defaultParallelism] if is_small_input(records) else []
+    by_file = records.repartition(*tasks, "file_name")
     # Spark names folders but not files, so each file is lifted out of a folder of its name.
     with target.scratch("staging=") as staging:
         token = staging.removeprefix("staging=")
+        # As a plain constant this would drop out of the sort, and the writer would sort anew.
+        staged = with_columns(by_file, staging=f"left('{token}' || file_name, {len(token)})")
         (
-            records.repartition("file_name")
-            # As a plain constant this would drop out of the sort, and the writer would sort anew.
-            .withColumn("staging", F.substring(F.concat(F.lit(token), "file_name"), 1, len(token)))
-            .sortWithinPartitions("staging", "file_name", *order)
-            .select("staging", "file_name", text.alias("text"))
+            staged.sortWithinPartitions("staging", "file_name", *order)
+            .selectExpr("staging", "file_name", f"{text} AS text")
             .write.partitionBy("staging", "file_name")
             .options(maxRecordsPerFile=0, partitionOverwriteMode="static")
             .mode("overwrite")
             .text(target.root)
         )
-        for folder in target.names(staging):
-            (part,) = target.names(f"{staging}/{folder}")
+        for folder, part in target.nested_names(staging):
             target.rename(f"{staging}/{folder}/{part}", unquote(folder.removeprefix("file_name=")))

@@ -14,14 +14,17 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from posixpath import basename
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flatdock import settings
-from flatdock.operators.lookup import Lookup
+from flatdock.functions.sql import identifiers
+from flatdock.operators.lookup import look_up
 from flatdock.storage import Storage
 
+# The name of the file that a stored row lies in. It spreads even identical rows.
+DATA_FILE = "_metadata.file_name"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -43,12 +46,9 @@ class Manifest:
     last_batches: dict[str, int] = field(default_factory=dict)
 
 
-def data_file() -> Column:
-    """The name of the file that a stored row lies in. It spreads even identical rows."""
-    return F.col("_metadata.file_name")
-
-
 class VersionedTable:
+    """The table in a folder, with its files below ``data`` and manifests below ``versions``."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._storage = Storage(spark, path)
@@ -93,18 +93,18 @@ class VersionedTable:
 
     def unused_files(self) -> list[str]:
         """The data files that only earlier versions or failed writes refer to."""
-        stored = {name for folder in self._storage.names("data") for name in self._files_in(folder)}
+        stored = {f"data/{folder}/{name}" for folder, name in self._storage.nested_names("data")}
         return [self._storage.path(name) for name in sorted(stored - set(self.manifest().files))]
 
     def _files_holding(self, keys: DataFrame, files: list[str], schema: StructType) -> list[str]:
         """Search by hash: it is narrow, covers null keys, and a collision only rewrites more."""
         if len(files) <= settings.SMALL_TABLE_FILES.get(self.spark):
             return files
-        key_hash = F.xxhash64(*keys.columns).alias("key_hash")
-        wanted = Lookup(keys.select(key_hash).distinct(), ["key_hash"])
-        stored = self._scan(files, schema).select(key_hash, data_file().alias("name"))
-        hits = wanted.join(stored, "left_semi", spread=F.col("name")).select("name").distinct()
-        names = {row.name for row in hits.collect()}
+        key_hash = f"xxhash64({identifiers(keys.columns)}) AS key_hash"
+        wanted = keys.selectExpr(key_hash).distinct()
+        stored = self._scan(files, schema).selectExpr(key_hash, f"{DATA_FILE} AS name")
+        hits = look_up(stored, wanted, "left_semi", keys=["key_hash"], spread="name")
+        names = {row.name for row in hits.select("name").distinct().collect()}
         return [path for path in files if basename(path) in names]
 
     def _publish(

@@ -10,15 +10,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatdock import settings
+from flatdock.operators.columns import summarise
+from flatdock.sizes import input_file_count
 
 Paths = str | PathLike | Sequence[str | PathLike]
 
 # monotonically_increasing_id() keeps the row number within a task in its low 33 bits.
-_ROW_IN_TASK = (1 << 33) - 1
+_ROW_BITS = 33
+# A split is known by its task and a hash, so that a million of them can still be broadcast.
+_SPLIT_KEY = ["_task", "_split_hash"]
+_BYTES_PER_SPLIT = 32
 
 
 def split_paths(source: Paths) -> list[str]:
@@ -43,19 +48,17 @@ def read_lines(spark: SparkSession, source: Paths) -> DataFrame:
     Numbers come from counting the lines of each split. Catalyst drops that extra pass from any
     plan that does not use ``line_pos``.
     """
-    rows = _read_splits(spark, source)
-    earlier = Window.partitionBy("file_id").orderBy("_split")
-    shifts = (
-        rows.groupBy("file_id", "_split")
-        .agg(F.count("*").alias("_lines"), F.max("_row").alias("_last_row"))
-        .withColumn("_shift", F.sum("_lines").over(earlier) - 1 - F.col("_last_row"))
-        .select("file_id", "_split", "_shift")
+    rows = _read_splits(spark, source).selectExpr(
+        "*", f"shiftright(_row, {_ROW_BITS}) AS _task", "xxhash64(file_id, _split) AS _split_hash"
     )
-    if _split_table_bytes(rows) <= settings.BROADCAST_BYTES.get(spark):
+    splits = summarise(rows, ["file_id", "_split", *_SPLIT_KEY], lines="count(*)", last="max(_row)")
+    lines_so_far = "sum(lines) OVER (PARTITION BY file_id ORDER BY _split)"
+    shifts = splits.selectExpr(*_SPLIT_KEY, f"{lines_so_far} - 1 - last AS _shift")
+    if _most_splits(rows) * _BYTES_PER_SPLIT <= settings.BROADCAST_BYTES.get(spark):
         shifts = F.broadcast(shifts)
-    return rows.join(shifts, ["file_id", "_split"], "left").selectExpr(
-        "file_id", "_row + _shift AS line_pos", "line"
-    )
+    shift = "coalesce(_shift, raise_error('A source file changed while it was being read'))"
+    numbered = rows.join(shifts, _SPLIT_KEY, "left")
+    return numbered.selectExpr("file_id", f"_row + {shift} AS line_pos", "line")
 
 
 def read_verbatim_lines(spark: SparkSession, source: Paths) -> DataFrame:
@@ -64,8 +67,8 @@ def read_verbatim_lines(spark: SparkSession, source: Paths) -> DataFrame:
     ``line_pos`` orders the lines of a file without being their number, which needs no extra pass.
     """
     rows = _read_splits(spark, source, lineSep="\n")
-    position = F.shiftleft("_split", 16) + F.col("_row").bitwiseAND(_ROW_IN_TASK)
-    return rows.select("file_id", position.alias("line_pos"), "line")
+    position = f"shiftleft(_split, 16) + _row % {1 << _ROW_BITS}"
+    return rows.selectExpr("file_id", f"{position} AS line_pos", "line")
 
 
 def _read_splits(spark: SparkSession, source: Paths, **options: str) -> DataFrame:
@@ -89,11 +92,6 @@ def _pin_split_size(spark: SparkSession) -> None:
         spark.conf.set(key, spark.sparkContext.defaultParallelism)
 
 
-def _split_table_bytes(rows: DataFrame) -> int:
-    """A bound on the size of a table with one row per split, from the file listing alone.
-
-    Every file has a last split, and each of its other splits fills a partition.
-    """
-    paths = rows.inputFiles()
-    row_bytes = max(map(len, paths), default=0) + 32
-    return (len(paths) + rows.rdd.getNumPartitions()) * row_bytes
+def _most_splits(rows: DataFrame) -> int:
+    """Every file has a last split, and each of its other splits fills a partition."""
+    return input_file_count(rows) + rows.rdd.getNumPartitions()

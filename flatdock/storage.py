@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 class Storage:
     """The Hadoop file system that holds ``root``; names are relative to that path."""
@@ -22,7 +24,7 @@ class Storage:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/") or "/"
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, _HADOOP_PATH)
         self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str = "") -> str:
@@ -51,6 +53,11 @@ class Storage:
         entries = (status.getPath().getName() for status in self._fs.listStatus(self._at(folder)))
         return sorted(name for name in entries if not name.startswith(("_", ".")))
 
+    def nested_names(self, folder: str) -> list[tuple[str, str]]:
+        """The (subfolder, entry) pairs of a folder that holds only folders."""
+        subfolders = self.names(folder)
+        return [(inner, name) for inner in subfolders for name in self.names(f"{folder}/{inner}")]
+
     def read_text(self, name: str = "") -> str:
         with closing(self._fs.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")

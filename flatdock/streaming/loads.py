@@ -7,13 +7,17 @@ store. What they must remember lives in their stored targets instead.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flatdock import settings
+from flatdock.functions.sql import identifiers
+from flatdock.operators.columns import summarise, with_columns
 from flatdock.operators.conform import loadable
+from flatdock.parallel import run_together
 from flatdock.plans.feeds import FeedFolders, run_feeds
 from flatdock.plans.layouts import MarkerLayout
 from flatdock.plans.merges import ARRIVAL, upsert
@@ -32,8 +36,10 @@ def stream_load(
     """Append the good lines, with their places, to an Avro target, and the bad to a quarantine."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        append_once(layout.rejects(rows), quarantine, batch.load_id)
-        append_once(loadable(layout.parse(rows), *ARRIVAL), target, batch.load_id)
+        good, bad = loadable(layout.parse(rows), *ARRIVAL), layout.rejects(rows)
+        load = partial(append_once, good, target, batch.load_id)
+        set_aside = partial(append_once, bad, quarantine, batch.load_id)
+        run_together(rows.sparkSession, [load, set_aside])
 
     return start_batches(lines, progress, handle)
 
@@ -76,26 +82,19 @@ def stream_upsert(
     def handle(rows: DataFrame, batch: Batch) -> None:
         upsert(table, rows, keys, order=order, sums=["version_count"], batch=batch)
 
-    counted = versions.withColumn("version_count", F.lit(1).cast("bigint"))
-    return start_batches(counted, progress, handle)
+    return start_batches(with_columns(versions, version_count="1L"), progress, handle)
 
 
 def _likely_matches(known: DataFrame, rows: DataFrame) -> DataFrame:
     """Narrow the known rows before their shuffle, if the batch's hashes can be broadcast."""
     if rows.count() * _BYTES_PER_HASH > settings.BROADCAST_BYTES.get(rows.sparkSession):
         return known
-    row_hash = F.xxhash64(*rows.columns).alias("_hash")
-    hashes = F.broadcast(rows.select(row_hash))
-    return known.select("*", row_hash).join(hashes, "_hash", "left_semi").drop("_hash")
+    row_hash = f"xxhash64({identifiers(rows.columns)}) AS _hash"
+    hashes = F.broadcast(rows.selectExpr(row_hash))
+    return known.selectExpr("*", row_hash).join(hashes, "_hash", "left_semi").drop("_hash")
 
 
 def _unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Set difference as one aggregate, which combines copies before they are shuffled."""
-    return (
-        rows.withColumn("_new", F.lit(True))
-        .unionByName(known.withColumn("_new", F.lit(False)))
-        .groupBy(rows.columns)
-        .agg(F.every("_new").alias("_new"))
-        .where("_new")
-        .drop("_new")
-    )
+    both = with_columns(rows, _new="true").unionByName(with_columns(known, _new="false"))
+    return summarise(both, rows.columns, _new="every(_new)").where("_new").drop("_new")

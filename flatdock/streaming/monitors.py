@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flatdock.functions.sql import literal
 from flatdock.functions.times import epoch_hour
-from flatdock.operators.conform import BAD_VALUE, MALFORMED, SHORT
+from flatdock.operators.columns import summarise, with_columns
+from flatdock.operators.conform import BAD_VALUE, IS_GOOD, MALFORMED, SHORT
 from flatdock.plans.merges import upsert
 from flatdock.quality.frames import with_roles
 from flatdock.sinks.versioned import Batch, VersionedTable
 from flatdock.streaming.runner import Progress, start_batches
 
-_DECLARED_COUNT = r"\A[0-9]{1,12}\z"
+_DECLARED_COUNT = literal(r"\A[0-9]{1,12}\z")
 
 
 def track_completion(lines: DataFrame, table: VersionedTable, progress: Progress) -> StreamingQuery:
@@ -21,18 +22,17 @@ def track_completion(lines: DataFrame, table: VersionedTable, progress: Progress
 
     Lines may come in any order, and a later one revises the verdict ``complete``.
     """
-    token = F.col("count_token")
     counts = {
-        "data_lines": F.col("is_data").cast("bigint"),
-        "trailers": F.col("is_trailer").cast("bigint"),
-        "declared": F.when(token.rlike(_DECLARED_COUNT), token.try_cast("bigint")),
+        "data_lines": "bigint(is_data)",
+        "trailers": "bigint(is_trailer)",
+        "declared": f"if(count_token RLIKE {_DECLARED_COUNT}, bigint(count_token), NULL)",
     }
-    verdict = {"complete": F.expr("declared <=> data_lines")}
+    verdict = {"complete": "declared <=> data_lines"}
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         upsert(table, rows, ["file_id"], sums=list(counts), derived=verdict, batch=batch)
 
-    counted = with_roles(lines).withColumns(counts).select("file_id", *counts)
+    counted = with_columns(with_roles(lines), **counts).select("file_id", *counts)
     return start_batches(counted, progress, handle)
 
 
@@ -43,16 +43,18 @@ def monitor_rejects(
 
     Lines are counted per file before they meet the notices, so a hot file is one row in the join.
     """
-    reason = F.col("reason")
-    outcomes = {f"{name}_lines": reason == name for name in (MALFORMED, SHORT, BAD_VALUE)}
-    outcomes["good_lines"] = reason.isNull()
-    counts = [F.count_if(holds).alias(name) for name, holds in outcomes.items()]
+    counts = {
+        "malformed_lines": f"count_if(reason = '{MALFORMED}')",
+        "short_lines": f"count_if(reason = '{SHORT}')",
+        "bad_value_lines": f"count_if(reason = '{BAD_VALUE}')",
+        "good_lines": f"count_if({IS_GOOD})",
+    }
     keys = ["sender", "hour_start"]
-    hours = deliveries.withColumn("hour_start", epoch_hour(F.col("arrived_at")))
-    notices = hours.select("file_id", *keys).distinct()
+    hour_start = f"{epoch_hour('arrived_at')} AS hour_start"
+    notices = deliveries.selectExpr("file_id", "sender", hour_start).distinct()
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        per_file = rows.groupBy("file_id").agg(*counts).join(notices, "file_id", "left")
-        upsert(table, per_file.select(*keys, *outcomes), keys, sums=list(outcomes), batch=batch)
+        per_file = summarise(rows, ["file_id"], **counts).join(notices, "file_id", "left")
+        upsert(table, per_file.select(*keys, *counts), keys, sums=list(counts), batch=batch)
 
-    return start_batches(judged.select("file_id", reason), progress, handle)
+    return start_batches(judged.select("file_id", "reason"), progress, handle)

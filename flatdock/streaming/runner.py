@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flatdock.sinks.versioned import Batch
+from flatdock.sizes import input_file_count
 from flatdock.storage import Storage, scratch_folder
 
 
@@ -26,6 +27,10 @@ class Progress:
     checkpoint: str
     interval: str | None = None
 
+    @property
+    def trigger(self) -> dict[str, str | bool]:
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
+
 
 def start_batches(
     stream: DataFrame, progress: Progress, handle: Callable[[DataFrame, Batch], None]
@@ -40,8 +45,7 @@ def start_batches(
         metadata = Storage(rows.sparkSession, progress.checkpoint).read_text("metadata")
         handle(rows, Batch(json.loads(metadata)["id"], number))
 
-    trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**progress.trigger)
     return writer.start(checkpointLocation=str(progress.checkpoint))
 
 
@@ -54,9 +58,10 @@ def replay_table(spark: SparkSession, path: str, columns: str, batches: int) ->
     reader = spark.read.schema(columns)
     with scratch_folder(spark, "replay") as scratch:
         table = reader.parquet(path)
-        if len(table.inputFiles()) < batches:
+        if input_file_count(table) < batches:
             files = batches * spark.sparkContext.defaultParallelism
-            table.write.option("maxRecordsPerFile", math.ceil(table.count() / files)).parquet(scratch)
+            rows_per_file = math.ceil(table.count() / files)
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(scratch)
             path, table = scratch, reader.parquet(scratch)
-        files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+        files_per_batch = math.ceil(input_file_count(table) / batches)
         yield spark.readStream.load(path, "parquet", columns, maxFilesPerTrigger=files_per_batch)

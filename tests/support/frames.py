@@ -23,9 +23,9 @@ def lines_frame(spark, files, gap=10):
 
 
 def evaluate(spark, expression, texts):
-    """``{text: value}`` of a function from a text column to a column."""
+    """``{text: value}`` of a function from one SQL expression to another."""
     frame = local_table(spark, [(text,) for text in texts], "text string").repartition(2)
-    return dict(frame.select("text", expression(frame.text)).collect())
+    return dict(frame.selectExpr("text", f"{expression('text')} AS value").collect())
 
 
 def plan_nodes(frame):

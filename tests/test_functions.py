@@ -6,13 +6,13 @@ from itertools import product
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from flatdock import Field, RecordSchema
 from flatdock.functions.decode import decode, decode_field
 from flatdock.functions.markers import has_marker, header_names
 from flatdock.functions.render import render_record
 from flatdock.functions.screening import surely_loadable
+from flatdock.functions.sql import identifier, literal
 from flatdock.functions.times import utc_day
 from flatdock.functions.tokens import align, count_tokens, split_lines, split_records, split_tokens
 from flatdock.schema import COLUMN_TYPES
@@ -20,8 +20,10 @@ from flatdock.sources.local import local_table
 from tests.support import model
 from tests.support.frames import evaluate
 from tests.support.odd_tables import BOOLEANS, DECIMAL, NOT_NUMBERS, WHOLE
+from tests.support.sessions import session_with
 
 DELIMITERS = ["|", "\t", " ", "\\", "^", "]", "-", ".", "&", "d", "1", "§", "é", "😀", "\x01"]
+DELIMITERS += ["'", "$", "\x1f"]
 
 
 def all_texts(alphabet, longest):
@@ -31,7 +33,7 @@ def all_texts(alphabet, longest):
 @pytest.mark.parametrize("delimiter", DELIMITERS)
 def test_every_short_record_splits_like_the_model(spark, delimiter):
     def both(text):
-        return F.struct(split_tokens(text, delimiter), count_tokens(text, delimiter))
+        return f"struct({split_tokens(text, delimiter)}, {count_tokens(text, delimiter)})"
 
     texts = all_texts(f'a"{delimiter}\n', 7 if delimiter == "|" else 5)
     for text, (tokens, count) in evaluate(spark, both, texts).items():
@@ -46,6 +48,19 @@ def test_every_short_file_splits_into_records_like_the_model(spark, delimiter):
         assert records == [raw for raw, _ in model.read_records(text, delimiter)], text
 
 
+def test_values_may_hold_the_character_that_the_quick_split_uses(spark):
+    texts = [f'"{text}"' for text in all_texts('\x1f"|', 6)]
+    assert evaluate(spark, split_tokens, texts) == {text: model.tokens_of(text) for text in texts}
+
+
+@pytest.mark.parametrize("escaped_literals", [False, True])
+def test_any_text_is_safe_as_a_literal_or_a_name(spark, escaped_literals):
+    session = session_with(spark, {"spark.sql.parser.escapedStringLiterals": escaped_literals})
+    texts = ["", "a", "'", "\\", "\\'", "${spark.app.name}", "\x00\n", '"', "é😀", "--", "/*"]
+    assert list(session.range(1).selectExpr(*map(literal, texts)).first()) == texts
+    assert session.range(1).selectExpr(f"1 AS {identifier('a.`b` c')}").columns == ["a.`b` c"]
+
+
 def test_only_lf_and_cr_end_a_line(spark):
     texts = all_texts('"\r\n\x85 \x0b', 4)
     assert evaluate(spark, split_lines, texts) == {text: model.lines_of(text) for text in texts}
@@ -59,16 +74,16 @@ def test_records_may_have_any_length_and_width(spark):
 
 
 @pytest.mark.parametrize("delimiter", ["", "||", '"', "\n", "\r"])
-def test_unusable_delimiter_is_refused(spark, delimiter):
+def test_unusable_delimiter_is_refused(delimiter):
     with pytest.raises(ValueError, match="delimiter"):
-        split_tokens(F.col("line"), delimiter)
+        split_tokens("line", delimiter)
 
 
 @settings(max_examples=20, deadline=None, database=None)
 @given(st.lists(st.tuples(st.text(), st.text('"|\\\r\n a'), st.none() | st.text()), min_size=20))
 def test_rendered_values_split_back_unchanged(spark, rows):
     frame = local_table(spark, rows, "a string, b string, c string")
-    tokens = frame.select(split_tokens(render_record(map(F.col, frame.columns)))).collect()
+    tokens = frame.selectExpr(split_tokens(render_record(frame.dtypes))).collect()
     assert [found for (found,) in tokens] == [[a, b, c or ""] for a, b, c in rows]
 
 
@@ -82,7 +97,8 @@ def test_tokens_decode_like_the_model(either_spark, avro_type):
 
 def test_empty_token_is_null_in_optional_fields_other_than_strings(spark):
     def all_types(token):
-        return F.struct(*(decode_field(token, Field("a", name, True)) for name in COLUMN_TYPES))
+        values = (decode_field(token, Field("a", name, True)) for name in COLUMN_TYPES)
+        return f"struct({', '.join(values)})"
 
     assert evaluate(spark, all_types, [""])[""] == ("", None, None, None, None, None)
 
@@ -103,7 +119,8 @@ def test_screening_never_vouches_for_a_bad_record(spark, keep, delimiter):
 
 def test_alignment_keeps_one_side(spark):
     def sides(text):
-        return F.array(*(align(split_tokens(text), 2, keep) for keep in ("left", "right")))
+        left, right = (align(split_tokens(text), 2, keep) for keep in ("left", "right"))
+        return f"array({left}, {right})"
 
     assert evaluate(spark, sides, ["a|b|c", "a"]) == {
         "a|b|c": [["a", "b"], ["b", "c"]],
@@ -125,4 +142,4 @@ def test_header_names_lose_only_spaces_and_ascii_case(spark):
 def test_day_is_utc_and_null_for_implausible_times(large_data_spark):
     expected = {"0": date(1970, 1, 1), "4102444799": date(2099, 12, 31)}
     expected |= dict.fromkeys(["-1", "4102444800", str(2**63 - 1), None])
-    assert evaluate(large_data_spark, lambda t: utc_day(t.cast("bigint")), expected) == expected
+    assert evaluate(large_data_spark, lambda t: utc_day(f"bigint({t})"), expected) == expected

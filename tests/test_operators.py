@@ -5,7 +5,6 @@ from collections import defaultdict
 from itertools import accumulate
 
 import pytest
-from pyspark.sql import functions as F
 
 from flatdock.operators.edges import drop_first_lines, first_rows, trim_groups, trim_lines
 from flatdock.operators.lookup import Lookup
@@ -76,11 +75,11 @@ def test_running_measures_cover_earlier_lines_and_the_whole_file(either_spark):
         wide = [text for text in lines if "|" in text]
         return lines.count(""), wide[-1] if wide else None
 
-    files, line = random_files(seed=4), F.col("line")
+    files = random_files(seed=4)
     traced = with_running(
         scattered(either_spark, files),
-        empty=count_of(line == ""),
-        wide=latest_of(F.when(line.contains("|"), line)),
+        empty=count_of("line = ''"),
+        wide=latest_of("if(contains(line, '|'), line, NULL)"),
     ).select("file_id", "empty_before", "wide_before", "empty_in_file", "wide_in_file")
     assert bag(traced) == bag(
         (key, *measured(lines[:i]), *measured(lines))
@@ -117,8 +116,8 @@ def test_first_line_goes_even_if_it_is_the_only_one(either_spark):
 
 def test_first_rows_beyond_the_limit_that_spark_applies_itself(spark):
     session = session_with(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": 2})
-    rows = session.range(0, 100, numPartitions=4).withColumn("g", F.col("id") % 2)
-    top = first_rows(rows, ["g"], [F.desc("id")], 3)
+    rows = session.range(0, 100, numPartitions=4).selectExpr("id", "id % 2 AS g")
+    top = first_rows(rows, ["g"], ["id DESC"], 3)
     assert plan_nodes(top).count("Window") == 2
     assert bag(top.select("id")) == bag((i,) for i in range(94, 100))
 
