@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from flatdock.functions.tokens import SIDES
 from flatdock.plans.feeds import FeedFolders, feed_totals, run_feeds
 from flatdock.plans.jobs import SOURCE_FORMATS, run_header_job, run_marker_job, run_position_job
 from flatdock.plans.quarantine import replay_quarantine
@@ -20,10 +21,13 @@ from flatdock.sources.schemas import read_schema
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The master and all other Spark settings come from ``spark-submit``."""
     options = vars(build_parser().parse_args(argv))
-    spark = SparkSession.builder.appName(f"flatdock {options.pop('command')}").getOrCreate()
+    command, run = options.pop("command"), options.pop("run")
+    if run is _list_queries:
+        run()
+        return 0
     try:
-        options.pop("run")(spark, **options)
-    except ValueError as refusal:
+        run(SparkSession.builder.appName(f"flatdock {command}").getOrCreate(), **options)
+    except (ValueError, FileNotFoundError) as refusal:
         print(f"flatdock: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -45,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_load_arguments(marker)
     marker.add_argument("--markers", nargs="*", help='the prefixes to drop (default: "H and "T)')
 
-    position = command("position", run_position_job, "drop the first and last records of each file")
+    position = command("position", run_position_job, "drop each file's first and last records")
     position.add_argument("head", type=int, nargs="?", default=0, help="leading records to drop")
     position.add_argument("tail", type=int, nargs="?", default=0, help="closing records to drop")
     _add_load_arguments(position)
@@ -53,7 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--single-line", dest="multiline", action="store_false", help="no value holds a line break"
     )
     for job in (marker, position):
-        job.add_argument("--keep", choices=("left", "right"), help="the side of the kept columns")
+        job.add_argument("--keep", choices=SIDES, help="the side of the kept columns")
 
     header = command("header", run_header_job, "drop the first line of each file")
     _add_load_arguments(header)
@@ -72,8 +76,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("compact", _compact, "leave a single Avro file in a target").add_argument("target")
 
+    command("queries", _list_queries, "list the ready-made jobs and reports")
     query = command("query", _run_query, "run a ready-made job or report on a landing area")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see: queries")
     query.add_argument("data_dir", help="the folder of the landing tables")
     query.add_argument("--output", help="write the result there as Parquet instead of showing it")
     return parser
@@ -107,6 +112,11 @@ def _compact(spark: SparkSession, target: str) -> None:
     print(f"The earlier files are kept in {compact_to_single_file(spark, target)}")
 
 
+def _list_queries() -> None:
+    for name, query in all_queries().items():
+        print(f"{name:26}{query.__doc__.splitlines()[0]}")
+
+
 def _run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     result = all_queries()[name](spark, data_dir)
     if output is None:

@@ -16,12 +16,13 @@ from flatdock.functions.sql import first_match, literal
 from flatdock.functions.tokens import DELIMITER, split_records, split_tokens
 from flatdock.operators.columns import summarise, with_columns
 from flatdock.operators.lookup import look_up
-from flatdock.operators.whole_files import by_delimiter, explode_records
+from flatdock.operators.records import explode_records
+from flatdock.operators.whole_files import by_delimiter
 from flatdock.sources.feeds import HEADER_JOB, MARKER_JOB, POSITION_JOB
 from flatdock.storage import checkpoint
 
 # A record type: a short first token of capitals or comment signs, such as H, "T", HDR or #.
-_TYPE_TAG = literal(r'\A﻿?("?[A-Z#*%]{1,3}"?[|,;\t])')
+_TYPE_TAG = literal(r'\A\x{FEFF}?("?[A-Z#*%]{1,3}"?[|,;\t])')
 _NUMBER_KINDS = FITTING_KINDS["double"]
 _USUAL_KINDS = {**FITTING_KINDS, "float": _NUMBER_KINDS, "string": TEXT + EMPTY}
 

@@ -1,7 +1,7 @@
 """Learning from routed files which feed an unrouted file belongs to.
 
 Feeds differ in layout, not in what their rows say. A file is therefore described by the outlines
-of all its lines (``"D"|"ann"|"1740787200"`` becomes ``"A"|"a"|"9"``), by the words and outlines of
+of all its lines (``"D"|"ann"|"1740787200"`` becomes ``"D"|"a"|"9"``), by the words and outlines of
 its first and last line, and by its line ends. Naive Bayes weighs those traits in one pass.
 """
 
@@ -19,14 +19,13 @@ from flatdock.operators.columns import with_columns, with_evaluated
 _TRAIT_BUCKETS = 1 << 13
 _SMOOTHING = 0.01
 
-# A value is the text between delimiters, quotes and line ends. These stand for its sorts.
-_IN_VALUE = r'[^|,;\t"\r\n]'
-_VALUE_SORTS = (
-    (r"[+-]?[0-9]*\.[0-9]+(?:[eE][+-]?[0-9]+)?", "."),
-    (r"[+-]?[0-9]+", "9"),
-    (r"(?i:true|false)", "?"),
-    (r"[A-Z#]{1,3}", "A"),
-    (rf"(?![.9?A](?!{_IN_VALUE})){_IN_VALUE}+", "a"),
+_REST_OF_VALUE = r'[^|,;\t"\r\n]*+'
+# Applied in turn, these reduce each value to "a" for text and "9" or "9.9" for a number. Tags
+# in capitals, such as H and TRL, stay as they are.
+_OUTLINE_RULES = (
+    (rf'[^|,;\t"\r\n0-9A-Z#.+-]{_REST_OF_VALUE}', "a"),
+    (r"[0-9+-]++", "9"),
+    (rf"[9A-Z#.]++a|9[A-Z]{_REST_OF_VALUE}", "a"),
 )
 _FIRST_LINE = literal(r"[^\r\n]*")
 _LINE_END = literal(r"\r\n|\r|\n")
@@ -55,9 +54,8 @@ def route_files(files: DataFrame, model: PipelineModel) -> DataFrame:
 
 def _with_traits(files: DataFrame) -> DataFrame:
     text = outline = "coalesce(file_text, '')"
-    for pattern, symbol in _VALUE_SORTS:
-        whole_value = literal(f"(?<!{_IN_VALUE})(?>{pattern})(?!{_IN_VALUE})")
-        outline = f"regexp_replace({outline}, {whole_value}, '{symbol}')"
+    for pattern, symbol in _OUTLINE_RULES:
+        outline = f"regexp_replace({outline}, {literal(pattern)}, '{symbol}')"
     header_words = f"split(regexp_extract({text}, {_FIRST_LINE}, 0), '[^A-Za-z_]+')"
     traits = f"""concat(
         array_distinct(_outlines),

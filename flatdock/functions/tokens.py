@@ -11,7 +11,7 @@ whatever the length of a record.
 
 from __future__ import annotations
 
-from flatdock.functions.sql import Sql, bind, literal
+from flatdock.functions.sql import Sql, bind, first_match, literal
 
 DELIMITER = "|"
 SIDES = ("left", "right")
@@ -19,9 +19,6 @@ SIDES = ("left", "right")
 QUOTE, TWO_QUOTES = literal('"'), literal('""')
 LF, CR, CR_LF = literal("\n"), literal("\r"), literal("\r\n")
 
-# Marks the ends of tokens for a plain split. A record that holds it takes the general pattern.
-_UNIT_SEPARATOR = literal("\x1f")
-
 
 def is_delimiter(delimiter: str | None) -> bool:
     """Whether records can be split at this text: one character, not a quote or a line end."""
@@ -56,12 +53,14 @@ def split_records(text: Sql, delimiter: str = DELIMITER) -> Sql:
 def split_tokens(record: Sql, delimiter: str = DELIMITER) -> Sql:
     """The token values of a record of any width, or null if it is malformed.
 
-    Most records have no quotes, or quotes around every token. Those need only a plain split,
-    which is faster than the general pattern.
+    Most records quote none of their tokens, or all of them and hold no other quotes. Those need
+    only a plain split, which is several times faster than the general pattern.
     """
-    unquoted = f"split({record}, {literal(delimiter_pattern(delimiter))})"
-    quoted = f"coalesce({_split_all_quoted(record, delimiter)}, {_split_any(record, delimiter)})"
-    return f"if(contains({record}, {QUOTE}), {quoted}, {unquoted})"
+    bare = f"split({record}, {literal(delimiter_pattern(delimiter))})"
+    opening = literal(delimiter + '"')
+    has_quoted = f"startswith({record}, {QUOTE}) OR contains({record}, {opening})"
+    quoted = [_split_all_quoted(record, delimiter), (has_quoted, _split_any(record, delimiter))]
+    return first_match(quoted, otherwise=bare)
 
 
 def count_tokens(record: Sql, delimiter: str = DELIMITER) -> Sql:
@@ -97,21 +96,17 @@ def field_tokens(tokens: Sql, width: int, keep: str = "right") -> list[Sql]:
     return [f"try_element_at({tokens}, {first + offset})" for offset in range(width)]
 
 
-def _split_all_quoted(record: Sql, delimiter: str) -> Sql:
-    """The tokens of a record that is cut at each ``"|"`` without leaving a lone quote, or null."""
-    seam = literal(f'"{delimiter}"')
-    unescaped = f"""CASE
-        WHEN NOT contains(_cut, {QUOTE}) THEN _cut
-        WHEN NOT contains(replace(_cut, {TWO_QUOTES}), {QUOTE})
-            THEN replace(_cut, {TWO_QUOTES}, {QUOTE})
-    END"""
-    tokens = bind(
-        "_cut",
-        f"replace({inside_quotes(record)}, {seam}, {_UNIT_SEPARATOR})",
-        f"split({unescaped}, {_UNIT_SEPARATOR})",
-    )
-    suitable = f"{is_enclosed(record)} AND NOT contains({record}, {_UNIT_SEPARATOR})"
-    return f"if({suitable}, {tokens}, NULL)"
+def _split_all_quoted(record: Sql, delimiter: str) -> tuple[str, Sql]:
+    """Whether every token is quoted and holds no quote, and the tokens if that is so.
+
+    Cut at its quotes, such a record falls into its values and the delimiters between them. The
+    values are right if writing them out again gives the record.
+    """
+    inner, seam = inside_quotes(record), literal(f'"{delimiter}"')
+    parts = f"split(if({is_enclosed(record)}, {inner}, NULL), {QUOTE})"
+    values = f"array_remove({parts}, {literal(delimiter)})"
+    # Naming the values twice in the condition makes Spark compute them once, for the result too.
+    return f"{values} IS NOT NULL AND concat_ws({seam}, {values}) = {inner}", values
 
 
 def _split_any(record: Sql, delimiter: str) -> Sql:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from flatdock import settings
-from flatdock.sizes import is_small_input
+from flatdock.sizes import fits_one_task, is_small_input
 
 BLOCK = ("file_id", "_block")
 
@@ -37,6 +37,17 @@ def level_bits(lines: DataFrame) -> list[int]:
     return [lowest] if is_small_input(lines) else [lowest, _SUMMARY_BITS, _SUMMARY_BITS]
 
 
+def needs_blocks(lines: DataFrame) -> bool:
+    """False only if the lines were counted and no file has more of them than a block may hold.
+
+    Counting pays off for a tiny input alone, where the stages of a plan cost more than its rows.
+    """
+    if not fits_one_task(lines):
+        return True
+    most_lines = 1 << settings.BLOCK_BITS.get(lines.sparkSession)
+    return not lines.groupBy("file_id").count().where(f"count > {most_lines}").isEmpty()
+
+
 def as_steps(lines: DataFrame, *columns: str) -> DataFrame:
     """Lines as the steps of the lowest level, with further ``columns``.
 

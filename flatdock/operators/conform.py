@@ -59,6 +59,17 @@ def conform_leniently(
     return _parse(records, schema, tokens, REASONS if strict else (MALFORMED,))
 
 
+def is_loadable(tokens: Sql, schema: RecordSchema, keep: str = "right") -> Sql:
+    """The verdict of :func:`conform` as one expression, for plans that need no values."""
+    chosen = zip(schema.fields, field_tokens(tokens, schema.width, keep), strict=True)
+    failures = (
+        has_failed(token, decode_field(token, field), field.optional)
+        for field, token in chosen
+        if field.numeric
+    )
+    return f"((array_size({tokens}) >= {schema.width} AND NOT {any_of(failures)}) IS TRUE)"
+
+
 def loadable(parsed: DataFrame, *carry: str) -> DataFrame:
     """The typed fields of the good records, after the ``carry`` columns."""
     return parsed.where(IS_GOOD).selectExpr(*carry, "record.*")

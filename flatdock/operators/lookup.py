@@ -49,15 +49,10 @@ class Lookup:
         ``spread`` is a deterministic value that varies among the rows of a hot key. The default
         suits lines: the block of ``line_pos``, which leaves a small file in one shard.
         """
-        if fits_one_task(rows):
-            return rows.join(self.facts, self.keys, how)
         if self.is_small:
             return rows.join(F.broadcast(self.facts), self.keys, how)
         spread = spread or f"shiftright(line_pos, {settings.BLOCK_BITS.get(rows.sparkSession)})"
-        sharded = with_columns(rows, _shard=f"pmod(xxhash64({spread}), {_SHARDS})")
-        shard_keys = [*self.keys, "_shard"]
-        copies = sharded.select(shard_keys).distinct().join(self.facts, self.keys)
-        return sharded.join(copies, shard_keys, how).drop("_shard")
+        return join_in_shards(rows, self.facts, self.keys, how, spread)
 
 
 def look_up(
@@ -72,3 +67,13 @@ def look_up(
     if fits_one_task(rows):
         return rows.join(facts, list(keys), how)
     return Lookup(facts, keys).join(rows, how, spread)
+
+
+def join_in_shards(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, spread: Sql
+) -> DataFrame:
+    """A join of two tables of any size, in which ``spread`` shares a hot key among many tasks."""
+    sharded = with_columns(rows, _shard=f"pmod(xxhash64({spread}), {_SHARDS})")
+    shard_keys = [*keys, "_shard"]
+    copies = sharded.select(shard_keys).distinct().join(facts, list(keys))
+    return sharded.join(copies, shard_keys, how).drop("_shard")

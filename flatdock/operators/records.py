@@ -24,10 +24,12 @@ from flatdock.operators.blocks import (
     in_blocks,
     join_blocks,
     level_bits,
+    needs_blocks,
 )
-from flatdock.operators.columns import summarise, with_columns
+from flatdock.operators.columns import summarise, with_columns, with_evaluated
 
 _RECORD = ("file_id", "record_no", "file_records")
+_WHOLE_RECORD = (*_RECORD, "record_text", "bigint(NULL) AS runaway")
 _FILE_TOTALS = ("file_records", "_file_open")
 
 
@@ -44,20 +46,39 @@ def assemble_records(
     piece per block, all with the same ``record_no``. ``runaway`` is null for whole records and
     for the first piece, and rises along the later pieces.
     """
+    text = f"concat({join_in_order('line_pos', 'line', LF)}, {LF})"
+    if not needs_blocks(lines):
+        files = summarise(lines, ["file_id"], file_text=text)
+        records = explode_records(files, split_records("file_text", delimiter))
+        ended = with_columns(records, record_text=_without_line_end("record_text"))
+        return ended.selectExpr(*_WHOLE_RECORD)
+
     bits = level_bits(lines)
-    text = f"concat({join_in_order('_pos', 'line', LF)}, {LF})"
     blocks = summarise(in_blocks(as_steps(lines), bits), BLOCK, _text=text)
     states = _resolve(_summarise_texts(blocks, delimiter, bits[1:]), bits[1:])
     placed = join_blocks(blocks, states, ["_continued", "_open", "_starts_before", *_FILE_TOTALS])
 
     parts = _split_blocks(placed, delimiter)
     is_piece = f"_is_rest OR endswith(record_text, {LF})"
-    whole = parts.where(f"NOT ({is_piece})").selectExpr(*_RECORD, "record_text", "NULL AS runaway")
+    whole = parts.where(f"NOT ({is_piece})").selectExpr(*_WHOLE_RECORD)
     # The first condition reaches the blocks, so those without any piece are not split again.
     pieces = parts.where(f"(_continued OR _open) AND ({is_piece})")
     return whole.unionByName(_join_pieces(pieces, join_unclosed))
 
 
+def explode_records(files: DataFrame, records: Sql) -> DataFrame:
+    """One row per element of ``records``, which is an expression over ``file_text``.
+
+    That column makes way for ``record_no``, ``record_text`` and ``file_records``.
+    """
+    return (
+        with_evaluated(files, "_records", records)
+        .selectExpr("* EXCEPT (file_text)", "bigint(array_size(_records)) AS file_records")
+        .selectExpr("* EXCEPT (_records)", "posexplode(_records) AS (_index, record_text)")
+        .selectExpr("* EXCEPT (_index)", "bigint(_index) AS record_no")
+    )
+
+
 def join_in_order(position: str, text: str, separator: Sql = "''") -> Sql:
     """Aggregate the ``text`` column of a bounded group into one, ordered by ``position``."""
     return f"array_join(sort_array(collect_list(struct({position}, {text}))).{text}, {separator})"
@@ -75,20 +96,21 @@ def _split_blocks(placed: DataFrame, delimiter: str) -> DataFrame:
 
 def _join_pieces(pieces: DataFrame, join_unclosed: bool) -> DataFrame:
     """Put together the records that cross blocks, without the quotes that were put before them."""
-    stays_apart = f"NOT {join_unclosed} AND _is_rest AND _file_open AND record_no = file_records - 1"
+    is_unclosed = "_file_open AND record_no = file_records - 1"
     pieces = with_columns(
         pieces,
         _piece="substr(record_text, 1 + int(_is_rest))",
-        runaway=f"if({stays_apart}, _block, NULL)",
-    )
-    text = bind(
-        "_joined",
-        join_in_order("_block", "_piece"),
-        f"if(endswith(_joined, {LF}), left(_joined, length(_joined) - 1), _joined)",
+        runaway=f"if(_is_rest AND {is_unclosed} AND NOT {join_unclosed}, _block, NULL)",
     )
+    text = bind("_joined", join_in_order("_block", "_piece"), _without_line_end("_joined"))
     return summarise(pieces, [*_RECORD, "runaway"], record_text=text)
 
 
+def _without_line_end(record: Sql) -> Sql:
+    """A record that never closes has taken in its file's last line end, which is no part of it."""
+    return f"if(endswith({record}, {LF}), left({record}, length({record}) - 1), {record})"
+
+
 def _summarise_texts(blocks: DataFrame, delimiter: str, bits: Sequence[int]) -> DataFrame:
     """Each block as a step. Only a record that is still open keeps the block's last line end.
 

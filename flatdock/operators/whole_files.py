@@ -17,6 +17,7 @@ from flatdock.functions.tokens import align, split_lines, split_records, split_t
 from flatdock.operators.columns import with_columns, with_evaluated
 from flatdock.operators.conform import BAD_VALUE, IS_GOOD, MALFORMED, SHORT
 from flatdock.operators.edges import survives_trim
+from flatdock.operators.records import explode_records
 from flatdock.schema import NUMERIC_TYPES, Field, RecordSchema
 from flatdock.sources.feeds import HEADER_JOB, MARKER_JOB, POSITION_JOB, Feed
 from flatdock.sources.local import local_table
@@ -39,16 +40,6 @@ def explode_lines(files: DataFrame) -> DataFrame:
     return lines.selectExpr("file_id", "bigint(place) AS line_no", "line")
 
 
-def explode_records(files: DataFrame, records: Sql) -> DataFrame:
-    """One row per element of ``records``: ``record_no``, ``record_text`` and ``file_records``."""
-    return (
-        with_evaluated(files, "_records", records)
-        .selectExpr("* EXCEPT (file_text)", "array_size(_records) AS file_records")
-        .selectExpr("* EXCEPT (_records)", "posexplode(_records) AS (_index, record_text)")
-        .selectExpr("* EXCEPT (_index)", "bigint(_index) AS record_no")
-    )
-
-
 def by_delimiter(delimiters: Iterable[str], split: Callable[[Sql, str], Sql], text: Sql) -> Sql:
     """Split ``text`` at the row's ``delim``, with patterns compiled once per delimiter."""
     cases = ((f"delim = {literal(mark)}", split(text, mark)) for mark in sorted(set(delimiters)))

@@ -55,7 +55,7 @@ def load_accepted_files(
     No row of a refused file reaches the target. ``quarantine`` receives the bad lines of accepted
     files, and ``refusals`` the first bad line of each refused one.
     """
-    verdicts = Lookup(judge_files(layout.judge(lines), max_bad_percent))
+    verdicts = Lookup(judge_files(layout.parse_all(lines), max_bad_percent))
     judged = verdicts.join(lines, "inner")
     accepted = judged.where("accepted").select(lines.columns)
     outputs = [(loadable(layout.parse(accepted), *carry), target)]

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from flatdock.functions.markers import MARKERS, has_marker, header_names
-from flatdock.functions.screening import surely_loadable
 from flatdock.functions.sql import Sql, literal, literals
 from flatdock.functions.tokens import DELIMITER
 from flatdock.operators.columns import with_columns
@@ -34,9 +33,9 @@ class Layout(ABC):
     def parse(self, lines: DataFrame) -> DataFrame:
         """The data records as a parsed frame, which :mod:`flatdock.operators.conform` defines."""
 
-    def judge(self, lines: DataFrame) -> DataFrame:
-        """Like :meth:`parse`, for callers that need no tokens or values of the good records."""
-        return self.parse(lines).drop("record")
+    def parse_all(self, lines: DataFrame) -> DataFrame:
+        """Like :meth:`parse`, but lines dropped for a marker stay, with the reason ``marked``."""
+        return self.parse(lines)
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """Just the bad records."""
@@ -57,31 +56,14 @@ class MarkerLayout(Layout):
         return self._conform(lines.where(f"NOT {self._marked}"))
 
     def parse_all(self, lines: DataFrame) -> DataFrame:
-        """Like :meth:`parse`, but marker lines stay, with the reason ``marked``."""
         return with_columns(self._conform(lines), reason=f"if({self._marked}, '{MARKED}', reason)")
 
-    def judge(self, lines: DataFrame) -> DataFrame:
-        """The reasons of :meth:`parse_all`, found by splitting only the doubtful lines."""
-        screened = with_columns(lines, _doubtful=f"if({self.is_doubtful}, line, NULL)")
-        reason = f"if(_doubtful IS NOT NULL, reason, if({self._marked}, '{MARKED}', NULL))"
-        judged = with_columns(self._conform(screened, "_doubtful"), reason=reason)
-        return judged.drop("_doubtful", "record")
-
-    def rejects(self, lines: DataFrame) -> DataFrame:
-        return rejected(self._conform(lines.where(self.is_doubtful)))
-
-    @property
-    def is_doubtful(self) -> Sql:
-        """Whether a line is data that a quick test cannot vouch for. All bad lines are."""
-        sure = surely_loadable("line", self.schema, self.delimiter, self.keep)
-        return f"(NOT {self._marked} AND NOT {sure})"
-
     @property
     def _marked(self) -> Sql:
         return has_marker("line", self.markers)
 
-    def _conform(self, lines: DataFrame, text: Sql = "line") -> DataFrame:
-        return conform(with_tokens(lines, self.delimiter, text), self.schema, self.keep)
+    def _conform(self, lines: DataFrame) -> DataFrame:
+        return conform(with_tokens(lines, self.delimiter), self.schema, self.keep)
 
 
 @dataclass(frozen=True)

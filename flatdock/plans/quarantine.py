@@ -6,10 +6,10 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatdock.functions.markers import DATA, has_type
-from flatdock.functions.tokens import DELIMITER
+from flatdock.functions.markers import DATA, has_marker, has_type
+from flatdock.functions.tokens import DELIMITER, split_tokens
 from flatdock.operators.columns import with_columns
-from flatdock.operators.conform import IS_BAD, conform, loadable, with_tokens
+from flatdock.operators.conform import IS_BAD, conform, is_loadable, loadable, with_tokens
 from flatdock.operators.running import number_lines
 from flatdock.plans.layouts import MarkerLayout
 from flatdock.schema import RecordSchema
@@ -20,13 +20,14 @@ from flatdock.storage import checkpoint
 def locate_bad_lines(lines: DataFrame, layout: MarkerLayout) -> DataFrame:
     """The bad lines with their ``line_no`` in the file, their ``reason`` and ``token_count``.
 
-    All lines count for the numbers, but only the doubtful take their text into the shuffle.
+    All lines count for the numbers, but only the bad ones take their text into the shuffle.
     """
-    numbered = number_lines(with_columns(lines, line=f"if({layout.is_doubtful}, line, NULL)"))
-    return (
-        layout.parse(numbered.where("line IS NOT NULL"))
-        .where(IS_BAD)
-        .selectExpr("file_id", "line_no", "line", "reason", "array_size(tokens) AS token_count")
+    split = with_columns(lines, _tokens=split_tokens("line", layout.delimiter))
+    is_good = is_loadable("_tokens", layout.schema, layout.keep)
+    bad_text = f"if({has_marker('line', layout.markers)} OR {is_good}, NULL, line) AS line"
+    numbered = number_lines(split.selectExpr("file_id", "line_pos", bad_text))
+    return layout.parse(numbered.where("line IS NOT NULL")).selectExpr(
+        "file_id", "line_no", "line", "reason", "array_size(tokens) AS token_count"
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatdock.operators.conform import loadable, rejected
 from flatdock.operators.lookup import look_up
 from flatdock.plans.layouts import Layout
-from flatdock.sinks.avro import append_once
+from flatdock.sinks.avro import append_once, finish_append
 from flatdock.storage import Storage
 
 
@@ -51,6 +51,8 @@ class ResumableLoad:
         """The first half of a run: take on the new files unless a run is open, and append."""
         run = self._open_run() or self._plan(lines)
         load_id = self._ledger.read_text(f"{run}/_PLANNED")
+        if finish_append(self.spark, self.target, load_id):
+            return
         parsed = self.layout.parse(look_up(lines, self._files_of([run], lines), "left_semi"))
         if self.quarantine is not None:
             append_once(rejected(parsed), self.quarantine, load_id)

@@ -36,7 +36,7 @@ def audit_marker_load(
 ) -> DataFrame:
     """Per file, how many lines the marker job removes, rejects and loads. They add up."""
     return summarise(
-        MarkerLayout(schema, delimiter).judge(lines),
+        MarkerLayout(schema, delimiter).parse_all(lines),
         ["file_id"],
         line_count="count(*)",
         header_lines=f"count_if({has_marker('line', [HEADER_MARKER])})",

@@ -55,7 +55,9 @@ def repair_records(lines: DataFrame, schema: RecordSchema, delimiter: str = DELI
     none that the job loads.
     """
     with cached(_with_roles(lines, schema, delimiter)) as roles:
-        records = _rejoin(checkpoint(_bad_lines(roles)))
+        widths = summarise(roles, ["file_id", "width"], lines="count(width)")
+        usual = summarise(widths, ["file_id"], usual_width="max_by(width, struct(lines, width))")
+        records = _rejoin(checkpoint(look_up(_bad_lines(roles), usual)))
     mended = with_evaluated(records, "reading", _first_sound_reading(delimiter))
     tokens = f"if(reading.damage = '{CUT_OFF}', {_surviving_fields(schema)}, reading.tokens)"
     # A single well-formed line was rejected for its values, and is rejected here again.
@@ -66,8 +68,8 @@ def repair_records(lines: DataFrame, schema: RecordSchema, delimiter: str = DELI
 def _with_roles(lines: DataFrame, schema: RecordSchema, delimiter: str) -> DataFrame:
     """The ``width`` of each good line, and the ``role`` that each rejected line could have.
 
-    It is a ``start`` if it begins like a record, else an ``end`` if it ends like one, and else
-    a ``middle``.
+    One that begins like a record is a ``start``, or ``whole`` if it also closes its last quote.
+    Any other is an ``end`` if it ends like a record, and else a ``middle``.
     """
     mark = literal(delimiter)
     first_token = rf'\A(?:(?:"[^"]*")++|{HEADER}|{DATA}|{TRAILER})'
@@ -75,7 +77,8 @@ def _with_roles(lines: DataFrame, schema: RecordSchema, delimiter: str) -> DataF
     last_value = decode_field(unquote(f"substring_index(line, {mark}, -1)"), schema.fields[-1])
     role = f"""CASE
         WHEN {IS_BAD} IS NOT TRUE THEN NULL
-        WHEN line RLIKE {begins} THEN 'start'
+        WHEN line RLIKE {begins}
+            THEN if(tokens IS NOT NULL AND endswith(line, {QUOTE}), 'whole', 'start')
         WHEN (contains(line, {mark}) OR endswith(line, {QUOTE})) AND {last_value} IS NOT NULL
             THEN 'end'
         ELSE 'middle'
@@ -96,20 +99,13 @@ def _bad_lines(roles: DataFrame) -> DataFrame:
         roles,
         start=latest_of("if(role = 'start', line_pos, NULL)"),
         boundary=latest_of("if(role = 'middle', NULL, line_pos)"),
-        width=latest_of("width"),
     )
     start_pos = """CASE
         WHEN role = 'start' THEN line_pos
         WHEN start_before = boundary_before THEN start_before
     END"""
-    return traced.where("role IS NOT NULL").selectExpr(
-        "file_id",
-        "line_pos",
-        "line",
-        "role",
-        f"{start_pos} AS start_pos",
-        "coalesce(width_before, width_in_file) AS usual_width",
-    )
+    rejects = traced.where("role IS NOT NULL")
+    return rejects.selectExpr("file_id", "line_pos", "line", "role", f"{start_pos} AS start_pos")
 
 
 def _rejoin(bad_lines: DataFrame) -> DataFrame:
@@ -121,13 +117,13 @@ def _rejoin(bad_lines: DataFrame) -> DataFrame:
         with_columns(grouped, record_pos="if(has_end, start_pos, line_pos)"),
         ["file_id", "record_pos"],
         line_count="count(*)",
-        usual_width="min_by(usual_width, line_pos)",
+        usual_width="min(usual_width)",
         text=join_in_order("line_pos", "line", LF),
     ).withColumnRenamed("record_pos", "line_pos")
 
 
 def _first_sound_reading(delimiter: str) -> Sql:
-    """The ``damage`` whose undoing makes the ``text`` well formed, and the ``tokens`` it then has."""
+    """The ``damage`` whose undoing makes the ``text`` well formed, with the ``tokens`` then."""
     seam = literal(f'"{delimiter}"')
     doubled_seam = literal(f'""{delimiter}""')
     doubled = f"replace({inside_quotes('text')}, {QUOTE}, {TWO_QUOTES})"
@@ -149,9 +145,9 @@ def _surviving_fields(schema: RecordSchema) -> Sql:
     """The field tokens before a cut, filled up with nulls; null if there are none.
 
     A cut record cannot be aligned from its end. Its surplus leading columns are taken to be as
-    many as in the nearest good line, or else just a ``D`` token.
+    many as in most good lines of its file, and at least a leading ``D`` token.
     """
-    surplus = f"coalesce(usual_width - {schema.width}, int({has_type('reading.tokens', DATA)}))"
+    surplus = f"greatest(usual_width - {schema.width}, int({has_type('reading.tokens', DATA)}))"
     whole = f"(array_size(reading.tokens) - 1 - {surplus})"
     lost = f"array_repeat(string(NULL), {schema.width} - {whole})"
     survivors = f"concat(slice(reading.tokens, {surplus} + 1, {whole}), {lost})"

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from flatdock import settings
 from flatdock.operators.columns import summarise, with_columns
-from flatdock.operators.lookup import Lookup, look_up
+from flatdock.operators.lookup import Lookup, join_in_shards, look_up
 from flatdock.operators.running import number_lines
-from flatdock.storage import checkpoint
+from flatdock.storage import checkpoint, scratch_folder
 
 # A SHA-256 digest in hexadecimal, as four numbers whose sums over a file cannot overflow.
 _DIGEST_SUMS = {
@@ -16,6 +20,7 @@ _DIGEST_SUMS = {
 }
 # Joins to a broadcast table share one stage, so a pass may as well take several steps.
 _STEPS_PER_BROADCAST = 7
+_BYTES_PER_WALK = 40
 
 
 def find_copies(lines: DataFrame) -> DataFrame:
@@ -64,21 +69,39 @@ def _follow(walks: DataFrame) -> DataFrame:
 
     While some unfinished walk has an end, the shortest such walk reaches it in the next pass. A
     pass that finishes none therefore proves that all the others loop.
+
+    Each pass is written as a table. A checkpoint would carry Spark's size estimate along, and
+    that number's length would double with every self-join until planning grinds to a halt.
     """
-    unfinished = None
-    while True:
-        ahead = Lookup(walks.toDF("reached", "next", "next_depth", "next_ended"), ["reached"])
-        walks = ahead.facts.toDF(*walks.columns)
-        earlier, unfinished = unfinished, walks.where("NOT ended").count()
-        if unfinished in (0, earlier):
-            return walks
-        for _ in range(_STEPS_PER_BROADCAST if ahead.is_small else 1):
-            walks = ahead.join(walks, spread="file_id").selectExpr(
-                "file_id",
-                "coalesce(next, reached) AS reached",
-                "depth + coalesce(next_depth, 0) AS depth",
-                "coalesce(next_ended, true) AS ended",
-            )
+    spark, unfinished = walks.sparkSession, None
+    with scratch_folder(spark, "walks") as scratch:
+        for number in count():
+            walks.write.parquet(f"{scratch}/{number}")
+            walks = spark.read.schema(walks.schema).parquet(f"{scratch}/{number}")
+            earlier = unfinished
+            total, unfinished = walks.selectExpr("count(*)", "count_if(NOT ended)").first()
+            if unfinished in (0, earlier):
+                break
+            walks = _extend(walks, total * _BYTES_PER_WALK <= settings.BROADCAST_BYTES.get(spark))
+        return checkpoint(walks)
+
+
+def _extend(walks: DataFrame, broadcast: bool) -> DataFrame:
+    """One pass. Many walks may have reached the same file, so a large join is sharded."""
+    ahead = walks.toDF("reached", "next", "next_depth", "next_ended")
+    going = walks.where("NOT ended")
+    for _ in range(_STEPS_PER_BROADCAST if broadcast else 1):
+        if broadcast:
+            going = going.join(F.broadcast(ahead), "reached", "left")
+        else:
+            going = join_in_shards(going, ahead, ["reached"], "left", spread="file_id")
+        going = going.selectExpr(
+            "file_id",
+            "coalesce(next, reached) AS reached",
+            "depth + coalesce(next_depth, 0) AS depth",
+            "coalesce(next_ended, true) AS ended",
+        )
+    return going.union(walks.where("ended"))
 
 
 def _with_original(fingerprints: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     target, progress = _places(spark)
     table, deliveries = VersionedTable(spark, target), read_table(spark, data_dir, "deliveries")
     with _stream(spark, data_dir, "account_lines") as lines:
-        monitor_rejects(ACCOUNT_LINES.judge(lines), deliveries, table, progress).awaitTermination()
+        monitor_rejects(ACCOUNT_LINES.parse(lines), deliveries, table, progress).awaitTermination()
     return table.read()
 
 

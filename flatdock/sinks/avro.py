@@ -16,6 +16,8 @@ from flatdock.storage import Storage
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 WRITE_MODES = ("overwrite", "append")
 
+# The hidden folder of a target in which appends are prepared and remembered.
+_LOADS = "_loads"
 _BY_POSITION = {"positionalFieldMatching": "true"}
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -76,12 +78,20 @@ def append_once(rows: DataFrame, path: str, load_id: str) -> None:
     The files are written out of sight, marked as complete, and only then moved in. A load that
     stopped at any point is finished, never repeated, by calling again with the same id.
     """
-    target = Storage(rows.sparkSession, path)
-    staging = f"_loads/{load_id}"
+    spark = rows.sparkSession
+    if not finish_append(spark, path, load_id):
+        write_avro(rows, f"{path}/{_LOADS}/{load_id}", **_MARK_SUCCESS)
+        finish_append(spark, path, load_id)
+
+
+def finish_append(spark: SparkSession, path: str, load_id: str) -> bool:
+    """Move in whatever is left of a completely written load, and tell whether there is one."""
+    target, staging = Storage(spark, path), f"{_LOADS}/{load_id}"
     if not target.exists(f"{staging}/_SUCCESS"):
-        write_avro(rows, target.path(staging), **_MARK_SUCCESS)
+        return False
     for name in target.names(staging):
         target.rename(f"{staging}/{name}", name)
+    return True
 
 
 def swap_in(rows: DataFrame, path: str, *, single_file: bool = False) -> str:
@@ -94,8 +104,8 @@ def swap_in(rows: DataFrame, path: str, *, single_file: bool = False) -> str:
     token = uuid.uuid4().hex
     incoming, retired = f"{name}.incoming-{token}", f"{name}.retired-{token}"
     write_avro(rows, parent.path(incoming), single_file=single_file)
-    if parent.exists(f"{name}/_loads"):
-        parent.rename(f"{name}/_loads", f"{incoming}/_loads")
+    if parent.exists(f"{name}/{_LOADS}"):
+        parent.rename(f"{name}/{_LOADS}", f"{incoming}/{_LOADS}")
     parent.rename(name, retired)
     parent.rename(incoming, name)
     return parent.path(retired)

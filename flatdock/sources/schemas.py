@@ -14,7 +14,10 @@ def read_schema(spark: SparkSession, schema: str | RecordSchema) -> RecordSchema
     """The schema in the file at a path; a schema that is already parsed is passed through."""
     if isinstance(schema, RecordSchema):
         return schema
-    return RecordSchema.parse(Storage(spark, schema).read_text())
+    schema_file = Storage(spark, schema)
+    if not schema_file.exists():
+        raise FileNotFoundError(f"There is no schema file {schema}")
+    return RecordSchema.parse(schema_file.read_text())
 
 
 def bundled_schema(name: str) -> RecordSchema:

@@ -54,6 +54,8 @@ def read_lines(spark: SparkSession, source: Paths) -> DataFrame:
     splits = summarise(rows, ["file_id", "_split", *_SPLIT_KEY], lines="count(*)", last="max(_row)")
     lines_so_far = "sum(lines) OVER (PARTITION BY file_id ORDER BY _split)"
     shifts = splits.selectExpr(*_SPLIT_KEY, f"{lines_so_far} - 1 - last AS _shift")
+    # Grouping shows Catalyst that the keys are unique, which lets it drop an unused join.
+    shifts = summarise(shifts, _SPLIT_KEY, _shift="max(_shift)")
     if _most_splits(rows) * _BYTES_PER_SPLIT <= settings.BROADCAST_BYTES.get(spark):
         shifts = F.broadcast(shifts)
     shift = "coalesce(_shift, raise_error('A source file changed while it was being read'))"

@@ -37,9 +37,9 @@ def track_completion(lines: DataFrame, table: VersionedTable, progress: Progress
 
 
 def monitor_rejects(
-    judged: DataFrame, deliveries: DataFrame, table: VersionedTable, progress: Progress
+    parsed: DataFrame, deliveries: DataFrame, table: VersionedTable, progress: Progress
 ) -> StreamingQuery:
-    """Count the lines of a judged stream by ``sender``, arrival ``hour_start`` and outcome.
+    """Count the lines of a parsed stream by ``sender``, arrival ``hour_start`` and outcome.
 
     Lines are counted per file before they meet the notices, so a hot file is one row in the join.
     """
@@ -57,4 +57,4 @@ def monitor_rejects(
         per_file = summarise(rows, ["file_id"], **counts).join(notices, "file_id", "left")
         upsert(table, per_file.select(*keys, *counts), keys, sums=list(counts), batch=batch)
 
-    return start_batches(judged.select("file_id", "reason"), progress, handle)
+    return start_batches(parsed.select("file_id", "reason"), progress, handle)

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flatdock.sinks.versioned import Batch
-from flatdock.sizes import input_file_count
+from flatdock.sizes import input_bytes, input_file_count
 from flatdock.storage import Storage, scratch_folder
 
+# A smaller file is not worth a task of its own.
+_REPLAY_FILE_BYTES = 512 << 10
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -59,8 +62,9 @@ def replay_table(spark: SparkSession, path: str, columns: str, batches: int) ->
     with scratch_folder(spark, "replay") as scratch:
         table = reader.parquet(path)
         if input_file_count(table) < batches:
-            files = batches * spark.sparkContext.defaultParallelism
-            rows_per_file = math.ceil(table.count() / files)
+            files = batches * max(input_bytes(table) // (batches * _REPLAY_FILE_BYTES), 1)
+            most_files = batches * spark.sparkContext.defaultParallelism
+            rows_per_file = math.ceil(table.count() / min(files, most_files))
             table.write.option("maxRecordsPerFile", rows_per_file).parquet(scratch)
             path, table = scratch, reader.parquet(scratch)
         files_per_batch = math.ceil(input_file_count(table) / batches)

@@ -28,7 +28,15 @@ def evaluate(spark, expression, texts):
     return dict(frame.selectExpr("text", f"{expression('text')} AS value").collect())
 
 
+def plan_text(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def plan_nodes(frame):
     """The names of the operators in a DataFrame's physical plan."""
-    plan = frame._jdf.queryExecution().executedPlan().toString()
-    return re.findall(r"^[ :+-]*(?:\*\(\d+\) )?([A-Z]\w+)", plan, flags=re.MULTILINE)
+    return re.findall(r"^[ :+-]*(?:\*\(\d+\) )?([A-Z]\w+)", plan_text(frame), flags=re.MULTILINE)
+
+
+def file_states(folder):
+    """The data files in a folder, each with the time at which it was written."""
+    return {(path.name, path.stat().st_mtime_ns) for path in folder.glob("part-*")}

@@ -11,10 +11,10 @@ from flatdock import Field, RecordSchema
 from flatdock.functions.decode import decode, decode_field
 from flatdock.functions.markers import has_marker, header_names
 from flatdock.functions.render import render_record
-from flatdock.functions.screening import surely_loadable
 from flatdock.functions.sql import identifier, literal
 from flatdock.functions.times import utc_day
 from flatdock.functions.tokens import align, count_tokens, split_lines, split_records, split_tokens
+from flatdock.operators.conform import is_loadable
 from flatdock.schema import COLUMN_TYPES
 from flatdock.sources.local import local_table
 from tests.support import model
@@ -23,7 +23,7 @@ from tests.support.odd_tables import BOOLEANS, DECIMAL, NOT_NUMBERS, WHOLE
 from tests.support.sessions import session_with
 
 DELIMITERS = ["|", "\t", " ", "\\", "^", "]", "-", ".", "&", "d", "1", "§", "é", "😀", "\x01"]
-DELIMITERS += ["'", "$", "\x1f"]
+DELIMITERS += ["'", "$"]
 
 
 def all_texts(alphabet, longest):
@@ -48,8 +48,8 @@ def test_every_short_file_splits_into_records_like_the_model(spark, delimiter):
         assert records == [raw for raw, _ in model.read_records(text, delimiter)], text
 
 
-def test_values_may_hold_the_character_that_the_quick_split_uses(spark):
-    texts = [f'"{text}"' for text in all_texts('\x1f"|', 6)]
+def test_values_made_of_quotes_and_delimiters_do_not_fool_the_quick_split(spark):
+    texts = [f'"{text}"' for text in (*all_texts('"|', 13), *all_texts('a"|', 8))]
     assert evaluate(spark, split_tokens, texts) == {text: model.tokens_of(text) for text in texts}
 
 
@@ -105,16 +105,20 @@ def test_empty_token_is_null_in_optional_fields_other_than_strings(spark):
 
 @pytest.mark.parametrize("keep", ["left", "right"])
 @pytest.mark.parametrize("delimiter", ["|", "-", "."])
-def test_screening_never_vouches_for_a_bad_record(spark, keep, delimiter):
+def test_exactly_the_sound_records_are_loadable(spark, keep, delimiter):
+    def sound(tokens):
+        if tokens is None or len(tokens) < 3:
+            return False
+        a, _, c = tokens[:3] if keep == "left" else tokens[-3:]
+        return None not in (model.decode(a or "0", "float"), model.decode(c, "int"))
+
+    def verdict(text):
+        return is_loadable(split_tokens(text, delimiter), schema, keep)
+
     schema = RecordSchema((Field("a", "float", True), Field("b", "string"), Field("c", "int")))
     texts = [*all_texts(f'1a"{delimiter}', 7), f"1{delimiter}{delimiter}{2**31}"]
-    verdicts = evaluate(spark, lambda text: surely_loadable(text, schema, delimiter, keep), texts)
-    vouched = [model.tokens_of(text, delimiter) for text, sure in verdicts.items() if sure]
-    assert vouched or delimiter != "|"
-    for tokens in vouched:
-        a, _, c = tokens[:3] if keep == "left" else tokens[-3:]
-        assert a == "" or model.decode(a, "float") is not None
-        assert model.decode(c, "int") is not None
+    expected = {text: sound(model.tokens_of(text, delimiter)) for text in texts}
+    assert evaluate(spark, verdict, texts) == expected
 
 
 def test_alignment_keeps_one_side(spark):

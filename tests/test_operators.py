@@ -47,6 +47,17 @@ def test_records_are_those_of_reading_each_file_from_start_to_end(either_spark):
     )
 
 
+def test_one_long_file_in_a_small_input_is_cut_into_blocks(spark):
+    session, files = session_with(spark, {"spark.flatdock.blockBits": 5}), random_files(seed=5)
+    records = assemble_records(lines_frame(session, files), join_unclosed=True)
+    assert "Window" in plan_nodes(records)
+    assert bag(records.select("file_id", "record_no", "record_text")) == bag(
+        (key, number, text)
+        for key, lines in files.items()
+        for number, text in enumerate(model.records_of_lines(lines))
+    )
+
+
 def test_unclosed_record_stays_in_pieces_that_lose_nothing(large_data_spark):
     files = random_files(seed=2) | {999: ["a", '"open', *["b|c|1"] * 100]}
     records = assemble_records(scattered(large_data_spark, files)).orderBy("runaway").collect()

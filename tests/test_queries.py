@@ -1,21 +1,15 @@
 """Every query that SQL can state gives the rows that DuckDB gives."""
 
-import importlib
 from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import pytest
 
 from flatdock.queries.index import all_queries
-from flatdock.sources.tables import TABLE_COLUMNS, table_path
 from tests.support.frames import bag
 from tests.support.odd_tables import odd_tables, write_tables
+from tests.support.statements import STATEMENTS, run_sql
 
 QUERIES = all_queries()
-STATEMENTS = {
-    name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
-    for name, query in QUERIES.items()
-}
 AREAS = ("sample", "odd", "empty")
 
 
@@ -62,10 +56,3 @@ def test_only_open_ended_queries_lack_a_statement():
         "repair_broken_records",
         "sample_file_lines",
     }
-
-
-def run_sql(statement, data_dir):
-    with duckdb.connect() as database:
-        for table in TABLE_COLUMNS:
-            database.sql(f"CREATE VIEW {table} AS FROM '{table_path(data_dir, table)}'")
-        return database.sql(statement).fetchall()
