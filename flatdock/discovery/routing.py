@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from flatdock.functions.sql import literal
 from flatdock.functions.tokens import split_lines
-from flatdock.operators.columns import with_columns, with_evaluated
+from flatdock.operators.columns import with_columns
 
 _TRAIT_BUCKETS = 1 << 13
 _SMOOTHING = 0.01
@@ -64,4 +64,5 @@ def _with_traits(files: DataFrame) -> DataFrame:
             concat_ws(' ', 'first', get(_outlines, 0)),
             concat_ws(' ', 'last', try_element_at(_outlines, -1)),
             'end ' || regexp_extract({text}, {_LINE_END}, 0)))"""
-    return with_columns(with_evaluated(files, "_outlines", split_lines(outline)), traits=traits)
+    outlined = with_columns(files, _outline=outline)
+    return with_columns(with_columns(outlined, _outlines=split_lines("_outline")), traits=traits)

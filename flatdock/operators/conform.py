@@ -10,7 +10,8 @@ A *parsed* frame keeps the columns of its input and adds:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,7 @@ from flatdock.functions.sql import Sql, any_of, first_match, identifier, literal
 from flatdock.functions.tokens import DELIMITER, field_tokens, split_tokens
 from flatdock.operators.columns import with_columns, with_evaluated
 from flatdock.schema import RecordSchema
+from flatdock.storage import staged
 
 MALFORMED, SHORT, LONG, BAD_VALUE = "malformed", "short", "long", "bad_value"
 REASONS = (MALFORMED, SHORT, LONG, BAD_VALUE)
@@ -80,10 +82,20 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(IS_BAD).drop("tokens", "record")
 
 
-def slim(parsed: DataFrame, text: str = "line") -> DataFrame:
-    """Hold each record once, before caching or shuffling: typed if good, else as raw ``text``."""
-    either = {text: f"if({IS_GOOD}, NULL, {text})", "record": f"if({IS_GOOD}, record, NULL)"}
-    return with_columns(parsed, **either).drop("tokens")
+@contextmanager
+def sorted_out(parsed: DataFrame, text: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Both :func:`loadable` and :func:`rejected`, from a single pass over ``parsed``.
+
+    Each record is stored once in a scratch table: typed if it is good, else as its raw ``text``.
+    """
+    fields = parsed.schema["record"].dataType
+    by_place = ", ".join(f"_{i}: {field.dataType.simpleString()}" for i, field in enumerate(fields))
+    either = {
+        text: f"if({IS_GOOD}, NULL, {text})",
+        "record": f"if({IS_GOOD}, cast(record AS struct<{by_place}>), NULL)",
+    }
+    with staged(with_columns(parsed, **either).drop("tokens")) as records:
+        yield loadable(records).toDF(*fields.names), rejected(records)
 
 
 def wide_enough(records: DataFrame, schema: RecordSchema) -> DataFrame:

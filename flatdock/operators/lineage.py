@@ -8,24 +8,25 @@ from flatdock.functions.markers import HEADER, control_tokens, has_type
 from flatdock.functions.sql import bind
 from flatdock.functions.tokens import DELIMITER
 from flatdock.operators.columns import summarise
-from flatdock.operators.lookup import look_up
 from flatdock.operators.running import count_of, latest_of, with_running
 
 
-def with_notices(lines: DataFrame, deliveries: DataFrame, *columns: str) -> DataFrame:
-    """Add ``columns`` of each file's delivery notice, null without one. Repeats count once."""
-    return look_up(lines, deliveries.selectExpr("file_id", *columns).distinct())
+def with_lineage(lines: DataFrame, deliveries: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
+    """Add ``line_no``, ``batch_name``, and ``file_path`` and ``sender`` from the file's notice.
 
-
-def with_batch_context(lines: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
-    """Add ``line_no``, and ``batch_name`` from the nearest earlier header of two tokens."""
+    The batch is named by the nearest earlier header of two tokens. Repeated notices count once.
+    """
     name = bind(
         "_control",
         control_tokens("line", delimiter),
         f"if({has_type('_control', HEADER)} AND array_size(_control) = 2, _control[1], NULL)",
     )
-    traced = with_running(lines, lines=count_of(), batch=latest_of(name))
-    return traced.selectExpr(*lines.columns, "lines_before line_no", "batch_before batch_name")
+    notices = deliveries.select("file_id", "file_path", "sender").distinct()
+    return (
+        with_running(lines, notices, lines=count_of(), batch=latest_of(name))
+        .withColumnsRenamed({"lines_before": "line_no", "batch_before": "batch_name"})
+        .drop("lines_in_file", "batch_in_file")
+    )
 
 
 def first_copies(rows: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def assemble_records(
     """
     text = f"concat({join_in_order('line_pos', 'line', LF)}, {LF})"
     if not needs_blocks(lines):
-        files = summarise(lines, ["file_id"], file_text=text)
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        files = summarise(lines.repartition(cores, "file_id"), ["file_id"], file_text=text)
         records = explode_records(files, split_records("file_text", delimiter))
         ended = with_columns(records, record_text=_without_line_end("record_text"))
         return ended.selectExpr(*_WHOLE_RECORD)

@@ -50,15 +50,20 @@ def latest_of(value: str) -> Measure:
     )
 
 
-def with_running(lines: DataFrame, /, **measures: Measure) -> DataFrame:
+def with_running(
+    lines: DataFrame, file_facts: DataFrame | None = None, /, **measures: Measure
+) -> DataFrame:
     """Add two columns per measure: ``NAME_before`` and ``NAME_in_file``.
 
     The first covers the earlier lines of the same file, the second all its lines. The lines are
     shuffled once, by block; the block totals are combined before their shuffle.
+
+    The columns of ``file_facts``, which has at most one row per ``file_id``, are added as well.
+    They travel with the block totals, which spares the lines the shuffle of a further join.
     """
     steps = as_steps(lines, *(f"{measure.value} AS _{name}" for name, measure in measures.items()))
-    totals = _accumulate(steps, measures, level_bits(lines))
-    return totals.select(*lines.columns, *_total_columns(measures))
+    totals = _accumulate(steps, measures, file_facts, level_bits(lines))
+    return totals.select(*lines.columns, *_added_columns(measures, file_facts))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -68,7 +73,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def _accumulate(
-    steps: DataFrame, measures: Mapping[str, Measure], bits: Sequence[int]
+    steps: DataFrame,
+    measures: Mapping[str, Measure],
+    file_facts: DataFrame | None,
+    bits: Sequence[int],
 ) -> DataFrame:
     steps = in_blocks(steps, bits)
     aggregates = {
@@ -77,8 +85,10 @@ def _accumulate(
     }
     if bits:
         blocks = summarise(steps, BLOCK, **aggregates).withColumnRenamed("_block", "_pos")
-        blocks = _accumulate(blocks, measures, bits[1:])
-        steps = join_blocks(steps, blocks, _total_columns(measures))
+        blocks = _accumulate(blocks, measures, file_facts, bits[1:])
+        steps = join_blocks(steps, blocks, _added_columns(measures, file_facts))
+    elif file_facts is not None:
+        steps = steps.join(file_facts, "file_id", "left")
 
     totals = {}
     for name, measure in measures.items():
@@ -92,5 +102,7 @@ def _accumulate(
     return with_columns(steps, **totals)
 
 
-def _total_columns(measures: Mapping[str, Measure]) -> list[str]:
-    return [f"{name}_{extent}" for name in measures for extent in ("before", "in_file")]
+def _added_columns(measures: Mapping[str, Measure], file_facts: DataFrame | None) -> list[str]:
+    totals = [f"{name}_{extent}" for name in measures for extent in ("before", "in_file")]
+    facts = [] if file_facts is None else file_facts.columns
+    return [*totals, *(name for name in facts if name != "file_id")]

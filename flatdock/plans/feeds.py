@@ -14,7 +14,7 @@ from flatdock.operators.whole_files import parse_feed_files, typed_fields
 from flatdock.parallel import run_together
 from flatdock.sinks.avro import append_once, read_avro, write_avro
 from flatdock.sources.feeds import Feed, FeedCatalog
-from flatdock.storage import Storage, scratch_folder
+from flatdock.storage import staged
 
 DONE = "done"
 
@@ -67,20 +67,19 @@ def run_feeds(
         else:
             append_once(rows, path, load_id)
 
-    with scratch_folder(spark, "feeds") as scratch:
-        records.write.partitionBy("route").parquet(scratch)
-        staged = spark.read.schema(records.schema).parquet(scratch)
+    with staged(records, "route") as records:
 
         def write_feed(feed: Feed) -> None:
-            rows = typed_fields(staged.where(f"route = '{feed.feed_id}'"), feed.schema)
+            rows = typed_fields(records.where(f"route = '{feed.feed_id}'"), feed.schema)
             write(rows, folders.target(feed.feed_id), feed.mode)
 
         feeds = catalog.runnable
         if load_id is not None:
-            routes = Storage(spark, scratch).names()
+            # A batch of a stream should not leave an empty file in each idle feed's target.
+            routes = {path.split("/")[-2] for path in records.inputFiles()}
             feeds = [feed for feed in feeds if f"route={feed.feed_id}" in routes]
-        bad = staged.where(f"route = '{_REJECTED}'").drop("fields", "route")
-        report = _report(files, staged, catalog)
+        bad = records.where(f"route = '{_REJECTED}'").drop("fields", "route")
+        report = _report(files, records, catalog)
         shared = [partial(write, report, folders.report), partial(write, bad, folders.quarantine)]
         run_together(spark, [*shared, *(partial(write_feed, feed) for feed in feeds)])
     return read_avro(spark, folders.report, report.schema)

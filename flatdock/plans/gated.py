@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from flatdock.functions.sql import first_match, literal
 from flatdock.operators.columns import summarise
-from flatdock.operators.conform import IS_BAD, IS_GOOD, REASONS, loadable
+from flatdock.operators.conform import IS_BAD, IS_GOOD, REASONS, loadable, rejected
 from flatdock.operators.lookup import Lookup
 from flatdock.parallel import run_together
 from flatdock.plans.layouts import Layout
@@ -61,7 +61,7 @@ def load_accepted_files(
     outputs = [(loadable(layout.parse(accepted), *carry), target)]
     if quarantine is not None:
         flawed = judged.where("accepted AND line_pos >= first_bad_pos").select(lines.columns)
-        outputs.append((layout.rejects(flawed), quarantine))
+        outputs.append((rejected(layout.parse(flawed)), quarantine))
     if refusals is not None:
         faults = judged.where("NOT accepted AND line_pos = first_bad_pos")
         listed = faults.selectExpr(*lines.columns, "first_reason AS reason", "bad_lines")

@@ -19,8 +19,6 @@ An unusable schema or a failing record is found before the target is touched.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import nullcontext
-from dataclasses import dataclass
 from functools import partial
 from itertools import permutations
 
@@ -28,7 +26,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from flatdock.functions.markers import MARKERS
 from flatdock.functions.tokens import DELIMITER
-from flatdock.operators.conform import loadable, rejected, slim
+from flatdock.operators.conform import loadable, rejected, sorted_out
 from flatdock.operators.edges import drop_first_lines
 from flatdock.parallel import run_together
 from flatdock.plans.layouts import HeaderLayout, MarkerLayout, NamedHeaderLayout, PositionLayout
@@ -37,7 +35,7 @@ from flatdock.sinks.avro import read_avro, write_avro
 from flatdock.sources.schemas import read_schema
 from flatdock.sources.tables import read_line_table
 from flatdock.sources.text import Paths, read_lines, read_verbatim_lines, split_paths
-from flatdock.storage import Storage, cached
+from flatdock.storage import Storage
 
 SOURCE_FORMATS = ("text", "lines")
 
@@ -71,9 +69,8 @@ def run_marker_job(
     """Load the lines that start with none of the ``markers``, without surplus leading columns."""
     layout = MarkerLayout(read_schema(spark, schema), delimiter, markers, keep)
     _check_apart(spark, source, target, quarantine)
-    lines = _read_source(spark, source, source_format)
-    output = _Output(target, quarantine, mode, single_file)
-    return output.write(loadable(layout.parse(lines)), layout.rejects(lines))
+    parsed = layout.parse(_read_source(spark, source, source_format))
+    return _write(loadable(parsed), rejected(parsed), target, quarantine, mode, single_file)
 
 
 def run_position_job(
@@ -99,10 +96,11 @@ def run_position_job(
     layout = PositionLayout(read_schema(spark, schema), delimiter, head, tail, keep, multiline)
     _check_apart(spark, source, target, quarantine)
     parsed = layout.parse(_read_source(spark, source, source_format, verbatim=multiline))
-    output = _Output(target, quarantine, mode, single_file)
-    # Assembled records come out of a shuffle, which the two passes should not both pay for.
-    with cached(slim(parsed, "record_text")) if multiline else nullcontext(parsed) as records:
-        return output.write(loadable(records), rejected(records), together=not multiline)
+    if not multiline:
+        return _write(loadable(parsed), rejected(parsed), target, quarantine, mode, single_file)
+    # Assembled records come out of a shuffle, which the two outputs should not both pay for.
+    with sorted_out(parsed, "record_text") as (good, bad):
+        return _write(good, bad, target, quarantine, mode, single_file)
 
 
 def run_header_job(
@@ -136,31 +134,26 @@ def run_header_job(
         layout = HeaderLayout(record_schema, delimiter, strict)
         lines = lines.where("line_pos > 0") if source_format == "text" else drop_first_lines(lines)
     parsed = layout.parse(lines)
-    output = _Output(target, quarantine, mode, single_file)
-    return output.write(loadable(parsed), rejected(parsed) if strict or quarantine else None)
-
-
-@dataclass(frozen=True)
-class _Output:
-    target: str
-    quarantine: str | None
-    mode: str
-    single_file: bool
-
-    def write(self, rows: DataFrame, bad: DataFrame | None, together: bool = True) -> DataFrame:
-        """Write the target and read it back. ``bad`` records are quarantined or fail the run."""
-        load = partial(write_avro, rows, self.target, self.mode, single_file=self.single_file)
-        set_aside = partial(write_avro, bad, self.quarantine, self.mode)
-        if self.quarantine is None:
-            if bad is not None and not bad.isEmpty():
-                raise BadRecordError(bad.first())
-            load()
-        elif together:
-            run_together(rows.sparkSession, [load, set_aside])
-        else:
-            set_aside()
-            load()
-        return read_avro(rows.sparkSession, self.target, rows.schema)
+    bad = rejected(parsed) if strict or quarantine is not None else None
+    return _write(loadable(parsed), bad, target, quarantine, mode, single_file)
+
+
+def _write(
+    good: DataFrame,
+    bad: DataFrame | None,
+    target: str,
+    quarantine: str | None,
+    mode: str,
+    single_file: bool,
+) -> DataFrame:
+    """Write the target and read it back. ``bad`` records are quarantined, or fail the run."""
+    writes = [partial(write_avro, good, target, mode, single_file=single_file)]
+    if quarantine is not None:
+        writes.append(partial(write_avro, bad, quarantine, mode))
+    elif bad is not None and (first_bad := bad.first()):
+        raise BadRecordError(first_bad)
+    run_together(good.sparkSession, writes)
+    return read_avro(good.sparkSession, target, good.schema)
 
 
 def _read_source(

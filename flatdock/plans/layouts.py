@@ -12,7 +12,7 @@ from flatdock.functions.markers import MARKERS, has_marker, header_names
 from flatdock.functions.sql import Sql, literal, literals
 from flatdock.functions.tokens import DELIMITER
 from flatdock.operators.columns import with_columns
-from flatdock.operators.conform import conform, conform_leniently, rejected, with_tokens
+from flatdock.operators.conform import conform, conform_leniently, with_tokens
 from flatdock.operators.edges import check_counts, first_lines, survives_trim, trim_lines
 from flatdock.operators.lookup import look_up
 from flatdock.operators.records import assemble_records
@@ -37,10 +37,6 @@ class Layout(ABC):
         """Like :meth:`parse`, but lines dropped for a marker stay, with the reason ``marked``."""
         return self.parse(lines)
 
-    def rejects(self, lines: DataFrame) -> DataFrame:
-        """Just the bad records."""
-        return rejected(self.parse(lines))
-
 
 @dataclass(frozen=True)
 class MarkerLayout(Layout):
@@ -129,9 +125,8 @@ class NamedHeaderLayout(Layout):
             )
             for number, name in enumerate(wanted, start=1)
         }
-        headers = first_lines(lines).selectExpr(
-            "file_id", "line_pos AS _header_pos", f"{header_names('line', self.delimiter)} _names"
-        )
+        names = f"{header_names('line', self.delimiter)} AS _names"
+        headers = first_lines(lines).selectExpr("file_id", "line_pos AS _header_pos", names)
         bound = look_up(lines, with_columns(headers, **places).drop("_names"), "inner")
         records = with_tokens(bound.where("line_pos > _header_pos AND line != ''"), self.delimiter)
         parsed = conform_leniently(records, self.schema, places=list(places))

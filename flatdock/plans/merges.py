@@ -12,7 +12,7 @@ from flatdock.operators.conform import loadable
 from flatdock.operators.lookup import Lookup, look_up
 from flatdock.plans.layouts import MarkerLayout
 from flatdock.sinks.versioned import DATA_FILE, Batch, VersionedTable
-from flatdock.storage import cached
+from flatdock.storage import staged
 
 # Of two lines, the one in the later file, and then at the later place, arrived last.
 ARRIVAL = ("file_id", "line_pos")
@@ -68,7 +68,7 @@ def merge_corrections(
     candidates = offers.unionByName(stored_keys, allowMissingColumns=True)
     winners = summarise(candidates, keys, **latest, outcome=outcome).where("outcome IS NOT NULL")
 
-    with cached(winners):
+    with staged(winners) as winners:
         replaced = winners.where("outcome = 'replaced'").select(*keys)
 
         def change(stored: DataFrame) -> DataFrame:

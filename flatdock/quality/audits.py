@@ -26,7 +26,7 @@ from flatdock.operators.conform import (
     loadable,
     with_tokens,
 )
-from flatdock.operators.lineage import with_notices
+from flatdock.operators.lookup import look_up
 from flatdock.plans.layouts import MarkerLayout
 from flatdock.schema import RecordSchema
 
@@ -95,15 +95,14 @@ def sender_quality(
     outcomes = layout.parse_all(lines).selectExpr(
         "file_id", "line_pos", "reason", f"record.{identifier(time_field)} AS sent"
     )
-    announced = with_notices(
-        outcomes,
-        deliveries,
+    notices = deliveries.selectExpr(
+        "file_id",
         "sender",
         "date(arrived_at) AS arrival_date",
         f"{epoch_second('arrived_at')} - {late_after} AS late_before",
     )
     return summarise(
-        announced,
+        look_up(outcomes, notices.distinct()),
         ["sender", "arrival_date"],
         file_count="count(DISTINCT file_id)",
         loaded=f"count_if({IS_GOOD})",

@@ -41,7 +41,7 @@ def profile_fields(records: DataFrame, schema: RecordSchema) -> DataFrame:
         profiles[field.name] = [
             "count(*) AS token_count",
             f"count_if({token} = '') AS empty_count",
-            f"count_if({field.numeric} AND {has_failed(token, value, field.optional)}) failed_count",
+            f"count_if({has_failed(token, value, field.optional)}) AS failed_count",
             f"max(length({token})) AS max_length",
             f"min({number}) AS min_value",
             f"max({number}) AS max_value",

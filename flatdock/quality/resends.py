@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import count
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from flatdock import settings
 from flatdock.operators.columns import summarise, with_columns
 from flatdock.operators.lookup import Lookup, join_in_shards, look_up
 from flatdock.operators.running import number_lines
-from flatdock.storage import checkpoint, scratch_folder
+from flatdock.storage import checkpoint, staged
 
 # A SHA-256 digest in hexadecimal, as four numbers whose sums over a file cannot overflow.
 _DIGEST_SUMS = {
@@ -73,17 +73,15 @@ def _follow(walks: DataFrame) -> DataFrame:
     Each pass is written as a table. A checkpoint would carry Spark's size estimate along, and
     that number's length would double with every self-join until planning grinds to a halt.
     """
-    spark, unfinished = walks.sparkSession, None
-    with scratch_folder(spark, "walks") as scratch:
-        for number in count():
-            walks.write.parquet(f"{scratch}/{number}")
-            walks = spark.read.schema(walks.schema).parquet(f"{scratch}/{number}")
-            earlier = unfinished
+    most_to_broadcast = settings.BROADCAST_BYTES.get(walks.sparkSession) // _BYTES_PER_WALK
+    unfinished = None
+    with ExitStack() as passes:
+        while True:
+            walks, earlier = passes.enter_context(staged(walks)), unfinished
             total, unfinished = walks.selectExpr("count(*)", "count_if(NOT ended)").first()
             if unfinished in (0, earlier):
-                break
-            walks = _extend(walks, total * _BYTES_PER_WALK <= settings.BROADCAST_BYTES.get(spark))
-        return checkpoint(walks)
+                return checkpoint(walks)
+            walks = _extend(walks, broadcast=total <= most_to_broadcast)
 
 
 def _extend(walks: DataFrame, broadcast: bool) -> DataFrame:

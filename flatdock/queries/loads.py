@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flatdock.operators.conform import IS_GOOD, loadable
 from flatdock.operators.edges import drop_first_lines
-from flatdock.operators.lineage import first_copies, with_batch_context, with_notices
+from flatdock.operators.lineage import first_copies, with_lineage
 from flatdock.plans.gated import load_accepted_files
 from flatdock.plans.jobs import run_header_job, run_marker_job, run_position_job
 from flatdock.plans.layouts import HeaderLayout, NamedHeaderLayout
@@ -129,8 +129,8 @@ def ingest_by_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts with what the marker job discards: place, batch, surplus columns and sender."""
     deliveries = read_table(spark, data_dir, "deliveries")
-    lines = with_batch_context(read_table(spark, data_dir, "marked_lines"))
-    parsed = MARKED_POSTS.parse(with_notices(lines, deliveries, "file_path", "sender"))
+    lines = with_lineage(read_table(spark, data_dir, "marked_lines"), deliveries)
+    parsed = MARKED_POSTS.parse(lines)
     rows = parsed.where(IS_GOOD).selectExpr(
         "file_id",
         "line_no",

@@ -9,10 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flatdock.functions.sql import Sql
-from flatdock.operators.columns import with_columns
-from flatdock.sizes import is_small_input
+from flatdock.functions.tokens import LF
+from flatdock.operators.columns import summarise, with_columns
+from flatdock.operators.records import join_in_order
+from flatdock.sizes import fits_one_task, is_small_input
 from flatdock.storage import Storage
 
+_RECORDS_PER_CHUNK = 1 << 10
+
 
 def write_framed_files(records: DataFrame, path: str, headers: Sequence[str], trailer: str) -> None:
     """Replace a folder by one file per partition of the one-column frame ``records``.
@@ -40,10 +44,13 @@ def write_framed_files(records: DataFrame, path: str, headers: Sequence[str], tr
 def write_named_files(records: DataFrame, path: str, text: Sql, order: Sequence[str]) -> None:
     """Replace a folder by one file per ``file_name``, with the ``text`` of its rows in ``order``.
 
-    A file has a single writer by nature. That task only sorts, spilling as needed, and writes.
+    A file has a single writer by nature. So that a huge file costs that task no more than copying
+    it, all tasks first share the sorting and rendering, and hand over finished chunks.
     """
     spark = records.sparkSession
     target = Storage(spark, path)
+    if not fits_one_task(records):
+        records, text, order = _sorted_chunks(records, text, order), "text", ["chunk"]
     # Few rows may still make many files, so Spark must not merge their partitions.
     tasks = [spark.sparkContext.defaultParallelism] if is_small_input(records) else []
     by_file = records.repartition(*tasks, "file_name")
@@ -62,3 +69,12 @@ def write_named_files(records: DataFrame, path: str, text: Sql, order: Sequence[
         )
         for folder, part in target.nested_names(staging):
             target.rename(f"{staging}/{folder}/{part}", unquote(folder.removeprefix("file_name=")))
+
+
+def _sorted_chunks(records: DataFrame, text: Sql, order: Sequence[str]) -> DataFrame:
+    """The ``text`` of runs of neighbouring records, with a rising ``chunk`` number."""
+    chunked = records.orderBy("file_name", *order).selectExpr(
+        "file_name", f"{text} AS text", "monotonically_increasing_id() AS place"
+    )
+    chunked = with_columns(chunked, chunk=f"place DIV {_RECORDS_PER_CHUNK}")
+    return summarise(chunked, ["file_name", "chunk"], text=join_in_order("place", "text", LF))

@@ -129,6 +129,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """``rows`` as a scratch table in the shared folder, for several actions to read.
+
+    This suits the output of a shuffle better than a cache: Spark still merges its small
+    partitions, and a lost executor does not bring the shuffle back.
+    """
+    spark = rows.sparkSession
+    with scratch_folder(spark, "staged") as folder:
+        rows.write.parquet(folder, partitionBy=list(partition_by))
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for several actions. Lineage stays, so lost blocks are computed again."""

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flatdock import settings
 from flatdock.functions.sql import identifiers
 from flatdock.operators.columns import summarise, with_columns
-from flatdock.operators.conform import loadable
+from flatdock.operators.conform import loadable, rejected
 from flatdock.parallel import run_together
 from flatdock.plans.feeds import FeedFolders, run_feeds
 from flatdock.plans.layouts import MarkerLayout
@@ -36,9 +36,9 @@ def stream_load(
     """Append the good lines, with their places, to an Avro target, and the bad to a quarantine."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        good, bad = loadable(layout.parse(rows), *ARRIVAL), layout.rejects(rows)
-        load = partial(append_once, good, target, batch.load_id)
-        set_aside = partial(append_once, bad, quarantine, batch.load_id)
+        parsed = layout.parse(rows)
+        load = partial(append_once, loadable(parsed, *ARRIVAL), target, batch.load_id)
+        set_aside = partial(append_once, rejected(parsed), quarantine, batch.load_id)
         run_together(rows.sparkSession, [load, set_aside])
 
     return start_batches(lines, progress, handle)

@@ -1,4 +1,4 @@
-"""A small landing area full of awkward rows. All of it, the damage too, is made up for the tests."""
+"""A small landing area of awkward rows. All of it, the damage too, is made up for the tests."""
 
 import json
 import random
@@ -12,16 +12,28 @@ from pyspark.sql.types import StructType
 from flatdock.queries.landing import ACCOUNT, POST
 from flatdock.sources.tables import TABLE_COLUMNS, table_path
 
-TEXTS = ["ann", "Hal", "Tom", "H", "T", "", " a ", "a|b", 'say "hi"', '"', "\\", "é😀", "\x00\x85 "]
+TEXTS = ["ann", "Hal", "Tom", "H", "T", "", " a ", "a|b", 'say "hi"', '"', "\\"]
+TEXTS += ["é😀", "\x00\x85\u2028"]
 WHOLE = ["0", "7", "007", "+7", "-1", "1740787200", "1740873599", "4102444799", "4102444800"]
 WHOLE += ["2147483648", "9223372036854775807", "-9223372036854775808"]
 DECIMAL = ["0.5", ".5", "1.", "-0", "2e-3", "1E38", "1e39", "1e999"]
-NOT_NUMBERS = ["", " 7", "7 ", "1.5", "x", "9223372036854775808", "٣", "NaN", "1f", "0x1", "+", "7\x85"]
+NOT_NUMBERS = ["", " 7", "7 ", "1.5", "x", "9223372036854775808", "٣", "NaN", "1f", "0x1", "+"]
+NOT_NUMBERS += ["7\x85"]
 BOOLEANS = ["true", "TRUE", "false", "yes", "1", ""]
-JUNK = ["", '"', '""', '"open', 'shut"', '"a"b|c|1', "|", "||", '"|"', "T|2", '"T"', '"T"|"x"', "H|b"]
-JUNK += ['"T"|"+3"', '"H"|""', '"H"|"a"x', "﻿\"H\"|\"b\"", "|" * 70 + "5", 'x"|"y', 'D|a|"b']
-HEADERS = ["username|tweet|timestamp", '"USERNAME"| Tweet |timestamp|lang', "timestamp|username|tweet"]
-HEADERS += ["tweet|tweet", "a title", '"username', "", "username|tweet|tİmestamp", "\tusername|x"]
+JUNK = ["", '"', '""', '"open', 'shut"', '"a"b|c|1', "|", "||", '"|"']
+JUNK += ["T|2", '"T"', '"T"|"x"', "H|b", '"T"|"+3"', '"H"|""', '"H"|"a"x', '\ufeff"H"|"b"']
+JUNK += ["|" * 70 + "5", 'x"|"y', 'D|a|"b']
+HEADERS = [
+    "username|tweet|timestamp",
+    '"USERNAME"| Tweet |timestamp|lang',
+    "timestamp|username|tweet",
+    "tweet|tweet",
+    "a title",
+    '"username',
+    "",
+    "username|tweet|tİmestamp",
+    "\tusername|x",
+]
 
 
 def write_tables(folder, tables):
@@ -42,7 +54,7 @@ def odd_tables(seed):
         "account_lines": _line_table(rng, 400, lambda: _body(rng, ACCOUNT, dirt=0.02)),
         "post_archive": _rows(rng, 150, TEXTS, [*TEXTS, "a\r\nb\r", "\n"], [*map(int, WHOLE)]),
         "conversations": [
-            (rng.randrange(40), *turn) for turn in _rows(rng, 120, [0, 1], ["a"], ["￿", "😀"])
+            (rng.randrange(40), *turn) for turn in _rows(rng, 120, [0, 1], ["a"], ["\uffff", "😀"])
         ],
         "documents": [
             (key, *row)
@@ -60,9 +72,8 @@ def odd_tables(seed):
     ]
     tables["deliveries"] = notices + rng.sample(notices, 20)
     doubles = [0.1, -0.0, 1e300, 5e-324, 2e-3, float("nan"), float("-inf")]
-    tables["lineitem"] = [
-        (1, *row) for row in _rows(rng, 60, [-(2**63)], [2], [3], *[doubles] * 4, TEXTS, ["a\r\n"], times)
-    ]
+    item_columns = [[-(2**63)], [2], [3], *[doubles] * 4, TEXTS, ["a\r\n"], times]
+    tables["lineitem"] = [(1, *row) for row in _rows(rng, 60, *item_columns)]
     return tables | _inbox(rng, times[0])
 
 
@@ -99,8 +110,12 @@ def _body(rng, schema, lead=(), delimiter="|", quote_all=False, breaks=False, di
             rng.choice(NOT_NUMBERS + DECIMAL + WHOLE if rng.random() < dirt else sound[field.type])
             for field in schema.fields
         ]
-        tokens = ["" if f.optional and rng.random() < 0.3 else t for f, t in zip(schema.fields, tokens)]
-        tokens = rng.choice([[*lead, *tokens]] * 12 + [tokens, [*lead, *tokens, "x"], ["1", *tokens]])
+        tokens = [
+            "" if field.optional and rng.random() < 0.3 else token
+            for field, token in zip(schema.fields, tokens)
+        ]
+        misshapen = [tokens, [*lead, *tokens, "x"], ["1", *tokens]]
+        tokens = rng.choice([[*lead, *tokens]] * 12 + misshapen)
         record = _render(rng, tokens, delimiter, quote_all)
         records.append(rng.choice(JUNK).replace("|", delimiter) if rng.random() < dirt else record)
     return records

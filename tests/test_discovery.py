@@ -20,7 +20,7 @@ from tests.support.inbox import inbox, settings_and_schemas
 NOTHING = (None,) * 7
 PROPOSALS = {
     '"H"|"b"\n"D"|"ann"|"hi"|"1"\n"T"|"1"\n': ("marker", 1, "|", '"H"|', '"T"|', None, None),
-    "﻿#,made today\rann,hi,1\r": ("marker", 1, ",", "#,", None, None, None),
+    "\ufeff#,made today\rann,hi,1\r": ("marker", 1, ",", "#,", None, None, None),
     "who\twhat\twhen\nann\thi\t1\nbob\tyo\tsoon\n": ("header", 1, "\t", None, None, None, None),
     "who,what,when,lang\nann,hi,1,en\n": ("header", 1, ",", None, None, None, None),
     'title\n\n"a\nb";true;.5\nc;false;\nend\n': ("position", 2, ";", None, None, 2, 1),

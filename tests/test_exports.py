@@ -37,7 +37,7 @@ def test_marker_job_loads_an_export_with_every_number_unchanged(spark, tmp_path)
 
 
 def test_position_job_loads_an_export_with_every_character_unchanged(spark, tmp_path):
-    rows = list(enumerate(['\r"T"|"1"\r\n\n"', "", " é😀\x00 ", '"|"', "\n" * 50, "﻿\\"]))
+    rows = list(enumerate(['\r"T"|"1"\r\n\n"', "", " é😀\x00 ", '"|"', "\n" * 50, "\ufeff\\"]))
     table = local_table(spark, rows, "key int, text string")
     schema = export_table(table, tmp_path / "files", title="two\nlines", multiline=True)
     loaded = run_position_job(spark, tmp_path / "files", schema, tmp_path / "out", head=2, tail=1)

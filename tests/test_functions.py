@@ -62,7 +62,7 @@ def test_any_text_is_safe_as_a_literal_or_a_name(spark, escaped_literals):
 
 
 def test_only_lf_and_cr_end_a_line(spark):
-    texts = all_texts('"\r\n\x85 \x0b', 4)
+    texts = all_texts('"\r\n\x85\u2028\x0b', 4)
     assert evaluate(spark, split_lines, texts) == {text: model.lines_of(text) for text in texts}
     assert evaluate(spark, split_lines, [None]) == {None: None}
 
@@ -90,7 +90,8 @@ def test_rendered_values_split_back_unchanged(spark, rows):
 @pytest.mark.parametrize("avro_type", COLUMN_TYPES)
 def test_tokens_decode_like_the_model(either_spark, avro_type):
     tokens = [*WHOLE, *DECIMAL, *NOT_NUMBERS, *BOOLEANS, *all_texts("1+-.e ", 4), "7\n", "true\n"]
-    tokens += ["-2147483648", "-2147483649", "0" * 40 + "1", "Infinity", "1d", "3.4028235e38", "1_0"]
+    tokens += ["-2147483648", "-2147483649", "0" * 40 + "1"]
+    tokens += ["Infinity", "1d", "3.4028235e38", "1_0"]
     expected = {token: model.decode(token, avro_type) for token in tokens}
     assert evaluate(either_spark, lambda token: decode(token, avro_type), tokens) == expected
 
@@ -133,7 +134,8 @@ def test_alignment_keeps_one_side(spark):
 
 
 def test_markers_are_raw_case_sensitive_prefixes(spark):
-    expected = {'"H"|a': True, '"Tom"|a': True, "H|a": False, ' "H"': False, '"h"': False, "": False}
+    expected = {'"H"|a': True, '"Tom"|a': True}
+    expected |= dict.fromkeys(["H|a", ' "H"', '"h"', ""], False)
     assert evaluate(spark, has_marker, expected) == expected
     assert evaluate(spark, lambda line: has_marker(line, ["", None]), ["a"]) == {"a": False}
 

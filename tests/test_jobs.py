@@ -28,6 +28,7 @@ SAMPLES = {
     "bare": 'H|batch\nH|who|what|when\nD|ann|two  blanks?|1740787200\nD|bob|" a|b "|-5\nT|2',
 }
 SHIFTED = [("H", "who", None), ("D", "ann", None), ("D", "bob", None), ("T", "2", None)]
+FRAME = {"head": 2, "tail": 1}
 JOBS = [run_marker_job, run_position_job, run_header_job]
 
 
@@ -49,9 +50,9 @@ def load(spark, tmp_path):
     [
         (run_marker_job, "quoted", {}, ROWS),
         (run_marker_job, "bare", {"markers": ["H|", "T|"]}, ROWS),
-        (run_position_job, "quoted", {"head": 2, "tail": 1}, ROWS),
+        (run_position_job, "quoted", FRAME, ROWS),
         (run_position_job, "titled", {"head": 1, "keep": "left"}, ROWS),
-        (run_position_job, "bare", {"head": 2, "tail": 1, "multiline": False}, ROWS),
+        (run_position_job, "bare", {**FRAME, "multiline": False}, ROWS),
         (run_header_job, "quoted", {}, SHIFTED),
         (run_header_job, "titled", {"strict": True}, ROWS),
         (run_header_job, "bare", {}, SHIFTED),
@@ -66,7 +67,7 @@ def test_job_loads_sample(load, job, sample, options, expected):
     [
         (run_marker_job, "titled", {}, r"\(short\).*in.psv, line_pos 0"),
         (run_marker_job, "bare", {}, "short"),
-        (run_position_job, "quoted", {"head": 2, "tail": 1, "keep": "left"}, "bad_value in timestamp"),
+        (run_position_job, "quoted", {**FRAME, "keep": "left"}, "bad_value in timestamp"),
         (run_header_job, "bare", {"strict": True}, "long"),
     ],
 )
@@ -146,14 +147,17 @@ def test_all_six_types_are_written_as_nullable_avro_fields(tmp_path, load):
     ]
 
 
-def test_fields_may_have_any_valid_name(load):
+@pytest.mark.parametrize("job", [run_marker_job, run_position_job])
+def test_fields_may_have_any_valid_name(load, job):
     names = ["line", "reason", "record", "tokens", "file_id", "_0", "a", "A"]
     schema = RecordSchema(tuple(Field(name, "int") for name in names))
-    target = load(run_marker_job, "0|1|2|3|4|5|6|7\n", schema)
+    target = load(job, "0|1|2|3|4|5|6|7\n", schema)
     assert (target.columns, bag(target)) == (names, bag([range(8)]))
 
 
-@pytest.mark.parametrize(("target", "quarantine"), [("in", "bad"), (".", "bad"), ("out", "out/bad")])
+@pytest.mark.parametrize(
+    ("target", "quarantine"), [("in", "bad"), (".", "bad"), ("out", "out/bad")]
+)
 def test_outputs_that_would_erase_the_input_or_each_other_are_refused(
     spark, tmp_path, target, quarantine
 ):

@@ -18,6 +18,7 @@ from tests.support.sessions import session_with
 
 # Lines that keep the quote state, flip it, and settle it as open or closed.
 LINES = ["", "a|b", "a", '""', '"', 'a|"b', '"a', 'a"|"b', 'a"', '"a"|"b"', 'a"b|c', '"a"x|"']
+FACT_COLUMNS = "file_id bigint, fact string"
 
 
 def random_files(seed, count=150):
@@ -136,7 +137,7 @@ def test_first_rows_beyond_the_limit_that_spark_applies_itself(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(either_spark, how):
     lines = scattered(either_spark, {1: ["a"] * 200, 2: ["b"], 3: ["c"] * 5, None: ["d"]})
-    facts = local_table(either_spark, [(1, "x"), (2, None), (4, "y")], "file_id bigint, fact string")
+    facts = local_table(either_spark, [(1, "x"), (2, None), (4, "y")], FACT_COLUMNS)
     assert bag(Lookup(facts).join(lines, how)) == bag(lines.join(facts, "file_id", how))
 
 
@@ -144,6 +145,6 @@ def test_lookup_equals_a_plain_join(either_spark, how):
 def test_lookup_is_broadcast_only_within_its_size_limit(spark, length, broadcast):
     limits = {"spark.flatdock.broadcastBytes": 1000, "spark.sql.autoBroadcastJoinThreshold": -1}
     session = session_with(spark, limits)
-    facts = local_table(session, [(1, "x" * length)], "file_id bigint, fact string")
+    facts = local_table(session, [(1, "x" * length)], FACT_COLUMNS)
     joined = Lookup(facts).join(lines_frame(session, {1: ["a"]}))
     assert ("BroadcastHashJoin" in plan_nodes(joined)) == broadcast

@@ -64,7 +64,7 @@ def test_repair_takes_no_line_that_the_job_loads(spark):
 
 def test_cardinality_is_close_to_the_exact_count(spark):
     rng = random.Random(0)
-    few = ["7", "007", " 7", "é", "é", ""]
+    few = ["7", "007", " 7", "é", "e\u0301", ""]
     rows = [(str(rng.randrange(30_000)), rng.choice(few), "") for _ in range(40_000)]
     lines = [quoted("D", *row) if i % 2 else "|".join(row) for i, row in enumerate(rows)]
     schema = RecordSchema(tuple(Field(name, "int") for name in ("many", "few", "none")))

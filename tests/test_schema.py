@@ -6,6 +6,8 @@ from flatdock import Field, RecordSchema, SchemaError
 from flatdock.discovery.catalog import check_schemas
 from flatdock.sources.local import local_table
 
+PRIMITIVES = ("string", "int", "long", "float", "double", "boolean")
+
 
 def record(*fields):
     return json.dumps({"type": "record", "fields": list(fields)})
@@ -18,7 +20,7 @@ def typed(declared):
 @pytest.mark.parametrize(
     ("declared", "expected"),
     [
-        *((name, Field("a", name)) for name in ("string", "int", "long", "float", "double", "boolean")),
+        *((name, Field("a", name)) for name in PRIMITIVES),
         (["null", "int"], Field("a", "int", True)),
         (["string", "null"], Field("a", "string", True)),
         ({"type": "int", "logicalType": "date"}, Field("a", "int")),
@@ -30,11 +32,13 @@ def test_supported_types(declared, expected):
 
 
 UNSUPPORTED = ["bytes", "null", "String", None, 5, [], ["int"], ["int", "long"], ["null", "null"]]
-UNSUPPORTED += [["null", "int", "long"], [None, "int"], ["null", ["int"]], {"type": ["null", "int"]}]
-UNSUPPORTED += [{"type": kind} for kind in ("enum", "fixed", "array", "map", "record", {"type": "int"})]
+UNSUPPORTED += [["null", "int", "long"], [None, "int"], ["null", ["int"]]]
+UNSUPPORTED += [{"type": kind} for kind in ("enum", "fixed", "array", "map", "record")]
+UNSUPPORTED += [{"type": ["null", "int"]}, {"type": {"type": "int"}}]
 REFUSED = [
     *((text, "not_json", None) for text in (None, "", "{", "{} {}", "{'a': 1}", "[1,]", "[NaN]")),
-    *((text, "not_record", None) for text in ("null", "[]", '"record"', '{"type": "enum"}', "9" * 5000)),
+    *((text, "not_record", None) for text in ("null", "[]", '"record"', '{"type": "enum"}')),
+    ("9" * 5000, "not_record", None),
     *((text, "no_fields", None) for text in (record(), '{"type": "record", "fields": {"a": 1}}')),
     *((record({"name": name}), "bad_name", 0) for name in ("", "1a", "a b", "é", "a\n", 5, None)),
     (record("a"), "bad_name", 0),

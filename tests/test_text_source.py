@@ -43,7 +43,9 @@ def by_name(rows):
 
 def test_lines_of_split_files_get_their_exact_numbers(splitting_spark, tmp_path, texts):
     assert bag(by_name(read_lines(splitting_spark, str(tmp_path)))) == bag(
-        (name, i, line) for name, text in texts.items() for i, line in enumerate(model.lines_of(text))
+        (name, i, line)
+        for name, text in texts.items()
+        for i, line in enumerate(model.lines_of(text))
     )
 
 
@@ -67,7 +69,8 @@ def test_source_may_be_a_file_folder_glob_or_list(spark, tmp_path):
         (tmp_path / name).write_text(name[0])
 
     def read(source):
-        return "".join(sorted(row.line for row in read_lines(spark, source).select("line").collect()))
+        lines = read_lines(spark, source).select("line").collect()
+        return "".join(sorted(row.line for row in lines))
 
     assert read(f"{tmp_path}/a.psv") == "a"
     assert read(str(tmp_path)) == read(tmp_path) == "abc"
