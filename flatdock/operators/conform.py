@@ -83,19 +83,20 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def sorted_out(parsed: DataFrame, text: str) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Both :func:`loadable` and :func:`rejected`, from a single pass over ``parsed``.
+def parsed_once(parsed: DataFrame, text: str) -> Iterator[DataFrame]:
+    """A costly parsed frame in a scratch table, without ``tokens``, for several actions to read.
 
-    Each record is stored once in a scratch table: typed if it is good, else as its raw ``text``.
+    Each record is stored in one form only: typed if it is good, else as its raw ``text``. Fields
+    are stored by their place, since Spark would confuse names that differ in case.
     """
-    fields = parsed.schema["record"].dataType
-    by_place = ", ".join(f"_{i}: {field.dataType.simpleString()}" for i, field in enumerate(fields))
+    named = parsed.schema["record"].dataType
+    by_place = ", ".join(f"_{i}: {field.dataType.simpleString()}" for i, field in enumerate(named))
     either = {
         text: f"if({IS_GOOD}, NULL, {text})",
         "record": f"if({IS_GOOD}, cast(record AS struct<{by_place}>), NULL)",
     }
-    with staged(with_columns(parsed, **either).drop("tokens")) as records:
-        yield loadable(records).toDF(*fields.names), rejected(records)
+    with staged(with_columns(parsed, **either).drop("tokens")) as stored:
+        yield stored.withColumn("record", stored.record.cast(named))
 
 
 def wide_enough(records: DataFrame, schema: RecordSchema) -> DataFrame:

@@ -22,16 +22,18 @@ from collections.abc import Sequence
 from functools import partial
 from itertools import permutations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from flatdock.functions.markers import MARKERS
 from flatdock.functions.tokens import DELIMITER
-from flatdock.operators.conform import loadable, rejected, sorted_out
+from flatdock.operators.conform import IS_BAD, loadable, parsed_once, rejected
 from flatdock.operators.edges import drop_first_lines
 from flatdock.parallel import run_together
 from flatdock.plans.layouts import HeaderLayout, MarkerLayout, NamedHeaderLayout, PositionLayout
 from flatdock.schema import RecordSchema
-from flatdock.sinks.avro import read_avro, write_avro
+from flatdock.sinks.avro import read_avro, saved, write_avro
+from flatdock.sizes import fits_one_task
 from flatdock.sources.schemas import read_schema
 from flatdock.sources.tables import read_line_table
 from flatdock.sources.text import Paths, read_lines, read_verbatim_lines, split_paths
@@ -70,7 +72,7 @@ def run_marker_job(
     layout = MarkerLayout(read_schema(spark, schema), delimiter, markers, keep)
     _check_apart(spark, source, target, quarantine)
     parsed = layout.parse(_read_source(spark, source, source_format))
-    return _write(loadable(parsed), rejected(parsed), target, quarantine, mode, single_file)
+    return _write(parsed, target, quarantine, mode, single_file)
 
 
 def run_position_job(
@@ -97,10 +99,10 @@ def run_position_job(
     _check_apart(spark, source, target, quarantine)
     parsed = layout.parse(_read_source(spark, source, source_format, verbatim=multiline))
     if not multiline:
-        return _write(loadable(parsed), rejected(parsed), target, quarantine, mode, single_file)
+        return _write(parsed, target, quarantine, mode, single_file)
     # Assembled records come out of a shuffle, which the two outputs should not both pay for.
-    with sorted_out(parsed, "record_text") as (good, bad):
-        return _write(good, bad, target, quarantine, mode, single_file)
+    with parsed_once(parsed, "record_text") as stored:
+        return _write(stored, target, quarantine, mode, single_file)
 
 
 def run_header_job(
@@ -134,26 +136,31 @@ def run_header_job(
         layout = HeaderLayout(record_schema, delimiter, strict)
         lines = lines.where("line_pos > 0") if source_format == "text" else drop_first_lines(lines)
     parsed = layout.parse(lines)
-    bad = rejected(parsed) if strict or quarantine is not None else None
-    return _write(loadable(parsed), bad, target, quarantine, mode, single_file)
+    if quarantine is None and not strict:
+        return saved(loadable(parsed), target, mode, single_file=single_file)
+    return _write(parsed, target, quarantine, mode, single_file)
 
 
 def _write(
-    good: DataFrame,
-    bad: DataFrame | None,
-    target: str,
-    quarantine: str | None,
-    mode: str,
-    single_file: bool,
+    parsed: DataFrame, target: str, quarantine: str | None, mode: str, single_file: bool
 ) -> DataFrame:
-    """Write the target and read it back. ``bad`` records are quarantined, or fail the run."""
-    writes = [partial(write_avro, good, target, mode, single_file=single_file)]
-    if quarantine is not None:
-        writes.append(partial(write_avro, bad, quarantine, mode))
-    elif bad is not None and (first_bad := bad.first()):
-        raise BadRecordError(first_bad)
-    run_together(good.sparkSession, writes)
-    return read_avro(good.sparkSession, target, good.schema)
+    """Write the target and read it back. Bad records are quarantined, or else fail the run."""
+    good, bad = loadable(parsed), rejected(parsed)
+    load = partial(write_avro, path=target, mode=mode, single_file=single_file)
+    set_aside = partial(write_avro, path=quarantine, mode=mode)
+    if quarantine is None:
+        if first_bad := bad.first():
+            raise BadRecordError(first_bad)
+        load(good)
+    elif single_file or fits_one_task(parsed):
+        # The target's write leaves cores idle, which the quarantine's can use.
+        run_together(parsed.sparkSession, [partial(load, good), partial(set_aside, bad)])
+    else:
+        # Counting the bad records on the way spares a clean input its second pass.
+        seen = Observation()
+        load(loadable(parsed.observe(seen, F.expr(f"count_if({IS_BAD}) AS bad"))))
+        set_aside(bad if seen.get["bad"] else bad.limit(0))
+    return read_avro(parsed.sparkSession, target, good.schema)
 
 
 def _read_source(

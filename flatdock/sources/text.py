@@ -24,6 +24,8 @@ _ROW_BITS = 33
 # A split is known by its task and a hash, so that a million of them can still be broadcast.
 _SPLIT_KEY = ["_task", "_split_hash"]
 _BYTES_PER_SPLIT = 32
+# Lines without gaps would fill every block to its limit. This many need far less memory.
+_LINES_PER_BLOCK = 512
 
 
 def split_paths(source: Paths) -> list[str]:
@@ -69,7 +71,8 @@ def read_verbatim_lines(spark: SparkSession, source: Paths) -> DataFrame:
     ``line_pos`` orders the lines of a file without being their number, which needs no extra pass.
     """
     rows = _read_splits(spark, source, lineSep="\n")
-    position = f"shiftleft(_split, 16) + _row % {1 << _ROW_BITS}"
+    gap = max((1 << settings.BLOCK_BITS.get(spark)) // _LINES_PER_BLOCK, 1)
+    position = f"shiftleft(_split, 16) + _row % {1 << _ROW_BITS} * {gap}"
     return rows.selectExpr("file_id", f"{position} AS line_pos", "line")
 
 

@@ -93,6 +93,16 @@ def test_quarantine_takes_each_bad_line_with_its_number(spark, tmp_path, load):
     )
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_large_load_replaces_the_quarantine_whatever_it_finds(large_data_spark, tmp_path, job):
+    source, target, bad = (tmp_path / name for name in ("in", "out", "bad"))
+    header = "names\n" if job is run_header_job else ""
+    for body, loaded, set_aside in (('"a"b\n', 0, 1), ("a|b|1\n", 1, 0), ("", 0, 0)):
+        source.write_text(body and header + body)
+        assert job(large_data_spark, source, POST, target, quarantine=bad).count() == loaded
+        assert read_avro(large_data_spark, bad).count() == set_aside
+
+
 def test_position_job_counts_records_not_lines(load):
     text = '"two\nlines"\n\na|"b\r\nT|1\r"|1\r\nc|5" nail|2\rT|"3\n"\n'
     expected = [("a", "b\r\nT|1\r", 1), ("c", '5" nail', 2)]
