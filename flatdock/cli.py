@@ -13,7 +13,7 @@ from flatdock.plans.feeds import FeedFolders, feed_totals, run_feeds
 from flatdock.plans.jobs import SOURCE_FORMATS, run_header_job, run_marker_job, run_position_job
 from flatdock.plans.quarantine import replay_quarantine
 from flatdock.queries.index import all_queries
-from flatdock.sinks.avro import WRITE_MODES, compact_to_single_file
+from flatdock.sinks.avro import WRITE_MODES, compact
 from flatdock.sources.feeds import read_feeds
 from flatdock.sources.schemas import read_schema
 
@@ -74,7 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
         replay.add_argument(name)
     replay.add_argument("--delimiter")
 
-    command("compact", _compact, "leave a single Avro file in a target").add_argument("target")
+    compaction = command("compact", _compact, "merge the small Avro files of a target")
+    compaction.add_argument("target")
+    compaction.add_argument("--single-file", action="store_true", help="leave just one file")
 
     command("queries", _list_queries, "list the ready-made jobs and reports")
     query = command("query", _run_query, "run a ready-made job or report on a landing area")
@@ -108,8 +110,8 @@ def _replay(spark: SparkSession, quarantine: str, schema: str, target: str, **op
     print(f"Recovered {recovered.count()} records")
 
 
-def _compact(spark: SparkSession, target: str) -> None:
-    print(f"The earlier files are kept in {compact_to_single_file(spark, target)}")
+def _compact(spark: SparkSession, target: str, **options: bool) -> None:
+    print(f"The earlier files are kept in {compact(spark, target, **options)}")
 
 
 def _list_queries() -> None:

@@ -47,7 +47,8 @@ def split_records(text: Sql, delimiter: str = DELIMITER) -> Sql:
     mark = delimiter_pattern(delimiter)
     token = rf'(?:"[^"]*(?:"|\z))*+[^{mark}\r\n]*'
     record = rf"(?!\z)({token}(?:{mark}{token})*+)(?:\r\n|\r|\n|\z)"
-    return f"regexp_extract_all({text}, {literal(record)}, 1)"
+    records = f"regexp_extract_all({text}, {literal(record)}, 1)"
+    return f"if(contains({text}, {QUOTE}), {records}, {split_lines(text)})"
 
 
 def split_tokens(record: Sql, delimiter: str = DELIMITER) -> Sql:

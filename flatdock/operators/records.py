@@ -46,16 +46,11 @@ def assemble_records(
     piece per block, all with the same ``record_no``. ``runaway`` is null for whole records and
     for the first piece, and rises along the later pieces.
     """
-    text = f"concat({join_in_order('line_pos', 'line', LF)}, {LF})"
     if not needs_blocks(lines):
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        files = summarise(lines.repartition(cores, "file_id"), ["file_id"], file_text=text)
-        records = explode_records(files, split_records("file_text", delimiter))
-        ended = with_columns(records, record_text=_without_line_end("record_text"))
-        return ended.selectExpr(*_WHOLE_RECORD)
+        return _assemble_short_files(lines, delimiter)
 
     bits = level_bits(lines)
-    blocks = summarise(in_blocks(as_steps(lines), bits), BLOCK, _text=text)
+    blocks = summarise(in_blocks(as_steps(lines), bits), BLOCK, _text=_text_of_lines())
     states = _resolve(_summarise_texts(blocks, delimiter, bits[1:]), bits[1:])
     placed = join_blocks(blocks, states, ["_continued", "_open", "_starts_before", *_FILE_TOTALS])
 
@@ -85,6 +80,19 @@ def join_in_order(position: str, text: str, separator: Sql = "''") -> Sql:
     return f"array_join(sort_array(collect_list(struct({position}, {text}))).{text}, {separator})"
 
 
+def _text_of_lines() -> Sql:
+    return f"concat({join_in_order('line_pos', 'line', LF)}, {LF})"
+
+
+def _assemble_short_files(lines: DataFrame, delimiter: str) -> DataFrame:
+    """The records of files that are known to be no longer than a block, and so begin fresh."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    files = summarise(lines.repartition(cores, "file_id"), ["file_id"], file_text=_text_of_lines())
+    records = explode_records(files, split_records("file_text", delimiter))
+    ended = with_columns(records, record_text=_without_line_end("record_text"))
+    return ended.selectExpr(*_WHOLE_RECORD)
+
+
 def _split_blocks(placed: DataFrame, delimiter: str) -> DataFrame:
     """One row per record or piece. A continued block is read as if a quote stood before it."""
     records = split_records(f"if(_continued, concat({QUOTE}, _text), _text)", delimiter)

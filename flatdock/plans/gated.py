@@ -1,4 +1,4 @@
-"""Loads that accept or refuse each file as a whole."""
+"""Loads that accept or refuse each file, or each batch of a file, as a whole."""
 
 from __future__ import annotations
 
@@ -7,11 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from flatdock.functions.sql import first_match, literal
+from flatdock.functions.tokens import DELIMITER
 from flatdock.operators.columns import summarise
-from flatdock.operators.conform import IS_BAD, IS_GOOD, REASONS, loadable, rejected
+from flatdock.operators.conform import IS_BAD, IS_GOOD, REASONS, loadable, parsed_once, rejected
 from flatdock.operators.lookup import Lookup
 from flatdock.parallel import run_together
-from flatdock.plans.layouts import Layout
+from flatdock.plans.layouts import Layout, MarkerLayout
+from flatdock.quality.frames import check_trailer_counts, with_batches
+from flatdock.schema import RecordSchema
 from flatdock.sinks.avro import write_avro
 
 
@@ -68,3 +71,29 @@ def load_accepted_files(
         outputs.append((listed, refusals))
     run_together(lines.sparkSession, [partial(write_avro, *output, mode) for output in outputs])
     return verdicts.facts
+
+
+def load_verified_batches(
+    lines: DataFrame,
+    schema: RecordSchema,
+    target: str,
+    *,
+    quarantine: str,
+    delimiter: str = DELIMITER,
+    mode: str = "overwrite",
+) -> DataFrame:
+    """Load the batches that arrived in full, as their trailers confirm, and hold back the others.
+
+    The very lines that were counted are loaded, with ``file_id`` and ``batch_no``, or else
+    quarantined. Returns the verdicts of :func:`flatdock.quality.frames.check_trailer_counts`.
+    """
+    batch = ("file_id", "batch_no")
+    verdicts = Lookup(check_trailer_counts(lines, delimiter), batch)
+    data = with_batches(lines, delimiter).where("is_data")
+    verified = verdicts.join(data, "inner").where("status = 'ok'")
+    parsed = MarkerLayout(schema, delimiter, ()).parse(verified.select(*batch, "line_pos", "line"))
+    with parsed_once(parsed, "line") as records:
+        load = partial(write_avro, loadable(records, *batch), target, mode)
+        set_aside = partial(write_avro, rejected(records), quarantine, mode)
+        run_together(lines.sparkSession, [load, set_aside])
+    return verdicts.facts

@@ -11,7 +11,8 @@ as read back. They share these options:
 ``single_file``
     Write one Avro file instead of one per task.
 ``quarantine``
-    A folder for bad records. Without it a bad record fails the run.
+    A folder for bad records, each with its file, place, raw text, ``reason`` and
+    ``failed_fields``. Without it a bad record fails the run.
 
 An unusable schema or a failing record is found before the target is touched.
 """

@@ -38,15 +38,20 @@ def with_roles(records: DataFrame, delimiter: str = DELIMITER, text: str = "line
     )
 
 
+def with_batches(lines: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
+    """Add the roles of :func:`with_roles`, and ``batch_no``: the number of earlier trailers."""
+    traced = with_running(with_roles(lines, delimiter), trailers=count_of("is_trailer"))
+    return traced.withColumnRenamed("trailers_before", "batch_no").drop("trailers_in_file")
+
+
 def check_trailer_counts(lines: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
     """Compare the count that each trailer declares with the data lines of the batch it closes.
 
     Lines after a file's last trailer form one more batch. ``status`` is ``no_trailer``,
     ``unreadable``, ``mismatch`` or ``ok``.
     """
-    traced = with_running(with_roles(lines, delimiter), trailers=count_of("is_trailer"))
     batches = summarise(
-        traced.withColumnRenamed("trailers_before", "batch_no"),
+        with_batches(lines, delimiter),
         ["file_id", "batch_no"],
         declared=f"max({decode('count_token', 'long')})",
         counted="count_if(is_data)",

@@ -41,6 +41,36 @@ def find_copies(lines: DataFrame) -> DataFrame:
     )
 
 
+def compare_replacements(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """What each replacement changes: its ``kept_lines``, ``added_lines`` and ``removed_lines``.
+
+    Both files must have lines, which are compared as bags. Only the lines of the replacement are
+    looked up, so a file that many others replace is not read once for each of them.
+    """
+    pair = ["file_id", "replaces_file_id"]
+    pairs = deliveries.where("replaces_file_id != file_id").select(pair).distinct()
+    new = summarise(look_up(lines, pairs, "inner"), [*pair, "line"], copies="count(*)")
+
+    replaced = pairs.selectExpr("replaces_file_id AS file_id").distinct()
+    old_lines = look_up(lines, replaced, "left_semi").withColumnRenamed(*pair)
+    old = summarise(old_lines, ["replaces_file_id", "line"], old_copies="count(*)")
+    old_sizes = summarise(old_lines, ["replaces_file_id"], old_lines="count(*)")
+
+    totals = summarise(
+        look_up(new, old, keys=["replaces_file_id", "line"], spread="file_id"),
+        pair,
+        new_lines="sum(copies)",
+        kept_lines="sum(least(copies, coalesce(old_copies, 0)))",
+    )
+    sized = look_up(totals, old_sizes, "inner", keys=["replaces_file_id"], spread="file_id")
+    return sized.selectExpr(
+        *pair,
+        "kept_lines",
+        "new_lines - kept_lines AS added_lines",
+        "old_lines - kept_lines AS removed_lines",
+    )
+
+
 def trace_replacements(deliveries: DataFrame) -> DataFrame:
     """Follow ``replaces_file_id`` from each file to its ``original_file_id``, at some ``depth``.
 

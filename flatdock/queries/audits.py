@@ -20,7 +20,7 @@ from flatdock.quality.frames import (
 )
 from flatdock.quality.reconcile import reconcile_deliveries, reconcile_rows
 from flatdock.quality.repair import repair_records
-from flatdock.quality.resends import find_copies, trace_replacements
+from flatdock.quality.resends import compare_replacements, find_copies, trace_replacements
 from flatdock.queries.landing import (
     HEAD,
     MARKED_POSTS,
@@ -99,6 +99,12 @@ def resend_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_replacements(read_table(spark, data_dir, "deliveries"))
 
 
+def replacement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per marked file that replaces another, how many lines it keeps, adds and removes."""
+    lines = read_table(spark, data_dir, "marked_lines")
+    return compare_replacements(lines, read_table(spark, data_dir, "deliveries"))
+
+
 def repair_broken_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts recovered from rejected lines, each with the kind of damage that it had."""
     return repair_records(read_table(spark, data_dir, "marked_lines"), POST)

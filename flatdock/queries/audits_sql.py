@@ -3,6 +3,7 @@
 from flatdock.queries.landing_sql import (
     ALL_LINES,
     ARCHIVE,
+    BATCHED_LINES,
     HEADED_BODY,
     HEADERS,
     IS_POST,
@@ -28,16 +29,11 @@ SELECT file_id, count(*) AS line_count,
 FROM {JUDGED_MARKED_LINES} GROUP BY file_id"""
 
 TRAILER_COUNT_CHECK = f"""
-WITH batches AS (
-    SELECT *, coalesce(t[1], '') AS kind, count(*) FILTER (t[1] = 'T') OVER (
-        PARTITION BY file_id ORDER BY line_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ) AS batch_no
-    FROM {split("marked_lines")})
 SELECT file_id, batch_no, max({decoded("t[2]")}) FILTER (kind = 'T') AS declared,
     count(*) FILTER (kind NOT IN ('H', 'T') AND line <> '') AS counted,
     CASE WHEN NOT bool_or(kind = 'T') THEN 'no_trailer' WHEN declared IS NULL THEN 'unreadable'
         WHEN declared <> counted THEN 'mismatch' ELSE 'ok' END AS status
-FROM batches GROUP BY file_id, batch_no"""
+FROM {BATCHED_LINES} GROUP BY file_id, batch_no"""
 
 FILE_FRAME_CHECK = f"""
 WITH kinds AS (SELECT *, coalesce(t[1], '') AS kind FROM {assembled("framed_lines")}),
@@ -110,6 +106,18 @@ SELECT file_id, min(file_id) OVER (PARTITION BY content) AS original_file_id,
 FROM (SELECT file_id, list(line ORDER BY line_pos) AS content FROM marked_lines GROUP BY file_id)
 QUALIFY original_file_id < file_id"""
 
+REPLACEMENT_CHANGES = f"""
+WITH copies AS (
+    SELECT file_id, line, row_number() OVER (PARTITION BY file_id, line) AS copy_no
+    FROM marked_lines),
+files AS (SELECT file_id, list(copy_no || ':' || line) AS lines FROM copies GROUP BY file_id)
+SELECT notice.file_id, replaces_file_id,
+    len(list_intersect(later.lines, earlier.lines)) AS kept_lines,
+    len(later.lines) - kept_lines AS added_lines, len(earlier.lines) - kept_lines AS removed_lines
+FROM {NOTICES} AS notice JOIN files AS later ON later.file_id = notice.file_id
+    JOIN files AS earlier ON earlier.file_id = replaces_file_id
+WHERE replaces_file_id <> notice.file_id"""
+
 RESEND_CHAINS = f"""
 WITH RECURSIVE notices AS {NOTICES},
 chains AS (

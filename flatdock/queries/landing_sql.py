@@ -94,6 +94,11 @@ JUDGED_MARKED_LINES = f"""(
             WHEN len(t) < 3 THEN 'short' WHEN timestamp IS NULL THEN 'bad_value' END AS reason
     FROM {split("marked_lines")})"""
 POSTS = f"(SELECT * FROM {JUDGED_MARKED_LINES} WHERE reason IS NULL)"
+BATCHED_LINES = f"""(
+    SELECT *, coalesce(t[1], '') AS kind, count(*) FILTER (t[1] = 'T') OVER (
+        PARTITION BY file_id ORDER BY line_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS batch_no
+    FROM {split("marked_lines")})"""
 FRAMED_POSTS = f"(SELECT *, {LAST_THREE} FROM {assembled('framed_lines', 2, 1)} WHERE {IS_POST})"
 HEADED_BODY = f"(SELECT * FROM {split('headed_lines')} WHERE line_no > 0 AND line <> '')"
 HEADED_POSTS = f"(SELECT *, {FIRST_THREE} FROM {HEADED_BODY} WHERE t IS NOT NULL)"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flatdock.operators.conform import IS_GOOD, loadable
 from flatdock.operators.edges import drop_first_lines
 from flatdock.operators.lineage import first_copies, with_lineage
-from flatdock.plans.gated import load_accepted_files
+from flatdock.plans.gated import load_accepted_files, load_verified_batches
 from flatdock.plans.jobs import run_header_job, run_marker_job, run_position_job
 from flatdock.plans.layouts import HeaderLayout, NamedHeaderLayout
 from flatdock.plans.quarantine import locate_bad_lines, replay_quarantine
@@ -29,7 +29,7 @@ from flatdock.queries.landing import (
     stack,
 )
 from flatdock.schema import RecordSchema
-from flatdock.sinks.avro import compact_to_single_file, data_files, read_avro, saved, write_avro
+from flatdock.sinks.avro import compact, data_files, read_avro, saved, write_avro
 from flatdock.sources.tables import read_table, table_path
 from flatdock.storage import work_folder
 
@@ -108,6 +108,13 @@ def reject_rate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("file_id", "line_count", "bad_lines", "accepted", "rows_loaded")
 
 
+def ingest_verified_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only the batches that have as many data lines as their trailers declare."""
+    lines, folder = read_table(spark, data_dir, "marked_lines"), work_folder(spark, "verified")
+    load_verified_batches(lines, POST, f"{folder}/target", quarantine=f"{folder}/quarantine")
+    return read_avro(spark, f"{folder}/target")
+
+
 def ingest_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marked, framed and headed posts in one target that tells each row's table and file."""
     lines = line_tables(spark, data_dir)
@@ -167,7 +174,7 @@ def sink_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{work_folder(spark, 'compact')}/target"
     files = max(spark.sparkContext.defaultParallelism, 2)
     write_avro(archived_posts(spark, data_dir).repartition(files), target)
-    compact_to_single_file(spark, target)
+    compact(spark, target, single_file=True)
     return read_avro(spark, target).withColumn("data_files", F.lit(len(data_files(spark, target))))
 
 

@@ -3,13 +3,16 @@
 from flatdock.queries.landing_sql import (
     ACCOUNT_COLUMNS,
     ARCHIVE,
+    BATCHED_LINES,
     FIRST_THREE,
     FRAMED_POSTS,
     HEADED_BODY,
     HEADED_POSTS,
     HEADERS,
+    IS_POST,
     JUDGED_ACCOUNT_LINES,
     JUDGED_MARKED_LINES,
+    LAST_THREE,
     NOTICES,
     POSTS,
     assembled,
@@ -51,6 +54,13 @@ SELECT file_id, count(*) AS line_count, count(reason) AS bad_lines,
     20 * bad_lines <= line_count AS accepted, if(accepted, line_count - bad_lines, 0) AS rows_loaded
 FROM {JUDGED_ACCOUNT_LINES} GROUP BY file_id"""
 
+INGEST_VERIFIED_BATCHES = f"""
+SELECT file_id, batch_no, {LAST_THREE} FROM {BATCHED_LINES}
+WINDOW batch AS (PARTITION BY file_id, batch_no)
+QUALIFY kind NOT IN ('H', 'T') AND {IS_POST}
+    AND max({decoded("t[2]")}) FILTER (kind = 'T') OVER batch
+        = count(*) FILTER (kind NOT IN ('H', 'T') AND line <> '') OVER batch"""
+
 INGEST_ALL_LAYOUTS = f"""
 SELECT 'marked_lines' AS source_table, file_id, username, tweet, timestamp FROM {POSTS}
 UNION ALL SELECT 'framed_lines', file_id, username, tweet, timestamp FROM {FRAMED_POSTS}

@@ -111,9 +111,13 @@ def swap_in(rows: DataFrame, path: str, *, single_file: bool = False) -> str:
     return parent.path(retired)
 
 
-def compact_to_single_file(spark: SparkSession, path: str) -> str:
-    """Leave exactly one data file in a folder; return where the earlier files are kept."""
-    return swap_in(read_avro(spark, path), path, single_file=True)
+def compact(spark: SparkSession, path: str, *, single_file: bool = False) -> str:
+    """Replace the many small files that appends leave; return where they are kept.
+
+    The new files have about Spark's advisory partition size, unless a ``single_file`` is wanted.
+    """
+    rows = read_avro(spark, path)
+    return swap_in(rows if single_file else rows.hint("rebalance"), path, single_file=single_file)
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:

@@ -73,8 +73,10 @@ def write_named_files(records: DataFrame, path: str, text: Sql, order: Sequence[
 
 def _sorted_chunks(records: DataFrame, text: Sql, order: Sequence[str]) -> DataFrame:
     """The ``text`` of runs of neighbouring records, with a rising ``chunk`` number."""
-    chunked = records.orderBy("file_name", *order).selectExpr(
+    # The last key shares even a huge run of identical records among many tasks.
+    spread = with_columns(records, _origin="spark_partition_id()")
+    placed = spread.orderBy("file_name", *order, "_origin").selectExpr(
         "file_name", f"{text} AS text", "monotonically_increasing_id() AS place"
     )
-    chunked = with_columns(chunked, chunk=f"place DIV {_RECORDS_PER_CHUNK}")
+    chunked = with_columns(placed, chunk=f"place DIV {_RECORDS_PER_CHUNK}")
     return summarise(chunked, ["file_name", "chunk"], text=join_in_order("place", "text", LF))

@@ -78,7 +78,13 @@ def read_verbatim_lines(spark: SparkSession, source: Paths) -> DataFrame:
 
 def _read_splits(spark: SparkSession, source: Paths, **options: str) -> DataFrame:
     _pin_split_size(spark)
-    return spark.read.text(split_paths(source), **options).selectExpr(
+    paths = split_paths(source)
+    text = spark.read.text(paths, **options)
+    if len(paths) > 1:
+        named = sum(input_file_count(spark.read.text(path)) for path in paths)
+        if named > input_file_count(text):
+            raise ValueError("The source names a file twice, which would mix up its lines")
+    return text.selectExpr(
         "_metadata.file_path AS file_id",
         "_metadata.file_block_start AS _split",
         "monotonically_increasing_id() AS _row",

@@ -23,6 +23,7 @@ from flatdock.plans.layouts import MarkerLayout
 from flatdock.plans.merges import ARRIVAL, upsert
 from flatdock.sinks.avro import append_once, read_avro
 from flatdock.sinks.versioned import Batch, VersionedTable
+from flatdock.sizes import is_small_input
 from flatdock.sources.feeds import FeedCatalog
 from flatdock.storage import Storage, cached
 from flatdock.streaming.runner import Progress, start_batches
@@ -58,14 +59,20 @@ def stream_feeds(
 def stream_new_rows(
     stream: DataFrame, archive: DataFrame, target: str, progress: Progress
 ) -> StreamingQuery:
-    """Append each distinct row once, unless the ``archive`` or the target already holds it."""
+    """Append each distinct row once, unless the ``archive`` or the target already holds it.
+
+    Every batch scans both. Once they are large, only rows that may match the batch are shuffled.
+    """
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         spark, known = rows.sparkSession, archive.select(rows.columns)
         if Storage(spark, target).exists():
             known = read_avro(spark, target, rows.schema).union(known)
-        with cached(rows):
-            append_once(_unseen(rows, _likely_matches(known, rows)), target, batch.load_id)
+        if is_small_input(known):
+            append_once(_unseen(rows, known), target, batch.load_id)
+        else:
+            with cached(rows):
+                append_once(_unseen(rows, _likely_matches(known, rows)), target, batch.load_id)
 
     return start_batches(stream, progress, handle)
 

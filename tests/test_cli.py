@@ -55,7 +55,7 @@ def test_quarantine_replay_and_compact(spark, tmp_path, flatdock, capsys):
     (tmp_path / "in").write_text("D|a|b|1\nD|a|b|2|extra\n")
     assert flatdock("marker @in @schema @out --quarantine @held") == 0
     assert flatdock("replay @held @schema @out") == 0
-    assert flatdock("compact @out") == 0
+    assert flatdock("compact @out --single-file") == 0
     assert "Recovered 1 " in capsys.readouterr().out
     assert len(data_files(spark, tmp_path / "out")) == 1
     assert bag(read_avro(spark, tmp_path / "out")) == bag([("a", "b", 1), ("a", "b", 2)])

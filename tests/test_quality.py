@@ -9,7 +9,7 @@ from flatdock import Field, RecordSchema
 from flatdock.operators.conform import with_tokens
 from flatdock.quality.profiles import estimate_cardinality, sample_lines
 from flatdock.quality.repair import repair_records
-from flatdock.quality.resends import find_copies, trace_replacements
+from flatdock.quality.resends import compare_replacements, find_copies, trace_replacements
 from flatdock.queries.landing import POST
 from flatdock.sources.local import local_table
 from tests.support.frames import bag, lines_frame
@@ -94,6 +94,13 @@ def test_copies_need_the_same_lines_in_the_same_order(either_spark):
     assert bag(copies) == bag([(3, 1, 3), (7, 1, 3), (6, 2, 3)])
 
 
+def test_replacements_are_compared_as_bags_of_lines(spark):
+    lines = lines_frame(spark, {1: "aabc", 2: "aaad", 3: "cbaa", 4: "x"})
+    pairs = [(2, 1), (2, 1), (3, 1), (4, 4), (5, 1), (1, 9)]
+    notices = local_table(spark, pairs, "file_id bigint, replaces_file_id bigint")
+    assert bag(compare_replacements(lines, notices)) == bag([(2, 1, 2, 2, 2), (3, 1, 4, 0, 0)])
+
+
 def test_long_chains_and_loops_equal_walking_step_by_step(either_spark):
     replaces = {key: key - 1 for key in range(1, 150)} | {200: 201, 201: 202, 202: 200, 300: 300}
     replaces |= {key: key - 1 for key in range(203, 240)} | {400: None, 401: 400, 402: 400}

@@ -10,16 +10,21 @@ from tests.support.odd_tables import odd_tables, write_tables
 from tests.support.statements import STATEMENTS, run_sql
 
 QUERIES = all_queries()
-AREAS = ("sample", "odd", "empty")
+AREAS = ("sample", "odd", "odd as large data", "empty")
 
 
 @pytest.fixture(scope="module")
 def areas(spark, large_data_spark, data_root, tmp_path_factory):
     """The session and the folder of each landing area."""
+
+    def written(tables):
+        return write_tables(tmp_path_factory.mktemp("area"), tables)
+
     return {
         "sample": (spark, str(data_root / "sf0.01")),
-        "odd": (large_data_spark, write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))),
-        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), {})),
+        "odd": (spark, written(odd_tables(seed=2))),
+        "odd as large data": (large_data_spark, written(odd_tables(seed=1))),
+        "empty": (spark, written({})),
     }
 
 

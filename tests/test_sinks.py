@@ -4,7 +4,7 @@ import pytest
 
 from flatdock import read_avro, write_avro
 from flatdock.sinks import avro
-from flatdock.sinks.avro import append_once, compact_to_single_file, data_files, replace_partitions
+from flatdock.sinks.avro import append_once, compact, data_files, replace_partitions
 from flatdock.sinks.text import write_framed_files, write_named_files
 from flatdock.sinks.versioned import Batch, VersionedTable
 from flatdock.sources.local import local_table
@@ -49,10 +49,11 @@ def test_append_that_stopped_while_moving_files_is_finished(spark, tmp_path):
     assert ids(read_avro(spark, tmp_path)) == list(range(9))
 
 
-def test_compaction_leaves_one_file_and_remembers_earlier_loads(spark, tmp_path):
+@pytest.mark.parametrize("single_file", [False, True])
+def test_compaction_merges_small_files_and_remembers_earlier_loads(spark, tmp_path, single_file):
     rows, target = numbers(spark, 0, 9, files=3), tmp_path / "target"
     append_once(rows, target, "a")
-    retired = compact_to_single_file(spark, target)
+    retired = compact(spark, target, single_file=single_file)
     append_once(rows, target, "a")
     assert len(data_files(spark, target)) == 1
     assert ids(read_avro(spark, target)) == ids(read_avro(spark, retired)) == list(range(9))
@@ -62,7 +63,7 @@ def test_failed_compaction_spares_the_target(spark, tmp_path):
     target = tmp_path / "target"
     write_avro(numbers(spark, 0, 4, files=2), target)
     with stop_at(avro, "write_avro"), pytest.raises(Stopped):
-        compact_to_single_file(spark, target)
+        compact(spark, target)
     assert ids(read_avro(spark, target)) == [0, 1, 2, 3]
 
 
@@ -87,10 +88,10 @@ def test_every_framed_file_counts_its_own_records(spark, tmp_path):
 
 def test_named_files_replace_the_folder_and_keep_their_order(either_spark, tmp_path):
     (tmp_path / "old.psv").write_text("old")
-    rows = [(name, -i) for name in ("a b%.psv", "c.psv") for i in range(50)]
+    rows = [(name, -i) for name in ("a b%.psv", "c.psv") for i in range(3000)]
     records = local_table(either_spark, rows, "file_name string, n int").repartition(3)
     write_named_files(records, tmp_path, "string(n)", ["n"])
-    text = "".join(f"{n}\n" for n in range(-49, 1))
+    text = "".join(f"{n}\n" for n in range(-2999, 1))
     written = {path.name: path.read_text() for path in tmp_path.glob("[!._]*")}
     assert written == {"a b%.psv": text, "c.psv": text}
 

@@ -79,6 +79,12 @@ def test_source_may_be_a_file_folder_glob_or_list(spark, tmp_path):
     assert read([tmp_path / "a.psv", tmp_path / "c.txt"]) == "ac"
 
 
+@pytest.mark.parametrize("overlapping", ["small", "s*", ""])
+def test_source_that_names_a_file_twice_is_refused(spark, tmp_path, texts, overlapping):
+    with pytest.raises(ValueError, match="twice"):
+        read_lines(spark, f"{tmp_path}/small,{tmp_path}/{overlapping}")
+
+
 def test_commas_inside_braces_do_not_split_a_list():
     assert split_paths("a,{b,{c,d}}/e,f") == ["a", "{b,{c,d}}/e", "f"]
 
