@@ -25,7 +25,7 @@ _REST_OF_VALUE = r'[^|,;\t"\r\n]*+'
 _OUTLINE_RULES = (
     (rf'[^|,;\t"\r\n0-9A-Z#.+-]{_REST_OF_VALUE}', "a"),
     (r"[0-9+-]++", "9"),
-    (rf"[9A-Z#.]++a|9[A-Z]{_REST_OF_VALUE}", "a"),
+    (rf"(?<![9A-Z#.])[9A-Z#.]++a|9[A-Z]{_REST_OF_VALUE}", "a"),
 )
 _FIRST_LINE = literal(r"[^\r\n]*")
 _LINE_END = literal(r"\r\n|\r|\n")

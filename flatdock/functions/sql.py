@@ -1,7 +1,7 @@
 """Composing Spark SQL expressions as text.
 
 Spark parses such a text in one call. Built from ``Column`` objects, the expressions of a load
-take thousands of round trips to the JVM, and a stream would pay for them in every batch.
+take thousands of calls to the JVM, and a stream would pay for them in every batch.
 """
 
 from __future__ import annotations
@@ -27,12 +27,12 @@ def literals(texts: Iterable[str]) -> str:
 
 
 def identifier(name: str) -> Sql:
-    """A reference to the column of this name."""
+    """The column of this name."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def identifiers(names: Iterable[str]) -> str:
-    """Column references separated by commas."""
+    """The columns of these names, separated by commas."""
     return ", ".join(map(identifier, names))
 
 

@@ -104,9 +104,9 @@ def swap_in(rows: DataFrame, path: str, *, single_file: bool = False) -> str:
     token = uuid.uuid4().hex
     incoming, retired = f"{name}.incoming-{token}", f"{name}.retired-{token}"
     write_avro(rows, parent.path(incoming), single_file=single_file)
-    if parent.exists(f"{name}/{_LOADS}"):
-        parent.rename(f"{name}/{_LOADS}", f"{incoming}/{_LOADS}")
     parent.rename(name, retired)
+    if parent.exists(f"{retired}/{_LOADS}"):
+        parent.rename(f"{retired}/{_LOADS}", f"{incoming}/{_LOADS}")
     parent.rename(incoming, name)
     return parent.path(retired)
 
