@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from flatdock import settings
+from flatdock.operators.columns import summarise
 from flatdock.sizes import fits_one_task, is_small_input
 
 BLOCK = ("file_id", "_block")
@@ -25,6 +26,8 @@ WHOLE_BLOCK = f"({_IN_BLOCK} AND UNBOUNDED FOLLOWING)"
 
 # Each level of summaries takes this many bits of the position.
 _SUMMARY_BITS = 17
+# What a gathered line takes besides its text.
+_BYTES_PER_LINE = 24
 
 
 def level_bits(lines: DataFrame) -> list[int]:
@@ -38,14 +41,14 @@ def level_bits(lines: DataFrame) -> list[int]:
 
 
 def needs_blocks(lines: DataFrame) -> bool:
-    """False only if the lines were counted and no file has more of them than a block may hold.
+    """False only if every file was measured and is short enough to be held in one row.
 
-    Counting pays off for a tiny input alone, where the stages of a plan cost more than its rows.
+    Measuring pays off for a tiny input alone, where the stages of a plan cost more than its rows.
     """
     if not fits_one_task(lines):
         return True
-    most_lines = 1 << settings.BLOCK_BITS.get(lines.sparkSession)
-    return not lines.groupBy("file_id").count().where(f"count > {most_lines}").isEmpty()
+    files = summarise(lines, ["file_id"], size=f"sum(octet_length(line) + {_BYTES_PER_LINE})")
+    return not files.where(f"size > {settings.SHORT_FILE_BYTES.get(lines.sparkSession)}").isEmpty()
 
 
 def as_steps(lines: DataFrame, *columns: str) -> DataFrame:

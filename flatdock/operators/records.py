@@ -85,7 +85,7 @@ def _text_of_lines() -> Sql:
 
 
 def _assemble_short_files(lines: DataFrame, delimiter: str) -> DataFrame:
-    """The records of files that are known to be no longer than a block, and so begin fresh."""
+    """The records of files that are known to be short, each of which is split in one piece."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
     files = summarise(lines.repartition(cores, "file_id"), ["file_id"], file_text=_text_of_lines())
     records = explode_records(files, split_records("file_text", delimiter))

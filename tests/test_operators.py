@@ -49,7 +49,8 @@ def test_records_are_those_of_reading_each_file_from_start_to_end(either_spark):
 
 
 def test_one_long_file_in_a_small_input_is_cut_into_blocks(spark):
-    session, files = session_with(spark, {"spark.flatdock.blockBits": 5}), random_files(seed=5)
+    limits = {"spark.flatdock.blockBits": 5, "spark.flatdock.shortFileBytes": 1000}
+    session, files = session_with(spark, limits), random_files(seed=5)
     records = assemble_records(lines_frame(session, files), join_unclosed=True)
     assert "Window" in plan_nodes(records)
     assert bag(records.select("file_id", "record_no", "record_text")) == bag(

@@ -27,7 +27,8 @@ def hot_file(request, spark):
     """A single file with all the lines, in a session that merges no shuffle partitions."""
     settings = {"spark.flatdock.blockBits": 7, "spark.sql.adaptive.enabled": False}
     rows = session_with(spark, request.param | settings).range(0, LINES, numPartitions=8)
-    return rows.selectExpr("id DIV 1000000 AS file_id", "id AS line_pos", "'a|b|' || id AS line")
+    line = "repeat('a', 250) || '|b|' || id AS line"
+    return rows.selectExpr("id DIV 1000000 AS file_id", "id AS line_pos", line)
 
 
 @pytest.mark.parametrize(
