@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from flatdock.functions.sql import Sql, identifier, identifiers
 from flatdock.operators.columns import summarise, with_columns
+from flatdock.operators.copies import remove_copies
 from flatdock.operators.lookup import look_up
 
 _LINE = ("file_id", "line_pos")
@@ -75,7 +76,7 @@ def trim_groups(
     """Remove the first ``head`` and last ``tail`` rows of each group; copies count separately."""
     if head == tail == 0:
         return rows
-    return rows.exceptAll(group_edges(rows, group, order, head, tail))
+    return remove_copies(rows, group_edges(rows, group, order, head, tail))
 
 
 def trim_lines(lines: DataFrame, head: int = 0, tail: int = 0) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Typed rows that keep track of where they came from."""
+"""Lines that keep track of where they came from."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from flatdock.functions.markers import HEADER, control_tokens, has_type
 from flatdock.functions.sql import bind
 from flatdock.functions.tokens import DELIMITER
-from flatdock.operators.columns import summarise
 from flatdock.operators.running import count_of, latest_of, with_running
 
 
@@ -27,22 +26,3 @@ def with_lineage(lines: DataFrame, deliveries: DataFrame, delimiter: str = DELIM
         .withColumnsRenamed({"lines_before": "line_no", "batch_before": "batch_name"})
         .drop("lines_in_file", "batch_in_file")
     )
-
-
-def first_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, at the ``file_id`` and ``line_pos`` of its first copy.
-
-    Adds ``copies`` and ``file_count``. Copies are combined per file first, so a row that is
-    repeated in very many files does not gather them in one task.
-    """
-    values = [name for name in rows.columns if name not in ("file_id", "line_pos")]
-    per_file = summarise(rows, [*values, "file_id"], line_pos="min(line_pos)", copies="count(*)")
-    distinct = summarise(
-        per_file,
-        values,
-        file_id="min(file_id)",
-        line_pos="min_by(line_pos, file_id)",
-        copies="sum(copies)",
-        file_count="count(*)",
-    )
-    return distinct.select("file_id", "line_pos", *values, "copies", "file_count")

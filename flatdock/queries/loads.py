@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatdock.operators.conform import IS_GOOD, loadable
+from flatdock.operators.copies import first_copies
 from flatdock.operators.edges import drop_first_lines
-from flatdock.operators.lineage import first_copies, with_lineage
+from flatdock.operators.lineage import with_lineage
 from flatdock.plans.gated import load_accepted_files, load_verified_batches
 from flatdock.plans.jobs import run_header_job, run_marker_job, run_position_job
 from flatdock.plans.layouts import HeaderLayout, NamedHeaderLayout

@@ -32,6 +32,12 @@ def plan_text(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan_text(frame):
+    """The plan as it has run, in which a shuffle that several branches share appears once."""
+    frame.collect()
+    return plan_text(frame).split("== Initial Plan ==")[0]
+
+
 def plan_nodes(frame):
     """The names of the operators in a DataFrame's physical plan."""
     return re.findall(r"^[ :+-]*(?:\*\(\d+\) )?([A-Z]\w+)", plan_text(frame), flags=re.MULTILINE)

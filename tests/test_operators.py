@@ -6,6 +6,7 @@ from itertools import accumulate
 
 import pytest
 
+from flatdock.operators.copies import remove_copies
 from flatdock.operators.edges import drop_first_lines, first_rows, trim_groups, trim_lines
 from flatdock.operators.lookup import Lookup
 from flatdock.operators.records import assemble_records
@@ -117,6 +118,13 @@ def test_group_trim_takes_one_copy_at_each_edge_and_keeps_null_groups_together(s
     assert bag(kept) == bag([(1, 5, "a")] * 2 + [(None, 1, "b"), (2, 0, "y"), *rows[-2:]])
 
 
+def test_removing_copies_equals_the_difference_of_two_bags(either_spark):
+    rows = [(size or None,) for size in (0, 1, 2, 8, 9, 10, 17, 100) for _ in range(size or 3)]
+    removed = [(None,), (1,), (2,), (2,), (2,), (9,), (100,), (7,)]
+    tables = (local_table(either_spark, table, "size int") for table in (rows, removed))
+    assert bag(remove_copies(*tables)) == bag(rows) - bag(removed)
+
+
 def test_negative_counts_are_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         trim_lines(lines_frame(spark, {}), head=-1)

@@ -11,7 +11,7 @@ from flatdock.operators.running import number_lines
 from flatdock.queries import audits, feeds, parsing
 from flatdock.queries.landing import MARKED_POSTS
 from flatdock.sources.tables import read_table
-from tests.support.frames import plan_nodes, plan_text
+from tests.support.frames import final_plan_text, plan_nodes, plan_text
 from tests.support.sessions import LARGE_DATA, session_with
 
 LINES = 20_000
@@ -38,8 +38,9 @@ def hot_file(request, spark):
         assemble_records,
         drop_first_lines,
         lambda lines: trim_groups(lines, ["file_id"], ["line_pos"], 2, 1),
+        lambda lines: trim_groups(lines.selectExpr("file_id", "1 AS n"), ["file_id"], ["n"], 2, 1),
     ],
-    ids=["numbers", "records", "header", "edges"],
+    ids=["numbers", "records", "header", "edges", "copies"],
 )
 def test_one_file_is_shared_among_all_tasks(hot_file, operator):
     tasks = operator(hot_file).selectExpr("spark_partition_id()", "hash(*)").toArrow()[0]
@@ -50,8 +51,7 @@ def test_one_file_is_shared_among_all_tasks(hot_file, operator):
 
 def test_record_assembly_shuffles_the_text_once(large_data_spark, data_dir):
     records = assemble_records(read_table(large_data_spark, data_dir, "framed_lines"))
-    records.collect()
-    assert plan_text(records).split("== Initial Plan ==")[0].count("FileScan") == 1
+    assert final_plan_text(records).count("FileScan") == 1
 
 
 @pytest.mark.parametrize(
@@ -81,5 +81,5 @@ def test_counting_lines_reads_no_text(spark, data_dir):
 
 
 def test_edges_are_picked_before_the_shuffle(spark, data_dir):
-    plan = plan_text(parsing.trim_group_edges(spark, data_dir))
+    plan = final_plan_text(parsing.trim_group_edges(spark, data_dir))
     assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == 2
