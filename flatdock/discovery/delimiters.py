@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from flatdock.functions.sql import literal, literals
 from flatdock.functions.tokens import count_tokens, split_lines
 from flatdock.operators.columns import summarise
+from flatdock.operators.whole_files import spread_records
 
 CANDIDATES = ("|", ",", ";", "\t")
 
@@ -20,13 +21,14 @@ def detect_delimiters(files: DataFrame, candidates: Sequence[str] = CANDIDATES)
     candidate. A file in which no candidate splits any line gets nulls and a support of 0.
     """
     widths = ", ".join(
-        f"if(contains(line, {literal(mark)}), {count_tokens('line', mark)}, NULL)"
+        f"if(contains(record_text, {literal(mark)}), {count_tokens('record_text', mark)}, NULL)"
         for mark in candidates
     )
+    # Every file keeps a row: the vote of an added empty line for the first candidate.
+    lines = f"array_append(coalesce({split_lines('file_text')}, array()), '')"
     votes = (
-        files.selectExpr("file_id", f"explode_outer({split_lines('file_text')}) AS line")
+        spread_records(files.select("file_id", "file_text"), lines)
         .selectExpr("file_id", f"posexplode(array({widths})) AS (candidate, token_count)")
-        # The first candidate always stays, so that every file keeps a row.
         .where("token_count > 1 OR candidate = 0")
     )
     tallies = summarise(votes, votes.columns, support="count(*)")

@@ -16,8 +16,7 @@ from flatdock.functions.sql import first_match, literal
 from flatdock.functions.tokens import DELIMITER, split_records, split_tokens
 from flatdock.operators.columns import summarise, with_columns
 from flatdock.operators.lookup import look_up
-from flatdock.operators.records import explode_records
-from flatdock.operators.whole_files import by_delimiter
+from flatdock.operators.whole_files import by_delimiter, spread_records
 from flatdock.sources.feeds import HEADER_JOB, MARKER_JOB, POSITION_JOB
 from flatdock.storage import checkpoint
 
@@ -65,7 +64,7 @@ def _shapes(files: DataFrame) -> DataFrame:
     """Per file, shape and type tag: the number of records and the places of the first and last."""
     delimiters = detect_delimiters(files).select("file_id", "delim").fillna({"delim": DELIMITER})
     texts = files.select("file_id", "file_text").join(delimiters, "file_id")
-    records = explode_records(texts, by_delimiter(CANDIDATES, split_records, "file_text"))
+    records = spread_records(texts, by_delimiter(CANDIDATES, split_records, "file_text"))
     tokens = by_delimiter(CANDIDATES, split_tokens, "record_text")
     shaped = with_columns(
         records,

@@ -1,7 +1,8 @@
 """Operators on whole files: one row per file, with ``file_id`` and ``file_text``.
 
-Files of many feeds are parsed in one pass and without a shuffle. Each feed's job, markers and
-schema are joined in as columns, so the plan does not grow with the number of feeds.
+Files of many feeds are parsed together, and only the records of long files are shuffled. Each
+feed's job, markers and schema are joined in as columns, so the plan does not grow with the number
+of feeds.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatdock import settings
 from flatdock.functions.decode import decode, decode_field, empty_as_null, has_failed
 from flatdock.functions.sql import Sql, bind, first_match, identifier, literal
 from flatdock.functions.tokens import align, split_lines, split_records, split_tokens
@@ -19,6 +21,7 @@ from flatdock.operators.conform import BAD_VALUE, IS_GOOD, MALFORMED, SHORT
 from flatdock.operators.edges import survives_trim
 from flatdock.operators.records import explode_records
 from flatdock.schema import NUMERIC_TYPES, Field, RecordSchema
+from flatdock.sizes import input_bytes
 from flatdock.sources.feeds import HEADER_JOB, MARKER_JOB, POSITION_JOB, Feed
 from flatdock.sources.local import local_table
 
@@ -40,6 +43,20 @@ def explode_lines(files: DataFrame) -> DataFrame:
     return lines.selectExpr("file_id", "bigint(place) AS line_no", "line")
 
 
+def spread_records(files: DataFrame, records: Sql) -> DataFrame:
+    """Like :func:`explode_records`, but the records of long files are shared among all tasks.
+
+    A file is one row and so is split by one task, which should not also have to parse all of it.
+    """
+    limit = settings.SHORT_FILE_BYTES.get(files.sparkSession)
+    if input_bytes(files) <= limit:
+        return explode_records(files, records)
+    is_long = f"(octet_length(file_text) > {limit})"
+    short = explode_records(files.where(f"{is_long} IS NOT TRUE"), records)
+    long = explode_records(files.where(is_long), records)
+    return short.union(long.repartition("file_id", "record_no"))
+
+
 def by_delimiter(delimiters: Iterable[str], split: Callable[[Sql, str], Sql], text: Sql) -> Sql:
     """Split ``text`` at the row's ``delim``, with patterns compiled once per delimiter."""
     cases = ((f"delim = {literal(mark)}", split(text, mark)) for mark in sorted(set(delimiters)))
@@ -67,7 +84,7 @@ def parse_feed_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
     texts = files.select("feed_id", "file_id", "file_text")
     routed = texts.join(_settings_table(files.sparkSession, feeds), "feed_id")
-    data = explode_records(routed, records).where(_IS_DATA)
+    data = spread_records(routed, records).where(_IS_DATA)
     data = with_evaluated(data, "tokens", by_delimiter(delimiters, split_tokens, "record_text"))
     parsed = with_columns(data, fields=fields, reason=reason)
     return parsed.select("feed_id", "file_id", "record_no", "record_text", "fields", "reason")

@@ -21,7 +21,7 @@ BROADCAST_BYTES = Setting("spark.flatdock.broadcastBytes", 32 << 20)
 # A block holds the lines whose positions differ in this many low bits only: at most 4,096. A task
 # gathers up to 128 blocks in memory that it cannot spill.
 BLOCK_BITS = Setting("spark.flatdock.blockBits", 12)
-# A tiny input whose files are all within this size is assembled without cutting it into blocks.
+# A file that measures at most this may be left whole to one task.
 SHORT_FILE_BYTES = Setting("spark.flatdock.shortFileBytes", 4 << 20)
 # An input of up to this size needs one level of block summaries, and is cheap to repartition.
 SMALL_INPUT_BYTES = Setting("spark.flatdock.smallInputBytes", 1 << 30)

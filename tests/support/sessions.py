@@ -5,6 +5,7 @@
 LARGE_DATA = {
     "spark.flatdock.broadcastBytes": -1,
     "spark.flatdock.blockBits": 3,
+    "spark.flatdock.shortFileBytes": 200,
     "spark.flatdock.smallInputBytes": -1,
     "spark.flatdock.smallTableFiles": 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,

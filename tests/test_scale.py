@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from flatdock.functions.tokens import split_lines
 from flatdock.operators.conform import loadable
 from flatdock.operators.edges import drop_first_lines, trim_groups
 from flatdock.operators.records import assemble_records
 from flatdock.operators.running import number_lines
+from flatdock.operators.whole_files import spread_records
 from flatdock.queries import audits, feeds, parsing
 from flatdock.queries.landing import MARKED_POSTS
+from flatdock.sources.local import local_table
 from flatdock.sources.tables import read_table
 from tests.support.frames import final_plan_text, plan_nodes, plan_text
 from tests.support.sessions import LARGE_DATA, session_with
@@ -17,6 +20,11 @@ from tests.support.sessions import LARGE_DATA, session_with
 LINES = 20_000
 
 
+def rows_per_task(rows):
+    tasks = rows.selectExpr("spark_partition_id()", "hash(*)").toArrow()[0]
+    return [count["counts"].as_py() for count in tasks.value_counts()]
+
+
 @pytest.fixture(scope="module")
 def data_dir(data_root):
     return str(data_root / "sf0.001")
@@ -43,12 +51,20 @@ def hot_file(request, spark):
     ids=["numbers", "records", "header", "edges", "copies"],
 )
 def test_one_file_is_shared_among_all_tasks(hot_file, operator):
-    tasks = operator(hot_file).selectExpr("spark_partition_id()", "hash(*)").toArrow()[0]
-    loads = [count["counts"].as_py() for count in tasks.value_counts()]
+    loads = rows_per_task(operator(hot_file))
     assert sum(loads) >= LINES - 3
     assert max(loads) < LINES / 4
 
 
+def test_records_of_one_long_inbox_file_are_shared_among_all_tasks(spark):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": False})
+    files = [(1, ("a" * 250 + "\n") * LINES), (2, "b"), (3, None)]
+    inbox = local_table(session, files, "file_id bigint, file_text string")
+    loads = rows_per_task(spread_records(inbox, split_lines("file_text")))
+    assert sum(loads) == LINES + 1
+    assert max(loads) < LINES / 4
+
+
 def test_record_assembly_shuffles_the_text_once(large_data_spark, data_dir):
     records = assemble_records(read_table(large_data_spark, data_dir, "framed_lines"))
     assert final_plan_text(records).count("FileScan") == 1
