@@ -21,7 +21,7 @@ from flatdock.operators.conform import BAD_VALUE, IS_GOOD, MALFORMED, SHORT
 from flatdock.operators.edges import survives_trim
 from flatdock.operators.records import explode_records
 from flatdock.schema import NUMERIC_TYPES, Field, RecordSchema
-from flatdock.sizes import input_bytes
+from flatdock.sizes import fits_one_task
 from flatdock.sources.feeds import HEADER_JOB, MARKER_JOB, POSITION_JOB, Feed
 from flatdock.sources.local import local_table
 
@@ -48,10 +48,9 @@ def spread_records(files: DataFrame, records: Sql) -> DataFrame:
 
     A file is one row and so is split by one task, which should not also have to parse all of it.
     """
-    limit = settings.SHORT_FILE_BYTES.get(files.sparkSession)
-    if input_bytes(files) <= limit:
+    is_long = f"(octet_length(file_text) > {settings.SHORT_FILE_BYTES.get(files.sparkSession)})"
+    if fits_one_task(files) and files.where(is_long).isEmpty():
         return explode_records(files, records)
-    is_long = f"(octet_length(file_text) > {limit})"
     short = explode_records(files.where(f"{is_long} IS NOT TRUE"), records)
     long = explode_records(files.where(is_long), records)
     return short.union(long.repartition("file_id", "record_no"))
