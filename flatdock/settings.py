@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -27,3 +29,19 @@ SHORT_FILE_BYTES = Setting("spark.flatdock.shortFileBytes", 4 << 20)
 SMALL_INPUT_BYTES = Setting("spark.flatdock.smallInputBytes", 1 << 30)
 # A stored table of up to this many files is rewritten whole instead of being searched first.
 SMALL_TABLE_FILES = Setting("spark.flatdock.smallTableFiles", 32)
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings, and restore its own on exit."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -63,8 +63,14 @@ class Storage:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
     def write_text(self, text: str, name: str = "") -> None:
+        self.write_bytes(text.encode("utf-8"), name)
+
+    def write_bytes(self, content: bytes, name: str = "") -> None:
         with closing(self._fs.create(self._at(name), True)) as stream:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
+
+    def make_folder(self, name: str = "") -> None:
+        self._fs.mkdirs(self._at(name))
 
     def publish_text(self, text: str, name: str) -> None:
         """Create a file that appears only with its whole content, and never replaces another."""
