@@ -1,0 +1,84 @@
+"""Running Python inside Spark tasks: shipping code and settings, and writing one file per task."""
+
+from __future__ import annotations
+
+import io
+import uuid
+import weakref
+import zipfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
+from typing import BinaryIO
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import SparkContext, TaskContext
+from pyspark.sql import DataFrame, SparkSession
+
+from flatdock.storage import Storage, work_folder
+
+Batches = Iterator[pa.RecordBatch]
+
+_PACKAGE = Path(__file__).resolve().parents[1]
+_BUFFER_BYTES = 1 << 20
+_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this package without having it installed."""
+    if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
+        return
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as sources:
+        for source in _PACKAGE.rglob("*.py"):
+            sources.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+    target = Storage(spark, f"{work_folder(spark, _PACKAGE.name)}.zip")
+    target.write_bytes(archive.getvalue())
+    spark.sparkContext.addPyFile(_uri(target.qualified()))
+    _supplied.add(spark.sparkContext)
+
+
+def map_batches(rows: DataFrame, convert: Callable[[Batches], Batches], columns: str) -> DataFrame:
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(convert, columns)
+
+
+def read_definition(spark: SparkSession, path: str) -> str:
+    """A small text file. A path without a scheme is on the machine that starts the application."""
+    path = str(path)
+    return Storage(spark, path).read_text() if ":/" in path else Path(path).read_text("utf-8")
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder for the files of tasks, and return its full name."""
+    folder = Storage(spark, path)
+    if folder.exists():
+        raise FileExistsError(path)
+    folder.make_folder()
+    return folder.qualified()
+
+
+@contextmanager
+def partition_file(folder: str, suffix: str) -> Iterator[tuple[str, BinaryIO]]:
+    """The name of the running task's file, and a stream for its content.
+
+    The file appears only when it is complete. Every attempt at a partition gives it the same
+    name, so a repeated task leaves no second copy.
+    """
+    files, path = FileSystem.from_uri(_uri(folder))
+    name = f"part-{TaskContext.get().partitionId():08d}{suffix}"
+    draft = f"{path}/_draft-{uuid.uuid4().hex}"
+    with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+        yield name, stream
+    files.move(draft, f"{path}/{name}")
+
+
+def open_file(full_name: str) -> BinaryIO:
+    files, path = FileSystem.from_uri(_uri(full_name))
+    return files.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES)
+
+
+def _uri(full_name: str) -> str:
+    return quote(full_name, safe="/:@")
