@@ -56,7 +56,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def split_words(texts: pa.Array) -> pa.ListArray:
     """The runs of characters between ASCII white space. A null text has none."""
-    bounds, pieces = unpacked(pc.ascii_split_whitespace(texts))
+    bounds, pieces = unpacked(pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False)))
     is_word = pc.binary_length(pieces).to_numpy() > 0
     return as_lists(offsets(is_word)[bounds], pieces.filter(is_word))
 

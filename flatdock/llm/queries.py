@@ -12,9 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from flatdock.llm.bpe import decode_ids, encode_texts
+from flatdock.llm.documents import words
+from flatdock.llm.line_dedup import find_repeated_lines
 from flatdock.llm.mixing import cyclic_weights, plan_mix
+from flatdock.llm.near_dedup import find_near_duplicates
 from flatdock.llm.quality import MEASURES, judge_quality
 from flatdock.llm.sharding import assign_shards
+from flatdock.llm.substring_dedup import remove_repeated_passages
 from flatdock.llm.token_files import read_token_files, write_token_files
 from flatdock.llm.top_k import quantise, top_k_search
 from flatdock.llm.warc import read_warc, write_warc
@@ -44,6 +48,12 @@ def range_coded_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("doc_id", "start", "bigint(size(ids)) AS n_tokens", "ids_crc32")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles."""
+    found = find_near_duplicates(read_corpus(spark, data_dir))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest integer inner product."""
     vectors = quantise(read_corpus(spark, data_dir, "embeddings"))
@@ -71,6 +81,16 @@ def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the lines that resemble an earlier one, and where each of those stays."""
+    return find_repeated_lines(read_corpus(spark, data_dir)).selectExpr(
+        "doc_id",
+        "bigint(size(repeated_lines)) AS n_removed",
+        "repeated_lines",
+        "cleaned_text AS text",
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, storing equal payloads once, and report each as the archives hold it."""
     folder = work_folder(spark, "archives")
@@ -92,6 +112,17 @@ def line_frequency_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *MEASURES, *verdict)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every run of 50 words that a document with a smaller id has too."""
+    cleaned = remove_repeated_passages(read_corpus(spark, data_dir))
+    return cleaned.selectExpr("doc_id", "n_removed", f"{words('cleaned_text')} AS kept").selectExpr(
+        "doc_id",
+        "size(kept) + n_removed AS n_words",
+        "n_removed",
+        "sha2(concat_ws(' ', kept), 256) AS kept_sha256",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     docs = read_corpus(spark, data_dir)

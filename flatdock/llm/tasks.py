@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import SparkContext, TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from flatdock.storage import Storage, work_folder
 
@@ -45,6 +47,11 @@ def map_batches(rows: DataFrame, convert: Callable[[Batches], Batches], columns:
     return rows.mapInArrow(convert, columns)
 
 
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow form of a column list. It needs a session, so make it before a task needs it."""
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
 def read_definition(spark: SparkSession, path: str) -> str:
     """A small text file. A path without a scheme is on the machine that starts the application."""
     path = str(path)

@@ -12,12 +12,17 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from flatdock.llm import warc_format
 from flatdock.llm.documents import digest
-from flatdock.llm.tasks import Batches, map_batches, new_folder, open_file, partition_file
+from flatdock.llm.tasks import (
+    Batches,
+    arrow_schema,
+    map_batches,
+    new_folder,
+    open_file,
+    partition_file,
+)
 from flatdock.llm.warc_format import BLANK_LINE, WarcError
 from flatdock.llm.workspace import workspace
 from flatdock.operators.columns import summarise
@@ -49,7 +54,7 @@ def read_warc(
     listing = spark.read.load(str(path), "binaryFile", pathGlobFilter="*.warc.zst")
     n_files, n_bytes = listing.selectExpr("count(*)", "coalesce(sum(length), 0)").first()
     tasks = max(math.ceil(n_bytes / _TASK_BYTES), spark.sparkContext.defaultParallelism)
-    schema = to_arrow_schema(StructType.fromDDL(RECORD_COLUMNS))
+    schema = arrow_schema(RECORD_COLUMNS)
 
     def rows_of(file: str) -> Iterator[dict]:
         with open_file(file) as stream:
