@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-import flatdock.schema
 from flatdock.schema import RecordSchema, SchemaError
+from flatdock.tasks import Batches, arrow_schema, map_batches
 
 USABLE = "usable"
 
@@ -20,9 +15,6 @@ _VERDICT_COLUMNS = (
     "fields array<struct<field_name: string, type: string, column_type: string, optional: boolean>>"
 )
 
-# The parser travels with the task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(flatdock.schema)
-
 
 def check_schemas(schemas: DataFrame) -> DataFrame:
     """The ``status`` of each ``schema_text``, its ``bad_field_no``, and its ``fields`` if usable.
@@ -30,8 +22,7 @@ def check_schemas(schemas: DataFrame) -> DataFrame:
     The texts go through the very parser that the jobs use. Spark's JSON functions could not
     stand in for it: they accept trailing text and lose the types inside mixed arrays.
     """
-    columns = StructType.fromDDL(_VERDICT_COLUMNS)
-    arrow_columns = to_arrow_schema(columns)
+    arrow_columns = arrow_schema(_VERDICT_COLUMNS)
 
     def verdict(text: str | None) -> dict:
         try:
@@ -41,12 +32,12 @@ def check_schemas(schemas: DataFrame) -> DataFrame:
         described = [(each.name, each.type, each.column_type, each.optional) for each in fields]
         return {"status": USABLE, "fields": described}
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def check(batches: Batches) -> Batches:
         for batch in batches:
             rows = [row | verdict(row["schema_text"]) for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, arrow_columns)
 
-    return schemas.select("schema_id", "schema_text").mapInArrow(check, columns)
+    return map_batches(schemas.select("schema_id", "schema_text"), check, _VERDICT_COLUMNS)
 
 
 def list_fields(schemas: DataFrame) -> DataFrame:

@@ -8,14 +8,18 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
+_HIDDEN = ("_", ".")
+_RENAMES_AT_ONCE = 32
 
 
 class Storage:
@@ -51,7 +55,20 @@ class Storage:
         if not self.exists(folder):
             return []
         entries = (status.getPath().getName() for status in self._fs.listStatus(self._at(folder)))
-        return sorted(name for name in entries if not name.startswith(("_", ".")))
+        return sorted(name for name in entries if not name.startswith(_HIDDEN))
+
+    def any_file(self, suffix: str) -> str | None:
+        """The name of some visible file directly in the root, found without fetching all names."""
+        if self.exists():
+            entries = self._fs.listStatus(self._at(""))
+            for name in (status.getPath().getName() for status in entries):
+                if name.endswith(suffix) and not name.startswith(_HIDDEN):
+                    return name
+        return None
+
+    def matches(self) -> list[str]:
+        """The absolute URIs of what exists under the root's name, read as a glob."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._at("")) or ()]
 
     def nested_names(self, folder: str) -> list[tuple[str, str]]:
         """The (subfolder, entry) pairs of a folder that holds only folders."""
@@ -62,6 +79,10 @@ class Storage:
         with closing(self._fs.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
+    def read_start(self, count: int) -> bytes:
+        with closing(self._fs.open(self._at(""))) as stream:
+            return bytes(stream.readNBytes(count))
+
     def write_text(self, text: str, name: str = "") -> None:
         self.write_bytes(text.encode("utf-8"), name)
 
@@ -85,6 +106,13 @@ class Storage:
         if not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Could not rename {self.path(name)} to {self.path(new_name)}")
 
+    def rename_all(self, moves: Iterable[tuple[str, str]]) -> None:
+        """Do many renames side by side, since each is a copy on an object store."""
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            outcomes = [pool.submit(self.rename, *move) for move in moves]
+        for outcome in outcomes:
+            outcome.result()
+
     @contextmanager
     def scratch(self, prefix: str) -> Iterator[str]:
         """Yield a new random name below the root, and remove what was written to it on exit."""
@@ -98,6 +126,11 @@ class Storage:
         return self._new_path(self.path(name))
 
 
+def as_uri(qualified: str) -> str:
+    """An absolute name as Hadoop prints it, with the escapes that a strict URI needs."""
+    return quote(qualified, safe="/:@")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all machines share, as named by ``spark.checkpoint.dir``.
 
