@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from flatdock.functions.sql import literal, literals
+from flatdock.functions.sql import Sql, bind, literal, literals
 from flatdock.functions.tokens import count_tokens, split_lines
 from flatdock.operators.columns import summarise
 from flatdock.operators.whole_files import spread_records
@@ -20,10 +20,7 @@ def detect_delimiters(files: DataFrame, candidates: Sequence[str] = CANDIDATES)
     ``support`` is the number of those lines. Ties go to more tokens, then to the earlier
     candidate. A file in which no candidate splits any line gets nulls and a support of 0.
     """
-    widths = ", ".join(
-        f"if(contains(record_text, {literal(mark)}), {count_tokens('record_text', mark)}, NULL)"
-        for mark in candidates
-    )
+    widths = ", ".join(_width("record_text", mark) for mark in candidates)
     # Every file keeps a row: the vote of an added empty line for the first candidate.
     lines = f"array_append(coalesce({split_lines('file_text')}, array()), '')"
     votes = (
@@ -39,3 +36,19 @@ def detect_delimiters(files: DataFrame, candidates: Sequence[str] = CANDIDATES)
         "best.token_count",
         "coalesce(best.support, 0) AS support",
     )
+
+
+def delimiter_of(text: Sql, candidates: Sequence[str] = CANDIDATES) -> Sql:
+    """The choice of :func:`detect_delimiters` within one row, for a file that is short."""
+    count = len(candidates)
+    # A vote is one number that rises with the tokens, and falls with the candidate's place.
+    own = (f"{_width('_line', mark)} * {count} - {i}" for i, mark in enumerate(candidates))
+    votes = f"flatten(transform({split_lines(text)}, _line -> array({', '.join(own)})))"
+    tally = "array(array_size(_votes) - array_size(array_remove(_votes, _vote)), _vote)"
+    winner = f"get(array_max(transform(array_distinct(_votes), _vote -> {tally})), 1)"
+    best = bind("_votes", f"filter({votes}, _vote -> _vote > {count})", winner)
+    return f"get(array({literals(candidates)}), pmod(-{best}, {count}))"
+
+
+def _width(line: Sql, mark: str) -> Sql:
+    return f"if(contains({line}, {literal(mark)}), {count_tokens(line, mark)}, NULL)"

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from flatdock.discovery.catalog import check_schemas
-from flatdock.discovery.delimiters import CANDIDATES, detect_delimiters
+from flatdock.discovery.delimiters import CANDIDATES, delimiter_of, detect_delimiters
 from flatdock.discovery.field_types import EMPTY, FITTING_KINDS, TEXT, token_kind
 from flatdock.functions.sql import first_match, literal
 from flatdock.functions.tokens import DELIMITER, split_records, split_tokens
-from flatdock.operators.columns import summarise, with_columns
+from flatdock.operators.columns import summarise, with_columns, with_evaluated
 from flatdock.operators.lookup import look_up
-from flatdock.operators.whole_files import by_delimiter, spread_records
+from flatdock.operators.whole_files import by_delimiter, short_and_long, spread_long_files
 from flatdock.sources.feeds import HEADER_JOB, MARKER_JOB, POSITION_JOB
 from flatdock.storage import checkpoint
 
@@ -62,9 +62,11 @@ def propose_settings(files: DataFrame, schemas: DataFrame) -> DataFrame:
 
 def _shapes(files: DataFrame) -> DataFrame:
     """Per file, shape and type tag: the number of records and the places of the first and last."""
-    delimiters = detect_delimiters(files).select("file_id", "delim").fillna({"delim": DELIMITER})
-    texts = files.select("file_id", "file_text").join(delimiters, "file_id")
-    records = spread_records(texts, by_delimiter(CANDIDATES, split_records, "file_text"))
+    short, long = short_and_long(files.select("file_id", "file_text"))
+    short = with_evaluated(short, "delim", delimiter_of("file_text"))
+    long = long.join(detect_delimiters(long).select("file_id", "delim"), "file_id")
+    split = by_delimiter(CANDIDATES, split_records, "file_text")
+    records = spread_long_files(*(part.fillna(DELIMITER, "delim") for part in (short, long)), split)
     tokens = by_delimiter(CANDIDATES, split_tokens, "record_text")
     shaped = with_columns(
         records,

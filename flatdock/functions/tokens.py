@@ -51,6 +51,16 @@ def split_records(text: Sql, delimiter: str = DELIMITER) -> Sql:
     return f"if(contains({text}, {QUOTE}), {records}, {split_lines(text)})"
 
 
+def open_quote_patterns(mark: str, many: str = "*+") -> tuple[str, str]:
+    """Patterns of the lines that end inside a quoted token: if they start outside one, and inside.
+
+    ``mark`` is the pattern of the delimiter, and ``many`` the engine's way to repeat a group.
+    """
+    runs = f'(?:"[^"]{many}"){many}'
+    opens = f'(?:{runs}(?:[^"{mark}][^{mark}]{many})?{mark}){many}{runs}"[^"]{many}'
+    return rf"\A{opens}\z", rf'\A[^"]{many}(?:"{opens})?\z'
+
+
 def split_tokens(record: Sql, delimiter: str = DELIMITER) -> Sql:
     """The token values of a record of any width, or null if it is malformed.
 

@@ -73,7 +73,11 @@ def is_loadable(tokens: Sql, schema: RecordSchema, keep: str = "right") -> Sql:
 
 
 def loadable(parsed: DataFrame, *carry: str) -> DataFrame:
-    """The typed fields of the good records, after the ``carry`` columns."""
+    """The typed fields of the good records, after ``carry`` columns that no field is named like."""
+    if carry:
+        fields = {name.lower() for name in parsed.schema["record"].dataType.names}
+        if clashes := sorted(fields.intersection(carry)):
+            raise ValueError(f"This load adds its own {', '.join(clashes)}; rename that field")
     return parsed.where(IS_GOOD).selectExpr(*carry, "record.*")
 
 

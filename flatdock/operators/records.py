@@ -1,10 +1,10 @@
 """Grouping the lines of files of any size into records whose quoted tokens span lines.
 
-Where the records of a block begin depends on all earlier blocks of its file, but only through
-one bit: is a quoted token open? So every block is first split both ways, *fresh* and
-*continued*, and summed up by how many records start in it and whether it leaves a token open.
-Resolving those summaries tells each block which case holds. Only the records that cross from
-one block into the next are shuffled a second time.
+Whether a line starts a record depends on all earlier lines of its file, but only through one bit:
+is a quoted token open? So a line is described, where it is read, as a *step* with two cases,
+*fresh* and *continued*: how many records start in it, and whether it leaves a token open. A block
+of steps is again such a step. Resolving the blocks, which involves no text, tells each line which
+case holds. A line that is a record by itself is then done. Only the others are gathered.
 """
 
 from __future__ import annotations
@@ -12,10 +12,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flatdock.functions.sql import Sql, bind
-from flatdock.functions.tokens import DELIMITER, LF, QUOTE, split_records
+from flatdock.functions.sql import Sql, bind, literal
+from flatdock.functions.tokens import (
+    CR_LF,
+    DELIMITER,
+    LF,
+    QUOTE,
+    delimiter_pattern,
+    open_quote_patterns,
+)
 from flatdock.operators.blocks import (
     BLOCK,
     EARLIER_IN_BLOCK,
@@ -24,13 +30,13 @@ from flatdock.operators.blocks import (
     in_blocks,
     join_blocks,
     level_bits,
-    needs_blocks,
 )
 from flatdock.operators.columns import summarise, with_columns, with_evaluated
 
 _RECORD = ("file_id", "record_no", "file_records")
-_WHOLE_RECORD = (*_RECORD, "record_text", "bigint(NULL) AS runaway")
 _FILE_TOTALS = ("file_records", "_file_open")
+# A piece of an unclosed record has the lines whose positions differ in this many low bits only.
+_PIECE_BITS = 16
 
 
 def assemble_records(
@@ -39,27 +45,42 @@ def assemble_records(
     """One row per record, with its lines joined by line feeds.
 
     Columns: ``file_id``, ``record_no`` (from 0), ``file_records``, ``record_text``, ``runaway``.
-    Lines may still hold carriage returns, which end a record outside quotes and are kept inside.
 
     A quote that never closes takes the rest of its file, which may be too much for one row and
-    can never be loaded. Unless ``join_unclosed`` is set, that record therefore stays in one
-    piece per block, all with the same ``record_no``. ``runaway`` is null for whole records and
-    for the first piece, and rises along the later pieces.
+    can never be loaded. Unless ``join_unclosed`` is set, a new piece of that record therefore begins
+    at every multiple of 65,536 in ``line_pos``. The pieces share their ``record_no``. ``runaway`` is
+    null for whole records and for the first piece, and rises along the later pieces.
     """
-    if not needs_blocks(lines):
-        return _assemble_short_files(lines, delimiter)
+    opens, stays_open = map(literal, open_quote_patterns(delimiter_pattern(delimiter)))
+    steps = as_steps(
+        lines,
+        f"contains(line, {QUOTE}) AND line RLIKE {opens} AS _open_if_fresh",
+        f"NOT contains(line, {QUOTE}) OR line RLIKE {stays_open} AS _open_if_continued",
+        "1L AS _starts_if_fresh",
+        "0L AS _starts_if_continued",
+    )
+    placed = with_columns(
+        resolve_quotes(steps, level_bits(lines)), record_no="_starts_before - int(_continued)"
+    )
+    single = placed.where("NOT _continued AND NOT _open").selectExpr(
+        *_RECORD, "line AS record_text", "bigint(NULL) AS runaway"
+    )
+    spanning = with_columns(placed.where("_continued OR _open"), line=f"concat(line, {LF})")
+    return single.unionByName(join_spanning_lines(spanning, join_unclosed))
 
-    bits = level_bits(lines)
-    blocks = summarise(in_blocks(as_steps(lines), bits), BLOCK, _text=_text_of_lines())
-    states = _resolve(_summarise_texts(blocks, delimiter, bits[1:]), bits[1:])
-    placed = join_blocks(blocks, states, ["_continued", "_open", "_starts_before", *_FILE_TOTALS])
 
-    parts = _split_blocks(placed, delimiter)
-    is_piece = f"_is_rest OR endswith(record_text, {LF})"
-    whole = parts.where(f"NOT ({is_piece})").selectExpr(*_WHOLE_RECORD)
-    # The first condition reaches the blocks, so those without any piece are not split again.
-    pieces = parts.where(f"(_continued OR _open) AND ({is_piece})")
-    return whole.unionByName(_join_pieces(pieces, join_unclosed))
+def join_spanning_lines(lines: DataFrame, join_unclosed: bool = False) -> DataFrame:
+    """The records of resolved lines, each of which has its ``record_no`` and its line end."""
+    is_unclosed = f"NOT {join_unclosed} AND _file_open AND record_no = file_records - 1"
+    pieces = with_columns(lines, _piece=f"if({is_unclosed}, shiftright(_pos, {_PIECE_BITS}), NULL)")
+    unended = f"left(_text, length(_text) - if(endswith(_text, {CR_LF}), 2, 1))"
+    records = summarise(
+        pieces,
+        [*_RECORD, "_piece"],
+        record_text=bind("_text", join_in_order("_pos", "line"), unended),
+        runaway="if(every(_continued), _piece, NULL)",
+    )
+    return records.drop("_piece")
 
 
 def explode_records(files: DataFrame, records: Sql) -> DataFrame:
@@ -80,81 +101,8 @@ def join_in_order(position: str, text: str, separator: Sql = "''") -> Sql:
     return f"array_join(sort_array(collect_list(struct({position}, {text}))).{text}, {separator})"
 
 
-def _text_of_lines() -> Sql:
-    return f"concat({join_in_order('line_pos', 'line', LF)}, {LF})"
-
-
-def _assemble_short_files(lines: DataFrame, delimiter: str) -> DataFrame:
-    """The records of files that are known to be short, each of which is split in one piece."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    files = summarise(lines.repartition(cores, "file_id"), ["file_id"], file_text=_text_of_lines())
-    records = explode_records(files, split_records("file_text", delimiter))
-    ended = with_columns(records, record_text=_without_line_end("record_text"))
-    return ended.selectExpr(*_WHOLE_RECORD)
-
-
-def _split_blocks(placed: DataFrame, delimiter: str) -> DataFrame:
-    """One row per record or piece. A continued block is read as if a quote stood before it."""
-    records = split_records(f"if(_continued, concat({QUOTE}, _text), _text)", delimiter)
-    return placed.selectExpr("*", f"posexplode({records}) AS (_index, record_text)").selectExpr(
-        "*",
-        "_starts_before + _index - int(_continued) AS record_no",
-        "_continued AND _index = 0 AS _is_rest",
-    )
-
-
-def _join_pieces(pieces: DataFrame, join_unclosed: bool) -> DataFrame:
-    """Put together the records that cross blocks, without the quotes that were put before them."""
-    is_unclosed = "_file_open AND record_no = file_records - 1"
-    pieces = with_columns(
-        pieces,
-        _piece="substr(record_text, 1 + int(_is_rest))",
-        runaway=f"if(_is_rest AND {is_unclosed} AND NOT {join_unclosed}, _block, NULL)",
-    )
-    text = bind("_joined", join_in_order("_block", "_piece"), _without_line_end("_joined"))
-    return summarise(pieces, [*_RECORD, "runaway"], record_text=text)
-
-
-def _without_line_end(record: Sql) -> Sql:
-    """A record that never closes has taken in its file's last line end, which is no part of it."""
-    return f"if(endswith({record}, {LF}), left({record}, length({record}) - 1), {record})"
-
-
-def _summarise_texts(blocks: DataFrame, delimiter: str, bits: Sequence[int]) -> DataFrame:
-    """Each block as a step. Only a record that is still open keeps the block's last line end.
-
-    The outcomes cross the next level's shuffle as one array. Catalyst cannot prune that, so all
-    branches of the plan share the shuffle, and no text is split twice for its summary.
-    """
-    outcome = f"array(size(_found), int(endswith(element_at(_found, -1), {LF})))"
-    fresh = bind("_found", split_records("_text", delimiter), outcome)
-    continued = bind("_found", split_records(f"concat({QUOTE}, _text)", delimiter), outcome)
-    return (
-        blocks.selectExpr("file_id", "_block AS _pos", f"concat({fresh}, {continued}) AS outcomes")
-        .repartition("file_id", *(F.shiftright("_pos", level) for level in bits[:1]))
-        .selectExpr(
-            "file_id",
-            "_pos",
-            "outcomes[0] AS _starts_if_fresh",
-            "outcomes[1] = 1 AS _open_if_fresh",
-            "outcomes[2] - 1 AS _starts_if_continued",
-            "outcomes[3] = 1 AS _open_if_continued",
-        )
-    )
-
-
-def _summarise_steps(steps: DataFrame) -> DataFrame:
-    """Each block of steps as one step of the next level."""
-    outcomes = {}
-    for case, block_continued in (("fresh", "false"), ("continued", "true")):
-        continued = _is_continued(block_continued)
-        outcomes[f"_open_if_{case}"] = f"max_by({_pick('_open', continued)}, _pos)"
-        outcomes[f"_starts_if_{case}"] = f"sum({_pick('_starts', continued)})"
-    return summarise(_trace(steps), BLOCK, **outcomes).withColumnRenamed("_block", "_pos")
-
-
-def _resolve(steps: DataFrame, bits: Sequence[int]) -> DataFrame:
-    """Settle which case holds for each step.
+def resolve_quotes(steps: DataFrame, bits: Sequence[int]) -> DataFrame:
+    """Settle which case holds for each step, through levels of blocks of so many ``bits``.
 
     Adds ``_continued``, ``_open`` and ``_starts_before``, and for the whole file ``file_records``
     and ``_file_open``.
@@ -164,7 +112,7 @@ def _resolve(steps: DataFrame, bits: Sequence[int]) -> DataFrame:
     starts, is_open = _pick("_starts", continued), _pick("_open", continued)
     starts_before = f"coalesce(sum({starts}) OVER {EARLIER_IN_BLOCK}, 0)"
     if bits:
-        blocks = _resolve(_summarise_steps(steps), bits[1:])
+        blocks = resolve_quotes(_summarise_steps(steps), bits[1:])
         carried = ["_continued AS _block_continued", "_starts_before AS _offset", *_FILE_TOTALS]
         steps = join_blocks(steps, blocks, carried)
         totals = {"_starts_before": f"_offset + {starts_before}"}
@@ -177,6 +125,16 @@ def _resolve(steps: DataFrame, bits: Sequence[int]) -> DataFrame:
     return with_columns(_trace(steps), _continued=continued, _open=is_open, **totals)
 
 
+def _summarise_steps(steps: DataFrame) -> DataFrame:
+    """Each block of steps as one step of the next level."""
+    outcomes = {}
+    for case, block_continued in (("fresh", "false"), ("continued", "true")):
+        continued = _is_continued(block_continued)
+        outcomes[f"_open_if_{case}"] = f"max_by({_pick('_open', continued)}, _pos)"
+        outcomes[f"_starts_if_{case}"] = f"sum({_pick('_starts', continued)})"
+    return summarise(_trace(steps), BLOCK, **outcomes).withColumnRenamed("_block", "_pos")
+
+
 def _trace(steps: DataFrame) -> DataFrame:
     """Follow the quote state through each block without knowing how the block begins.
 

@@ -48,12 +48,22 @@ def spread_records(files: DataFrame, records: Sql) -> DataFrame:
 
     A file is one row and so is split by one task, which should not also have to parse all of it.
     """
-    is_long = f"(octet_length(file_text) > {settings.SHORT_FILE_BYTES.get(files.sparkSession)})"
-    if fits_one_task(files) and files.where(is_long).isEmpty():
+    short, long = short_and_long(files)
+    if fits_one_task(files) and long.isEmpty():
         return explode_records(files, records)
-    short = explode_records(files.where(f"{is_long} IS NOT TRUE"), records)
-    long = explode_records(files.where(is_long), records)
-    return short.union(long.repartition("file_id", "record_no"))
+    return spread_long_files(short, long, records)
+
+
+def short_and_long(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files that may be left whole to one task, and the others."""
+    is_long = f"(octet_length(file_text) > {settings.SHORT_FILE_BYTES.get(files.sparkSession)})"
+    return files.where(f"{is_long} IS NOT TRUE"), files.where(is_long)
+
+
+def spread_long_files(short: DataFrame, long: DataFrame, records: Sql) -> DataFrame:
+    """The records of both kinds of files. Only those of the long ones are shuffled."""
+    shared = explode_records(long, records).repartition("file_id", "record_no")
+    return explode_records(short, records).union(shared)
 
 
 def by_delimiter(delimiters: Iterable[str], split: Callable[[Sql, str], Sql], text: Sql) -> Sql:

@@ -12,7 +12,8 @@ as read back. They share these options:
     Write one Avro file instead of one per task.
 ``quarantine``
     A folder for bad records, each with its file, place, raw text, ``reason`` and
-    ``failed_fields``. Without it a bad record fails the run.
+    ``failed_fields``. Without it a bad record fails the run. The rows are then written beside the
+    target first, and a target that they replace stays there under another name.
 
 An unusable schema or a failing record is found before the target is touched.
 """
@@ -21,7 +22,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import permutations
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +33,19 @@ from flatdock.operators.edges import drop_first_lines
 from flatdock.parallel import run_together
 from flatdock.plans.layouts import HeaderLayout, MarkerLayout, NamedHeaderLayout, PositionLayout
 from flatdock.schema import RecordSchema
-from flatdock.sinks.avro import read_avro, saved, write_avro
+from flatdock.sinks.avro import read_avro, saved, write_avro, write_checked
 from flatdock.sizes import fits_one_task
 from flatdock.sources.schemas import read_schema
 from flatdock.sources.tables import read_line_table
-from flatdock.sources.text import Paths, read_lines, read_verbatim_lines, split_paths
+from flatdock.sources.text import (
+    SPLIT_KEY,
+    Paths,
+    scan_splits,
+    split_paths,
+    with_line_numbers,
+    without_headers,
+)
+from flatdock.sources.text_records import read_records
 from flatdock.storage import Storage
 
 SOURCE_FORMATS = ("text", "lines")
@@ -72,8 +80,8 @@ def run_marker_job(
     """Load the lines that start with none of the ``markers``, without surplus leading columns."""
     layout = MarkerLayout(read_schema(spark, schema), delimiter, markers, keep)
     _check_apart(spark, source, target, quarantine)
-    parsed = layout.parse(_read_source(spark, source, source_format))
-    return _write(parsed, target, quarantine, mode, single_file)
+    lines = _read_source(spark, source, source_format)
+    return _write(layout.parse(lines), lines, target, quarantine, mode, single_file)
 
 
 def run_position_job(
@@ -98,12 +106,15 @@ def run_position_job(
     """
     layout = PositionLayout(read_schema(spark, schema), delimiter, head, tail, keep, multiline)
     _check_apart(spark, source, target, quarantine)
-    parsed = layout.parse(_read_source(spark, source, source_format, verbatim=multiline))
-    if not multiline:
-        return _write(parsed, target, quarantine, mode, single_file)
-    # Assembled records come out of a shuffle, which the two outputs should not both pay for.
-    with parsed_once(parsed, "record_text") as stored:
-        return _write(stored, target, quarantine, mode, single_file)
+    if multiline and source_format == "text":
+        rows = read_records(spark, source, delimiter)
+    else:
+        rows = _read_source(spark, source, source_format)
+    if multiline and source_format == "lines" and quarantine is not None:
+        # These records come out of a shuffle, which the two outputs should not both pay for.
+        with parsed_once(layout.parse(rows), "record_text") as stored:
+            return _write(stored, rows, target, quarantine, mode, single_file)
+    return _write(layout.parse(rows), rows, target, quarantine, mode, single_file)
 
 
 def run_header_job(
@@ -132,52 +143,73 @@ def run_header_job(
     _check_apart(spark, source, target, quarantine)
     lines = _read_source(spark, source, source_format)
     if by_name:
-        layout = NamedHeaderLayout(record_schema, delimiter)
+        parsed = NamedHeaderLayout(record_schema, delimiter).parse(lines)
     else:
-        layout = HeaderLayout(record_schema, delimiter, strict)
-        lines = lines.where("line_pos > 0") if source_format == "text" else drop_first_lines(lines)
-    parsed = layout.parse(lines)
+        body = without_headers(lines) if source_format == "text" else drop_first_lines(lines)
+        parsed = HeaderLayout(record_schema, delimiter, strict).parse(body)
     if quarantine is None and not strict:
         return saved(loadable(parsed), target, mode, single_file=single_file)
-    return _write(parsed, target, quarantine, mode, single_file)
+    return _write(parsed, lines, target, quarantine, mode, single_file)
+
+
+def require_no_bad_record(parsed: DataFrame) -> None:
+    if first_bad := rejected(parsed).first():
+        raise BadRecordError(first_bad)
 
 
 def _write(
-    parsed: DataFrame, target: str, quarantine: str | None, mode: str, single_file: bool
+    parsed: DataFrame,
+    lines: DataFrame,
+    target: str,
+    quarantine: str | None,
+    mode: str,
+    single_file: bool,
 ) -> DataFrame:
-    """Write the target and read it back. Bad records are quarantined, or else fail the run."""
-    good, bad = loadable(parsed), rejected(parsed)
-    load = partial(write_avro, path=target, mode=mode, single_file=single_file)
-    set_aside = partial(write_avro, path=quarantine, mode=mode)
+    """Write the target and read it back. Bad records are quarantined, or else fail the run.
+
+    They are counted while the target is written, so a clean input is read only once.
+    """
+    spark, seen = parsed.sparkSession, Observation()
+    good = loadable(parsed.observe(seen, F.expr(f"count_if({IS_BAD}) AS bad")))
+    bad = rejected(parsed)
+    if set(SPLIT_KEY) <= set(bad.columns):
+        bad = with_line_numbers(bad, lines)
+    load = partial(write_avro, good, target, mode, single_file=single_file)
+
+    def found_bad() -> DataFrame:
+        return bad if seen.get.get("bad") else bad.limit(0)
+
     if quarantine is None:
-        if first_bad := bad.first():
-            raise BadRecordError(first_bad)
-        load(good)
+        write_checked(
+            good, target, lambda: require_no_bad_record(found_bad()), mode, single_file=single_file
+        )
     elif single_file or fits_one_task(parsed):
         # The target's write leaves cores idle, which the quarantine's can use.
-        run_together(parsed.sparkSession, [partial(load, good), partial(set_aside, bad)])
+        run_together(spark, [load, partial(write_avro, bad, quarantine, mode)])
     else:
-        # Counting the bad records on the way spares a clean input its second pass.
-        seen = Observation()
-        load(loadable(parsed.observe(seen, F.expr(f"count_if({IS_BAD}) AS bad"))))
-        set_aside(bad if seen.get["bad"] else bad.limit(0))
-    return read_avro(parsed.sparkSession, target, good.schema)
+        load()
+        write_avro(found_bad(), quarantine, mode)
+    return read_avro(spark, target, good.schema)
 
 
-def _read_source(
-    spark: SparkSession, source: Paths, source_format: str, *, verbatim: bool = False
-) -> DataFrame:
+def _read_source(spark: SparkSession, source: Paths, source_format: str) -> DataFrame:
     if source_format not in SOURCE_FORMATS:
         raise ValueError(f"source_format is one of {SOURCE_FORMATS}: {source_format!r}")
     if source_format == "lines":
         return read_line_table(spark, *split_paths(source))
-    return read_verbatim_lines(spark, source) if verbatim else read_lines(spark, source)
+    return scan_splits(spark, source)
 
 
 def _check_apart(spark: SparkSession, source: Paths, *outputs: str | None) -> None:
     """Refuse output folders whose replacement would take the input or each other with them."""
-    folders = [output for output in outputs if output is not None]
-    pairs = [(folder, path) for folder in folders for path in split_paths(source)]
-    for folder, path in (*pairs, *permutations(folders, 2)):
-        if Storage(spark, folder).contains(path):
-            raise ValueError(f"The output folder {folder} must not contain {path}")
+    folders = [Storage(spark, output) for output in outputs if output is not None]
+    for folder in folders:
+        depth = folder.qualified().count("/") + 1
+        paths = [other.root for other in folders if other is not folder]
+        for path in split_paths(source):
+            # A glob reaches into the folder if its first so many parts match the folder itself.
+            start = "/".join(Storage(spark, path).qualified().split("/")[:depth])
+            is_whole = start.count("{") == start.count("}")
+            paths += [path, *Storage(spark, start if is_whole else path).matches()]
+        for path in filter(folder.contains, paths):
+            raise ValueError(f"The output folder {folder.root} must not contain {path}")

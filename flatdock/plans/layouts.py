@@ -67,7 +67,7 @@ class PositionLayout(Layout):
     """All but the first ``head`` and last ``tail`` records of a file are data.
 
     A file with no more records than that keeps them all. Quoted tokens may span lines; where
-    they are known not to, ``multiline=False`` saves shuffling the text.
+    they are known not to, ``multiline=False`` makes every line a record.
     """
 
     head: int = 0
@@ -79,18 +79,16 @@ class PositionLayout(Layout):
         check_counts(self.head, self.tail)
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        if self.multiline:
-            # The later pieces of a record that never closes are malformed, however they look.
-            text = "if(runaway IS NULL, record_text, NULL)"
-            data = with_columns(self._data_records(lines), _text=text)
-            records = with_tokens(data, self.delimiter, "_text").drop("_text", "file_records")
-        else:
+        """``lines`` may also be finished records, as text files can be read as those directly."""
+        if not self.multiline:
             records = with_tokens(trim_lines(lines, self.head, self.tail), self.delimiter)
-        return conform(records, self.schema, self.keep)
-
-    def _data_records(self, lines: DataFrame) -> DataFrame:
-        records = assemble_records(lines, self.delimiter)
-        return records.where(survives_trim("record_no", "file_records", self.head, self.tail))
+            return conform(records, self.schema, self.keep)
+        records = lines if "record_no" in lines.columns else assemble_records(lines, self.delimiter)
+        data = records.where(survives_trim("record_no", "file_records", self.head, self.tail))
+        # The later pieces of a record that never closes are malformed, however they look.
+        data = with_columns(data, _text="if(runaway IS NULL, record_text, NULL)")
+        split = with_tokens(data, self.delimiter, "_text").drop("_text", "file_records")
+        return conform(split, self.schema, self.keep)
 
 
 @dataclass(frozen=True)

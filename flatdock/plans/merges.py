@@ -12,6 +12,7 @@ from flatdock.operators.conform import loadable
 from flatdock.operators.lookup import Lookup, look_up
 from flatdock.plans.layouts import MarkerLayout
 from flatdock.sinks.versioned import DATA_FILE, Batch, VersionedTable
+from flatdock.sizes import input_file_count
 from flatdock.storage import staged
 
 # Of two lines, the one in the later file, and then at the later place, arrived last.
@@ -33,6 +34,10 @@ def upsert(
     The ``sums`` columns add up over all rows of a key. The other columns are those of the row
     that is greatest in ``order``, and ``derived`` names SQL expressions over the result. Without
     sums, repeating a call changes nothing; with them, a ``batch`` ensures that.
+
+    Changed rows are written in order of their keys, so that neighbouring keys share a file and a
+    later call touches few files. While the call's keys can be broadcast, the other rows of those
+    files are copied without a shuffle.
     """
     latest = [name for name in rows.columns if name not in (*keys, *sums)]
     aggregates = {name: f"sum({identifier(name)})" for name in sums}
@@ -40,10 +45,18 @@ def upsert(
         values, rank = identifiers(latest), identifiers(order)
         aggregates["_latest"] = f"max_by(struct({values}), struct({rank}))"
     columns = [("_latest." if name in latest else "") + identifier(name) for name in rows.columns]
-    columns += [f"{sql} AS {identifier(name)}" for name, sql in (derived or {}).items()]
+    key_hash = f"xxhash64({identifiers(keys)}) AS _key_hash"
+    offered_keys = rows.selectExpr(key_hash).distinct()
 
     def change(stored: DataFrame) -> DataFrame:
-        return summarise(stored.unionByName(rows), keys, **aggregates).selectExpr(*columns)
+        # A hash also covers null keys. One that collides only takes a row through the aggregate.
+        hashed = stored.selectExpr("*", key_hash)
+        matched, others = stored, stored.limit(0)
+        if input_file_count(stored) and (offered := Lookup(offered_keys, ["_key_hash"])).is_small:
+            matched = offered.join(hashed, "left_semi").drop("_key_hash")
+            others = offered.join(hashed, "left_anti").drop("_key_hash")
+        merged = summarise(matched.union(rows), keys, **aggregates).selectExpr(*columns)
+        return with_columns(merged.orderBy(*keys).union(others), **(derived or {}))
 
     table.rewrite(rows.select(*keys), change, rows.schema, batch)
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from flatdock.functions.markers import DATA, has_marker, has_type
 from flatdock.functions.tokens import DELIMITER, split_tokens
 from flatdock.operators.columns import with_columns
-from flatdock.operators.conform import IS_BAD, conform, is_loadable, loadable, with_tokens
+from flatdock.operators.conform import IS_BAD, IS_GOOD, conform, is_loadable, with_tokens
 from flatdock.operators.running import number_lines
 from flatdock.plans.layouts import MarkerLayout
 from flatdock.schema import RecordSchema
-from flatdock.sinks.avro import append_once, data_files, read_avro, swap_in
+from flatdock.sinks.avro import append_once, data_files, finish_swap, read_avro, swap_in
 from flatdock.storage import checkpoint
 
 
@@ -45,16 +45,17 @@ def replay_quarantine(
     the quarantine, and are returned with their ``file_id`` and ``line_pos``. A replay that stops
     half way can be run again, and adds no row twice.
     """
+    finish_swap(spark, quarantine)
     held = read_avro(spark, quarantine)
     lines = held.selectExpr("file_id", "line_pos", "line", "struct(*) AS entry")
     after_type = f"if({has_type('tokens', DATA)}, slice(tokens, 2, array_size(tokens)), NULL)"
     shifted = with_columns(with_tokens(lines, delimiter), tokens=after_type)
     retried = conform(shifted, schema, keep="left")
 
-    recovered = checkpoint(loadable(retried, "file_id", "line_pos"))
+    recovered = checkpoint(retried.where(IS_GOOD).select("file_id", "line_pos", "record"))
     if not recovered.isEmpty():
         # The same files hold the same lines, so their names identify this replay.
         state = hashlib.sha256("/".join(data_files(spark, quarantine)).encode()).hexdigest()
-        append_once(recovered.drop("file_id", "line_pos"), target, f"replay-{state}")
+        append_once(recovered.select("record.*"), target, f"replay-{state}")
         swap_in(retried.where(IS_BAD).select("entry.*"), quarantine)
-    return recovered
+    return recovered.select("file_id", "line_pos", "record.*")

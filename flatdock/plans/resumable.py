@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatdock.operators.conform import loadable, rejected
 from flatdock.operators.lookup import look_up
+from flatdock.plans.jobs import require_no_bad_record
 from flatdock.plans.layouts import Layout
 from flatdock.sinks.avro import append_once, finish_append
 from flatdock.storage import Storage
@@ -20,6 +21,9 @@ class ResumableLoad:
     The ``ledger`` has a folder per run. A run first stores the ids of the files it takes and is
     marked ``_PLANNED``, then appends their rows, and at last is marked ``_FINISHED``. After a
     stop, the open run is completed with the same files and load id before a new one begins.
+
+    Bad records go to the ``quarantine``. Without one they fail the run, which stays open until its
+    files are offered in a mended form.
     """
 
     def __init__(
@@ -49,12 +53,20 @@ class ResumableLoad:
 
     def write_rows(self, lines: DataFrame) -> None:
         """The first half of a run: take on the new files unless a run is open, and append."""
-        run = self._open_run() or self._plan(lines)
+        resumed = self._open_run()
+        run = resumed or self._plan(lines)
         load_id = self._ledger.read_text(f"{run}/_PLANNED")
         if finish_append(self.spark, self.target, load_id):
             return
-        parsed = self.layout.parse(look_up(lines, self._files_of([run], lines), "left_semi"))
-        if self.quarantine is not None:
+        planned = self._files_of([run], lines)
+        if resumed:
+            offered = lines.select("file_id").distinct()
+            if absent := planned.join(offered, "file_id", "left_anti").first():
+                raise ValueError(f"The stopped {run} needs file {absent.file_id} to be offered again")
+        parsed = self.layout.parse(look_up(lines, planned, "left_semi", spread=_block_of(lines)))
+        if self.quarantine is None:
+            require_no_bad_record(parsed)
+        else:
             append_once(rejected(parsed), self.quarantine, load_id)
         append_once(loadable(parsed, *self.carry), self.target, load_id)
 
@@ -85,3 +97,8 @@ class ResumableLoad:
     def _files_of(self, runs: Sequence[str], lines: DataFrame) -> DataFrame:
         reader = self.spark.read.schema(lines.select("file_id").schema)
         return reader.parquet(*map(self._ledger.path, runs))
+
+
+def _block_of(rows: DataFrame) -> str | None:
+    """What spreads a hot file if the rows are records; lines have their own default."""
+    return "shiftright(record_no, 16)" if "record_no" in rows.columns else None

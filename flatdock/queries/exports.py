@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flatdock.operators.conform import loadable
-from flatdock.operators.records import assemble_records
 from flatdock.plans.exports import export_by_day, export_table
 from flatdock.plans.layouts import MarkerLayout, PositionLayout
 from flatdock.queries.landing import HEAD, TAIL, archived_posts
 from flatdock.sources.tables import read_table
-from flatdock.sources.text import read_lines, read_verbatim_lines
+from flatdock.sources.text import read_lines
+from flatdock.sources.text_records import read_records
 from flatdock.storage import work_folder
 
 
@@ -18,7 +18,7 @@ def export_marked_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as one framed file per day. Returns the records found in the files."""
     folder = work_folder(spark, "export")
     export_by_day(archived_posts(spark, data_dir), folder, "timestamp")
-    records = assemble_records(read_verbatim_lines(spark, [folder]))
+    records = read_records(spark, [folder])
     file_name = "substring_index(file_id, '/', -1) AS file_name"
     return records.selectExpr(file_name, "record_no", "record_text")
 
@@ -35,5 +35,5 @@ def roundtrip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "documents")
     documents = read_table(spark, data_dir, "documents")
     schema = export_table(documents, folder, title="documents", multiline=True)
-    lines = read_verbatim_lines(spark, [folder])
-    return loadable(PositionLayout(schema, head=HEAD, tail=TAIL).parse(lines))
+    records = read_records(spark, [folder])
+    return loadable(PositionLayout(schema, head=HEAD, tail=TAIL).parse(records))

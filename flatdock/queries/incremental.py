@@ -33,8 +33,9 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_table(spark, data_dir, "framed_lines")
     folder = work_folder(spark, "resume")
-    target, ledger = f"{folder}/target", f"{folder}/ledger"
-    load = ResumableLoad(spark, FRAMED_POSTS, target, ledger, carry=["file_id", "record_no"])
+    target, ledger, quarantine = (f"{folder}/{name}" for name in ("target", "ledger", "quarantine"))
+    place = ["file_id", "record_no"]
+    load = ResumableLoad(spark, FRAMED_POSTS, target, ledger, carry=place, quarantine=quarantine)
     load.write_rows(lines.where(file_shares(RUNS)[0]))
     load.run(lines)
     return read_avro(spark, target)

@@ -1,8 +1,10 @@
-"""The streaming jobs, backfilled from the stored tables. Each returns its final state."""
+"""The streaming jobs, backfilled from the stored tables. Each returns its final state.
 
-from __future__ import annotations
+A job keeps its target and its progress in one ``folder``, by default a new one. Calling it again
+with the same folder resumes it, and adds nothing once all input is done.
+"""
 
-from contextlib import AbstractContextManager
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,68 +20,68 @@ from flatdock.streaming.loads import stream_feeds, stream_load, stream_new_rows,
 from flatdock.streaming.monitors import monitor_rejects, track_completion
 from flatdock.streaming.runner import Progress, replay_table
 
-BATCHES = 3
+Folder = str | None
 
 
-def stream_ingest_marked(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_marked(spark: SparkSession, data_dir: str, *, folder: Folder = None) -> DataFrame:
     """The marker job on a stream of lines, appending each post to the target exactly once."""
-    target, progress = _places(spark)
-    with _stream(spark, data_dir, "marked_lines") as lines:
-        stream_load(lines, MARKED_POSTS, target, f"{target}-rejects", progress).awaitTermination()
+    lines, target, progress = _backfill(spark, data_dir, "marked_lines", folder)
+    stream_load(lines, MARKED_POSTS, target, f"{target}-rejects", progress).awaitTermination()
     return read_avro(spark, target)
 
 
-def stream_ingest_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_inbox(spark: SparkSession, data_dir: str, *, folder: Folder = None) -> DataFrame:
     """Load each arriving inbox file with its feed's job. Returns the totals per feed."""
-    root, progress = _places(spark)
+    files, root, progress = _backfill(spark, data_dir, "inbox_files", folder)
     folders = FeedFolders(root)
-    with _stream(spark, data_dir, "inbox_files") as files:
-        stream_feeds(files, feed_catalog(spark, data_dir), folders, progress).awaitTermination()
+    stream_feeds(files, feed_catalog(spark, data_dir), folders, progress).awaitTermination()
     return feed_totals(read_avro(spark, folders.report))
 
 
-def stream_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_posts(spark: SparkSession, data_dir: str, *, folder: Folder = None) -> DataFrame:
     """Append the posts that neither the archive nor an earlier delivery holds."""
-    target, progress = _places(spark)
-    archive = archived_posts(spark, data_dir)
-    with _stream(spark, data_dir, "marked_lines") as lines:
-        posts = loadable(MARKED_POSTS.parse(lines))
-        stream_new_rows(posts, archive, target, progress).awaitTermination()
+    lines, target, progress = _backfill(spark, data_dir, "marked_lines", folder)
+    posts, archive = loadable(MARKED_POSTS.parse(lines)), archived_posts(spark, data_dir)
+    stream_new_rows(posts, archive, "timestamp", target, progress).awaitTermination()
     return read_avro(spark, target)
 
 
-def stream_upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_accounts(
+    spark: SparkSession, data_dir: str, *, folder: Folder = None
+) -> DataFrame:
     """Keep the newest version of each account, and its number of versions, from raw lines."""
-    target, progress = _places(spark)
+    lines, target, progress = _backfill(spark, data_dir, "account_lines", folder)
     table, order = VersionedTable(spark, target), ["updated", *ARRIVAL]
-    with _stream(spark, data_dir, "account_lines") as lines:
-        versions = loadable(ACCOUNT_LINES.parse(lines), *ARRIVAL)
-        stream_upsert(versions, table, ["account_id"], order, progress).awaitTermination()
+    versions = loadable(ACCOUNT_LINES.parse(lines), *ARRIVAL)
+    stream_upsert(versions, table, ["account_id"], order, progress).awaitTermination()
     return table.read().drop(*ARRIVAL)
 
 
-def stream_file_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_completion(
+    spark: SparkSession, data_dir: str, *, folder: Folder = None
+) -> DataFrame:
     """Track which marked files have received as many data lines as their trailers declare."""
-    target, progress = _places(spark)
+    lines, target, progress = _backfill(spark, data_dir, "marked_lines", folder)
     table = VersionedTable(spark, target)
-    with _stream(spark, data_dir, "marked_lines") as lines:
-        track_completion(lines, table, progress).awaitTermination()
+    track_completion(lines, table, progress).awaitTermination()
     return table.read()
 
 
-def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reject_monitor(
+    spark: SparkSession, data_dir: str, *, folder: Folder = None
+) -> DataFrame:
     """Count good and rejected account lines by sender and arrival hour as they stream in."""
-    target, progress = _places(spark)
+    lines, target, progress = _backfill(spark, data_dir, "account_lines", folder)
     table, deliveries = VersionedTable(spark, target), read_table(spark, data_dir, "deliveries")
-    with _stream(spark, data_dir, "account_lines") as lines:
-        monitor_rejects(ACCOUNT_LINES.parse(lines), deliveries, table, progress).awaitTermination()
+    monitor_rejects(ACCOUNT_LINES.parse(lines), deliveries, table, progress).awaitTermination()
     return table.read()
 
 
-def _places(spark: SparkSession) -> tuple[str, Progress]:
-    folder = work_folder(spark, "stream")
-    return f"{folder}/target", Progress(f"{folder}/progress")
-
-
-def _stream(spark: SparkSession, data_dir: str, table: str) -> AbstractContextManager[DataFrame]:
-    return replay_table(spark, table_path(data_dir, table), TABLE_COLUMNS[table], BATCHES)
+def _backfill(
+    spark: SparkSession, data_dir: str, table: str, folder: Folder
+) -> tuple[DataFrame, str, Progress]:
+    """The table as a stream, the place of the job's target, and its progress."""
+    folder = folder or work_folder(spark, "stream")
+    progress = Progress(f"{folder}/progress")
+    stream = replay_table(spark, table_path(data_dir, table), TABLE_COLUMNS[table], progress)
+    return stream, f"{folder}/target", progress

@@ -20,15 +20,16 @@ class Setting:
 
 # The most that one task may be handed whole: a broadcast table, or all rows of a tiny input.
 BROADCAST_BYTES = Setting("spark.flatdock.broadcastBytes", 32 << 20)
-# A block holds the lines whose positions differ in this many low bits only: at most 4,096. A task
-# gathers up to 128 blocks in memory that it cannot spill.
-BLOCK_BITS = Setting("spark.flatdock.blockBits", 12)
+# A block holds the lines whose positions differ in this many low bits only: at most 65,536.
+BLOCK_BITS = Setting("spark.flatdock.blockBits", 16)
 # A file that measures at most this may be left whole to one task.
 SHORT_FILE_BYTES = Setting("spark.flatdock.shortFileBytes", 4 << 20)
 # An input of up to this size needs one level of block summaries, and is cheap to repartition.
 SMALL_INPUT_BYTES = Setting("spark.flatdock.smallInputBytes", 1 << 30)
 # A stored table of up to this many files is rewritten whole instead of being searched first.
 SMALL_TABLE_FILES = Setting("spark.flatdock.smallTableFiles", 32)
+# The most that one micro-batch takes of a stored table that is replayed as a stream.
+BATCH_BYTES = Setting("spark.flatdock.batchBytes", 64 << 30)
 
 
 @contextmanager

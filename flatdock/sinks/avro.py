@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from flatdock.schema import RecordSchema
+from flatdock.settings import overridden
 from flatdock.sizes import fits_one_task
 from flatdock.storage import Storage
 
@@ -18,6 +20,7 @@ WRITE_MODES = ("overwrite", "append")
 
 # The hidden folder of a target in which appends are prepared and remembered.
 _LOADS = "_loads"
+_INHERITS_LOADS = "_INHERITS_LOADS"
 _BY_POSITION = {"positionalFieldMatching": "true"}
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -39,14 +42,16 @@ def write_avro(
     partition_by: Sequence[str] = (),
     **options: str,
 ) -> None:
-    """Replace a folder by ``rows``, or add them to it as new files.
+    """Replace a folder by ``rows``, or add them as new files to one with the same columns.
 
     With ``single_file`` the rows meet in one task only after all other work is done. With
     ``partition_by`` they are rebalanced, so that a small partition gets one file and a hot one
     is shared among tasks. A tiny input, whose cost lies in creating files, uses all cores.
     """
-    if mode not in WRITE_MODES:
-        raise ValueError(f"mode is one of {WRITE_MODES}: {mode!r}")
+    _require_mode(mode)
+    if mode == "append":
+        finish_swap(rows.sparkSession, path)
+        _require_same_columns(rows.drop(*partition_by), path, depth=len(partition_by))
     if single_file:
         rows = rows.repartition(1)
     elif partition_by and fits_one_task(rows):
@@ -72,6 +77,35 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     write_avro(rows, path, partition_by=partition_by, partitionOverwriteMode="dynamic")
 
 
+def write_checked(
+    rows: DataFrame,
+    path: str,
+    check: Callable[[], None],
+    mode: str = "overwrite",
+    *,
+    single_file: bool = False,
+) -> None:
+    """Write ``rows`` out of sight, and change the folder only if ``check`` then raises nothing.
+
+    A folder that is overwritten is kept beside the new one, as by :func:`swap_in`.
+    """
+    _require_mode(mode)
+    spark = rows.sparkSession
+    finish_swap(spark, path)
+    if mode == "append":
+        _require_same_columns(rows, path)
+    parent, name = Storage(spark, path).parent()
+    with parent.scratch(f"{name}.draft-") as draft:
+        write_avro(rows, parent.path(draft), single_file=single_file)
+        check()
+        if not parent.exists(name):
+            parent.rename(draft, name)
+        elif mode == "append":
+            parent.rename_all((f"{draft}/{file}", f"{name}/{file}") for file in parent.names(draft))
+        else:
+            _swap(parent, name, draft)
+
+
 def append_once(rows: DataFrame, path: str, load_id: str) -> None:
     """Add ``rows`` to a folder unless a load with this id has done so already.
 
@@ -80,17 +114,18 @@ def append_once(rows: DataFrame, path: str, load_id: str) -> None:
     """
     spark = rows.sparkSession
     if not finish_append(spark, path, load_id):
+        _require_same_columns(rows, path)
         write_avro(rows, f"{path}/{_LOADS}/{load_id}", **_MARK_SUCCESS)
         finish_append(spark, path, load_id)
 
 
 def finish_append(spark: SparkSession, path: str, load_id: str) -> bool:
     """Move in whatever is left of a completely written load, and tell whether there is one."""
+    finish_swap(spark, path)
     target, staging = Storage(spark, path), f"{_LOADS}/{load_id}"
     if not target.exists(f"{staging}/_SUCCESS"):
         return False
-    for name in target.names(staging):
-        target.rename(f"{staging}/{name}", name)
+    target.rename_all((f"{staging}/{name}", name) for name in target.names(staging))
     return True
 
 
@@ -98,17 +133,26 @@ def swap_in(rows: DataFrame, path: str, *, single_file: bool = False) -> str:
     """Replace a folder by rows that may be read from that very folder.
 
     The new content is written next to it and takes its place only when complete. The earlier
-    content is kept beside it, at the returned path.
+    content is kept beside it, at the returned path. The folder still remembers its loads.
     """
     parent, name = Storage(rows.sparkSession, path).parent()
-    token = uuid.uuid4().hex
-    incoming, retired = f"{name}.incoming-{token}", f"{name}.retired-{token}"
-    write_avro(rows, parent.path(incoming), single_file=single_file)
-    parent.rename(name, retired)
-    if parent.exists(f"{retired}/{_LOADS}"):
-        parent.rename(f"{retired}/{_LOADS}", f"{incoming}/{_LOADS}")
-    parent.rename(incoming, name)
-    return parent.path(retired)
+    with parent.scratch(f"{name}.draft-") as draft:
+        write_avro(rows, parent.path(draft), single_file=single_file)
+        parent.write_text("", f"{draft}/{_INHERITS_LOADS}")
+        return parent.path(_swap(parent, name, draft))
+
+
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Complete a replacement that stopped after the earlier folder had been moved aside."""
+    parent, name = Storage(spark, path).parent()
+    if parent.exists(name) or not parent.exists(f"_{name}.swap"):
+        return
+    token = parent.read_text(f"_{name}.swap")
+    incoming, loads = f"{name}.incoming-{token}", f"{name}.retired-{token}/{_LOADS}"
+    if parent.exists(f"{incoming}/{_INHERITS_LOADS}") and parent.exists(loads):
+        parent.rename(loads, f"{incoming}/{_LOADS}")
+    if parent.exists(incoming):
+        parent.rename(incoming, name)
 
 
 def compact(spark: SparkSession, path: str, *, single_file: bool = False) -> str:
@@ -116,6 +160,7 @@ def compact(spark: SparkSession, path: str, *, single_file: bool = False) -> str
 
     The new files have about Spark's advisory partition size, unless a ``single_file`` is wanted.
     """
+    finish_swap(spark, path)
     rows = read_avro(spark, path)
     return swap_in(rows if single_file else rows.hint("rebalance"), path, single_file=single_file)
 
@@ -125,6 +170,36 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return [name for name in Storage(spark, path).names() if name.endswith(".avro")]
 
 
+def _swap(parent: Storage, name: str, draft: str) -> str:
+    """Put a complete draft in a folder's place, and return the folder's new name."""
+    token = uuid.uuid4().hex
+    parent.rename(draft, f"{name}.incoming-{token}")
+    parent.write_text(token, f"_{name}.swap")
+    parent.rename(name, f"{name}.retired-{token}")
+    finish_swap(parent.spark, parent.path(name))
+    return f"{name}.retired-{token}"
+
+
+def _require_mode(mode: str) -> None:
+    if mode not in WRITE_MODES:
+        raise ValueError(f"mode is one of {WRITE_MODES}: {mode!r}")
+
+
+def _require_same_columns(rows: DataFrame, path: str, depth: int = 0) -> None:
+    """Readers take a folder's schema from one file, and would read other files as nulls."""
+    spark, folder = rows.sparkSession, Storage(rows.sparkSession, path)
+    if depth:
+        for partition in folder.names()[:1]:
+            _require_same_columns(rows, folder.path(partition), depth - 1)
+    elif file := folder.any_file(".avro"):
+        by_case = {"spark.sql.caseSensitive": "true"} if _names_clash(rows.columns) else {}
+        with overridden(spark, by_case):
+            stored = read_avro(spark, folder.path(file)).dtypes
+        offered = [(name, re.sub(r"\b(tiny|small)int\b", "int", kind)) for name, kind in rows.dtypes]
+        if sorted(stored) != sorted(offered):
+            raise ValueError(f"{path} has the columns {stored}; cannot append {offered}")
+
+
 def _names_clash(names: Sequence[str]) -> bool:
     """Avro tells names apart by case and Spark does not, so such columns must go by position."""
     return len({name.lower() for name in names}) < len(names)

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from flatdock.functions.sql import Sql
-from flatdock.functions.tokens import LF
-from flatdock.operators.columns import summarise, with_columns
-from flatdock.operators.records import join_in_order
+from flatdock.operators.columns import with_columns
 from flatdock.sizes import fits_one_task, is_small_input
 from flatdock.storage import Storage
+from flatdock.tasks import Batches, map_batches
 
 _RECORDS_PER_CHUNK = 1 << 10
 
@@ -26,7 +27,7 @@ def write_framed_files(records: DataFrame, path: str, headers: Sequence[str], tr
     the frame; in return, nothing is shuffled or sorted.
     """
 
-    def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def frame(batches: Batches) -> Batches:
         count, schema = 0, None
         for batch in batches:
             if schema is None:
@@ -67,16 +68,28 @@ def write_named_files(records: DataFrame, path: str, text: Sql, order: Sequence[
             .mode("overwrite")
             .text(target.root)
         )
-        for folder, part in target.nested_names(staging):
-            target.rename(f"{staging}/{folder}/{part}", unquote(folder.removeprefix("file_name=")))
+        target.rename_all(
+            (f"{staging}/{folder}/{part}", unquote(folder.removeprefix("file_name=")))
+            for folder, part in target.nested_names(staging)
+        )
 
 
 def _sorted_chunks(records: DataFrame, text: Sql, order: Sequence[str]) -> DataFrame:
-    """The ``text`` of runs of neighbouring records, with a rising ``chunk`` number."""
+    """The ``text`` of runs of neighbouring records, with a rising ``chunk`` number.
+
+    Runs are joined inside the sorted partitions. An aggregate would shuffle them once more.
+    """
+
+    def join_runs(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            ends = pc.run_end_encode(batch["file_name"]).run_ends.to_numpy()
+            bounds = np.union1d(ends, np.arange(0, len(batch), _RECORDS_PER_CHUNK)).astype(np.int32)
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"]), "\n")
+            yield batch.drop_columns("text").take(bounds[:-1]).append_column("text", texts)
+
     # The last key shares even a huge run of identical records among many tasks.
     spread = with_columns(records, _origin="spark_partition_id()")
     placed = spread.orderBy("file_name", *order, "_origin").selectExpr(
-        "file_name", f"{text} AS text", "monotonically_increasing_id() AS place"
+        "file_name", "monotonically_increasing_id() AS chunk", f"coalesce({text}, '') AS text"
     )
-    chunked = with_columns(placed, chunk=f"place DIV {_RECORDS_PER_CHUNK}")
-    return summarise(chunked, ["file_name", "chunk"], text=join_in_order("place", "text", LF))
+    return map_batches(placed, join_runs, "file_name string, chunk bigint, text string")

@@ -15,10 +15,10 @@ from dataclasses import asdict, dataclass, field
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from flatdock import settings
-from flatdock.functions.sql import identifiers
+from flatdock.functions.sql import identifier, identifiers
 from flatdock.operators.lookup import look_up
 from flatdock.storage import Storage
 
@@ -97,12 +97,19 @@ class VersionedTable:
         return [self._storage.path(name) for name in sorted(stored - set(self.manifest().files))]
 
     def _files_holding(self, keys: DataFrame, files: list[str], schema: StructType) -> list[str]:
-        """Search by hash: it is narrow, covers null keys, and a collision only rewrites more."""
+        """Search by hash: it is narrow, covers null keys, and a collision only rewrites more.
+
+        The range of an integer key lets Parquet skip the files that lie outside it.
+        """
         if len(files) <= settings.SMALL_TABLE_FILES.get(self.spark):
             return files
         key_hash = f"xxhash64({identifiers(keys.columns)}) AS key_hash"
         wanted = keys.selectExpr(key_hash).distinct()
-        stored = self._scan(files, schema).selectExpr(key_hash, f"{DATA_FILE} AS name")
+        stored, first = self._scan(files, schema), identifier(keys.columns[0])
+        if isinstance(keys.schema[0].dataType, IntegralType):
+            low, high = keys.selectExpr(f"min({first})", f"max({first})").first()
+            stored = stored.where(stored[first].between(low, high) | stored[first].isNull())
+        stored = stored.selectExpr(key_hash, f"{DATA_FILE} AS name")
         hits = look_up(stored, wanted, "left_semi", keys=["key_hash"], spread="name")
         names = {row.name for row in hits.select("name").distinct().collect()}
         return [path for path in files if basename(path) in names]

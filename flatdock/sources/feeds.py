@@ -12,9 +12,6 @@ from flatdock.schema import RecordSchema, SchemaError
 MARKER_JOB, POSITION_JOB, HEADER_JOB = "marker", "position", "header"
 JOBS = (MARKER_JOB, POSITION_JOB, HEADER_JOB)
 
-# Settings shape the plan and so are held in memory. More than this is data, not configuration.
-MAX_FEEDS = 100_000
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -42,9 +39,7 @@ class FeedCatalog:
 
 def read_feeds(feed_settings: DataFrame, record_schemas: DataFrame) -> FeedCatalog:
     """Check every feed with its schema. A broken feed never affects another."""
-    rows = feed_settings.join(record_schemas, "schema_id", "left").take(MAX_FEEDS + 1)
-    if len(rows) > MAX_FEEDS:
-        raise ValueError(f"Run at most {MAX_FEEDS} feeds at a time")
+    rows = feed_settings.join(record_schemas, "schema_id", "left").collect()
     runnable, problems = [], {}
     for row in sorted(rows, key=lambda row: row.feed_id):
         try:

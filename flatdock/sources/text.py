@@ -3,29 +3,37 @@
 Files are read split by split, so a large file is shared among many tasks. ``file_id`` is the
 file's path. As everywhere in Spark, compressed files are unpacked, names that start with ``_``
 or ``.`` are skipped, and a byte order mark at the very start of a file is dropped.
+
+Every scan of a source must cut its files at the same bytes. By default Spark lets the size of a
+split follow the number of live cores, so reading sets ``spark.sql.files.minPartitionNum`` in the
+session to its value of the moment, unless it is set already. It stays set, since scans are lazy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 from os import PathLike
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatdock import settings
-from flatdock.operators.columns import summarise
+from flatdock.operators.columns import summarise, with_columns
 from flatdock.sizes import input_file_count
+from flatdock.tasks import Batches, map_batches
 
 Paths = str | PathLike | Sequence[str | PathLike]
 
+# A split is known by its task and a hash, so that a million of them can still be broadcast.
+SPLIT_KEY = ["_task", "_split_hash"]
+SOURCE_CHANGED = "raise_error('A source file, or its splitting, changed while it was being read')"
+
 # monotonically_increasing_id() keeps the row number within a task in its low 33 bits.
 _ROW_BITS = 33
-# A split is known by its task and a hash, so that a million of them can still be broadcast.
-_SPLIT_KEY = ["_task", "_split_hash"]
 _BYTES_PER_SPLIT = 32
-# Lines without gaps would fill every block to its limit. This many need far less memory.
-_LINES_PER_BLOCK = 512
 
 
 def split_paths(source: Paths) -> list[str]:
@@ -50,59 +58,86 @@ def read_lines(spark: SparkSession, source: Paths) -> DataFrame:
     Numbers come from counting the lines of each split. Catalyst drops that extra pass from any
     plan that does not use ``line_pos``.
     """
-    rows = _read_splits(spark, source).selectExpr(
-        "*", f"shiftright(_row, {_ROW_BITS}) AS _task", "xxhash64(file_id, _split) AS _split_hash"
-    )
-    splits = summarise(rows, ["file_id", "_split", *_SPLIT_KEY], lines="count(*)", last="max(_row)")
-    lines_so_far = "sum(lines) OVER (PARTITION BY file_id ORDER BY _split)"
-    shifts = splits.selectExpr(*_SPLIT_KEY, f"{lines_so_far} - 1 - last AS _shift")
-    # Grouping shows Catalyst that the keys are unique, which lets it drop an unused join.
-    shifts = summarise(shifts, _SPLIT_KEY, _shift="max(_shift)")
-    if _most_splits(rows) * _BYTES_PER_SPLIT <= settings.BROADCAST_BYTES.get(spark):
-        shifts = F.broadcast(shifts)
-    shift = "coalesce(_shift, raise_error('A source file changed while it was being read'))"
-    numbered = rows.join(shifts, _SPLIT_KEY, "left")
-    return numbered.selectExpr("file_id", f"_row + {shift} AS line_pos", "line")
+    lines = scan_splits(spark, source)
+    return with_line_numbers(lines, lines)
 
 
-def read_verbatim_lines(spark: SparkSession, source: Paths) -> DataFrame:
-    """Lines cut at LF only, so that records which span lines lose no carriage return.
+def scan_splits(
+    spark: SparkSession, source: Paths, *, files: str = "true", **options: str
+) -> DataFrame:
+    """Lines in a single pass. ``line_pos`` orders the lines of a file without being their number.
 
-    ``line_pos`` orders the lines of a file without being their number, which needs no extra pass.
+    Each line also has the first byte of its ``_split`` and the :data:`SPLIT_KEY`. ``files`` is a
+    condition on ``_metadata``, and ``options`` are those of Spark's text reader.
     """
-    rows = _read_splits(spark, source, lineSep="\n")
-    gap = max((1 << settings.BLOCK_BITS.get(spark)) // _LINES_PER_BLOCK, 1)
-    position = f"shiftleft(_split, 16) + _row % {1 << _ROW_BITS} * {gap}"
-    return rows.selectExpr("file_id", f"{position} AS line_pos", "line")
-
-
-def _read_splits(spark: SparkSession, source: Paths, **options: str) -> DataFrame:
-    _pin_split_size(spark)
+    key = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, spark.sparkContext.defaultParallelism)
     paths = split_paths(source)
     text = spark.read.text(paths, **options)
     if len(paths) > 1:
         named = sum(input_file_count(spark.read.text(path)) for path in paths)
         if named > input_file_count(text):
             raise ValueError("The source names a file twice, which would mix up its lines")
-    return text.selectExpr(
+    rows = text.where(files).selectExpr(
         "_metadata.file_path AS file_id",
         "_metadata.file_block_start AS _split",
+        "_metadata.file_block_length AS _length",
         "monotonically_increasing_id() AS _row",
         "value AS line",
     )
+    return rows.selectExpr(
+        "file_id",
+        f"shiftleft(_split, 16) + _row % {1 << _ROW_BITS} AS line_pos",
+        "line",
+        "_split",
+        f"shiftright(_row, {_ROW_BITS}) AS _task",
+        "xxhash64(file_id, _split, _length) AS _split_hash",
+    )
 
 
-def _pin_split_size(spark: SparkSession) -> None:
-    """Make every scan cut a file at the same bytes.
+def with_line_numbers(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Some ``rows`` of a ``scan`` of splits, with ``line_pos`` turned into their exact number."""
+    splits = summarise(scan, ["file_id", "_split", *SPLIT_KEY], n="count(*)", last="max(line_pos)")
+    lines_so_far = "sum(n) OVER (PARTITION BY file_id ORDER BY _split)"
+    shifts = splits.selectExpr(*SPLIT_KEY, f"{lines_so_far} - 1 - last AS _shift")
+    # Grouping shows Catalyst that the keys are unique, which lets it drop an unused join.
+    shifts = summarise(shifts, SPLIT_KEY, _shift="max(_shift)")
+    joined = rows.join(F.broadcast(shifts) if has_few_splits(scan) else shifts, SPLIT_KEY, "left")
+    numbered = with_columns(joined, line_pos=f"line_pos + coalesce(_shift, {SOURCE_CHANGED})")
+    return numbered.drop("_shift", "_split", *SPLIT_KEY)
+
+
+def without_headers(scan: DataFrame) -> DataFrame:
+    """A ``scan`` of splits less the first line of each file, found without a pass or a shuffle."""
+
+    def skip(batches: Batches) -> Batches:
+        for first, stretches in by_split(batches):
+            yield next(stretches).slice(int(first["_split"] == 0))
+            yield from stretches
+
+    return map_batches(scan, skip, scan.schema)
+
 
-    Left unset, the split size follows the number of live cores, and so could change between two
-    scans of one job when executors come or go.
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether a few numbers for each split may be broadcast.
+
+    Every file has a last split, and each of its other splits fills a partition.
     """
-    key = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, spark.sparkContext.defaultParallelism)
+    most = input_file_count(scan) + scan.rdd.getNumPartitions()
+    return most * _BYTES_PER_SPLIT <= settings.BROADCAST_BYTES.get(scan.sparkSession)
+
+
+def by_split(batches: Batches) -> Iterator[tuple[dict, Batches]]:
+    """Within a task, for each split: its first row without the text, and all its rows in order."""
 
+    def stretches() -> Batches:
+        for batch in filter(len, batches):
+            hashes = batch["_split_hash"]
+            changes = np.flatnonzero(pc.not_equal(hashes[1:], hashes[:-1])) + 1
+            for start, stop in itertools.pairwise([0, *changes, len(batch)]):
+                yield batch[start:stop]
 
-def _most_splits(rows: DataFrame) -> int:
-    """Every file has a last split, and each of its other splits fills a partition."""
-    return input_file_count(rows) + rows.rdd.getNumPartitions()
+    for _, own in itertools.groupby(stretches(), lambda rows: rows["_split_hash"][0].as_py()):
+        first = next(own)
+        yield first[:1].drop_columns("line").to_pylist()[0], itertools.chain([first], own)

@@ -10,11 +10,10 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flatdock import settings
-from flatdock.functions.sql import identifiers
+from flatdock.functions.sql import identifier
+from flatdock.functions.times import utc_day
 from flatdock.operators.columns import summarise, with_columns
 from flatdock.operators.conform import loadable, rejected
 from flatdock.parallel import run_together
@@ -23,12 +22,12 @@ from flatdock.plans.layouts import MarkerLayout
 from flatdock.plans.merges import ARRIVAL, upsert
 from flatdock.sinks.avro import append_once, read_avro
 from flatdock.sinks.versioned import Batch, VersionedTable
-from flatdock.sizes import is_small_input
 from flatdock.sources.feeds import FeedCatalog
-from flatdock.storage import Storage, cached
+from flatdock.storage import Storage, staged
 from flatdock.streaming.runner import Progress, start_batches
 
-_BYTES_PER_HASH = 16
+_DAY = "filed_day"
+_SEEDED = "_SEEDED"
 
 
 def stream_load(
@@ -57,23 +56,36 @@ def stream_feeds(
 
 
 def stream_new_rows(
-    stream: DataFrame, archive: DataFrame, target: str, progress: Progress
+    stream: DataFrame, archive: DataFrame, time: str, target: str, progress: Progress
 ) -> StreamingQuery:
     """Append each distinct row once, unless the ``archive`` or the target already holds it.
 
-    Every batch scans both. Once they are large, only rows that may match the batch are shuffled.
+    At the first start, the rows of both are filed with the ``progress`` by the UTC day of the epoch
+    seconds in ``time``. A batch reads only the days that it has, and adds its new rows to them.
     """
+    spark, known = stream.sparkSession, f"{progress.checkpoint}/known"
+    day = f"coalesce(string({utc_day(identifier(time))}), 'undated')"
+
+    def remember(rows: DataFrame) -> None:
+        by_day = with_columns(rows, **{_DAY: day}).hint("rebalance", _DAY)
+        by_day.write.parquet(known, mode="append", partitionBy=_DAY)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        spark, known = rows.sparkSession, archive.select(rows.columns)
+        folders = {f"{_DAY}={name}" for (name,) in rows.selectExpr(day).distinct().collect()}
+        paths = [f"{known}/{folder}" for folder in folders.intersection(filed.names())]
+        earlier = rows.sparkSession.read.schema(rows.schema).parquet(*paths)
+        # A batch that is replayed skips the append, and files what it had not filed yet.
+        with staged(_unseen(rows, earlier)) as new_rows:
+            append_once(new_rows, target, batch.load_id)
+            remember(new_rows)
+
+    filed = Storage(spark, known)
+    if not filed.exists(_SEEDED):
+        held = archive.select(stream.columns)
         if Storage(spark, target).exists():
-            known = read_avro(spark, target, rows.schema).union(known)
-        if is_small_input(known):
-            append_once(_unseen(rows, known), target, batch.load_id)
-        else:
-            with cached(rows):
-                append_once(_unseen(rows, _likely_matches(known, rows)), target, batch.load_id)
-
+            held = read_avro(spark, target, stream.schema).union(held)
+        remember(held)
+        filed.write_text("", _SEEDED)
     return start_batches(stream, progress, handle)
 
 
@@ -92,15 +104,6 @@ def stream_upsert(
     return start_batches(with_columns(versions, version_count="1L"), progress, handle)
 
 
-def _likely_matches(known: DataFrame, rows: DataFrame) -> DataFrame:
-    """Narrow the known rows before their shuffle, if the batch's hashes can be broadcast."""
-    if rows.count() * _BYTES_PER_HASH > settings.BROADCAST_BYTES.get(rows.sparkSession):
-        return known
-    row_hash = f"xxhash64({identifiers(rows.columns)}) AS _hash"
-    hashes = F.broadcast(rows.selectExpr(row_hash))
-    return known.selectExpr("*", row_hash).join(hashes, "_hash", "left_semi").drop("_hash")
-
-
 def _unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Set difference as one aggregate, which combines copies before they are shuffled."""
     both = with_columns(rows, _new="true").unionByName(with_columns(known, _new="false"))

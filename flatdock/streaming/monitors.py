@@ -9,6 +9,7 @@ from flatdock.functions.sql import literal
 from flatdock.functions.times import epoch_hour
 from flatdock.operators.columns import summarise, with_columns
 from flatdock.operators.conform import BAD_VALUE, IS_GOOD, MALFORMED, SHORT
+from flatdock.operators.lookup import Lookup
 from flatdock.plans.merges import upsert
 from flatdock.quality.frames import with_roles
 from flatdock.sinks.versioned import Batch, VersionedTable
@@ -42,6 +43,7 @@ def monitor_rejects(
     """Count the lines of a parsed stream by ``sender``, arrival ``hour_start`` and outcome.
 
     Lines are counted per file before they meet the notices, so a hot file is one row in the join.
+    Only the notices of a batch's own files are shuffled and freed of their repeats.
     """
     counts = {
         "malformed_lines": f"count_if(reason = '{MALFORMED}')",
@@ -50,11 +52,12 @@ def monitor_rejects(
         "good_lines": f"count_if({IS_GOOD})",
     }
     keys = ["sender", "hour_start"]
-    hour_start = f"{epoch_hour('arrived_at')} AS hour_start"
-    notices = deliveries.selectExpr("file_id", "sender", hour_start).distinct()
+    notices = deliveries.selectExpr("file_id", "sender", f"{epoch_hour('arrived_at')} hour_start")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        per_file = summarise(rows, ["file_id"], **counts).join(notices, "file_id", "left")
+        files = Lookup(summarise(rows, ["file_id"], **counts))
+        own_notices = files.join(notices, "left_semi", spread="hour_start").distinct()
+        per_file = files.facts.join(own_notices, "file_id", "left")
         upsert(table, per_file.select(*keys, *counts), keys, sums=list(counts), batch=batch)
 
     return start_batches(parsed.select("file_id", "reason"), progress, handle)

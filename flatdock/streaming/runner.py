@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from flatdock import settings
 from flatdock.sinks.versioned import Batch
-from flatdock.sizes import input_bytes, input_file_count
-from flatdock.storage import Storage, scratch_folder
+from flatdock.sizes import input_bytes
+from flatdock.storage import Storage
 
-# A smaller file is not worth a task of its own.
-_REPLAY_FILE_BYTES = 512 << 10
+# No batch takes more than this share of a table, so even a small backfill saves its progress.
+_LARGEST_SHARE = 0.45
+_FILES_PER_BATCH = 4
+_REPLAY_NOTE = "replay.json"
 
 
 @dataclass(frozen=True)
@@ -52,20 +54,28 @@ def start_batches(
     return writer.start(checkpointLocation=str(progress.checkpoint))
 
 
-@contextmanager
-def replay_table(spark: SparkSession, path: str, columns: str, batches: int) -> Iterator[DataFrame]:
-    """A Parquet table as a stream of about that many ``batches``, to backfill a streaming job.
+def replay_table(spark: SparkSession, path: str, columns: str, progress: Progress) -> DataFrame:
+    """A Parquet table as a stream of several batches, to backfill a streaming job.
 
-    A stream takes whole files, so a table of too few files is first cut up in a scratch folder.
+    A batch takes at most the setting ``batchBytes``. A stream takes whole files, so a table with a
+    file that is larger than a batch is first cut up. That copy is made once and stays with the
+    ``progress``, where a restarted stream finds the very files that its checkpoint names.
     """
-    reader = spark.read.schema(columns)
-    with scratch_folder(spark, "replay") as scratch:
-        table = reader.parquet(path)
-        if input_file_count(table) < batches:
-            files = batches * max(input_bytes(table) // (batches * _REPLAY_FILE_BYTES), 1)
-            most_files = batches * spark.sparkContext.defaultParallelism
-            rows_per_file = math.ceil(table.count() / min(files, most_files))
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(scratch)
-            path, table = scratch, reader.parquet(scratch)
-        files_per_batch = math.ceil(input_file_count(table) / batches)
-        yield spark.readStream.load(path, "parquet", columns, maxFilesPerTrigger=files_per_batch)
+    kept = Storage(spark, progress.checkpoint)
+    if not kept.exists(_REPLAY_NOTE):
+        table = spark.read.schema(columns).parquet(path)
+        limit = _batch_bytes(table)
+        if not spark.read.load(path, "binaryFile").where(f"length > {limit}").isEmpty():
+            path = kept.path("replayed")
+            files = math.ceil(_FILES_PER_BATCH * input_bytes(table) / limit)
+            writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / files))
+            writer.parquet(path, mode="overwrite")
+            limit = _batch_bytes(spark.read.schema(columns).parquet(path))
+        kept.publish_text(json.dumps({"path": path, "maxBytesPerTrigger": limit}), _REPLAY_NOTE)
+    options = json.loads(kept.read_text(_REPLAY_NOTE))
+    return spark.readStream.load(format="parquet", schema=columns, **options)
+
+
+def _batch_bytes(table: DataFrame) -> int:
+    share = math.ceil(input_bytes(table) * _LARGEST_SHARE)
+    return max(min(share, settings.BATCH_BYTES.get(table.sparkSession)), 1)

@@ -46,3 +46,22 @@ def plan_nodes(frame):
 def file_states(folder):
     """The data files in a folder, each with the time at which it was written."""
     return {(path.name, path.stat().st_mtime_ns) for path in folder.glob("part-*")}
+
+
+def shuffled_columns(frame):
+    """Run ``frame``, and return the column names of each shuffle that it took."""
+    frame.collect()
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        children, columns = node.children(), node.output()
+        found = [names for i in range(children.size()) for names in below(children.apply(i))]
+        if kind == "ShuffleExchangeExec":
+            found.append({columns.apply(i).name() for i in range(columns.size())})
+        return found
+
+    return below(frame._jdf.queryExecution().executedPlan())

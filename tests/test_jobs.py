@@ -16,7 +16,8 @@ from flatdock import (
 )
 from flatdock.queries.landing import ACCOUNT, POST
 from flatdock.sinks.avro import data_files
-from tests.support.frames import bag
+from tests.support.frames import bag, lines_frame
+from tests.support.sessions import session_with
 
 ROWS = [("ann", "two  blanks?", 1740787200), ("bob", " a|b ", -5)]
 SAMPLES = {
@@ -109,13 +110,51 @@ def test_position_job_counts_records_not_lines(load):
     assert bag(load(run_position_job, text, head=2, tail=1)) == bag(expected)
 
 
-def test_no_line_after_an_unclosed_quote_is_loaded(large_data_spark, tmp_path):
-    (tmp_path / "in").write_text('a|b|1\na|"b|2\n' + "a|b|3\n" * 7)
-    source, target, bad = (str(tmp_path / name) for name in ("in", "out", "bad"))
-    rows = run_position_job(large_data_spark, source, POST, target, quarantine=bad)
-    assert bag(rows) == bag([("a", "b", 1)])
-    pieces = read_avro(large_data_spark, bad).select("record_no", "reason")
-    assert bag(pieces) == bag([(1, "malformed")] * 2)
+@pytest.mark.parametrize("source_format", ["text", "lines"])
+@pytest.mark.parametrize(("neighbour_lines", "block_bits"), [(0, 16), (0, 2), (50_000, 16)])
+def test_unclosed_quote_is_set_aside_alike_at_every_size(
+    spark, tmp_path, source_format, neighbour_lines, block_bits
+):
+    sizes = {
+        "spark.flatdock.blockBits": block_bits,
+        "spark.sql.files.maxPartitionBytes": 16 << block_bits if source_format == "text" else "1g",
+    }
+    session, unclosed = session_with(spark, sizes), ['a|"b|2', *["a|b|3"] * 70]
+    files = {1: ["a|b|1", *unclosed], 2: [f"other|{'x' * 100}|0"] * neighbour_lines}
+    source, target, bad = (tmp_path / name for name in ("in", "out", "bad"))
+    if source_format == "lines":
+        lines_frame(spark, files).write.parquet(str(source))
+    else:
+        source.mkdir()
+        for name, lines in files.items():
+            (source / str(name)).write_text("".join(f"{line}\n" for line in lines))
+    run_position_job(session, source, POST, target, quarantine=bad, source_format=source_format)
+    assert bag(read_avro(spark, target).where("username = 'a'")) == bag([("a", "b", 1)])
+    held = read_avro(spark, bad).select("record_no", "record_text", "reason")
+    assert bag(held) == bag([(1, "\n".join(unclosed), "malformed")])
+
+
+@pytest.mark.parametrize("job", [run_marker_job, run_header_job])
+def test_clean_input_is_read_once_and_not_shuffled(large_data_spark, tmp_path, job):
+    (tmp_path / "in").write_text('"H"\na|b|1\n')
+    context = large_data_spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    target = job(large_data_spark, tmp_path / "in", POST, tmp_path / "out")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert bag(target) == bag([("a", "b", 1)])
+    tracker = context.statusTracker()
+    (only_job,) = tracker.getJobIdsForGroup(str(tmp_path))
+    assert len(tracker.getJobInfo(only_job).stageIds) == 1
+
+
+@pytest.mark.parametrize("quarantine", [None, "bad"])
+def test_append_under_another_schema_is_refused(spark, tmp_path, load, quarantine):
+    load(run_marker_job, SAMPLES["quoted"])
+    other = RecordSchema((Field("id", "int"), Field("name", "string")))
+    quarantine = quarantine and tmp_path / quarantine
+    with pytest.raises(ValueError, match="cannot append"):
+        load(run_marker_job, "1|a", other, mode="append", quarantine=quarantine)
+    assert bag(read_avro(spark, tmp_path / "out")) == bag(ROWS)
 
 
 def test_header_job_turns_what_is_missing_into_nulls(load):
@@ -177,3 +216,12 @@ def test_outputs_that_would_erase_the_input_or_each_other_are_refused(
     with pytest.raises(ValueError, match="must not contain"):
         run_marker_job(spark, source, POST, f"{tmp_path}/{target}", quarantine=bad)
     assert (tmp_path / "in" / "a.psv").exists()
+
+
+@pytest.mark.parametrize("glob", ["*/*.psv", "*", "{in,other}/a.psv", "{in/a,b}.psv", "i?"])
+def test_glob_that_reaches_into_the_target_is_refused(spark, tmp_path, glob):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.psv").write_text("a|b|1\n")
+    with pytest.raises(ValueError, match="must not contain"):
+        run_marker_job(spark, f"{tmp_path}/{glob}", POST, tmp_path / "in")
+    assert (tmp_path / "in" / "a.psv").exists()

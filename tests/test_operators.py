@@ -63,7 +63,8 @@ def test_one_long_file_in_a_small_input_is_cut_into_blocks(spark):
 
 def test_unclosed_record_stays_in_pieces_that_lose_nothing(large_data_spark):
     files = random_files(seed=2) | {999: ["a", '"open', *["b|c|1"] * 100]}
-    records = assemble_records(scattered(large_data_spark, files)).orderBy("runaway").collect()
+    lines = lines_frame(large_data_spark, files, gap=2**13)
+    records = assemble_records(lines).orderBy("runaway").collect()
     pieces = defaultdict(list)
     for record in records:
         pieces[record.file_id, record.record_no].append(record.record_text)

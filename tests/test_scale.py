@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from flatdock.discovery import feed_settings
 from flatdock.functions.tokens import split_lines
 from flatdock.operators.conform import loadable
 from flatdock.operators.edges import drop_first_lines, trim_groups
@@ -12,9 +13,16 @@ from flatdock.operators.running import number_lines
 from flatdock.operators.whole_files import spread_records
 from flatdock.queries import audits, feeds, parsing
 from flatdock.queries.landing import MARKED_POSTS
+from flatdock.sinks import text
 from flatdock.sources.local import local_table
 from flatdock.sources.tables import read_table
-from tests.support.frames import final_plan_text, plan_nodes, plan_text
+from tests.support.frames import (
+    final_plan_text,
+    lines_frame,
+    plan_nodes,
+    plan_text,
+    shuffled_columns,
+)
 from tests.support.sessions import LARGE_DATA, session_with
 
 LINES = 20_000
@@ -67,7 +75,23 @@ def test_records_of_one_long_inbox_file_are_shared_among_all_tasks(spark):
 
 def test_record_assembly_shuffles_the_text_once(large_data_spark, data_dir):
     records = assemble_records(read_table(large_data_spark, data_dir, "framed_lines"))
-    assert final_plan_text(records).count("FileScan") == 1
+    assert sum("line" in columns for columns in shuffled_columns(records)) == 1
+
+
+def test_one_line_records_are_never_gathered(spark):
+    records = assemble_records(lines_frame(spark, {1: ['a|"b"|1', "", '5" nail']}))
+    assert "collect_list" not in final_plan_text(records)
+
+
+def test_settings_are_proposed_without_shuffling_short_files(spark, data_dir):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    shapes = feed_settings._shapes(read_table(session, data_dir, "inbox_files"))
+    assert not any({"file_text", "record_text"} & columns for columns in shuffled_columns(shapes))
+
+
+def test_chunks_of_an_export_are_built_where_they_are_sorted(large_data_spark, data_dir):
+    posts = read_table(large_data_spark, data_dir, "post_archive").selectExpr("*", "'a' file_name")
+    assert len(shuffled_columns(text._sorted_chunks(posts, "tweet", ["epoch_s"]))) == 1
 
 
 @pytest.mark.parametrize(

@@ -44,7 +44,7 @@ def test_append_that_stopped_while_moving_files_is_finished(spark, tmp_path):
     rows = numbers(spark, 0, 9, files=3)
     with stop_at(Storage, "rename", call=2), pytest.raises(Stopped):
         append_once(rows, tmp_path, "a")
-    assert len(data_files(spark, tmp_path)) == 1
+    assert len(data_files(spark, tmp_path)) == 2
     append_once(rows, tmp_path, "a")
     assert ids(read_avro(spark, tmp_path)) == list(range(9))
 
@@ -67,6 +67,30 @@ def test_failed_compaction_spares_the_target(spark, tmp_path):
     assert ids(read_avro(spark, target)) == [0, 1, 2, 3]
 
 
+@pytest.mark.parametrize("rename", [1, 2, 3, 4])
+@pytest.mark.parametrize("compacts_first", [True, False])
+def test_compaction_that_stopped_between_renames_is_made_good(
+    spark, tmp_path, rename, compacts_first
+):
+    target = tmp_path / "target"
+    append_once(numbers(spark, 0, 4, files=2), target, "a")
+    with stop_at(Storage, "rename", call=rename), pytest.raises(Stopped):
+        compact(spark, target)
+    if compacts_first:
+        compact(spark, target)
+    for load_id in ("b", "a"):
+        append_once(numbers(spark, 4, 5), target, load_id)
+    assert ids(read_avro(spark, target)) == [0, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("columns", [["int(id) AS id"], ["id AS key"], ["id", "1 AS more"]])
+def test_append_of_other_columns_is_refused(spark, tmp_path, columns):
+    write_avro(numbers(spark, 0, 2), tmp_path)
+    with pytest.raises(ValueError, match="cannot append"):
+        append_once(numbers(spark, 5, 6).selectExpr(*columns), tmp_path, "a")
+    assert ids(read_avro(spark, tmp_path)) == [0, 1]
+
+
 def test_only_the_partitions_with_new_rows_are_replaced(either_spark, tmp_path):
     def table(*rows):
         return local_table(either_spark, rows, "value string, day int")

@@ -7,15 +7,17 @@ from pyspark.errors import StreamingQueryException
 
 from flatdock import FeedFolders, read_avro
 from flatdock.plans.feeds import feed_totals
+from flatdock.queries import streams
 from flatdock.queries.landing import MARKED_POSTS
 from flatdock.sinks.versioned import VersionedTable
 from flatdock.sources.local import local_table
 from flatdock.sources.tables import LINE_COLUMNS
-from flatdock.streaming import loads, monitors
+from flatdock.streaming import loads, monitors, runner
 from flatdock.streaming.runner import Progress, replay_table, start_batches
 from tests.support.failures import stop_at
 from tests.support.frames import bag
 from tests.support.inbox import FILE_COLUMNS, FILES, feed_catalog
+from tests.support.sessions import session_with
 
 
 @pytest.fixture
@@ -78,7 +80,7 @@ def test_repeats_are_recognised_after_a_restart(spark, tmp_path, run_with_failur
     columns, target = "name string, n int", tmp_path / "target"
     archive = local_table(spark, [("old", 1), ("new", None)], columns)
     run_with_failure(
-        lambda rows, progress: loads.stream_new_rows(rows, archive, target, progress),
+        lambda rows, progress: loads.stream_new_rows(rows, archive, "n", target, progress),
         columns,
         first=[("old", 1), ("new", 1), ("new", 1)],
         second=[("new", 1), ("New", 1), ("old", 1)],
@@ -87,6 +89,25 @@ def test_repeats_are_recognised_after_a_restart(spark, tmp_path, run_with_failur
     assert bag(read_avro(spark, target)) == bag([("new", 1), ("New", 1)])
 
 
+def test_a_batch_reads_only_the_known_rows_of_its_own_days(spark, tmp_path, run_with_failure):
+    columns, target, later = "name string, n int", tmp_path / "target", 5 * 86_400
+    archive = local_table(spark, [("old", 1), ("old", later)], columns)
+
+    def spoil_the_first_day():
+        (file,) = tmp_path.glob("progress/known/*=1970-01-01/*.parquet")
+        file.write_text("made-up damage")
+
+    run_with_failure(
+        lambda rows, progress: loads.stream_new_rows(rows, archive, "n", target, progress),
+        columns,
+        first=[("new", later)],
+        second=[("old", later), ("new", later), ("new", -1)],
+        writer=(loads, "append_once"),
+        look=spoil_the_first_day,
+    )
+    assert bag(read_avro(spark, target)) == bag([("new", later), ("new", -1)])
+
+
 def test_late_version_is_counted_once_and_replaces_nothing(table, run_with_failure):
     run_with_failure(
         lambda rows, progress: loads.stream_upsert(rows, table, ["key"], ["updated"], progress),
@@ -130,15 +151,40 @@ def test_rejects_are_counted_once_per_sender_and_hour(spark, table, run_with_fai
     assert bag(table.read()) == bag([("ann", 3600, 1, 0, 1, 1), (None, None, 0, 2, 0, 0)])
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_stored_table_is_replayed_whole_in_several_batches(spark, tmp_path, files):
-    path, batches = str(tmp_path / "table"), []
-    spark.range(0, 30, numPartitions=files).write.parquet(path)
+@pytest.mark.parametrize(("files", "batch_bytes"), [(1, 1 << 30), (6, 1 << 30), (1, 10_000)])
+def test_stored_table_is_replayed_whole_in_bounded_batches(spark, tmp_path, files, batch_bytes):
+    session = session_with(spark, {"spark.flatdock.batchBytes": batch_bytes})
+    path, progress, batches = str(tmp_path / "table"), Progress(tmp_path / "progress"), []
+    spark.range(0, 20_000, numPartitions=files).write.parquet(path)
 
     def note(rows, _):
         batches.append([row.id for row in rows.collect()])
 
-    with replay_table(spark, path, "id bigint", batches=3) as stream:
-        start_batches(stream, Progress(tmp_path / "progress"), note).awaitTermination()
-    assert len(batches) == 3
-    assert sorted(sum(batches, [])) == list(range(30))
+    stream = replay_table(session, path, "id bigint", progress)
+    start_batches(stream, progress, note).awaitTermination()
+    assert len(batches) == 3 or batch_bytes == 10_000
+    assert max(map(len, batches)) <= batch_bytes / 4
+    assert sorted(sum(batches, [])) == list(range(20_000))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_ingest_marked,
+        streams.stream_ingest_inbox,
+        streams.stream_new_posts,
+        streams.stream_upsert_accounts,
+        streams.stream_file_completion,
+        streams.stream_reject_monitor,
+    ],
+)
+def test_backfill_of_a_one_file_table_resumes_after_its_first_batch(
+    spark, tmp_path, data_root, query
+):
+    data_dir = str(data_root / "sf0.001")
+    uninterrupted = bag(query(spark, data_dir))
+    with stop_at(runner, "Batch", call=2), pytest.raises(StreamingQueryException, match="Stopped"):
+        query(spark, data_dir, folder=tmp_path)
+    assert [path.name for path in tmp_path.glob("progress/commits/[0-9]*")] == ["0"]
+    for _ in range(2):
+        assert bag(query(spark, data_dir, folder=tmp_path)) == uninterrupted

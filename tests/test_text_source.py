@@ -1,12 +1,13 @@
 import gzip
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from flatdock.operators.records import assemble_records
-from flatdock.sources.text import read_lines, read_verbatim_lines, split_paths
+from flatdock.sources.text import read_lines, scan_splits, split_paths, without_headers
+from flatdock.sources.text_records import read_records
 from tests.support import model
-from tests.support.frames import bag, plan_nodes
+from tests.support.frames import bag, plan_nodes, shuffled_columns
 from tests.support.sessions import LARGE_DATA, session_with
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 501, "spark.sql.files.openCostInBytes": 1}
@@ -50,7 +51,7 @@ def test_lines_of_split_files_get_their_exact_numbers(splitting_spark, tmp_path,
 
 
 def test_records_of_split_files_keep_their_inner_line_ends(splitting_spark, tmp_path, texts):
-    records = by_name(assemble_records(read_verbatim_lines(splitting_spark, str(tmp_path))))
+    records = by_name(read_records(splitting_spark, str(tmp_path)))
     assert bag(records.select("file_id", "record_no", "record_text")) == bag(
         (name, i, raw)
         for name, text in texts.items()
@@ -58,6 +59,53 @@ def test_records_of_split_files_keep_their_inner_line_ends(splitting_spark, tmp_
     )
 
 
+@pytest.mark.parametrize("delimiter", ["|", "§"])
+def test_records_are_those_of_reading_each_file_from_start_to_end(spark, tmp_path, delimiter):
+    session = session_with(spark, TINY_SPLITS | {"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    rng, parts = random.Random(0), ["a", "¢", '"', '""', delimiter, delimiter, "\n", "\r", "\r\n"]
+    files = {str(i): "".join(rng.choices(parts, k=rng.choice([3, 30, 1500]))) for i in range(30)}
+    files["far"] = 'a\n"' + "no quote\n" * 300 + '"\nb'
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(f"{text}.".encode())
+    expected = {name: model.read_records(f"{text}.", delimiter) for name, text in files.items()}
+    assert bag(by_name(read_records(session, tmp_path, delimiter))) == bag(
+        (name, i, len(records), raw, None)
+        for name, records in expected.items()
+        for i, (raw, _) in enumerate(records)
+    )
+
+
+def test_records_within_their_splits_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "long").write_text('a|"b"|1\n' * 300)
+    (tmp_path / "short").write_text('a|"b\nc"|1\n')
+    assert shuffled_columns(read_records(session_with(spark, TINY_SPLITS), tmp_path)) == []
+
+
+def test_large_file_with_carriage_returns_alone_is_shared_among_tasks(spark, tmp_path):
+    sizes = {"spark.sql.files.maxPartitionBytes": 20_000, "spark.flatdock.shortFileBytes": 1000}
+    old_style = 'a|"b\rc"|1\r' * 9000
+    files = {"old": old_style + '"x\ny"', "mixed": old_style + "x\r\n", "usual": "a\n" * 900}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    records = by_name(read_records(session_with(spark, sizes), tmp_path))
+    rows = records.withColumn("task", F.spark_partition_id()).collect()
+    assert bag((row.file_id, row.record_no, row.record_text) for row in rows) == bag(
+        (name, i, raw)
+        for name, text in files.items()
+        for i, (raw, _) in enumerate(model.read_records(text))
+    )
+    assert max(bag((row.task,) for row in rows if row.file_id == "old").values()) < 3000
+
+
+def test_headers_are_dropped_in_the_one_pass_that_reads_the_lines(splitting_spark, tmp_path, texts):
+    body = by_name(without_headers(scan_splits(splitting_spark, tmp_path)))
+    assert bag(body.select("file_id", "line")) == bag(
+        (name, line) for name, text in texts.items() for line in model.lines_of(text)[1:]
+    )
+    assert plan_nodes(body).count("FileScan") == 1
+    assert "Exchange" not in plan_nodes(body)
+
+
 def test_lines_are_not_counted_unless_their_numbers_are_used(spark, tmp_path, texts):
     nodes = plan_nodes(read_lines(spark, str(tmp_path)).select("file_id", "line"))
     assert nodes.count("FileScan") == 1
