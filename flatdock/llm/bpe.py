@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from flatdock.llm.arrays import WordCache, as_lists, offsets, slabs, text_bytes, unpacked
+from flatdock.llm.files import read_definition
 from flatdock.llm.pair_index import MergeRules, PairIndex
-from flatdock.llm.tasks import read_definition, ship_library
+from flatdock.tasks import ship_library
 
 _SLAB_BYTES = 6 << 20
 _SLAB_IDS = 1 << 20

@@ -28,15 +28,9 @@ from tokenizers import Tokenizer
 
 from flatdock.llm import range_coder
 from flatdock.llm.arrays import WordCache, as_lists, offsets, slabs, split_words, unpacked
-from flatdock.llm.tasks import (
-    Batches,
-    map_batches,
-    new_folder,
-    open_file,
-    partition_file,
-    read_definition,
-)
+from flatdock.llm.files import new_folder, open_file, partition_file, read_definition
 from flatdock.storage import Storage
+from flatdock.tasks import Batches, map_batches
 
 _INDEX_COLUMNS = "file string, n_documents bigint, n_ids bigint"
 _DOCUMENT_COLUMNS = "doc_id bigint, start bigint, ids array<int>, ids_crc32 bigint"

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flatdock.llm.arrays import unpacked
-from flatdock.llm.tasks import ship_library
 from flatdock.operators.columns import summarise, with_columns
+from flatdock.tasks import ship_library
 
 _BLOCKS = ["query_block", "candidate_block"]
 _HITS = ["query_id", "query_hash", "vec_id", "score"]

@@ -15,18 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatdock.llm import warc_format
 from flatdock.llm.documents import digest
-from flatdock.llm.tasks import (
-    Batches,
-    arrow_schema,
-    map_batches,
-    new_folder,
-    open_file,
-    partition_file,
-)
+from flatdock.llm.files import new_folder, open_file, partition_file
 from flatdock.llm.warc_format import BLANK_LINE, WarcError
 from flatdock.llm.workspace import workspace
 from flatdock.operators.columns import summarise
 from flatdock.storage import Storage
+from flatdock.tasks import Batches, arrow_schema, map_batches
 
 RECORD_COLUMNS = (
     "file string, offset bigint, length bigint, headers map<string, string>, "
