@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from flatdock import Field, run_position_job
+from flatdock.discovery.delimiters import delimiter_of, detect_delimiters
 from flatdock.discovery.feed_settings import propose_settings
 from flatdock.discovery.field_types import propose_fields, proposed_schema
 from flatdock.discovery.routing import route_files, train_router
@@ -91,3 +92,9 @@ def test_routing_is_repeatable_and_right_on_held_out_files(spark, large_data_spa
     assert len(rows) == len(routes) and len(held_out) >= 25
     assert accuracy == pytest.approx(1, abs=0.2)
     assert bag(learn_file_routing(large_data_spark, data_dir)) == bag(rows)
+
+
+def test_a_short_file_gets_the_same_delimiter_within_its_row(spark, data_root):
+    files = read_table(spark, str(data_root / "sf0.01"), "inbox_files")
+    within_rows = files.selectExpr("file_id", delimiter_of("file_text"))
+    assert bag(within_rows) == bag(detect_delimiters(files).select("file_id", "delim"))
