@@ -47,9 +47,9 @@ def assemble_records(
     Columns: ``file_id``, ``record_no`` (from 0), ``file_records``, ``record_text``, ``runaway``.
 
     A quote that never closes takes the rest of its file, which may be too much for one row and
-    can never be loaded. Unless ``join_unclosed`` is set, a new piece of that record therefore begins
-    at every multiple of 65,536 in ``line_pos``. The pieces share their ``record_no``. ``runaway`` is
-    null for whole records and for the first piece, and rises along the later pieces.
+    can never be loaded. Unless ``join_unclosed`` is set, a new piece of that record therefore
+    begins at every multiple of 65,536 in ``line_pos``. The pieces share their ``record_no``.
+    ``runaway`` is null for whole records and for the first piece, and rises along the later pieces.
     """
     opens, stays_open = map(literal, open_quote_patterns(delimiter_pattern(delimiter)))
     steps = as_steps(

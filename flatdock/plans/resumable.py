@@ -62,7 +62,7 @@ class ResumableLoad:
         if resumed:
             offered = lines.select("file_id").distinct()
             if absent := planned.join(offered, "file_id", "left_anti").first():
-                raise ValueError(f"The stopped {run} needs file {absent.file_id} to be offered again")
+                raise ValueError(f"The stopped {run} needs file {absent.file_id} once more")
         parsed = self.layout.parse(look_up(lines, planned, "left_semi", spread=_block_of(lines)))
         if self.quarantine is None:
             require_no_bad_record(parsed)

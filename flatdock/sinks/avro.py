@@ -21,6 +21,7 @@ WRITE_MODES = ("overwrite", "append")
 # The hidden folder of a target in which appends are prepared and remembered.
 _LOADS = "_loads"
 _INHERITS_LOADS = "_INHERITS_LOADS"
+_STORED_AS_INT = re.compile(r"\b(tiny|small)int\b")
 _BY_POSITION = {"positionalFieldMatching": "true"}
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -195,7 +196,7 @@ def _require_same_columns(rows: DataFrame, path: str, depth: int = 0) -> None:
         by_case = {"spark.sql.caseSensitive": "true"} if _names_clash(rows.columns) else {}
         with overridden(spark, by_case):
             stored = read_avro(spark, folder.path(file)).dtypes
-        offered = [(name, re.sub(r"\b(tiny|small)int\b", "int", kind)) for name, kind in rows.dtypes]
+        offered = [(name, _STORED_AS_INT.sub("int", kind)) for name, kind in rows.dtypes]
         if sorted(stored) != sorted(offered):
             raise ValueError(f"{path} has the columns {stored}; cannot append {offered}")
 

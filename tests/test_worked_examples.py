@@ -133,7 +133,7 @@ def test_a_post_is_late_only_beyond_a_whole_day(run):
 
 
 def test_only_files_that_are_either_landed_or_announced_are_reported(run):
-    notices = [(1, "both", None, ARRIVAL, 2), (3, "lost", None, ARRIVAL), (3, "lost", None, ARRIVAL)]
+    notices = [(1, "both", None, ARRIVAL, 2), *[(3, "lost", None, ARRIVAL)] * 2]
     tables = {"marked_lines": {1: ["a"], 2: [""]}, "account_lines": {2: ["a", "a"]}}
     assert run(audits.delivery_reconcile, deliveries=notices, **tables) == bag(
         [(2, "unannounced", 3, None), (3, "no_lines", 0, "lost")]
@@ -251,9 +251,8 @@ def test_each_layout_treats_the_same_lines_in_its_own_way(run):
 
 def test_lineage_names_the_nearest_batch_header_of_the_same_file(run):
     first = ["a|b|1", '"H"|one', '"H"|x|y', '"T"|1', "D|x|a|b|2", "H|two", "a|b|3"]
-    notices = [(1, "in/1", "ann", ARRIVAL)] * 2
-    found = run(loads.ingest_with_lineage, marked_lines={1: first, 2: ["c|d|4"]}, deliveries=notices)
-    assert found == bag(
+    files, notices = {1: first, 2: ["c|d|4"]}, [(1, "in/1", "ann", ARRIVAL)] * 2
+    assert run(loads.ingest_with_lineage, marked_lines=files, deliveries=notices) == bag(
         [
             (1, 0, "a", "b", 1, None, [], "in/1", "ann"),
             (1, 4, "a", "b", 2, "one", ["D", "x"], "in/1", "ann"),
