@@ -2,14 +2,14 @@
 
 Whether a line starts a record depends on all earlier lines of its file, but only through one bit:
 is a quoted token open? So a line is described, where it is read, as a *step* with two cases,
-*fresh* and *continued*: how many records start in it, and whether it leaves a token open. A block
-of steps is again such a step. Resolving the blocks, which involves no text, tells each line which
-case holds. A line that is a record by itself is then done. Only the others are gathered.
+*fresh* and *continued*: how many records start in it, and whether it leaves a token open. A segment
+of lines is again such a step. Resolving the segments, which involves no text, tells each which case
+holds, and its records are then cut in one pass. Only those that cross segments are gathered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -32,6 +32,11 @@ from flatdock.operators.blocks import (
     level_bits,
 )
 from flatdock.operators.columns import summarise, with_columns, with_evaluated
+from flatdock.operators.segments import crossing_lines, inner_records, summarise_segments
+from flatdock.storage import checkpoint
+
+# What the rows of a segment need to know about it.
+STATE = ("_continued", "_open", "_starts_before", "_starts", "file_records", "_file_open")
 
 _RECORD = ("file_id", "record_no", "file_records")
 _FILE_TOTALS = ("file_records", "_file_open")
@@ -51,36 +56,49 @@ def assemble_records(
     begins at every multiple of 65,536 in ``line_pos``. The pieces share their ``record_no``.
     ``runaway`` is null for whole records and for the first piece, and rises along the later pieces.
     """
+    bits = level_bits(lines)
+    placed = in_blocks(as_steps(lines), bits).selectExpr(*BLOCK, "_pos", "coalesce(line, '') line")
+    segment = "xxhash64(file_id, _block)"
+
+    def rows_of(some: DataFrame) -> DataFrame:
+        # A plain sort would not keep Spark from splitting a block to even out the join.
+        rank = "row_number() OVER (PARTITION BY file_id, _block ORDER BY _pos)"
+        return with_columns(join_blocks(placed, some, STATE), _segment=segment, _rank=rank)
+
     opens, stays_open = map(literal, open_quote_patterns(delimiter_pattern(delimiter)))
-    steps = as_steps(
-        lines,
+    moves = placed.selectExpr(
+        "* EXCEPT (line)",
         f"contains(line, {QUOTE}) AND line RLIKE {opens} AS _open_if_fresh",
         f"NOT contains(line, {QUOTE}) OR line RLIKE {stays_open} AS _open_if_continued",
-        "1L AS _starts_if_fresh",
-        "0L AS _starts_if_continued",
     )
-    placed = with_columns(
-        resolve_quotes(steps, level_bits(lines)), record_no="_starts_before - int(_continued)"
-    )
-    single = placed.where("NOT _continued AND NOT _open").selectExpr(
-        *_RECORD, "line AS record_text", "bigint(NULL) AS runaway"
-    )
-    spanning = with_columns(placed.where("_continued OR _open"), line=f"concat(line, {LF})")
-    return single.unionByName(join_spanning_lines(spanning, join_unclosed))
+    ordered = moves.repartition(*BLOCK).sortWithinPartitions("file_id", "_pos")
+    blocks = summarise_segments(with_columns(ordered, _segment=segment), BLOCK, delimiter)
+    states = checkpoint(resolve_quotes(blocks.withColumnRenamed("_block", "_pos"), bits[1:]))
+    return cut_records(states, rows_of, delimiter, join_unclosed)
 
 
-def join_spanning_lines(lines: DataFrame, join_unclosed: bool = False) -> DataFrame:
-    """The records of resolved lines, each of which has its ``record_no`` and its line end."""
+def cut_records(
+    states: DataFrame,
+    rows_of: Callable[[DataFrame], DataFrame],
+    delimiter: str,
+    join_unclosed: bool = False,
+) -> DataFrame:
+    """The records of resolved segments. ``rows_of`` gives the rows of some, with their state."""
+    inner = inner_records(rows_of(states), delimiter)
+    inner = inner.selectExpr(*_RECORD, "record_text", "bigint(NULL) AS runaway")
+    crossed = states.where("_continued OR _open")
+    if crossed.isEmpty():
+        return inner
     is_unclosed = f"NOT {join_unclosed} AND _file_open AND record_no = file_records - 1"
-    pieces = with_columns(lines, _piece=f"if({is_unclosed}, shiftright(_pos, {_PIECE_BITS}), NULL)")
+    piece = f"if({is_unclosed}, shiftright(_pos, {_PIECE_BITS}), NULL)"
     unended = f"left(_text, length(_text) - if(endswith(_text, {CR_LF}), 2, 1))"
-    records = summarise(
-        pieces,
+    gathered = summarise(
+        with_columns(crossing_lines(rows_of(crossed), delimiter), _piece=piece),
         [*_RECORD, "_piece"],
         record_text=bind("_text", join_in_order("_pos", "line"), unended),
         runaway="if(every(_continued), _piece, NULL)",
     )
-    return records.drop("_piece")
+    return inner.unionByName(gathered.drop("_piece"))
 
 
 def explode_records(files: DataFrame, records: Sql) -> DataFrame:
@@ -104,8 +122,7 @@ def join_in_order(position: str, text: str, separator: Sql = "''") -> Sql:
 def resolve_quotes(steps: DataFrame, bits: Sequence[int]) -> DataFrame:
     """Settle which case holds for each step, through levels of blocks of so many ``bits``.
 
-    Adds ``_continued``, ``_open`` and ``_starts_before``, and for the whole file ``file_records``
-    and ``_file_open``.
+    Adds the columns of :data:`STATE`, of which the last two describe the whole file.
     """
     steps = in_blocks(steps, bits, "int(_open_if_fresh AND NOT _open_if_continued) AS _flips")
     continued = _is_continued("_block_continued" if bits else "false")
@@ -122,7 +139,7 @@ def resolve_quotes(steps: DataFrame, bits: Sequence[int]) -> DataFrame:
             "file_records": f"sum({starts}) OVER {WHOLE_BLOCK}",
             "_file_open": f"last({is_open}) OVER {WHOLE_BLOCK}",
         }
-    return with_columns(_trace(steps), _continued=continued, _open=is_open, **totals)
+    return with_columns(_trace(steps), _continued=continued, _open=is_open, _starts=starts, **totals)
 
 
 def _summarise_steps(steps: DataFrame) -> DataFrame:

@@ -11,12 +11,10 @@ session to its value of the moment, unless it is set already. It stays set, sinc
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from os import PathLike
 
 import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ from flatdock.tasks import Batches, map_batches
 Paths = str | PathLike | Sequence[str | PathLike]
 
 # A split is known by its task and a hash, so that a million of them can still be broadcast.
-SPLIT_KEY = ["_task", "_split_hash"]
+SPLIT_KEY = ["_task", "_segment"]
 SOURCE_CHANGED = "raise_error('A source file, or its splitting, changed while it was being read')"
 
 # monotonically_increasing_id() keeps the row number within a task in its low 33 bits.
@@ -92,7 +90,7 @@ def scan_splits(
         "line",
         "_split",
         f"shiftright(_row, {_ROW_BITS}) AS _task",
-        "xxhash64(file_id, _split, _length) AS _split_hash",
+        "xxhash64(file_id, _split, _length) AS _segment",
     )
 
 
@@ -112,9 +110,12 @@ def without_headers(scan: DataFrame) -> DataFrame:
     """A ``scan`` of splits less the first line of each file, found without a pass or a shuffle."""
 
     def skip(batches: Batches) -> Batches:
-        for first, stretches in by_split(batches):
-            yield next(stretches).slice(int(first["_split"] == 0))
-            yield from stretches
+        current = None
+        for batch in filter(len, batches):
+            segments = np.asarray(batch["_segment"])
+            is_first = np.append(segments[0] != current, segments[1:] != segments[:-1])
+            current = segments[-1]
+            yield batch.filter(~is_first | (np.asarray(batch["_split"]) > 0))
 
     return map_batches(scan, skip, scan.schema)
 
@@ -126,18 +127,3 @@ def has_few_splits(scan: DataFrame) -> bool:
     """
     most = input_file_count(scan) + scan.rdd.getNumPartitions()
     return most * _BYTES_PER_SPLIT <= settings.BROADCAST_BYTES.get(scan.sparkSession)
-
-
-def by_split(batches: Batches) -> Iterator[tuple[dict, Batches]]:
-    """Within a task, for each split: its first row without the text, and all its rows in order."""
-
-    def stretches() -> Batches:
-        for batch in filter(len, batches):
-            hashes = batch["_split_hash"]
-            changes = np.flatnonzero(pc.not_equal(hashes[1:], hashes[:-1])) + 1
-            for start, stop in itertools.pairwise([0, *changes, len(batch)]):
-                yield batch[start:stop]
-
-    for _, own in itertools.groupby(stretches(), lambda rows: rows["_split_hash"][0].as_py()):
-        first = next(own)
-        yield first[:1].drop_columns("line").to_pylist()[0], itertools.chain([first], own)

@@ -8,41 +8,25 @@ that cross from one split into the next are gathered.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatdock import settings
 from flatdock.functions.sql import literal, literals
-from flatdock.functions.tokens import DELIMITER, open_quote_patterns
+from flatdock.functions.tokens import DELIMITER, LF
 from flatdock.operators.columns import with_columns
-from flatdock.operators.records import join_spanning_lines, resolve_quotes
+from flatdock.operators.records import STATE, cut_records, resolve_quotes
+from flatdock.operators.segments import summarise_segments
 from flatdock.sizes import input_bytes
 from flatdock.sources.text import (
     SOURCE_CHANGED,
     SPLIT_KEY,
     Paths,
-    by_split,
     has_few_splits,
     scan_splits,
     split_paths,
 )
 from flatdock.storage import Storage, checkpoint
-from flatdock.tasks import Batches, map_batches
-
-_SUMMARY_COLUMNS = (
-    "file_id string, _pos bigint, _task bigint, _split_hash bigint, _lines bigint, "
-    "_cuts_line_end boolean, _starts_if_fresh bigint, _starts_if_continued bigint, "
-    "_open_if_fresh boolean, _open_if_continued boolean"
-)
-_RECORD_COLUMNS = "file_id string, record_no bigint, file_records bigint"
-_STATE = ["_continued", "_open", "_starts_before", "_starts", "_lines_before", "file_records"]
 
 _SNIFF_BYTES = 1 << 16
 # After this many large files in a row with line feeds, the smaller ones are taken to have them too.
@@ -54,20 +38,16 @@ def read_records(spark: SparkSession, source: Paths, delimiter: str = DELIMITER)
 
     LF, CR LF and CR each end a record outside quotes, and are kept as they are inside.
     """
-    cut_at_cr = _files_without_line_feeds(spark, source)
-    while True:
-        rows = _scan(spark, source, cut_at_cr)
-        splits = checkpoint(_resolve_splits(rows, delimiter))
-        # A file that turns out to hold CR LF after all is cut at LF, to keep that pair together.
-        mixed = cut_at_cr and splits.where("_cuts_line_end").select("file_id").distinct().collect()
-        if not mixed:
-            break
-        cut_at_cr -= {row.file_id for row in mixed}
-
+    rows = _scan(spark, source)
+    steps = summarise_segments(rows.drop("line_pos"), ["file_id", "_split", *SPLIT_KEY], delimiter)
+    earlier = "sum(_lines) OVER (PARTITION BY file_id, _block ORDER BY _pos) - _lines"
+    resolved = resolve_quotes(steps.withColumnRenamed("_split", "_pos"), [])
+    splits = checkpoint(with_columns(resolved, _lines_before=earlier))
     is_few = has_few_splits(rows)
 
-    def with_state(states: DataFrame, how: str) -> DataFrame:
-        states = states.select(*SPLIT_KEY, *_STATE, "_file_open")
+    def rows_of(some: DataFrame) -> DataFrame:
+        states = some.select(*SPLIT_KEY, *STATE, "_lines_before")
+        how = "left" if some is splits else "inner"
         if is_few:
             placed = rows.join(F.broadcast(states), SPLIT_KEY, how)
         else:
@@ -76,15 +56,26 @@ def read_records(spark: SparkSession, source: Paths, delimiter: str = DELIMITER)
         known = with_columns(placed, _continued=f"coalesce(_continued, {SOURCE_CHANGED})")
         return known.drop("line_pos", "_split", "_task")
 
-    columns = f"{_RECORD_COLUMNS}, record_text string"
-    inner = map_batches(with_state(splits, "left"), partial(_inner_records, delimiter), columns)
-    records = with_columns(inner, runaway="bigint(NULL)")
-    crossed = splits.where("_continued OR _open")
-    if crossed.isEmpty():
-        return records
-    columns = f"{_RECORD_COLUMNS}, _file_open boolean, _continued boolean, _pos bigint, line binary"
-    lines = map_batches(with_state(crossed, "inner"), partial(_crossing_lines, delimiter), columns)
-    return records.unionByName(join_spanning_lines(with_columns(lines, line="string(line)")))
+    return cut_records(splits, rows_of, delimiter)
+
+
+def _scan(spark: SparkSession, source: Paths) -> DataFrame:
+    """Rows that are cut at one kind of line end, ``_cut``, and so still hold all others."""
+
+    def cut(line_end: str, files: str) -> DataFrame:
+        rows = scan_splits(spark, source, files=files, lineSep=line_end)
+        return with_columns(rows, _cut=f"binary({literal(line_end)})")
+
+    def among(files: set[str]) -> str:
+        return f"_metadata.file_path IN ({literals(sorted(files))})"
+
+    if cut_at_cr := _files_without_line_feeds(spark, source):
+        # A file that holds CR LF further down is cut at LF after all, to keep that pair together.
+        torn = cut("\r", among(cut_at_cr)).where(f"startswith(line, {LF})")
+        cut_at_cr -= {row.file_id for row in torn.select("file_id").distinct().collect()}
+    if not cut_at_cr:
+        return cut("\n", "true")
+    return cut("\r", among(cut_at_cr)).union(cut("\n", f"NOT {among(cut_at_cr)}"))
 
 
 def _files_without_line_feeds(spark: SparkSession, source: Paths) -> set[str]:
@@ -103,133 +94,3 @@ def _files_without_line_feeds(spark: SparkSession, source: Paths) -> set[str]:
         elif (misses := misses + 1) == _SNIFF_PATIENCE:
             break
     return found
-
-
-def _scan(spark: SparkSession, source: Paths, cut_at_cr: set[str]) -> DataFrame:
-    """Rows that are cut at one kind of line end, ``_cut``, and so still hold all others."""
-
-    def cut(line_end: str, files: str) -> DataFrame:
-        rows = scan_splits(spark, source, files=files, lineSep=line_end)
-        return with_columns(rows, line="binary(line)", _cut=f"binary({literal(line_end)})")
-
-    if not cut_at_cr:
-        return cut("\n", "true")
-    chosen = f"_metadata.file_path IN ({literals(sorted(cut_at_cr))})"
-    return cut("\r", chosen).union(cut("\n", f"NOT {chosen}"))
-
-
-def _resolve_splits(rows: DataFrame, delimiter: str) -> DataFrame:
-    summaries = map_batches(rows.drop("line_pos"), partial(_summaries, delimiter), _SUMMARY_COLUMNS)
-    return with_columns(
-        resolve_quotes(summaries, []),
-        _starts="if(_continued, _starts_if_continued, _starts_if_fresh)",
-        _lines_before="sum(_lines) OVER (PARTITION BY file_id, _block ORDER BY _pos) - _lines",
-    )
-
-
-class _Lines:
-    """The physical lines of some rows, each with its line end, and what they do to quotes."""
-
-    def __init__(self, rows: pa.RecordBatch, delimiter: str):
-        ended = pc.binary_join_element_wise(rows["line"], rows["_cut"], b"")
-        data = np.frombuffer(ended.buffers()[2], np.uint8, ended.total_values_length)
-        is_feed = data == ord("\n")
-        ends = np.flatnonzero(is_feed | ((data == ord("\r")) & ~np.append(is_feed[1:], False)))
-        self.texts = probes = _cut_bytes(data, ends + 1)
-        if not delimiter.isascii():
-            # The patterns see bytes. A line holds no line feed but at its end, so one can stand in.
-            probes, delimiter = pc.replace_substring(probes, delimiter, "\n"), "\n"
-        self._opens, self._stays_open = (
-            np.asarray(pc.match_substring_regex(probes, pattern))
-            for pattern in open_quote_patterns(rf"\x{ord(delimiter):02x}", many="*")
-        )
-
-    def quote_states(self, is_open: bool) -> np.ndarray:
-        """Whether a quote is open before each line, and after the last one."""
-        flipped = np.logical_xor.accumulate(np.append(False, self._opens & ~self._stays_open))
-        settles = np.append(True, self._opens == self._stays_open)
-        last_settled = np.maximum.accumulate(np.arange(len(settles)) * settles)
-        return (np.append(is_open, self._opens) ^ flipped)[last_settled] ^ flipped
-
-
-@dataclass
-class _Stretch:
-    """Lines of a resolved split, with their quote states, their records, and which cross."""
-
-    texts: pa.Array
-    states: np.ndarray
-    record_nos: np.ndarray
-    crossing: np.ndarray
-
-
-def _cut_bytes(data: np.ndarray | pa.Buffer, ends: np.ndarray) -> pa.Array:
-    bounds = pa.py_buffer(np.append(0, ends).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(ends), [None, bounds, pa.py_buffer(data)])
-
-
-def _summaries(delimiter: str, batches: Batches) -> Batches:
-    names = [column.split()[0] for column in _SUMMARY_COLUMNS.split(", ")]
-    for split, stretches in by_split(batches):
-        n_lines, cuts_line_end, starts, is_open = 0, False, [0, 0], [False, True]
-        for rows in stretches:
-            lines = _Lines(rows, delimiter)
-            n_lines += len(lines.texts)
-            if split["_cut"] == b"\r":
-                cuts_line_end |= pc.any(pc.starts_with(rows["line"], "\n")).as_py()
-            for case in (0, 1):
-                states = lines.quote_states(is_open[case])
-                starts[case] += int(np.count_nonzero(~states[:-1]))
-                is_open[case] = bool(states[-1])
-        place = [split[name] for name in ("file_id", "_split", *SPLIT_KEY)]
-        values = [*place, n_lines, cuts_line_end, *starts, *is_open]
-        yield pa.record_batch([[value] for value in values], names)
-
-
-def _traced(split: dict, stretches: Batches, delimiter: str) -> Iterator[_Stretch]:
-    is_open, record_no = split["_continued"], split["_starts_before"] - 1
-    first_inner, last_inner = record_no + 1, record_no + split["_starts"] - split["_open"]
-    for rows in stretches:
-        lines = _Lines(rows, delimiter)
-        states = lines.quote_states(is_open)
-        numbers = record_no + np.cumsum(~states[:-1])
-        is_open, record_no = states[-1], numbers[-1]
-        crossing = (numbers < first_inner) | (numbers > last_inner)
-        yield _Stretch(lines.texts, states, numbers, crossing)
-
-
-def _inner_records(delimiter: str, batches: Batches) -> Batches:
-    for split, stretches in by_split(batches):
-        unfinished: list[pa.Array] = []
-        for stretch in _traced(split, stretches, delimiter):
-            inner = ~stretch.crossing
-            texts, closers = stretch.texts.filter(inner), np.flatnonzero(~stretch.states[1:][inner])
-            if len(closers):
-                lines = pa.concat_arrays([*unfinished, texts])
-                ends = np.cumsum(pc.binary_length(lines))[closers + len(lines) - len(texts)]
-                ended = _cut_bytes(lines.buffers()[2], ends).view(pa.string())
-                numbers = stretch.record_nos[inner][closers]
-                yield _records_of(split, numbers, record_text=pc.ascii_rtrim(ended, "\r\n"))
-                unfinished, texts = [], texts[closers[-1] + 1 :]
-            unfinished.append(texts)
-
-
-def _crossing_lines(delimiter: str, batches: Batches) -> Batches:
-    for split, stretches in by_split(batches):
-        line_no = split["_lines_before"]
-        for stretch in _traced(split, stretches, delimiter):
-            chosen = np.flatnonzero(stretch.crossing)
-            yield _records_of(
-                split,
-                stretch.record_nos[chosen],
-                _file_open=pa.repeat(split["_file_open"], len(chosen)),
-                _continued=stretch.states[chosen],
-                _pos=line_no + chosen,
-                line=stretch.texts.take(chosen),
-            )
-            line_no += len(stretch.texts)
-
-
-def _records_of(split: dict, numbers: np.ndarray, **columns: object) -> pa.RecordBatch:
-    file_id, total = (pa.repeat(split[name], len(numbers)) for name in ("file_id", "file_records"))
-    place = {"file_id": file_id, "record_no": numbers, "file_records": total}
-    return pa.record_batch(place | columns)

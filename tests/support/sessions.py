@@ -1,7 +1,7 @@
 """Spark sessions with other settings."""
 
-# No broadcasts, blocks of eight positions, all summary levels, and searched tables. The time
-# zone and ANSI mode differ from the usual ones, since no result may depend on them.
+# No broadcasts, blocks of eight positions, all summary levels, short batches and searched tables.
+# The time zone and ANSI mode differ from the usual ones, since no result may depend on them.
 LARGE_DATA = {
     "spark.flatdock.broadcastBytes": -1,
     "spark.flatdock.blockBits": 3,
@@ -9,6 +9,7 @@ LARGE_DATA = {
     "spark.flatdock.smallInputBytes": -1,
     "spark.flatdock.smallTableFiles": 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 97,
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.ansi.enabled": False,
 }

@@ -61,6 +61,18 @@ def test_one_long_file_in_a_small_input_is_cut_into_blocks(spark):
     )
 
 
+def test_blocks_stay_whole_when_spark_splits_uneven_joins(spark):
+    eager_splitting = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 100,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 100,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1,
+    }
+    lines = random.Random(6).choices(LINES, k=3000)
+    table = lines_frame(session_with(spark, eager_splitting), {1: lines}, gap=1).repartition(5)
+    records = assemble_records(table, join_unclosed=True).select("record_no", "record_text")
+    assert bag(records) == bag(enumerate(model.records_of_lines(lines)))
+
+
 def test_unclosed_record_stays_in_pieces_that_lose_nothing(large_data_spark):
     files = random_files(seed=2) | {999: ["a", '"open', *["b|c|1"] * 100]}
     lines = lines_frame(large_data_spark, files, gap=2**13)
