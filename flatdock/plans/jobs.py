@@ -177,7 +177,7 @@ def _write(
     load = partial(write_avro, good, target, mode, single_file=single_file)
 
     def found_bad() -> DataFrame:
-        return bad if seen.get.get("bad") else bad.limit(0)
+        return bad.limit(0) if seen.get == {"bad": 0} else bad
 
     if quarantine is None:
         write_checked(

@@ -81,6 +81,15 @@ def test_bad_record_fails_the_run_and_spares_the_target(
     assert bag(read_avro(spark, tmp_path / "out")) == bag(ROWS)
 
 
+@pytest.mark.parametrize("job", [run_marker_job, run_position_job])
+def test_input_without_any_good_record_fails_a_single_file_load(spark, tmp_path, load, job):
+    load(run_marker_job, SAMPLES["quoted"])
+    with pytest.raises(BadRecordError, match="short"):
+        load(job, "x\n", single_file=True)
+    assert bag(read_avro(spark, tmp_path / "out")) == bag(ROWS)
+    assert load(job, "", single_file=True).count() == 0
+
+
 def test_quarantine_takes_each_bad_line_with_its_number(spark, tmp_path, load):
     text = '"H"\na|b|1\n\na|"b"c|1\na|b| 1\n||2'
     target = load(run_marker_job, text, quarantine=str(tmp_path / "bad"))
