@@ -76,8 +76,8 @@ def run_feeds(
         feeds = catalog.runnable
         if load_id is not None:
             # A batch of a stream should not leave an empty file in each idle feed's target.
-            routes = {path.split("/")[-2] for path in records.inputFiles()}
-            feeds = [feed for feed in feeds if f"route={feed.feed_id}" in routes]
+            routes = {row.route for row in records.select("route").distinct().collect()}
+            feeds = [feed for feed in feeds if str(feed.feed_id) in routes]
         bad = records.where(f"route = '{_REJECTED}'").drop("fields", "route")
         report = _report(files, records, catalog)
         shared = [partial(write, report, folders.report), partial(write, bad, folders.quarantine)]
