@@ -79,7 +79,9 @@ def remove_repeated_passages(
     repeated rows get equal results. Null ids are equal and larger than all others. Null, empty and
     short texts are unchanged, a text of any length is used whole, and no rows give no rows.
     """
-    passages = docs.selectExpr(*IDENTITY_COLUMNS, "0L AS start", "binary(text) AS text")
+    texts = docs.selectExpr(*IDENTITY_COLUMNS, "binary(text) AS text")
+    # A plain 0 would drop out of the join keys, and the join would shuffle the text a second time.
+    passages = with_columns(texts, start="text_hash & 0")
     anchor_words = (settings.min_words + 1) // 2
     with workspace(docs.sparkSession, "repeated-passages") as work:
         outcomes = everything = _match_once(work, passages, anchor_words, settings)
@@ -88,7 +90,8 @@ def remove_repeated_passages(
             everything = everything.union(outcomes)
         spans = "sort_array(collect_list(struct(start, stop)))"
         found = summarise(everything.where("stop IS NOT NULL"), list(IDENTITY), spans=spans)
-        marked, facts = join_facts(docs, work.publish(found), IDENTITY)
+        # The spans grow with the corpus, so they are joined in the same way at every size.
+        marked, facts = join_facts(docs, work.publish(found).hint("merge"), IDENTITY)
     cut_type = pa.struct(arrow_schema(_CUT_COLUMNS))
 
     @F.arrow_udf(f"struct<{_CUT_COLUMNS}>")
@@ -132,7 +135,8 @@ def _shared_pieces(
     piece_schema = arrow_schema(_PIECE_COLUMNS)
 
     def find_anchors(batches: Batches) -> Batches:
-        return (_anchors(slab, window, anchor_words) for slab in slabs(batches, "text", _SLAB_BYTES))
+        for slab in slabs(batches, "text", _SLAB_BYTES):
+            yield _anchors(slab, window, anchor_words)
 
     def cut_pieces(batches: Batches) -> Batches:
         for slab in slabs(batches, "text", _SLAB_BYTES // 4):
@@ -159,7 +163,7 @@ def _popular_shards(shards: DataFrame, settings: SubstringSettings) -> list[int]
     most = 1 + settings.broadcast_bytes // settings.shard_bytes
     leaders = shards.orderBy(F.desc("demand"), "shard").limit(most).collect()
     totals = itertools.accumulate(row["size"] for row in leaders)
-    return [row["shard"] for row, total in zip(leaders, totals) if total <= settings.broadcast_bytes]
+    return [row.shard for row, total in zip(leaders, totals) if total <= settings.broadcast_bytes]
 
 
 def _match_by_broadcast(pieces: DataFrame, window: int) -> DataFrame:
@@ -170,12 +174,12 @@ def _match_by_broadcast(pieces: DataFrame, window: int) -> DataFrame:
         return pa.table({"shard": references["shard"][:1], "packed": [packed]})
 
     def match(batches: Batches) -> Batches:
+        automata = {shard: pickle.loads(packed) for shard, packed in shared.value.items()}
         for slab in slabs(batches, "text", _SLAB_BYTES):
-            yield pa.RecordBatch.from_pylist(list(_outcomes(slab, automata.value, window)), schema)
+            yield pa.RecordBatch.from_pylist(list(_outcomes(slab, automata, window)), schema)
 
     built = pieces.where("owns").groupBy("shard").applyInArrow(build, "shard bigint, packed binary")
-    unpacked = {shard: pickle.loads(packed) for shard, packed in built.collect()}
-    automata = pieces.sparkSession.sparkContext.broadcast(unpacked)
+    shared = pieces.sparkSession.sparkContext.broadcast(dict(built.collect()))
     return map_batches(pieces.where("NOT owns"), match, _OUTCOME_COLUMNS)
 
 
@@ -238,9 +242,9 @@ def _outcomes(
 ) -> Iterator[dict]:
     for probe in probes.to_pylist():
         words = probe["text"].split()
-        statistics = automata[probe["shard"]].matching_statistics(words)
+        statistics = automata[probe["shard"]].matching_statistics(words)[window - 1 :]
         first = 0
-        for known, run in itertools.groupby(length >= window for length in statistics[window - 1 :]):
+        for known, run in itertools.groupby(length >= window for length in statistics):
             n_windows = len(list(run))
             start, stop = probe["start"] + first, first + n_windows + window - 1
             if not known:
