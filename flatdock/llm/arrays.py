@@ -46,6 +46,11 @@ def unpacked(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     return offsets(pc.list_value_length(lists).fill_null(0).to_numpy()), lists.flatten()
 
 
+def as_objects(texts: pa.Array) -> list:
+    """The same as ``to_pylist``, which takes ten times as long on short texts."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bounds of each text or binary value within their joined bytes, and those bytes."""
     joined = texts.cast(pa.large_binary()).fill_null(b"")
@@ -65,7 +70,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bounds of each text's words, and a 64-bit hash of every word."""
     bounds, words = unpacked(split_words(texts))
     coded = words.cast(pa.binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_objects(coded.dictionary)), np.uint64)
     return bounds, hashes[coded.indices.to_numpy()]
 
 
@@ -86,7 +91,7 @@ class WordCache:
     It holds up to ``capacity`` bytes, and then starts again from the words of the latest call.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], capacity: int = 48 << 20):
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], capacity: int = 64 << 20):
         self._encode = encode
         self._capacity = capacity
         self._words = pa.array([], pa.string())
@@ -106,7 +111,7 @@ class WordCache:
         new_words = distinct.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(new_words))
         portions = slabs([pa.record_batch({"word": new_words})], "word", 1 << 20)
-        new_ids = [self._encode(portion["word"].to_pylist()) for portion in portions]
+        new_ids = [self._encode(as_objects(portion["word"])) for portion in portions]
         self._words = pa.concat_arrays([self._words, new_words])
         self._ids = pa.concat_arrays([self._ids, *new_ids])
         ids = self._ids.take(rows)

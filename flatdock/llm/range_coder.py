@@ -5,7 +5,7 @@ the id that usually follows the last one (order 1), and the id that usually foll
 (order 2). The weights follow how often each prediction was right when it was equally sure.
 
 A block is cut into lanes that advance in step and share one model, so that a step is a few array
-operations over thousands of ids. All arithmetic is on integers, and thus the same on any machine.
+operations over thousands of ids. All arithmetic is exact, and thus the same on any machine.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ _TOTAL_BITS = _FREQUENCY_BITS + _WEIGHT_BITS
 _MOST_GUESS_WEIGHT = (1 << _WEIGHT_BITS) - 1
 _PAIR_SLOTS = 1 << 17
 _SURE = 3
+_VOTE_BITS = 21
 # Four degrees of confidence for each of the two guesses, and whether they agree.
 _SITUATIONS = 32
 
@@ -33,25 +34,32 @@ _FULL_RANGE = 1 << 62
 _LEAST_RANGE = _FULL_RANGE >> _DIGIT_BITS
 
 
+def _is_less(one: np.ndarray, other: np.ndarray | int) -> np.ndarray:
+    """All bits set where it is so, and none elsewhere. Such masks are faster than booleans."""
+    return (one - other) >> 31
+
+
 class _Successors:
-    """For each context, the id that leads a running majority vote, and its lead of 0 to 3."""
+    """For each context, the id that leads a running majority vote, and its lead of 0 to 3.
+
+    An entry has the number of the step that wrote it, above the id, above the lead.
+    """
 
     def __init__(self, contexts: int):
         self._entries = np.zeros(contexts, np.int32)
 
     def predict(self, contexts: np.ndarray) -> None:
         self._contexts = contexts
-        self._current = self._entries.take(contexts)
-        self.guess = self._current >> 2
-        self.confidence = self._current & _SURE
-
-    def learn(self, ids: np.ndarray, right: np.ndarray) -> None:
-        updated = self._current + (right & (self.confidence < _SURE)) - ~right
-        ousted = ~right & (self.confidence == 0)
-        updated += ousted * ((ids << 2) - updated)
+        self._votes = self._entries.take(contexts) & (1 << _VOTE_BITS) - 1
+        self.guess = self._votes >> 2
+        self.confidence = self._votes & _SURE
+
+    def learn(self, ids: np.ndarray, right: np.ndarray, step: int) -> None:
+        votes = self._votes + ~right - (right & _is_less(self.confidence, _SURE))
+        ousted = ~right & _is_less(self.confidence, 1)
+        votes ^= ousted & (votes ^ ids << 2)
         # Lanes may share a context. Taking their maximum settles that in any order of writing.
-        self._entries[self._contexts] = 0
-        np.maximum.at(self._entries, self._contexts, updated)
+        np.maximum.at(self._entries, self._contexts, votes | step << _VOTE_BITS)
 
 
 class _Model:
@@ -68,41 +76,50 @@ class _Model:
         self._rescale()
 
     def predict(self) -> None:
+        if self._steps.bit_count() == 1:
+            self._count()
+            self._rescale()
         one, two = self._order1, self._order2
         one.predict(self._last)
         two.predict(self._pair)
-        self._situation = (one.confidence << 3 | two.confidence << 1) + (one.guess == two.guess)
-        self._scale, self._mass1, self._mass2 = self._weights.take(self._situation, axis=1)
+        agree = _is_less(one.guess ^ two.guess, 1)
+        self._situation = (one.confidence << 3 | two.confidence << 1) - agree
+        weights = self._weights.take(self._situation)
+        weight1, weight2 = weights >> _WEIGHT_BITS, weights & _MOST_GUESS_WEIGHT
+        self._scale = (1 << _WEIGHT_BITS) - weight1 - weight2
+        self._mass1, self._mass2 = weight1 << _FREQUENCY_BITS, weight2 << _FREQUENCY_BITS
 
     def find(self, points: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold these points."""
         guess1, guess2 = self._order1.guess, self._order2.guess
-        start1 = self._scale * self._below.take(guess1) + self._mass2 * (guess2 < guess1)
-        start2 = self._scale * self._below.take(guess2) + self._mass1 * (guess1 <= guess2)
+        second_is_lower = _is_less(guess2, guess1)
+        start1 = self._scale * self._below.take(guess1) + (self._mass2 & second_is_lower)
+        start2 = self._scale * self._below.take(guess2) + (self._mass1 & ~second_is_lower)
         # Without the mass of the guesses below it, a point lies in the plain order-0 table.
-        passed = np.minimum(np.maximum(points - start1, 0), self._mass1)
-        passed += np.minimum(np.maximum(points - start2, 0), self._mass2)
+        passed = np.minimum(np.maximum(points, start1) - start1, self._mass1)
+        passed += np.minimum(np.maximum(points, start2) - start2, self._mass2)
         if self._owners is None:
-            self._owners = np.arange(len(self._shares), dtype=np.int32).repeat(self._shares)
-        return self._owners.take((points - passed) // self._scale, mode="clip")
+            ids = np.arange(len(self._shares), dtype=np.min_scalar_type(len(self._shares)))
+            self._owners = ids.repeat(self._shares)
+        # Division of doubles is exact for numbers this small, and faster than that of integers.
+        slots = ((points - passed) / self._scale).astype(np.intp)
+        return self._owners.take(slots, mode="clip")
 
     def accept(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn the ids that came, and return the starts and sizes that their intervals had."""
         one, two = self._order1, self._order2
         wide = ids.astype(np.int64)
-        right1, right2 = one.guess == ids, two.guess == ids
-        starts = self._scale * self._below.take(wide)
-        starts += self._mass1 * (one.guess < ids) + self._mass2 * (two.guess < ids)
-        sizes = self._scale * self._shares.take(wide) + self._mass1 * right1 + self._mass2 * right2
-        one.learn(ids, right1)
-        two.learn(ids, right2)
+        right1, right2 = _is_less(one.guess ^ ids, 1), _is_less(two.guess ^ ids, 1)
+        starts, sizes = self._scale * self._below.take(wide), self._scale * self._shares.take(wide)
+        starts += self._mass1 & _is_less(one.guess, ids)
+        starts += self._mass2 & _is_less(two.guess, ids)
+        sizes += (self._mass1 & right1) + (self._mass2 & right2)
+        self._steps += 1
+        one.learn(ids, right1, self._steps)
+        two.learn(ids, right2, self._steps)
         self._pair = ((self._last * 0x9E3779B1 >> 9) + wide) & (_PAIR_SLOTS - 1)
         self._last = wide
-        self._uncounted.append((ids, ((self._situation << 1) + right2 << 1) + right1))
-        self._steps += 1
-        if self._steps & (self._steps - 1) == 0:
-            self._count()
-            self._rescale()
+        self._uncounted.append((ids, 4 * self._situation - 2 * right2 - right1))
         return starts, sizes
 
     def _count(self) -> None:
@@ -122,10 +139,7 @@ class _Model:
         trials = neither + only1 + only2 + both + 1
         weight1 = only1 * _MOST_GUESS_WEIGHT // trials
         weight2 = (only2 + both) * _MOST_GUESS_WEIGHT // trials
-        weight0 = (1 << _WEIGHT_BITS) - weight1 - weight2
-        self._weights = np.array(
-            [weight0, weight1 << _FREQUENCY_BITS, weight2 << _FREQUENCY_BITS], np.int32
-        )
+        self._weights = (weight1 << _WEIGHT_BITS | weight2).astype(np.int32)
 
 
 def encode(ids: np.ndarray, vocabulary: int) -> bytes:
@@ -137,35 +151,35 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
     lanes, steps = _shape(len(ids))
     grid = np.pad(ids.astype(np.int32), (0, lanes * steps - len(ids))).reshape(lanes, steps)
     model = _Model(vocabulary, lanes)
-    # Row d holds digit d of every lane. Carries wait in the upper bits until the end.
-    digits = np.zeros((steps + 2) * lanes, np.int64)
-    cursor = np.arange(lanes)
     low, width = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
-
-    def settle(which: np.ndarray) -> None:
-        places, amounts = cursor[which], low[which]
-        digits[places] += amounts >> _DIGIT_BITS
-        digits[places + lanes] = amounts & _DIGIT_MASK
-        cursor[which] = places + lanes
-        low[which] = 0
-
+    # Whenever a lane's range grows narrow, it hands over what its low end has gained since.
+    givers, gains = [], []
     for column in np.ascontiguousarray(grid.T):
         model.predict()
         starts, sizes = model.accept(column)
         unit = width >> _TOTAL_BITS
         low += unit * starts
         width = unit * sizes
-        narrow = np.flatnonzero(width < _LEAST_RANGE)
-        settle(narrow)
+        (narrow,) = (width < _LEAST_RANGE).nonzero()
+        givers.append(narrow)
+        gains.append(low.take(narrow))
+        low[narrow] = 0
         width[narrow] <<= _DIGIT_BITS
-    settle(np.arange(lanes))
-    lengths = cursor // lanes + 1
-    longest = lengths.max()
-    used = digits.reshape(-1, lanes)[:longest].T[np.arange(longest) < lengths[:, None]]
-    while (carries := used >> _DIGIT_BITS).any():
-        used &= _DIGIT_MASK
-        used[:-1] += carries[1:]
-    return lengths.astype("<u2").tobytes() + used.astype("<u4").tobytes()
+    return _as_digits(np.concatenate([*givers, np.arange(lanes)]), np.concatenate([*gains, low]))
+
+
+def _as_digits(givers: np.ndarray, gains: np.ndarray) -> bytes:
+    """Add up each lane's gains. One has two digits, and starts a digit after the one before it."""
+    order = givers.astype(np.min_scalar_type(givers[-1])).argsort(kind="stable")
+    lengths = np.bincount(givers) + 1
+    places, gains = np.arange(len(order)) + givers[order], gains[order]
+    digits = np.zeros(lengths.sum(), np.int64)
+    digits[places] = gains >> _DIGIT_BITS
+    digits[places + 1] += gains & _DIGIT_MASK
+    while (carries := digits >> _DIGIT_BITS).any():
+        digits &= _DIGIT_MASK
+        digits[:-1] += carries[1:]
+    return lengths.astype("<u2").tobytes() + digits.astype("<u4").tobytes()
 
 
 def decode(coded: bytes, count: int, vocabulary: int) -> np.ndarray:
@@ -186,9 +200,9 @@ def decode(coded: bytes, count: int, vocabulary: int) -> np.ndarray:
         starts, sizes = model.accept(grid[step])
         code -= unit * starts
         width = unit * sizes
-        narrow = np.flatnonzero(width < _LEAST_RANGE)
-        cursor[narrow] += 1
-        code[narrow] = code[narrow] << _DIGIT_BITS | digits[cursor[narrow]]
+        (narrow,) = (width < _LEAST_RANGE).nonzero()
+        cursor[narrow] = places = cursor.take(narrow) + 1
+        code[narrow] = code.take(narrow) << _DIGIT_BITS | digits.take(places)
         width[narrow] <<= _DIGIT_BITS
     return grid.T.ravel()[:count]
 

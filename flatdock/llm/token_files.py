@@ -15,6 +15,7 @@ decoded alone and damage does not spread. All numbers are little-endian:
 from __future__ import annotations
 
 import itertools
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -24,10 +25,18 @@ from typing import BinaryIO
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from flatdock.llm import range_coder
-from flatdock.llm.arrays import WordCache, as_lists, offsets, slabs, split_words, unpacked
+from flatdock.llm.arrays import (
+    WordCache,
+    as_lists,
+    as_objects,
+    offsets,
+    slabs,
+    split_words,
+    unpacked,
+)
 from flatdock.llm.files import new_folder, open_file, partition_file, read_definition
 from flatdock.storage import Storage
 from flatdock.tasks import Batches, map_batches
@@ -41,9 +50,10 @@ _TRAILER = struct.Struct("<I")
 _ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_ids", "<u4")])
 
 # The tokenizer needs about a hundred times the size of its input in memory.
-_TOKENIZER_BYTES = 1 << 17
-_WORDS_PER_CALL = 256
-_WORD_BREAK = "\n"
+_TOKENIZER_BYTES = 1 << 14
+_WORDS_PER_CALL = 64
+# A code point that Unicode reserves for internal use, so texts hardly ever have it.
+_WORD_BREAK = "\ufdd0"
 
 
 class CorruptBlockError(ValueError):
@@ -164,35 +174,46 @@ class _TextEncoder:
         self._by_word = by_word
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._cache.ids_of(split_words(texts)) if self._by_word else self._tokenize(texts)
+        if self._by_word:
+            return self._cache.ids_of(split_words(texts))
+        return _tokenize(self._plain, texts)
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def _build(self, *added: AddedToken) -> Tokenizer:
+        # A task has one core. Threads for all cores of the machine would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if self._by_word:
-            tokenizer.add_special_tokens([_WORD_BREAK])
+        tokenizer.add_tokens(list(added))
         return tokenizer
 
+    @cached_property
+    def _plain(self) -> Tokenizer:
+        return self._build()
+
+    @cached_property
+    def _with_breaks(self) -> Tokenizer:
+        return self._build(AddedToken(_WORD_BREAK, normalized=True))
+
     @cached_property
     def _cache(self) -> WordCache:
         return WordCache(self._tokenize_words)
 
-    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        parts = []
-        for portion in slabs([pa.record_batch({"text": texts})], "text", _TOKENIZER_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(
-                portion["text"].to_pylist(), add_special_tokens=False
-            )
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        return pa.concat_arrays(parts)
-
     def _tokenize_words(self, words: list[str]) -> pa.ListArray:
-        """Many words share one call. A token that no word can hold marks where each ends."""
+        """Many words share one call, each followed by a break, unless one has a break in it."""
         starts = range(0, len(words), _WORDS_PER_CALL)
         texts = [_WORD_BREAK.join([*words[i : i + _WORDS_PER_CALL], ""]) for i in starts]
-        ids = self._tokenize(pa.array(texts)).flatten().to_numpy()
-        is_break = ids == self._tokenizer.token_to_id(_WORD_BREAK)
+        ids = _tokenize(self._with_breaks, pa.array(texts)).flatten().to_numpy()
+        is_break = ids == self._with_breaks.token_to_id(_WORD_BREAK)
+        if np.count_nonzero(is_break) != len(words):
+            return _tokenize(self._plain, pa.array(words))
         ends = np.flatnonzero(is_break) - np.arange(len(words))
         return as_lists(np.concatenate([[0], ends]), ids[~is_break])
+
+
+def _tokenize(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    parts = []
+    for portion in slabs([pa.record_batch({"text": texts})], "text", _TOKENIZER_BYTES):
+        found = tokenizer.encode_batch_fast(as_objects(portion["text"]), add_special_tokens=False)
+        parts.append(pa.array([encoding.ids for encoding in found], pa.list_(pa.int32())))
+    return pa.concat_arrays(parts)

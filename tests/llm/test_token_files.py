@@ -1,5 +1,6 @@
 import io
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from flatdock.llm.arrays import WordCache, slabs
 from flatdock.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from flatdock.llm.token_files import (
     CorruptBlockError,
+    _TextEncoder,
     pack_block,
     read_token_files,
     unpack_blocks,
@@ -93,6 +95,21 @@ def test_slabs_keep_all_rows_and_bound_their_size(texts, size):
     assert all(sum(len(text or "") for text in part[:-1]) <= size for part in parts)
 
 
+def test_words_get_the_ids_that_they_have_within_their_texts():
+    path = tokenizer_file(WORD_TOKENIZER)
+    library, by_word = Tokenizer.from_file(path), _TextEncoder(Path(path).read_text("utf-8"), True)
+    awkward = [*" \n\u00a0\u0301\ufdd0\x01'seΣİ7.", "<|endoftext|>"]
+    parts = st.sampled_from(awkward) | st.text(max_size=2)
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(st.lists(parts).map("".join), min_size=1))
+    def agree(texts):
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert by_word.encode(pa.array(texts)).to_pylist() == expected
+
+    agree()
+
+
 @pytest.mark.parametrize("name, by_word", [(WORD_TOKENIZER, True), (BYTE_TOKENIZER, False)])
 def test_files_hold_the_ids_of_the_tokenizer_in_order(cluster, tmp_path, name, by_word):
     rows = [(3 * i, text) for i, text in enumerate(ODD_TEXTS)]
