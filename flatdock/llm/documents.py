@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatdock.functions.sql import Sql, bind, literal
+from flatdock.functions.sql import Sql, any_of, bind, literal
 
 LAST_RANK = (1 << 63) - 1
 
@@ -25,7 +25,7 @@ IDENTITY = {
 IDENTITY_COLUMNS = [f"{sql} AS {name}" for name, sql in IDENTITY.items()]
 
 WORD = literal(r"[^\x20\x09-\x0D]+")
-_ODD_SPACING = literal(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
+_SPACING = literal(r"[\x20\x09-\x0D]+")
 _LINE_END = literal("\n")
 
 
@@ -35,11 +35,13 @@ def words(text: Sql) -> Sql:
 
 
 def has_word(text: Sql) -> Sql:
-    return f"coalesce({text} RLIKE {WORD}, false)"
+    return f"coalesce(ascii({text}) > 32 OR {text} RLIKE {WORD}, false)"
 
 
 def single_spaced(text: Sql) -> Sql:
-    return f"trim(regexp_replace({text}, {_ODD_SPACING}, ' '))"
+    """Most texts are so already, which plain searches tell faster than the pattern."""
+    is_odd = any_of(f"contains({text}, {literal(space)})" for space in ("  ", *"\t\n\v\f\r"))
+    return f"trim(if({is_odd}, regexp_replace({text}, {_SPACING}, ' '), {text}))"
 
 
 def lines(text: Sql) -> Sql:

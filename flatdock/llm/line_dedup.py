@@ -8,11 +8,12 @@ a short line leaves empty borrows from another one, which keeps the signature un
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from flatdock.functions.sql import Sql, bind
+from flatdock.functions.sql import Sql, literal
 from flatdock.llm.documents import (
     IDENTITY,
     IDENTITY_COLUMNS,
@@ -29,8 +30,10 @@ from flatdock.operators.columns import summarise, with_columns, with_evaluated
 
 _PLACE = f"struct({', '.join(IDENTITY)}, line_no)"
 _CHAR_BYTES = 4
-# The bins that an empty one tries before it takes the smallest hash of the whole line.
-_LENDERS = 16
+# The bins that an empty one tries before it draws, more slowly, from all that are filled.
+_LENDERS = 6
+# With this many of its smallest hashes per bin, a long line fills 98 percent of its bins.
+_HASHES_PER_BIN = 4
 
 
 @dataclass(frozen=True)
@@ -47,37 +50,42 @@ class LineMinHash:
     band_rows: int = 5
 
     def shingles(self, line: Sql) -> Sql:
-        each = f"transform({self._starts('wide')}, at -> string({self._shingle('wide', 'at')}))"
-        return bind("wide", _fixed_width(line), f"array_distinct({each})")
+        ahead = literal(rf"(?s)(?=(.{{{self.shingle_chars}}}|\A.+)).")
+        return f"array_distinct(regexp_extract_all({single_spaced(f'lower({line})')}, {ahead}, 1))"
 
     def buckets(self, texts: DataFrame) -> DataFrame:
         """A row of ``node`` and ``bucket`` per band. Rows stay in the partition of their node."""
-        rows, bins = range(self.band_rows), self.bands * self.band_rows
-        wide = texts.selectExpr("node", f"{_fixed_width('text')} AS wide")
-        placed = with_columns(wide, at=f"explode_outer({self._starts('wide')})")
-        hashed = placed.selectExpr("node", f"xxhash64({self._shingle('wide', 'at')}) AS hash")
+        rows = range(self.band_rows)
         binned = with_columns(
-            hashed,
+            self._hashes(texts),
             band=f"int(shiftright((hash & 65535) * {self.bands}, 16))",
             row=f"int(shiftright((shiftright(hash, 16) & 65535) * {self.band_rows}, 16))",
         )
         minima = {f"min{row}": f"min(hash) FILTER (WHERE row = {row})" for row in rows}
         cells = (f"min({m}) FILTER (WHERE band = {b})" for b in range(self.bands) for m in minima)
         by_band = summarise(binned, ["node", "band"], **minima)
-        sparse = summarise(by_band, ["node"], bins=f"array({', '.join(cells)})")
-        lenders = ", ".join(f"bins[pmod(hash(i, {turn}), {bins})]" for turn in range(_LENDERS))
-        dense = f"transform(bins, (own, i) -> coalesce(own, {lenders}, array_min(bins)))"
-        signed = sparse.selectExpr("node", f"{dense} AS bins")
+        signed = summarise(by_band, ["node"], bins=f"array({', '.join(cells)})")
         banded = with_columns(signed, band=f"explode(sequence(0, {self.bands - 1}))")
-        values = ", ".join(f"bins[band * {self.band_rows} + {row}]" for row in rows)
+        values = ", ".join(map(self._own_or_borrowed, rows))
         return banded.selectExpr("node", f"xxhash64(band, {values}) AS bucket")
 
-    def _starts(self, wide: Sql) -> Sql:
-        last = f"greatest(length({wide}) - {_CHAR_BYTES * self.shingle_chars - 1}, 1)"
-        return f"sequence(1, {last}, {_CHAR_BYTES})"
-
-    def _shingle(self, wide: Sql, at: Sql) -> Sql:
-        return f"substring({wide}, {at}, {_CHAR_BYTES * self.shingle_chars})"
+    def _hashes(self, texts: DataFrame) -> DataFrame:
+        """A row per shingle. Among characters of one width, each is found without scanning."""
+        lowered = with_columns(texts, text="lower(text)")
+        wide = lowered.selectExpr("node", f"encode({single_spaced('text')}, 'UTF-32') AS wide")
+        width = _CHAR_BYTES * self.shingle_chars
+        starts = f"sequence(1, greatest(length(wide) - {width - 1}, 1), {_CHAR_BYTES})"
+        placed = with_columns(wide, at=f"explode_outer({starts})")
+        return placed.selectExpr("node", f"xxhash64(substring(wide, at, {width})) AS hash")
+
+    def _own_or_borrowed(self, row: int) -> Sql:
+        """The minimum of this row of the ``band``, or else of the first lender that has one."""
+        places = [f"band * {self.band_rows} + {row}"]
+        for turn in range(_LENDERS):
+            stride, start = hashlib.sha256(f"{row} {turn}".encode()).digest()[:2]
+            places.append(f"(band * {stride} + {start}) % 257 % {self.bands * self.band_rows}")
+        drawn = f"array_min(transform(array_compact(bins), filled -> xxhash64({places[0]}, filled)))"
+        return f"coalesce({', '.join(f'get(bins, {place})' for place in places)}, {drawn})"
 
 
 def find_repeated_lines(docs: DataFrame, method: LineMinHash = LineMinHash()) -> DataFrame:
@@ -117,10 +125,11 @@ def _repeats(docs: DataFrame, method: LineMinHash) -> DataFrame:
         *IDENTITY, f"posexplode({lines('text')}) AS (line_no, line)"
     )
     found = with_columns(split.where(has_word("line")), node="xxhash64(line)")
-    distinct = summarise(found, ["node"], text="first(line)")
+    texts = found.selectExpr("node", "line AS text")
     similarity = Jaccard(method.shingles, method.percent, sketch_words=16)
     with workspace(docs.sparkSession, "repeated-lines") as work:
-        groups = link_similar(work, work.stage(method.buckets(distinct)), distinct, similarity)
+        members = work.stage(method.buckets(texts.dropDuplicates(["node"])))
+        groups = link_similar(work, members, texts, similarity)
         places = work.stage(groups.find(found.drop("line")).drop("node"))
         firsts = summarise(places, ["root"], kept=f"min({_PLACE})", n_lines="count(*)")
         shared = work.stage(firsts.where("n_lines > 1").drop("n_lines"))
@@ -131,8 +140,3 @@ def _repeats(docs: DataFrame, method: LineMinHash) -> DataFrame:
         later = places.join(shared, "root").where(f"{_PLACE} != kept")
         repeats = summarise(later, list(IDENTITY), repeats=f"sort_array(collect_set({repeat}))")
         return work.publish(repeats)
-
-
-def _fixed_width(line: Sql) -> Sql:
-    """A line as it is compared, in bytes among which a character is found without scanning."""
-    return f"encode({single_spaced(f'lower({line})')}, 'UTF-32')"

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatdock.functions.sql import Sql, bind
+from flatdock.functions.sql import Sql
 from flatdock.llm.union_find import UnionFind
 from flatdock.llm.workspace import Workspace
 from flatdock.operators.columns import summarise, with_columns
@@ -41,20 +41,28 @@ class Jaccard:
     percent: int
     sketch_words: int
 
-    def holds(self, one: Sql, other: Sql) -> Sql:
-        shared = f"{100 + self.percent}L * size(array_intersect(one_set, other_set))"
-        enough = f"{shared} >= {self.percent}L * (size(one_set) + size(other_set))"
-        return bind("one_set", self.elements(one), bind("other_set", self.elements(other), enough))
+    def verdicts(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """``pairs`` with whether the full sets of their texts are ``similar``."""
+        # The pivot's text is attached first, so that the costly step is spread by the other end.
+        for end in _PAIR:
+            pairs = pairs.join(texts.selectExpr(f"node AS {end}", f"text AS {end}_text"), end)
+        sets = with_columns(pairs, one=self.elements("low_text"), other=self.elements("high_text"))
+        shared = f"{100 + self.percent}L * size(array_intersect(one, other))"
+        similar = f"{shared} >= {self.percent}L * (size(one) + size(other)) AS similar"
+        return sets.selectExpr(*_PAIR, similar)
 
     def sketches(self, texts: DataFrame) -> DataFrame:
         """Per node, the size of its set and a bitmap in which each element has flipped one bit."""
         exploded = texts.selectExpr("node", f"explode({self.elements('text')}) AS element")
-        bits = with_columns(exploded, bit=f"int(pmod(xxhash64(element), {64 * self.sketch_words}))")
-        words = (
-            f"bit_xor(if(shiftright(bit, 6) = {word}, shiftleft(1L, bit & 63), 0L))"
-            for word in range(self.sketch_words)
+        bits = with_columns(exploded, bit=f"pmod(hash(element), {64 * self.sketch_words})")
+        by_word = summarise(
+            with_columns(bits, word="shiftright(bit, 6)"),
+            ["node", "word"],
+            n="count(*)",
+            bits="bit_xor(shiftleft(1L, bit & 63))",
         )
-        return summarise(bits, ["node"], set_size="count(*)", sketch=f"array({', '.join(words)})")
+        words = ", ".join(f"bit_xor(if(word = {i}, bits, 0L))" for i in range(self.sketch_words))
+        return summarise(by_word, ["node"], set_size="sum(n)", sketch=f"array({words})")
 
     def may_hold(self, one: Sql, other: Sql) -> Sql:
         """A test on two rows of :meth:`sketches` that no similar pair fails.
@@ -65,9 +73,9 @@ class Jaccard:
             f"bit_count({one}.sketch[{word}] ^ {other}.sketch[{word}])"
             for word in range(self.sketch_words)
         )
+        differing = f"greatest(abs({one}.set_size - {other}.set_size), {bits})"
         allowed = f"{100 - self.percent} * ({one}.set_size + {other}.set_size)"
-        bounds = (f"abs({one}.set_size - {other}.set_size)", f"({bits})")
-        return " AND ".join(f"{100 + self.percent} * {bound} <= {allowed}" for bound in bounds)
+        return f"({100 + self.percent} * {differing} <= {allowed})"
 
 
 def link_similar(
@@ -75,26 +83,22 @@ def link_similar(
 ) -> UnionFind:
     """Unite all similar nodes that share a bucket.
 
-    ``members`` are stored rows of ``bucket`` and ``node``, and ``texts`` has one ``text`` per
-    ``node``. Nodes must be spread evenly over all 64-bit integers, as hashes are.
+    ``members`` are stored rows of ``bucket`` and ``node``, and ``texts`` has each node's ``text``
+    once or more. Nodes must be spread evenly over all 64-bit integers, as hashes are.
     """
-    counts = summarise(members, ["bucket"], first="min(node)", last="max(node)")
-    shared = work.stage(counts.where("first < last").drop("last"))
-    members = work.stage(members.join(shared, "bucket"))
-    mates = work.stage(summarise(members, ["node"], low="min(first)"))
-    texts = work.stage(texts.join(mates, "node", "left_semi"))
+    counts = summarise(members, ["bucket"], n="count(*)")
+    members = work.stage(members.join(work.stage(counts.where("n > 1")), "bucket", "left_semi"))
+    firsts = work.stage(summarise(members, ["bucket"], first="min(node)"))
+    mates = work.stage(summarise(members.join(firsts, "bucket"), ["node"], low="min(first)"))
+    texts = work.stage(texts.join(mates, "node", "left_semi").dropDuplicates(["node"]))
     groups = UnionFind(work)
 
     def judge(pairs: DataFrame) -> DataFrame:
-        # The pivot's text is attached first, so that the costly step is spread by the other end.
-        for end in _PAIR:
-            pairs = pairs.join(texts.selectExpr(f"node AS {end}", f"text AS {end}_text"), end)
-        holds = similarity.holds("low_text", "high_text")
-        verdicts = work.stage(pairs.selectExpr(*_PAIR, f"{holds} AS similar"))
+        verdicts = work.stage(similarity.verdicts(pairs.select(_PAIR), texts))
         groups.unite(verdicts.where("similar").select(_PAIR))
-        return verdicts.where("NOT similar")
+        return verdicts
 
-    refuted = judge(mates.where("low < node").selectExpr("low", "node AS high"))
+    judged = judge(mates.where("low < node").selectExpr("low", "node AS high"))
     sketches, n_pivots = None, _FIRST_PIVOTS
     while (members := _in_mixed_buckets(work, groups, members)) is not None:
         if sketches is None:
@@ -102,9 +106,9 @@ def link_similar(
             sketches = work.stage(similarity.sketches(needed))
         is_pivot = f"node / pow(2, 64) + 0.5 <= {n_pivots} / n_members"
         pairs = _meetings(members.join(sketches, "node"), is_pivot, similarity)
-        pairs = work.stage(pairs.join(refuted, _PAIR, "left_anti"))
+        pairs = work.stage(pairs.join(judged, _PAIR, "left_anti"))
         if not pairs.isEmpty():
-            refuted = refuted.union(judge(pairs))
+            judged = judged.union(judge(pairs))
         members, n_pivots = members.where(f"NOT ({is_pivot})"), n_pivots * _PIVOT_GROWTH
     return groups
 

@@ -149,6 +149,6 @@ def _grouped_texts(work: Workspace, docs: DataFrame, method: MinMaxHash) -> Data
     # The hash of a single 64-bit number is one-to-one, so the nodes are both unique and scattered.
     distinct = work.stage(with_columns(signed, node="xxhash64(monotonically_increasing_id())"))
     members = distinct.selectExpr("node", "explode(buckets) AS bucket")
-    texts = summarise(keyed, ["content"], text="first(text)").join(distinct, "content")
+    texts = keyed.join(distinct, "content").select("node", "text")
     similarity = Jaccard(method.shingles, method.percent, sketch_words=32)
-    return link_similar(work, members, texts.select("node", "text"), similarity).find(distinct)
+    return link_similar(work, members, texts, similarity).find(distinct)

@@ -20,6 +20,10 @@ _WHILE_WORKING = {
     # Once a table is written, nothing needs the shuffle files that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join needs no sort if every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Aggregates here have millions of keys, for which this small cache is only a wasted lookup.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 
