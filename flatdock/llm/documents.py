@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatdock.functions.sql import Sql, any_of, bind, literal
+from flatdock.operators.columns import with_columns
 
 LAST_RANK = (1 << 63) - 1
 
@@ -70,13 +71,15 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
-def join_facts(
-    rows: DataFrame, facts: DataFrame, keys: dict[str, Sql], how: str = "left"
-) -> tuple[DataFrame, str]:
-    """``rows`` with the matching row of ``facts`` as one struct column, and that column's name.
+def join_facts(rows: DataFrame, facts: DataFrame, keys: dict[str, Sql]) -> tuple[DataFrame, str]:
+    """``rows`` with the matching row of ``facts``, or null, as one column, and that column's name.
 
-    ``keys`` maps columns of the facts to expressions over the rows, which must not be null.
+    ``keys`` maps columns of the facts to expressions over the rows, which must not be null. They
+    are computed before the join, so a text that only makes a key is not shuffled.
     """
     name = spare_name(rows, "facts")
-    matches = " AND ".join(f"{name}.{key} = {sql}" for key, sql in keys.items())
-    return rows.join(facts.select(F.struct("*").alias(name)), F.expr(matches), how), name
+    spare = {key: spare_name(rows, f"{key}_key") for key in keys}
+    keyed = with_columns(rows, **{spare[key]: sql for key, sql in keys.items()})
+    matches = F.expr(" AND ".join(f"{name}.{key} = {spare[key]}" for key in keys))
+    joined = keyed.join(facts.select(F.struct("*").alias(name)), matches, "left")
+    return joined.drop(*spare.values()), name

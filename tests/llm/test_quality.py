@@ -9,7 +9,7 @@ from tests.llm.corpora import (
     prose,
     with_clashing_columns,
 )
-from tests.support.frames import plan_text
+from tests.support.frames import plan_text, shuffled_columns
 
 BANNER = prose("banner", 60)
 ROWS = [
@@ -46,8 +46,9 @@ def test_every_row_is_measured_like_the_brute_force(judged):
 
 
 def test_the_limits_of_a_single_text_are_exact(by_id):
-    assert [by_id[i].base_failed for i in (40, 41, 42, 43, None)] == [True, False, False, True, True]
-    assert [by_id[i].kept for i in (40, 41, 42, 43, None)] == [False, True, True, False, False]
+    rows = [by_id[i] for i in (40, 41, 42, 43, None)]
+    assert [row.base_failed for row in rows] == [True, False, False, True, True]
+    assert [row.kept for row in rows] == [False, True, True, False, False]
 
 
 def test_a_line_is_removed_only_on_the_host_where_it_is_frequent(by_id):
@@ -72,6 +73,13 @@ def test_a_line_that_is_rare_for_its_host_stays(spark):
     assert "Python" not in plan_text(judged)
 
 
+def test_the_verdicts_alone_need_no_shuffle_of_text(cluster, tmp_path):
+    documents(cluster, ROWS[:5]).write.parquet(f"{tmp_path}/docs")
+    verdicts = judge_quality(cluster.read.parquet(f"{tmp_path}/docs")).select("doc_id", "kept")
+    shuffles = shuffled_columns(verdicts)
+    assert shuffles and not any("text" in columns for columns in shuffles)
+
+
 def test_the_filter_keeps_the_columns_and_applies_the_verdict(cluster, judged):
     docs = with_clashing_columns(documents(cluster, ROWS)).selectExpr("*", "'mine' AS kept")
     kept = filter_quality(docs)
