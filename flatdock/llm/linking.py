@@ -22,8 +22,7 @@ from flatdock.llm.union_find import UnionFind
 from flatdock.llm.workspace import Workspace
 from flatdock.operators.columns import summarise, with_columns
 
-_FIRST_PIVOTS = 16
-_PIVOT_GROWTH = 64
+_LEAST_GROWTH, _MOST_GROWTH = 4, 64
 # The members of a bucket that one task compares with its pivots.
 _TILE_MEMBERS = 512
 _PAIR = ["low", "high"]
@@ -99,7 +98,7 @@ def link_similar(
         return verdicts
 
     judged = judge(mates.where("low < node").selectExpr("low", "node AS high"))
-    sketches, n_pivots = None, _FIRST_PIVOTS
+    sketches, n_pivots, n_texts = None, 1, mates.count()
     while (members := _in_mixed_buckets(work, groups, members)) is not None:
         if sketches is None:
             needed = texts.join(members.select("node").distinct(), "node")
@@ -107,9 +106,13 @@ def link_similar(
         is_pivot = f"node / pow(2, 64) + 0.5 <= {n_pivots} / n_members"
         pairs = _meetings(members.join(sketches, "node"), is_pivot, similarity)
         pairs = work.stage(pairs.join(judged, _PAIR, "left_anti"))
+        n_links = 0
         if not pairs.isEmpty():
-            judged = judged.union(judge(pairs))
-        members, n_pivots = members.where(f"NOT ({is_pivot})"), n_pivots * _PIVOT_GROWTH
+            verdicts = judge(pairs)
+            judged, n_links = judged.union(verdicts), verdicts.where("similar").count()
+        members = members.where(f"NOT ({is_pivot})")
+        # Links beyond one per text are wasted, so the pivots grow slowly while they find many.
+        n_pivots *= min(max(n_texts // (n_links + 1), _LEAST_GROWTH), _MOST_GROWTH)
     return groups
 
 
