@@ -43,12 +43,13 @@ class Jaccard:
     def verdicts(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """``pairs`` with whether the full sets of their texts are ``similar``."""
         # The pivot's text is attached first, so that the costly step is spread by the other end.
+        both = pairs
         for end in _PAIR:
-            pairs = pairs.join(texts.selectExpr(f"node AS {end}", f"text AS {end}_text"), end)
-        sets = with_columns(pairs, one=self.elements("low_text"), other=self.elements("high_text"))
+            both = both.join(texts.selectExpr(f"node AS {end}", f"text AS {end}_text"), end)
+        sets = with_columns(both, one=self.elements("low_text"), other=self.elements("high_text"))
         shared = f"{100 + self.percent}L * size(array_intersect(one, other))"
         similar = f"{shared} >= {self.percent}L * (size(one) + size(other)) AS similar"
-        return sets.selectExpr(*_PAIR, similar)
+        return sets.selectExpr(*pairs.columns, similar)
 
     def sketches(self, texts: DataFrame) -> DataFrame:
         """Per node, the size of its set and a bitmap in which each element has flipped one bit."""
@@ -90,27 +91,27 @@ def link_similar(
     firsts = work.stage(summarise(members, ["bucket"], first="min(node)"))
     mates = work.stage(summarise(members.join(firsts, "bucket"), ["node"], low="min(first)"))
     texts = work.stage(texts.join(mates, "node", "left_semi").dropDuplicates(["node"]))
+    first_pairs = mates.where("low < node").selectExpr("low", "node AS high")
+    judged = work.stage(similarity.verdicts(first_pairs, texts))
     groups = UnionFind(work)
-
-    def judge(pairs: DataFrame) -> DataFrame:
-        verdicts = work.stage(similarity.verdicts(pairs.select(_PAIR), texts))
-        groups.unite(verdicts.where("similar").select(_PAIR))
-        return verdicts
-
-    judged = judge(mates.where("low < node").selectExpr("low", "node AS high"))
-    sketches, n_pivots, n_texts = None, 1, mates.count()
-    while (members := _in_mixed_buckets(work, groups, members)) is not None:
-        if sketches is None:
-            needed = texts.join(members.select("node").distinct(), "node")
-            sketches = work.stage(similarity.sketches(needed))
+    groups.attach(judged.where("similar").select("high", "low"))
+
+    if (members := _in_mixed_buckets(work, groups, members)) is None:
+        return groups
+    undecided = texts.join(members.select("node").distinct(), "node")
+    sketches = work.stage(similarity.sketches(undecided))
+    judged, n_pivots, n_texts = judged.select(_PAIR), 1, mates.count()
+    while members is not None:
         is_pivot = f"node / pow(2, 64) + 0.5 <= {n_pivots} / n_members"
         pairs = _meetings(members.join(sketches, "node"), is_pivot, similarity)
-        pairs = work.stage(pairs.join(judged, _PAIR, "left_anti"))
-        n_links = 0
-        if not pairs.isEmpty():
-            verdicts = judge(pairs)
-            judged, n_links = judged.union(verdicts), verdicts.where("similar").count()
-        members = members.where(f"NOT ({is_pivot})")
+        verdicts = work.stage(similarity.verdicts(pairs.join(judged, _PAIR, "left_anti"), texts))
+        links = verdicts.where("similar").selectExpr("low_root AS low", "high_root AS high")
+        groups.unite(links)
+        judged, n_links = judged.union(verdicts.select(_PAIR)), links.count()
+        if (members := members.where(f"NOT ({is_pivot})")).isEmpty():
+            break
+        if n_links:
+            members = _in_mixed_buckets(work, groups, members)
         # Links beyond one per text are wasted, so the pivots grow slowly while they find many.
         n_pivots *= min(max(n_texts // (n_links + 1), _LEAST_GROWTH), _MOST_GROWTH)
     return groups
@@ -118,8 +119,6 @@ def link_similar(
 
 def _in_mixed_buckets(work: Workspace, groups: UnionFind, members: DataFrame) -> DataFrame | None:
     """The members of the buckets that hold several groups, or None if there are no such buckets."""
-    if members.isEmpty():
-        return None
     rooted = work.stage(groups.find(members.select("bucket", "node")))
     buckets = summarise(
         summarise(rooted, ["bucket", "root"], n="count(*)"),
@@ -147,4 +146,5 @@ def _meetings(members: DataFrame, is_pivot: Sql, similarity: Jaccard) -> DataFra
         f"AND {similarity.may_hold('a', 'b')}"
     )
     pairs = pivots.join(with_columns(members, tile=home).alias("b"), F.expr(meet))
-    return pairs.selectExpr("a.node AS low", "b.node AS high").distinct()
+    ends = pairs.selectExpr("a.node low", "b.node high", "a.root low_root", "b.root high_root")
+    return ends.dropDuplicates(_PAIR)

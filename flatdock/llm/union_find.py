@@ -24,27 +24,30 @@ class UnionFind:
         return _hop(rows, self.parents, node, root).drop("moved")
 
     def unite(self, links: DataFrame) -> None:
-        """Join the sets at the ends of ``links``, which are rows of ``low`` and ``high``.
+        """Join sets by stored ``links`` between their present roots, named ``low`` and ``high``.
 
         Every root hooks itself to the smallest root that it is linked with. Two such steps at least
         halve the number of linked sets, so even a long chain takes few of them.
         """
-        while True:
-            rooted = self.find(self.find(links, "low", "low"), "high", "high")
-            apart = rooted.where("low != high")
-            ends = apart.selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
-            links = self._work.stage(ends.distinct())
-            if links.isEmpty():
-                return
-            self._compress(self.parents.union(summarise(links, ["high"], root="min(low)")))
+        while not (links := links.where("low != high")).isEmpty():
+            ends = links.selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
+            self.attach(summarise(ends, ["high"], root="min(low)"))
+            rooted = self.find(self.find(ends, "low", "low"), "high", "high")
+            links = self._work.stage(rooted.where("low != high").distinct())
 
-    def _compress(self, parents: DataFrame) -> None:
-        """Point every node at its root. Each pass cuts the paths to a third."""
+    def attach(self, hooks: DataFrame) -> None:
+        """Put each root in the first column of ``hooks`` below the smaller one in the second.
+
+        Every node is then pointed at its new root. Each pass cuts the paths to a quarter.
+        """
+        parents = self.parents.union(hooks)
         while True:
-            once = _hop(parents, parents, "root", "root")
-            twice = self._work.stage(_hop(once, parents, "root", "root"))
-            parents = twice.select("node", "root")
-            if twice.where("moved").isEmpty():
+            jumped = parents
+            for _ in range(3):
+                jumped = _hop(jumped, parents, "root", "root")
+            jumped = self._work.stage(jumped)
+            parents = jumped.select("node", "root")
+            if jumped.where("moved").isEmpty():
                 self.parents = parents
                 return
 

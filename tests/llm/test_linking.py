@@ -21,7 +21,8 @@ def test_union_find_joins_chains_stars_and_later_links(spark):
     with workspace(spark, "test") as work:
         groups = UnionFind(work)
         for links in (first, second):
-            groups.unite(local_table(spark, links, "low bigint, high bigint"))
+            table = local_table(spark, links, "low bigint, high bigint")
+            groups.unite(groups.find(groups.find(table, "low", "low"), "high", "high"))
         found = dict(groups.parents.collect())
     assert found == non_roots(brute_force.components(range(2000), first + second))
 
