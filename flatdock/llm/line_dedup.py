@@ -84,7 +84,7 @@ class LineMinHash:
         for turn in range(_LENDERS):
             stride, start = hashlib.sha256(f"{row} {turn}".encode()).digest()[:2]
             places.append(f"(band * {stride} + {start}) % 257 % {self.bands * self.band_rows}")
-        drawn = f"array_min(transform(array_compact(bins), filled -> xxhash64({places[0]}, filled)))"
+        drawn = f"array_min(transform(array_compact(bins), low -> xxhash64({places[0]}, low)))"
         return f"coalesce({', '.join(f'get(bins, {place})' for place in places)}, {drawn})"
 
 

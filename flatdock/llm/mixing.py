@@ -121,9 +121,8 @@ def _targets(
     share = f"coalesce(weight * max(rate) OVER ({mix}), 0)"
     targets = with_columns(rates, target=f"least({share}, {max_passes} * source_size)")
     passes = "int(floor(target / greatest(source_size, 1)))"
-    return targets.selectExpr(
-        *_CUT, "source_size", "target", f"{passes} passes", f"target - {passes} * source_size wanted"
-    )
+    wanted = f"target - {passes} * source_size AS wanted"
+    return targets.selectExpr(*_CUT, "source_size", "target", f"{passes} AS passes", wanted)
 
 
 def _thresholds(work: Workspace, sizes: DataFrame, wants: DataFrame) -> DataFrame:

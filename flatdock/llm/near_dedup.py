@@ -24,7 +24,7 @@ from flatdock.llm.workspace import Workspace, workspace
 from flatdock.operators.columns import summarise, with_columns
 from flatdock.tasks import Batches, map_batches
 
-_SIGNED = "doc_id bigint, content binary, text_hash bigint, n_shingles bigint, buckets array<bigint>"
+_SIGNED = "doc_id long, content binary, text_hash long, n_shingles long, buckets array<long>"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SLAB_BYTES = 4 << 20
 _SHINGLES_AT_ONCE = 1024
@@ -46,7 +46,7 @@ class MinMaxHash:
 
     def __post_init__(self) -> None:
         if self.bands % 2 or min(self.bands, self.band_rows, self.shingle_words) < 1:
-            raise ValueError("Sizes must be positive, and minima and maxima get half the bands each")
+            raise ValueError("Sizes must be positive, and the number of bands even")
 
     def shingles(self, text: Sql) -> Sql:
         """The set of a text that has words."""
@@ -135,8 +135,8 @@ def _grouped_texts(work: Workspace, docs: DataFrame, method: MinMaxHash) -> Data
             sizes, signatures = method.signatures(slab["text"])
             bounds = offsets(np.full(len(sizes), method.bands))
             buckets = as_lists(bounds, method.buckets(signatures).ravel())
-            keys = slab.drop_columns("text")
-            yield keys.append_column("n_shingles", pa.array(sizes)).append_column("buckets", buckets)
+            sized = slab.drop_columns("text").append_column("n_shingles", pa.array(sizes))
+            yield sized.append_column("buckets", buckets)
 
     keyed = docs.where(has_word("text")).selectExpr(
         "bigint(doc_id) AS doc_id",
@@ -145,7 +145,8 @@ def _grouped_texts(work: Workspace, docs: DataFrame, method: MinMaxHash) -> Data
         "text",
     )
     alike = {name: f"first({name})" for name in ("text_hash", "n_shingles", "buckets")}
-    signed = summarise(map_batches(keyed, sign, _SIGNED), ["content"], doc_id="min(doc_id)", **alike)
+    copies = map_batches(keyed, sign, _SIGNED)
+    signed = summarise(copies, ["content"], doc_id="min(doc_id)", **alike)
     # The hash of a single 64-bit number is one-to-one, so the nodes are both unique and scattered.
     distinct = work.stage(with_columns(signed, node="xxhash64(monotonically_increasing_id())"))
     members = distinct.selectExpr("node", "explode(buckets) AS bucket")

@@ -106,7 +106,7 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int, exclude_own:
 
 
 def _exact_matrices(*sides: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Queries and candidates in the fastest type that keeps bounds exact, and a number below all."""
+    """Both sides in the fastest type that keeps bounds exact, and a number below all."""
     ragged = [unpacked(side.combine_chunks()) for side in sides]
     width = max(int(np.diff(bounds).max(initial=1)) for bounds, _ in ragged)
     matrices, reach = [], 4 * width * len(sides[1])

@@ -122,7 +122,8 @@ def mix_targets(sizes, weights, budget, max_passes):
     targets, left = {}, Fraction(budget) * sum(sizes.values())
     while unfixed := [source for source in sizes if source not in targets]:
         rate = left / sum(weights[source] for source in unfixed)
-        full = {s: max_passes * sizes[s] for s in unfixed if rate * weights[s] > max_passes * sizes[s]}
+        limits = {source: max_passes * sizes[source] for source in unfixed}
+        full = {source: limit for source, limit in limits.items() if rate * weights[source] > limit}
         targets |= full or {source: rate * weights[source] for source in unfixed}
         left -= sum(full.values())
     return {source: float(target) for source, target in targets.items()}

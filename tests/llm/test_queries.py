@@ -101,7 +101,8 @@ def test_warc_round_trip(spark, data_dir):
     expected = []
     for payload, (*others, last) in holders.items():
         facts = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected += [(last, *facts, "response", None), *((i, *facts, "revisit", last) for i in others)]
+        expected.append((last, *facts, "response", None))
+        expected += [(page_id, *facts, "revisit", last) for page_id in others]
     assert bag(queries.warc_round_trip(spark, data_dir)) == bag(expected)
 
 

@@ -63,7 +63,9 @@ def test_runs_of_fifty_words_stay_only_in_their_first_document(spark):
 def test_shards_lanes_and_broadcasts_change_no_result(cluster, broadcast_bytes):
     # With so few words, the owner of an anchor seldom has the windows around it.
     rows = [(i // 2, prose(i, 80, vocabulary=3)) for i in range(100)]
-    small = SubstringSettings(8, shard_bytes=2000, broadcast_bytes=broadcast_bytes, probe_bytes=9000)
+    small = SubstringSettings(
+        min_words=8, shard_bytes=2000, broadcast_bytes=broadcast_bytes, probe_bytes=9000
+    )
     cleaned = remove_repeated_passages(documents(cluster, rows), small).collect()
     assert_like_brute_force(cleaned, 8)
     assert 0 < sum(row.n_removed for row in cleaned) < 7500
