@@ -99,13 +99,13 @@ def parse_feed_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return parsed.select("feed_id", "file_id", "record_no", "record_text", "fields", "reason")
 
 
-def typed_fields(records: DataFrame, schema: RecordSchema) -> DataFrame:
-    """One feed's loadable records as typed rows, from their ``fields``."""
+def typed_fields(records: DataFrame, schema: RecordSchema, *carry: str) -> DataFrame:
+    """One feed's loadable records as typed rows, from their ``fields``, after ``carry`` columns."""
     columns = [
         f"{_field_value(place, field)} AS {identifier(field.name)}"
         for place, field in enumerate(schema.fields)
     ]
-    return records.selectExpr(*columns)
+    return records.selectExpr(*carry, *columns)
 
 
 def field_values(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -141,11 +141,14 @@ def match_by_name(records: DataFrame, feeds: Sequence[Feed], common: RecordSchem
     A column takes the field of the same name, wherever it stands, if that has the same or a
     narrower type. Otherwise it is null.
     """
-    columns = (f"{_matched(field, feeds)} AS {identifier(field.name)}" for field in common.fields)
+    columns = (
+        f"{field_by_name(field, feeds)} AS {identifier(field.name)}" for field in common.fields
+    )
     return records.where(IS_GOOD).selectExpr("file_id", "record_no", *columns)
 
 
-def _matched(wanted: Field, feeds: Sequence[Feed]) -> Sql:
+def field_by_name(wanted: Field, feeds: Sequence[Feed]) -> Sql:
+    """A record's value of the ``wanted`` name and of that or a narrower type, or else null."""
     types = (wanted.type, _NARROWER.get(wanted.type))
     feeds_by_value = defaultdict(list)
     for feed in feeds:

@@ -11,6 +11,7 @@ from flatdock.operators.columns import summarise, with_columns
 from flatdock.operators.conform import loadable
 from flatdock.operators.lookup import Lookup, look_up
 from flatdock.plans.layouts import MarkerLayout
+from flatdock.operators.timelines import with_next_time
 from flatdock.sinks.versioned import DATA_FILE, Batch, VersionedTable
 from flatdock.sizes import input_file_count
 from flatdock.storage import staged
@@ -45,22 +46,50 @@ def upsert(
         values, rank = identifiers(latest), identifiers(order)
         aggregates["_latest"] = f"max_by(struct({values}), struct({rank}))"
     columns = [("_latest." if name in latest else "") + identifier(name) for name in rows.columns]
-    key_hash = f"xxhash64({identifiers(keys)}) AS _key_hash"
-    offered_keys = rows.selectExpr(key_hash).distinct()
 
     def change(stored: DataFrame) -> DataFrame:
-        # A hash also covers null keys. One that collides only takes a row through the aggregate.
-        hashed = stored.selectExpr("*", key_hash)
-        matched, others = stored, stored.limit(0)
-        if input_file_count(stored) and (offered := Lookup(offered_keys, ["_key_hash"])).is_small:
-            matched = offered.join(hashed, "left_semi").drop("_key_hash")
-            others = offered.join(hashed, "left_anti").drop("_key_hash")
+        matched, others = _split_by_keys(stored, rows, keys)
         merged = summarise(matched.union(rows), keys, **aggregates).selectExpr(*columns)
         return with_columns(merged.orderBy(*keys).union(others), **(derived or {}))
 
     table.rewrite(rows.select(*keys), change, rows.schema, batch)
 
 
+def merge_history(
+    table: VersionedTable,
+    versions: DataFrame,
+    keys: Sequence[str],
+    since: str,
+    order: Sequence[str] = ARRIVAL,
+) -> None:
+    """Keep every state of each key with its period, whatever order ``versions`` arrive in.
+
+    The integer column ``since`` becomes ``valid_from``, and versions without it are skipped. The
+    exclusive ``valid_to`` is the key's next ``valid_from``, or null, so a late version splits the
+    period in which it falls. Of versions with the same key and time, the greatest in ``order``
+    wins; those columns are stored too, so repeating a call changes nothing.
+
+    As in :func:`upsert`, only the files that hold an offered key are written again.
+    """
+    offered = versions.withColumnRenamed(since, "valid_from").where("valid_from IS NOT NULL")
+    start = [*keys, "valid_from"]
+    winner = f"max_by(struct({identifiers(offered.columns)}), struct({identifiers(order)}))"
+
+    def winners(rows: DataFrame) -> DataFrame:
+        return summarise(rows, start, _winner=winner).select("_winner.*")
+
+    with staged(offered) as offered:
+
+        def change(stored: DataFrame) -> DataFrame:
+            matched, others = _split_by_keys(stored, offered, keys)
+            states = winners(matched.drop("valid_to").unionByName(offered))
+            periods = with_next_time(states, keys, "valid_from", "valid_to")
+            return periods.orderBy(*map(identifier, start)).unionByName(others)
+
+        schema = with_columns(offered, valid_to="valid_from").schema
+        table.rewrite(offered.select(*map(identifier, keys)), change, schema)
+
+
 def merge_corrections(
     table: VersionedTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL
 ) -> DataFrame:
@@ -120,3 +149,17 @@ def apply_deliveries(
         lambda stored: rows.unionByName(affected.join(stored, "left_anti")),
         rows.schema,
     )
+
+
+def _split_by_keys(
+    stored: DataFrame, rows: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share a key with ``rows``, and those that can pass unshuffled."""
+    # A hash also covers null keys. One that collides only takes a row through the merge.
+    key_hash = f"xxhash64({identifiers(keys)}) AS _key_hash"
+    offered_keys = rows.selectExpr(key_hash).distinct()
+    if input_file_count(stored) and (offered := Lookup(offered_keys, ["_key_hash"])).is_small:
+        hashed = stored.selectExpr("*", key_hash)
+        matched, others = offered.join(hashed, "left_semi"), offered.join(hashed, "left_anti")
+        return matched.drop("_key_hash"), others.drop("_key_hash")
+    return stored, stored.limit(0)

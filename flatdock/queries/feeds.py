@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flatdock.discovery.catalog import check_schemas, list_fields
 from flatdock.operators.whole_files import field_values, match_by_name, parse_feed_files
 from flatdock.plans.feeds import FeedFolders, run_feeds
-from flatdock.queries.landing import feed_catalog
+from flatdock.plans.references import ReferenceLoad
+from flatdock.queries.landing import account_versions, feed_catalog, file_shares
 from flatdock.sinks.avro import saved
 from flatdock.sources.schemas import bundled_schema
 from flatdock.sources.tables import read_table
@@ -43,3 +44,14 @@ def ingest_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     records = parse_feed_files(read_table(spark, data_dir, "inbox_files"), feeds)
     rows = match_by_name(records, feeds, bundled_schema("post_all_versions"))
     return saved(rows, work_folder(spark, "versions"))
+
+
+def hold_orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load records once the accounts that they refer to exist, and hold the others back."""
+    files = read_table(spark, data_dir, "inbox_files")
+    lines = read_table(spark, data_dir, "account_lines")
+    feeds = [feed for feed in feed_catalog(spark, data_dir).runnable if feed.subject != "account"]
+    load = ReferenceLoad(spark, work_folder(spark, "references"), feeds, ["account_id", "other_id"])
+    for share in file_shares(2):
+        load.run(files.where(share), account_versions(lines.where(share)).select("account_id"))
+    return load.state()

@@ -4,7 +4,7 @@ DuckDB's JSON reader takes the first of two equal keys and accepts ``NaN`` and t
 so these statements hold for schema texts without those.
 """
 
-from flatdock.queries.landing_sql import decoded, lines_of, records_of, tokens
+from flatdock.queries.landing_sql import ACCOUNT_VERSIONS, decoded, lines_of, records_of, tokens
 
 _SCHEMAS = """
 documents AS (
@@ -123,3 +123,16 @@ SELECT file_id, record_no,
     max(long_value) FILTER (field_name = 'likes') AS likes
 FROM judged JOIN record_schemas USING (schema_id)
 WHERE good AND subject = 'post' GROUP BY file_id, record_no"""
+
+HOLD_ORPHAN_RECORDS = f"""
+WITH {_FEEDS},
+known AS (SELECT DISTINCT account_id AS known_id FROM {ACCOUNT_VERSIONS}),
+referring AS (
+    SELECT file_id, record_no, list_sort(list_distinct(
+        list(if(known_id IS NULL, long_value, NULL)))) AS missing_ids
+    FROM judged JOIN record_schemas USING (schema_id) LEFT JOIN known ON known_id = long_value
+    WHERE good AND subject <> 'account' AND field_name IN ('account_id', 'other_id')
+        AND type IN ('int', 'long')
+    GROUP BY file_id, record_no)
+SELECT file_id, record_no, if(len(missing_ids) = 0, 'loaded', 'held') AS status, missing_ids
+FROM referring"""

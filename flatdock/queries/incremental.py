@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flatdock.functions.times import utc_day
-from flatdock.operators.conform import loadable
-from flatdock.plans.merges import ARRIVAL, apply_deliveries, merge_corrections, upsert
+from flatdock.plans.merges import (
+    ARRIVAL,
+    apply_deliveries,
+    merge_corrections,
+    merge_history,
+    upsert,
+)
 from flatdock.plans.resumable import ResumableLoad
 from flatdock.queries.landing import (
     ACCOUNT,
-    ACCOUNT_LINES,
     FRAMED_POSTS,
     MARKED_POSTS,
+    account_versions,
     archived_posts,
     file_shares,
     posts,
@@ -62,14 +67,23 @@ def merge_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest version of each account while its versions arrive out of order."""
-    lines = read_table(spark, data_dir, "account_lines")
-    versions = loadable(ACCOUNT_LINES.parse(lines), *ARRIVAL).select(*ACCOUNT.names, *ARRIVAL)
+    versions = account_versions(read_table(spark, data_dir, "account_lines"))
     table = VersionedTable(spark, work_folder(spark, "accounts"))
     for share in file_shares(RUNS):
         upsert(table, versions.where(share), ["account_id"], order=["updated", *ARRIVAL])
     return table.read()
 
 
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every state of each account with its period of validity, as versions arrive late."""
+    lines = read_table(spark, data_dir, "account_lines")
+    table = VersionedTable(spark, work_folder(spark, "history"))
+    for share in file_shares(RUNS):
+        merge_history(table, account_versions(lines.where(share)), ["account_id"], "updated")
+    values = [name for name in ACCOUNT.names if name not in ("account_id", "updated")]
+    return table.read().select("account_id", "valid_from", "valid_to", *values)
+
+
 def reload_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """In an archive stored by day, replace just the days for which posts have landed."""
 

@@ -29,6 +29,16 @@ UNION ALL SELECT *, 'kept' FROM archive ANTI JOIN winners USING (username, times
 UPSERT_ACCOUNTS = f"""
 SELECT {ACCOUNT_COLUMNS}, file_id, line_pos FROM {ACCOUNT_VERSIONS} QUALIFY {IS_NEWEST_VERSION}"""
 
+ACCOUNT_HISTORY = f"""
+WITH winners AS (
+    SELECT * FROM {ACCOUNT_VERSIONS}
+    QUALIFY row_number() OVER (
+        PARTITION BY account_id, updated ORDER BY file_id DESC, line_pos DESC) = 1)
+SELECT account_id, updated AS valid_from,
+    lead(updated) OVER (PARTITION BY account_id ORDER BY updated) AS valid_to,
+    username, followers, verified, score, reach, city, listed
+FROM winners"""
+
 RELOAD_DAYS = f"""
 SELECT {day_of("timestamp")} AS day, * FROM (
     SELECT username, tweet, timestamp, true AS reloaded FROM {POSTS}

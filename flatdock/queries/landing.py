@@ -34,6 +34,12 @@ def archived_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_archive").withColumnRenamed("epoch_s", "timestamp")
 
 
+def account_versions(lines: DataFrame) -> DataFrame:
+    """The loadable account lines, typed, followed by their ``file_id`` and ``line_pos``."""
+    place = ("file_id", "line_pos")
+    return loadable(ACCOUNT_LINES.parse(lines), *place).select(*ACCOUNT.names, *place)
+
+
 def account_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_tokens(read_table(spark, data_dir, "account_lines"))
 

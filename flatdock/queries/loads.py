@@ -11,6 +11,7 @@ from flatdock.operators.conform import IS_GOOD, loadable
 from flatdock.operators.copies import first_copies
 from flatdock.operators.edges import drop_first_lines
 from flatdock.operators.lineage import with_lineage
+from flatdock.operators.timelines import join_as_of
 from flatdock.plans.gated import load_accepted_files, load_verified_batches
 from flatdock.plans.jobs import run_header_job, run_marker_job, run_position_job
 from flatdock.plans.layouts import HeaderLayout, NamedHeaderLayout
@@ -24,6 +25,7 @@ from flatdock.queries.landing import (
     MARKED_POSTS,
     POST,
     TAIL,
+    account_versions,
     archived_posts,
     line_tables,
     posts,
@@ -32,7 +34,7 @@ from flatdock.queries.landing import (
 from flatdock.schema import RecordSchema
 from flatdock.sinks.avro import compact, data_files, read_avro, saved, write_avro
 from flatdock.sources.tables import read_table, table_path
-from flatdock.storage import work_folder
+from flatdock.storage import staged, work_folder
 
 MAX_BAD_PERCENT = 5
 
@@ -193,3 +195,20 @@ def _load(
     source, target = [table_path(data_dir, table)], f"{folder}/target"
     options |= {"source_format": "lines", "quarantine": f"{folder}/quarantine"}
     return job(spark, source, schema, target, **options)
+
+
+def enrich_posts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each post with its author's account as it stood when the post was written."""
+    versions = account_versions(read_table(spark, data_dir, "account_lines"))
+    place = ("file_id", "line_pos")
+    with staged(posts(spark, data_dir, *place)) as parsed:
+        enriched = join_as_of(
+            parsed,
+            versions.where("username != ''"),
+            ["username"],
+            time="timestamp",
+            since="updated",
+            order=place,
+            values=["account_id", "followers", "verified", "city", "updated"],
+        )
+        return saved(enriched, work_folder(spark, "enriched"))

@@ -2,6 +2,7 @@
 
 from flatdock.queries.landing_sql import (
     ACCOUNT_COLUMNS,
+    ACCOUNT_VERSIONS,
     ARCHIVE,
     BATCHED_LINES,
     FIRST_THREE,
@@ -100,3 +101,12 @@ FROM {JUDGED_MARKED_LINES}
 WHERE reason <> 'marked' AND t[1] = 'D' AND {decoded("t[4]")} IS NOT NULL"""
 
 SINK_SINGLE_FILE = f"SELECT *, 1 AS data_files FROM {ARCHIVE}"
+
+ENRICH_POSTS_AS_OF = f"""
+SELECT p.file_id, p.line_pos, p.username, p.tweet, p.timestamp,
+    v.account_id, v.followers, v.verified, v.city, v.updated
+FROM {POSTS} p LEFT JOIN {ACCOUNT_VERSIONS} v
+    ON p.username = v.username AND v.username <> '' AND v.updated <= p.timestamp
+QUALIFY row_number() OVER (
+    PARTITION BY p.file_id, p.line_pos
+    ORDER BY v.updated DESC, v.file_id DESC, v.line_pos DESC) = 1"""
