@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from flatdock.functions.sql import Sql, literal
+from flatdock.functions.sql import Sql, bind, first_match
 from flatdock.llm.documents import (
     IDENTITY,
     IDENTITY_COLUMNS,
@@ -32,8 +32,6 @@ _PLACE = f"struct({', '.join(IDENTITY)}, line_no)"
 _CHAR_BYTES = 4
 # The bins that an empty one tries before it draws, more slowly, from all that are filled.
 _LENDERS = 6
-# With this many of its smallest hashes per bin, a long line fills 98 percent of its bins.
-_HASHES_PER_BIN = 4
 
 
 @dataclass(frozen=True)
@@ -50,42 +48,74 @@ class LineMinHash:
     band_rows: int = 5
 
     def shingles(self, line: Sql) -> Sql:
-        ahead = literal(rf"(?s)(?=(.{{{self.shingle_chars}}}|\A.+)).")
-        return f"array_distinct(regexp_extract_all({single_spaced(f'lower({line})')}, {ahead}, 1))"
+        """The 64-bit hashes of all distinct shingles of a line."""
+        hashes = f"transform({self._starts}, at -> {self._hash})"
+        return f"array_distinct({bind('wide', _widened(line), hashes)})"
 
     def buckets(self, texts: DataFrame) -> DataFrame:
         """A row of ``node`` and ``bucket`` per band. Rows stay in the partition of their node."""
-        rows = range(self.band_rows)
-        binned = with_columns(
-            self._hashes(texts),
-            band=f"int(shiftright((hash & 65535) * {self.bands}, 16))",
-            row=f"int(shiftright((shiftright(hash, 16) & 65535) * {self.band_rows}, 16))",
-        )
-        minima = {f"min{row}": f"min(hash) FILTER (WHERE row = {row})" for row in rows}
-        cells = (f"min({m}) FILTER (WHERE band = {b})" for b in range(self.bands) for m in minima)
-        by_band = summarise(binned, ["node", "band"], **minima)
-        signed = summarise(by_band, ["node"], bins=f"array({', '.join(cells)})")
-        banded = with_columns(signed, band=f"explode(sequence(0, {self.bands - 1}))")
-        values = ", ".join(map(self._own_or_borrowed, rows))
+        bands = f"explode(sequence(0, {self.bands - 1}))"
+        values = ", ".join(map(self._own_or_borrowed, range(self.band_rows)))
+        banded = with_columns(self._signatures(texts), band=bands)
         return banded.selectExpr("node", f"xxhash64(band, {values}) AS bucket")
 
-    def _hashes(self, texts: DataFrame) -> DataFrame:
-        """A row per shingle. Among characters of one width, each is found without scanning."""
-        lowered = with_columns(texts, text="lower(text)")
-        wide = lowered.selectExpr("node", f"encode({single_spaced('text')}, 'UTF-32') AS wide")
-        width = _CHAR_BYTES * self.shingle_chars
-        starts = f"sequence(1, greatest(length(wide) - {width - 1}, 1), {_CHAR_BYTES})"
-        placed = with_columns(wide, at=f"explode_outer({starts})")
-        return placed.selectExpr("node", f"xxhash64(substring(wide, at, {width})) AS hash")
+    @property
+    def _starts(self) -> Sql:
+        last = f"greatest(length(wide) - {_CHAR_BYTES * self.shingle_chars - 1}, 1)"
+        return f"sequence(1, {last}, {_CHAR_BYTES})"
+
+    @property
+    def _hash(self) -> Sql:
+        return f"xxhash64(substring(wide, at, {_CHAR_BYTES * self.shingle_chars}))"
+
+    @property
+    def _band_pairs(self) -> int:
+        return (self.band_rows + 1) // 2
+
+    def _signatures(self, texts: DataFrame) -> DataFrame:
+        """Per node its ``bins``: 32-bit minima, two to a number, with 0 for an empty bin.
+
+        Pairs without nulls keep the code of the last aggregate small enough to run compiled.
+        """
+        wide = texts.selectExpr("node", f"{_widened('text')} AS wide")
+        placed = with_columns(wide, at=f"explode_outer({self._starts})")
+        binned = placed.selectExpr("node", f"{self._hash} AS hash").selectExpr(
+            "node",
+            f"shiftright((hash & 65535) * {self.bands}, 16) AS band",
+            f"shiftright((shiftright(hash, 16) & 65535) * {self.band_rows}, 16) AS row",
+            f"{_half('hash', 1)} AS value",
+        )
+        rows, places = range(self.band_rows), range(self._band_pairs)
+        minima = {f"min{row}": f"min(value) FILTER (WHERE row = {row})" for row in rows}
+        halves = [f"shiftleft(coalesce(min{row}, 0), {32 * (row % 2)})" for row in rows]
+        pairs = {f"pair{i}": " | ".join(halves[2 * i : 2 * i + 2]) for i in places}
+        by_band = with_columns(summarise(binned, ["node", "band"], **minima), **pairs)
+        cells = (f"bit_or(if(band = {b}, {pair}, 0L))" for b in range(self.bands) for pair in pairs)
+        return summarise(by_band, ["node"], bins=f"array({', '.join(cells)})")
 
     def _own_or_borrowed(self, row: int) -> Sql:
         """The minimum of this row of the ``band``, or else of the first lender that has one."""
-        places = [f"band * {self.band_rows} + {row}"]
-        for turn in range(_LENDERS):
-            stride, start = hashlib.sha256(f"{row} {turn}".encode()).digest()[:2]
-            places.append(f"(band * {stride} + {start}) % 257 % {self.bands * self.band_rows}")
-        drawn = f"array_min(transform(array_compact(bins), low -> xxhash64({places[0]}, low)))"
-        return f"coalesce({', '.join(f'get(bins, {place})' for place in places)}, {drawn})"
+        tries = [self._minimum("band", row)]
+        for turn in range(1, _LENDERS + 1):
+            offset = hashlib.sha256(f"{row} {turn}".encode()).digest()[0]
+            lender = f"(band + {offset}) % {self.bands}"
+            tries.append(self._minimum(lender, (row + turn) % self.band_rows))
+        halves = (_half("pair", 0), _half("pair", 1))
+        lots = ", ".join(f"if({low} = 0, NULL, xxhash64(band, {row}, {low}))" for low in halves)
+        drawn = f"array_min(transform(array_remove(bins, 0L), pair -> least({lots})))"
+        return first_match(((f"{low} != 0", low) for low in tries), drawn)
+
+    def _minimum(self, band: Sql, row: int) -> Sql:
+        return _half(f"get(bins, {band} * {self._band_pairs} + {row // 2})", row % 2)
+
+
+def _widened(line: Sql) -> Sql:
+    """The normalised line in characters of one width, so that a shingle is found without a scan."""
+    return f"encode(lower({single_spaced(line)}), 'UTF-32')"
+
+
+def _half(number: Sql, place: int) -> Sql:
+    return f"shiftrightunsigned({number}, 32)" if place else f"({number} & {(1 << 32) - 1}L)"
 
 
 def find_repeated_lines(docs: DataFrame, method: LineMinHash = LineMinHash()) -> DataFrame:
@@ -96,8 +126,10 @@ def find_repeated_lines(docs: DataFrame, method: LineMinHash = LineMinHash()) ->
     and the ``kept_doc_id`` and ``kept_line_no`` of the line that stays.
 
     Lines are compared whole, in lower case and with single spaces. One that is shorter than a
-    shingle is a single shingle. Lines with the same 64-bit hash count as equal; all other links are
-    confirmed by their exact Jaccard similarity. Blank lines stay, as do null and empty texts.
+    shingle is a single shingle. Lines, and shingles, with the same 64-bit hash count as equal. Every
+    link between two lines is confirmed by the exact Jaccard similarity of their full sets.
+    Blank lines stay, as do null and empty texts.
+
     Null ids come last, and equal ids are ordered by a hash of the text. Rows with the same id and
     text are one document and get equal results. An empty table gives an empty result.
     """
