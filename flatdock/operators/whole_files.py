@@ -100,7 +100,7 @@ def parse_feed_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def typed_fields(records: DataFrame, schema: RecordSchema, *carry: str) -> DataFrame:
-    """One feed's loadable records as typed rows, from their ``fields``, after ``carry`` columns."""
+    """One feed's loadable records as typed rows from their ``fields``, after any ``carry``."""
     columns = [
         f"{_field_value(place, field)} AS {identifier(field.name)}"
         for place, field in enumerate(schema.fields)
