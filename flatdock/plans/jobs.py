@@ -21,6 +21,7 @@ An unusable schema or a failing record is found before the target is touched.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -33,19 +34,21 @@ from flatdock.operators.edges import drop_first_lines
 from flatdock.parallel import run_together
 from flatdock.plans.layouts import HeaderLayout, MarkerLayout, NamedHeaderLayout, PositionLayout
 from flatdock.schema import RecordSchema
-from flatdock.sinks.avro import read_avro, saved, write_avro, write_checked
+from flatdock.sinks.avro import read_avro, write_avro, write_checked
 from flatdock.sizes import fits_one_task
 from flatdock.sources.schemas import read_schema
 from flatdock.sources.tables import read_line_table
 from flatdock.sources.text import (
     SPLIT_KEY,
     Paths,
+    opened_once,
+    reading_session,
     scan_splits,
     split_paths,
     with_line_numbers,
     without_headers,
 )
-from flatdock.sources.text_records import read_records
+from flatdock.sources.text_records import records_of, scan_for_records
 from flatdock.storage import Storage
 
 SOURCE_FORMATS = ("text", "lines")
@@ -80,8 +83,8 @@ def run_marker_job(
     """Load the lines that start with none of the ``markers``, without surplus leading columns."""
     layout = MarkerLayout(read_schema(spark, schema), delimiter, markers, keep)
     _check_apart(spark, source, target, quarantine)
-    lines = _read_source(spark, source, source_format)
-    return _write(layout.parse(lines), lines, target, quarantine, mode, single_file)
+    with _open_source(spark, source, source_format) as lines:
+        return _write(spark, layout.parse(lines), lines, target, quarantine, mode, single_file)
 
 
 def run_position_job(
@@ -107,14 +110,15 @@ def run_position_job(
     layout = PositionLayout(read_schema(spark, schema), delimiter, head, tail, keep, multiline)
     _check_apart(spark, source, target, quarantine)
     if multiline and source_format == "text":
-        rows = read_records(spark, source, delimiter)
-    else:
-        rows = _read_source(spark, source, source_format)
-    if multiline and source_format == "lines" and quarantine is not None:
-        # These records come out of a shuffle, which the two outputs should not both pay for.
-        with parsed_once(layout.parse(rows), "record_text") as stored:
-            return _write(stored, rows, target, quarantine, mode, single_file)
-    return _write(layout.parse(rows), rows, target, quarantine, mode, single_file)
+        with opened_once(scan_for_records(reading_session(spark), source)) as scan:
+            rows = records_of(scan, delimiter)
+            return _write(spark, layout.parse(rows), rows, target, quarantine, mode, single_file)
+    with _open_source(spark, source, source_format) as rows:
+        if multiline and quarantine is not None:
+            # These records come out of a shuffle, which the two outputs should not both pay for.
+            with parsed_once(layout.parse(rows), "record_text") as stored:
+                return _write(spark, stored, rows, target, quarantine, mode, single_file)
+        return _write(spark, layout.parse(rows), rows, target, quarantine, mode, single_file)
 
 
 def run_header_job(
@@ -141,15 +145,17 @@ def run_header_job(
         raise ValueError("A strict load binds columns by position")
     record_schema = read_schema(spark, schema)
     _check_apart(spark, source, target, quarantine)
-    lines = _read_source(spark, source, source_format)
-    if by_name:
-        parsed = NamedHeaderLayout(record_schema, delimiter).parse(lines)
-    else:
-        body = without_headers(lines) if source_format == "text" else drop_first_lines(lines)
-        parsed = HeaderLayout(record_schema, delimiter, strict).parse(body)
-    if quarantine is None and not strict:
-        return saved(loadable(parsed), target, mode, single_file=single_file)
-    return _write(parsed, lines, target, quarantine, mode, single_file)
+    with _open_source(spark, source, source_format) as lines:
+        if by_name:
+            parsed = NamedHeaderLayout(record_schema, delimiter).parse(lines)
+        else:
+            body = without_headers(lines) if source_format == "text" else drop_first_lines(lines)
+            parsed = HeaderLayout(record_schema, delimiter, strict).parse(body)
+        if quarantine is None and not strict:
+            good = loadable(parsed)
+            write_avro(good, target, mode, single_file=single_file)
+            return read_avro(spark, target, good.schema)
+        return _write(spark, parsed, lines, target, quarantine, mode, single_file)
 
 
 def require_no_bad_record(parsed: DataFrame) -> None:
@@ -158,6 +164,7 @@ def require_no_bad_record(parsed: DataFrame) -> None:
 
 
 def _write(
+    spark: SparkSession,
     parsed: DataFrame,
     lines: DataFrame,
     target: str,
@@ -169,7 +176,7 @@ def _write(
 
     They are counted while the target is written, so a clean input is read only once.
     """
-    spark, seen = parsed.sparkSession, Observation()
+    seen = Observation()
     good = loadable(parsed.observe(seen, F.expr(f"count_if({IS_BAD}) AS bad")))
     bad = rejected(parsed)
     if set(SPLIT_KEY) <= set(bad.columns):
@@ -192,12 +199,14 @@ def _write(
     return read_avro(spark, target, good.schema)
 
 
-def _read_source(spark: SparkSession, source: Paths, source_format: str) -> DataFrame:
+def _open_source(
+    spark: SparkSession, source: Paths, source_format: str
+) -> AbstractContextManager[DataFrame]:
     if source_format not in SOURCE_FORMATS:
         raise ValueError(f"source_format is one of {SOURCE_FORMATS}: {source_format!r}")
     if source_format == "lines":
-        return read_line_table(spark, *split_paths(source))
-    return scan_splits(spark, source)
+        return nullcontext(read_line_table(spark, *split_paths(source)))
+    return nullcontext(scan_splits(spark, source))
 
 
 def _check_apart(spark: SparkSession, source: Paths, *outputs: str | None) -> None:

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import posixpath
+import uuid
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from flatdock.functions.sql import Sql
 from flatdock.operators.columns import with_columns
 from flatdock.sizes import fits_one_task, is_small_input
-from flatdock.storage import Storage
+from flatdock.storage import Storage, as_uri
 from flatdock.tasks import Batches, map_batches
 
 _RECORDS_PER_CHUNK = 1 << 10
+# What Spark's writer makes of a null or empty name.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_framed_files(records: DataFrame, path: str, headers: Sequence[str], trailer: str) -> None:
@@ -47,6 +55,9 @@ def write_named_files(records: DataFrame, path: str, text: Sql, order: Sequence[
 
     A file has a single writer by nature. So that a huge file costs that task no more than copying
     it, all tasks first share the sorting and rendering, and hand over finished chunks.
+
+    Each file appears only when it is complete. The tasks give it its name themselves, except in a
+    store that Arrow cannot reach, where the files are renamed one by one afterwards.
     """
     spark = records.sparkSession
     target = Storage(spark, path)
@@ -54,12 +65,65 @@ def write_named_files(records: DataFrame, path: str, text: Sql, order: Sequence[
         records, text, order = _sorted_chunks(records, text, order), "text", ["chunk"]
     # Few rows may still make many files, so Spark must not merge their partitions.
     tasks = [spark.sparkContext.defaultParallelism] if is_small_input(records) else []
-    by_file = records.repartition(*tasks, "file_name")
-    # Spark names folders but not files, so each file is lifted out of a folder of its name.
+    write = _write_in_tasks if _arrow_reaches(target) else _write_and_rename
+    write(records.repartition(*tasks, "file_name"), target, text, order)
+
+
+def _arrow_reaches(target: Storage) -> bool:
+    try:
+        files, folder = FileSystem.from_uri(as_uri(target.qualified()))
+        files.get_file_info(folder)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _write_in_tasks(by_file: DataFrame, target: Storage, text: Sql, order: Sequence[str]) -> None:
+    """Spark's writer gets no rows. It clears the folder before the tasks, and marks it after."""
+    ordered = by_file.sortWithinPartitions("file_name", *order).selectExpr(
+        f"coalesce(nullif(string(file_name), ''), '{_NO_NAME}') AS file_name",
+        f"coalesce({text}, '') AS text",
+    )
+    with target.scratch("_drafts-") as drafts:
+        write = partial(_write_files, as_uri(target.qualified()), drafts)
+        (
+            map_batches(ordered, write, ordered.schema)
+            .write.partitionBy("file_name")
+            .options(partitionOverwriteMode="static")
+            .mode("overwrite")
+            .text(target.root)
+        )
+
+
+def _write_files(uri: str, drafts: str, batches: Batches) -> Batches:
+    """A repeated task replaces its files whole, so it leaves no second copy and no torn file."""
+
+    def pieces() -> Iterator[tuple[str, pa.Buffer]]:
+        for batch in _join_runs(batches):
+            for name, text in zip(batch["file_name"].to_pylist(), batch["text"]):
+                yield name, text.as_buffer()
+
+    files, folder = FileSystem.from_uri(uri)
+    own_drafts = f"{folder}/{drafts}/{uuid.uuid4().hex}"
+    files.create_dir(own_drafts)
+    for name, run in groupby(pieces(), itemgetter(0)):
+        with files.open_output_stream(f"{own_drafts}/draft", compression=None) as stream:
+            for _, piece in run:
+                stream.write(piece)
+                stream.write(b"\n")
+        if subfolder := posixpath.dirname(name):
+            files.create_dir(f"{folder}/{subfolder}")
+        files.move(f"{own_drafts}/draft", f"{folder}/{name}")
+    yield from ()
+
+
+def _write_and_rename(by_file: DataFrame, target: Storage, text: Sql, order: Sequence[str]) -> None:
+    """Spark names folders but not files, so each file is lifted out of a folder of its name."""
     with target.scratch("staging=") as staging:
         token = staging.removeprefix("staging=")
         # As a plain constant this would drop out of the sort, and the writer would sort anew.
-        staged = with_columns(by_file, staging=f"left('{token}' || file_name, {len(token)})")
+        led = f"concat_ws('', '{token}', string(file_name))"
+        staged = with_columns(by_file, staging=f"left({led}, {len(token)})")
         (
             staged.sortWithinPartitions("staging", "file_name", *order)
             .selectExpr("staging", "file_name", f"{text} AS text")
@@ -79,17 +143,18 @@ def _sorted_chunks(records: DataFrame, text: Sql, order: Sequence[str]) -> DataF
 
     Runs are joined inside the sorted partitions. An aggregate would shuffle them once more.
     """
-
-    def join_runs(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            ends = pc.run_end_encode(batch["file_name"]).run_ends.to_numpy()
-            bounds = np.union1d(ends, np.arange(0, len(batch), _RECORDS_PER_CHUNK)).astype(np.int32)
-            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"]), "\n")
-            yield batch.drop_columns("text").take(bounds[:-1]).append_column("text", texts)
-
     # The last key shares even a huge run of identical records among many tasks.
     spread = with_columns(records, _origin="spark_partition_id()")
     placed = spread.orderBy("file_name", *order, "_origin").selectExpr(
         "file_name", "monotonically_increasing_id() AS chunk", f"coalesce({text}, '') AS text"
     )
-    return map_batches(placed, join_runs, "file_name string, chunk bigint, text string")
+    return map_batches(placed, _join_runs, "file_name string, chunk bigint, text string")
+
+
+def _join_runs(batches: Batches) -> Batches:
+    for batch in filter(len, batches):
+        ends = pc.run_end_encode(batch["file_name"]).run_ends.to_numpy()
+        bounds = np.union1d(ends, np.arange(0, len(batch), _RECORDS_PER_CHUNK)).astype(np.int32)
+        runs = pa.ListArray.from_arrays(bounds, batch["text"])
+        texts = pc.binary_join(runs, pa.scalar("\n", batch["text"].type))
+        yield batch.drop_columns("text").take(bounds[:-1]).append_column("text", texts)

@@ -12,6 +12,7 @@ session to its value of the moment, unless it is set already. It stays set, sinc
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from os import PathLike
 
 import numpy as np
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from flatdock import settings
 from flatdock.operators.columns import summarise, with_columns
-from flatdock.sizes import input_file_count
+from flatdock.sizes import input_bytes, input_file_count
+from flatdock.storage import cached
 from flatdock.tasks import Batches, map_batches
 
 Paths = str | PathLike | Sequence[str | PathLike]
@@ -32,6 +34,9 @@ SOURCE_CHANGED = "raise_error('A source file, or its splitting, changed while it
 # monotonically_increasing_id() keeps the row number within a task in its low 33 bits.
 _ROW_BITS = 33
 _BYTES_PER_SPLIT = 32
+# Opening a file is taken to cost as much as loading this many of its bytes.
+_OPEN_COST_BYTES = 64 << 10
+_FEW_FILES = 256
 
 
 def split_paths(source: Paths) -> list[str]:
@@ -50,6 +55,28 @@ def split_paths(source: Paths) -> list[str]:
     return [str(path) for path in source]
 
 
+def reading_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark``, in which many small files share a task.
+
+    Unless ``spark.sql.files.openCostInBytes`` is set, Spark counts every file as 4 MiB more than
+    it is, and so starts a task, and an output file, for every 32 files however small they are.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    key = "spark.sql.files.openCostInBytes"
+    if session.conf.get(key, None) is None:
+        session.conf.set(key, _OPEN_COST_BYTES)
+    return session
+
+
+def opened_once(scan: DataFrame) -> AbstractContextManager[DataFrame]:
+    """A ``scan`` for several passes. It is cached if opening its files is most of its cost."""
+    files = input_file_count(scan)
+    is_scattered = files > _FEW_FILES and input_bytes(scan) < files * _OPEN_COST_BYTES
+    return cached(scan) if is_scattered else nullcontext(scan)
+
+
 def read_lines(spark: SparkSession, source: Paths) -> DataFrame:
     """Lines ended by LF, CR LF or CR, with their exact line number, from 0, as ``line_pos``.
 

@@ -38,7 +38,11 @@ def read_records(spark: SparkSession, source: Paths, delimiter: str = DELIMITER)
 
     LF, CR LF and CR each end a record outside quotes, and are kept as they are inside.
     """
-    rows = _scan(spark, source)
+    return records_of(scan_for_records(spark, source), delimiter)
+
+
+def records_of(rows: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
+    """The records in the ``rows`` of :func:`scan_for_records`."""
     steps = summarise_segments(rows.drop("line_pos"), ["file_id", "_split", *SPLIT_KEY], delimiter)
     earlier = "sum(_lines) OVER (PARTITION BY file_id, _block ORDER BY _pos) - _lines"
     resolved = resolve_quotes(steps.withColumnRenamed("_split", "_pos"), [])
@@ -59,7 +63,7 @@ def read_records(spark: SparkSession, source: Paths, delimiter: str = DELIMITER)
     return cut_records(splits, rows_of, delimiter)
 
 
-def _scan(spark: SparkSession, source: Paths) -> DataFrame:
+def scan_for_records(spark: SparkSession, source: Paths) -> DataFrame:
     """Rows that are cut at one kind of line end, ``_cut``, and so still hold all others."""
 
     def cut(line_end: str, files: str) -> DataFrame:
@@ -85,7 +89,9 @@ def _files_without_line_feeds(spark: SparkSession, source: Paths) -> set[str]:
     found, misses = set(), 0
     if input_bytes(listing) <= short:
         return found
-    large = listing.where(f"length > {short}").selectExpr("path", "_metadata.file_path", "length")
+    # A condition on _metadata is applied to the listing, so the short files cost no tasks.
+    large = listing.where(f"_metadata.file_size > {short}")
+    large = large.selectExpr("path", "_metadata.file_path", "length")
     for path, file_id, _ in large.orderBy(F.desc("length")).toLocalIterator():
         start = Storage(spark, path).read_start(_SNIFF_BYTES)
         if b"\r" in start and b"\n" not in start:

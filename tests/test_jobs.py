@@ -234,3 +234,36 @@ def test_glob_that_reaches_into_the_target_is_refused(spark, tmp_path, glob):
     with pytest.raises(ValueError, match="must not contain"):
         run_marker_job(spark, f"{tmp_path}/{glob}", POST, tmp_path / "in")
     assert (tmp_path / "in" / "a.psv").exists()
+
+
+@pytest.fixture
+def small_files(tmp_path):
+    """600 files, each with a long header, a good record and a quote that never closes."""
+    folder = tmp_path / "small"
+    folder.mkdir()
+    for n in range(600):
+        (folder / f"{n}.psv").write_text(f'H|{"-" * 20_000}\nann|hi|{n}\nbob|"open\n')
+    return folder
+
+
+def bytes_read(spark):
+    """What the session's JVM has read from local files so far."""
+    counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(counter.getBytesRead() for counter in counters if counter.getScheme() == "file")
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [(run_position_job, {"head": 1})],
+)
+def test_small_files_share_tasks_and_are_read_once(spark, tmp_path, small_files, job, options):
+    session = session_with(spark, {"spark.sql.files.minPartitionNum": 2})
+    target, quarantine = tmp_path / "target", tmp_path / "quarantine"
+    settings, start = session.conf.getAll, bytes_read(spark)
+    loaded = job(session, small_files, POST, target, quarantine=quarantine, **options)
+    size = sum(path.stat().st_size for path in small_files.iterdir())
+    assert size <= bytes_read(spark) - start < 1.5 * size
+    assert len(data_files(spark, target)) <= 4
+    assert bag(loaded) == bag(("ann", "hi", n) for n in range(600))
+    assert read_avro(spark, quarantine).count() == 600
+    assert loaded.sparkSession is session and session.conf.getAll == settings

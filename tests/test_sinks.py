@@ -120,6 +120,32 @@ def test_named_files_replace_the_folder_and_keep_their_order(either_spark, tmp_p
     assert written == {"a b%.psv": text, "c.psv": text}
 
 
+def test_named_files_get_their_names_in_the_tasks(either_spark, tmp_path):
+    records = numbers(either_spark, 0, 600, files=3).selectExpr("id % 300 AS n", "id")
+    named = records.selectExpr("string(n) AS file_name", "id")
+    with stop_at(Storage, "names"), stop_at(Storage, "rename"):
+        write_named_files(named, tmp_path, "string(id)", ["id"])
+    written = {path.name: path.read_text() for path in tmp_path.glob("[!.]*")}
+    assert written == {str(n): f"{n}\n{n + 300}\n" for n in range(300)} | {"_SUCCESS": ""}
+
+
+@pytest.mark.parametrize("store", ["file://{root}", "viewfs://named/out"])
+def test_named_files_are_the_same_in_a_store_that_only_spark_reaches(spark, tmp_path, store):
+    link = "fs.viewfs.mounttable.named.link./out"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    rows = [("a.gz", 2, "é"), ("a.gz", 1, None), ("b/c", 1, "x"), (None, 1, "y")]
+    records = local_table(spark, rows, "file_name string, n int, line string")
+    write_named_files(records, f"{store.format(root=tmp_path)}/new folder", "line", ["n"])
+    folder = tmp_path / "new folder"
+    files = (path for path in folder.rglob("[!.]*") if path.is_file())
+    assert {str(path.relative_to(folder)): path.read_text("utf-8") for path in files} == {
+        "a.gz": "\né\n",
+        "b/c": "x\n",
+        "__HIVE_DEFAULT_PARTITION__": "y\n",
+        "_SUCCESS": "",
+    }
+
+
 def test_table_that_was_never_written_is_empty_only_under_a_given_schema(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
     assert table.read(numbers(spark, 0, 1).schema).count() == 0
