@@ -206,7 +206,7 @@ def _open_source(
         raise ValueError(f"source_format is one of {SOURCE_FORMATS}: {source_format!r}")
     if source_format == "lines":
         return nullcontext(read_line_table(spark, *split_paths(source)))
-    return nullcontext(scan_splits(spark, source))
+    return opened_once(scan_splits(reading_session(spark), source))
 
 
 def _check_apart(spark: SparkSession, source: Paths, *outputs: str | None) -> None:

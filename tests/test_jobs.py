@@ -242,7 +242,7 @@ def small_files(tmp_path):
     folder = tmp_path / "small"
     folder.mkdir()
     for n in range(600):
-        (folder / f"{n}.psv").write_text(f'H|{"-" * 20_000}\nann|hi|{n}\nbob|"open\n')
+        (folder / f"{n}.psv").write_text(f'"H"|{"-" * 20_000}\nann|hi|{n}\nbob|"open\n')
     return folder
 
 
@@ -254,7 +254,7 @@ def bytes_read(spark):
 
 @pytest.mark.parametrize(
     ("job", "options"),
-    [(run_position_job, {"head": 1})],
+    [(run_position_job, {"head": 1}), (run_header_job, {}), (run_marker_job, {})],
 )
 def test_small_files_share_tasks_and_are_read_once(spark, tmp_path, small_files, job, options):
     session = session_with(spark, {"spark.sql.files.minPartitionNum": 2})
