@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from flatdock.functions.sql import Sql, bind, first_match
+from flatdock.functions.sql import Sql, bind
 from flatdock.llm.documents import (
     IDENTITY,
     IDENTITY_COLUMNS,
@@ -25,13 +25,17 @@ from flatdock.llm.documents import (
     without_lines,
 )
 from flatdock.llm.linking import Jaccard, link_similar
-from flatdock.llm.workspace import workspace
+from flatdock.llm.workspace import Workspace, workspace
 from flatdock.operators.columns import summarise, with_columns, with_evaluated
+from flatdock.settings import overridden
 
 _PLACE = f"struct({', '.join(IDENTITY)}, line_no)"
 _CHAR_BYTES = 4
 # The bins that an empty one tries before it draws, more slowly, from all that are filled.
 _LENDERS = 6
+# Signing takes up to this many tasks for each of the session's shuffle partitions.
+_SIGNING_TASKS = 4
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 @dataclass(frozen=True)
@@ -54,10 +58,18 @@ class LineMinHash:
 
     def buckets(self, texts: DataFrame) -> DataFrame:
         """A row of ``node`` and ``bucket`` per band. Rows stay in the partition of their node."""
-        bands = f"explode(sequence(0, {self.bands - 1}))"
-        values = ", ".join(map(self._own_or_borrowed, range(self.band_rows)))
-        banded = with_columns(self._signatures(texts), band=bands)
-        return banded.selectExpr("node", f"xxhash64(band, {values}) AS bucket")
+        return _members(self.signed(texts))
+
+    def signed(self, texts: DataFrame) -> DataFrame:
+        """Rows of distinct ``node``, with an array of ``buckets`` in place of their ``text``."""
+        keys = [name for name in texts.columns if name != "text"]
+        rows, bands = range(self.band_rows), range(self.bands)
+        buckets = (
+            f"xxhash64({band}, {', '.join(self._own_or_borrowed(band, row) for row in rows)})"
+            for band in bands
+        )
+        minima = self._minima(texts, keys)
+        return minima.selectExpr(*keys, f"array({', '.join(buckets)}) AS buckets")
 
     @property
     def _starts(self) -> Sql:
@@ -68,45 +80,35 @@ class LineMinHash:
     def _hash(self) -> Sql:
         return f"xxhash64(substring(wide, at, {_CHAR_BYTES * self.shingle_chars}))"
 
-    @property
-    def _band_pairs(self) -> int:
-        return (self.band_rows + 1) // 2
-
-    def _signatures(self, texts: DataFrame) -> DataFrame:
-        """Per node its ``bins``: 32-bit minima, two to a number, with 0 for an empty bin.
+    def _minima(self, texts: DataFrame, keys: list[str]) -> DataFrame:
+        """Per text its ``bins``: 32-bit minima, with null for an empty bin.
 
-        Pairs without nulls keep the code of the last aggregate small enough to run compiled.
+        Groups cost more than columns, so shingles are grouped by the few rows, not by the bands.
         """
-        wide = texts.selectExpr("node", f"{_widened('text')} AS wide")
+        wide = texts.selectExpr(*keys, f"{_widened('text')} AS wide")
         placed = with_columns(wide, at=f"explode_outer({self._starts})")
-        binned = placed.selectExpr("node", f"{self._hash} AS hash").selectExpr(
-            "node",
+        binned = placed.selectExpr(*keys, f"{self._hash} AS hash").selectExpr(
+            *keys,
             f"shiftright((hash & 65535) * {self.bands}, 16) AS band",
             f"shiftright((shiftright(hash, 16) & 65535) * {self.band_rows}, 16) AS row",
-            f"{_half('hash', 1)} AS value",
+            "shiftrightunsigned(hash, 32) AS value",
         )
-        rows, places = range(self.band_rows), range(self._band_pairs)
-        minima = {f"min{row}": f"min(value) FILTER (WHERE row = {row})" for row in rows}
-        halves = [f"shiftleft(coalesce(min{row}, 0), {32 * (row % 2)})" for row in rows]
-        pairs = {f"pair{i}": " | ".join(halves[2 * i : 2 * i + 2]) for i in places}
-        by_band = with_columns(summarise(binned, ["node", "band"], **minima), **pairs)
-        cells = (f"bit_or(if(band = {b}, {pair}, 0L))" for b in range(self.bands) for pair in pairs)
-        return summarise(by_band, ["node"], bins=f"array({', '.join(cells)})")
-
-    def _own_or_borrowed(self, row: int) -> Sql:
-        """The minimum of this row of the ``band``, or else of the first lender that has one."""
-        tries = [self._minimum("band", row)]
+        rows, bands = range(self.band_rows), range(self.bands)
+        minima = {f"min{band}": f"min(value) FILTER (WHERE band = {band})" for band in bands}
+        bins = ", ".join(f"min({low}) FILTER (WHERE row = {row})" for low in minima for row in rows)
+        return summarise(summarise(binned, [*keys, "row"], **minima), keys, bins=f"array({bins})")
+
+    def _own_or_borrowed(self, band: int, row: int) -> Sql:
+        """The minimum of this bin, or else of the first lender that has one."""
+        tries = [self._bin(band, row)]
         for turn in range(1, _LENDERS + 1):
             offset = hashlib.sha256(f"{row} {turn}".encode()).digest()[0]
-            lender = f"(band + {offset}) % {self.bands}"
-            tries.append(self._minimum(lender, (row + turn) % self.band_rows))
-        halves = (_half("pair", 0), _half("pair", 1))
-        lots = ", ".join(f"if({low} = 0, NULL, xxhash64(band, {row}, {low}))" for low in halves)
-        drawn = f"array_min(transform(array_remove(bins, 0L), pair -> least({lots})))"
-        return first_match(((f"{low} != 0", low) for low in tries), drawn)
+            tries.append(self._bin((band + offset) % self.bands, (row + turn) % self.band_rows))
+        drawn = f"array_min(transform(bins, low -> nvl2(low, xxhash64({band}, {row}, low), NULL)))"
+        return f"coalesce({', '.join(tries)}, {drawn})"
 
-    def _minimum(self, band: Sql, row: int) -> Sql:
-        return _half(f"get(bins, {band} * {self._band_pairs} + {row // 2})", row % 2)
+    def _bin(self, band: int, row: int) -> Sql:
+        return f"get(bins, {band * self.band_rows + row})"
 
 
 def _widened(line: Sql) -> Sql:
@@ -114,8 +116,8 @@ def _widened(line: Sql) -> Sql:
     return f"encode(lower({single_spaced(line)}), 'UTF-32')"
 
 
-def _half(number: Sql, place: int) -> Sql:
-    return f"shiftrightunsigned({number}, 32)" if place else f"({number} & {(1 << 32) - 1}L)"
+def _members(signed: DataFrame) -> DataFrame:
+    return signed.selectExpr("node", "explode_outer(buckets) AS bucket")
 
 
 def find_repeated_lines(docs: DataFrame, method: LineMinHash = LineMinHash()) -> DataFrame:
@@ -160,15 +162,35 @@ def _repeats(docs: DataFrame, method: LineMinHash) -> DataFrame:
     texts = found.selectExpr("node", "line AS text")
     similarity = Jaccard(method.shingles, method.percent, sketch_words=16)
     with workspace(docs.sparkSession, "repeated-lines") as work:
-        members = work.stage(method.buckets(texts.dropDuplicates(["node"])))
-        groups = link_similar(work, members, texts, similarity)
-        places = work.stage(groups.find(found.drop("line")).drop("node"))
-        firsts = summarise(places, ["root"], kept=f"min({_PLACE})", n_lines="count(*)")
-        shared = work.stage(firsts.where("n_lines > 1").drop("n_lines"))
+        signed = _signed_lines(work, texts, method)
+        groups = link_similar(work, _members(signed), texts, similarity)
+        roots = groups.parents.selectExpr("root AS node", "root")
+        copied = groups.find(signed.where("copied").select("node"))
+        repeated = work.stage(groups.parents.union(roots).union(copied).distinct())
+        places = work.stage(found.drop("line").join(repeated, "node").drop("node"))
+        firsts = work.stage(summarise(places, ["root"], kept=f"min({_PLACE})"))
         repeat = (
             f"struct(line_no, nullif(kept.doc_rank, {LAST_RANK}L) AS kept_doc_id, "
             "kept.line_no AS kept_line_no)"
         )
-        later = places.join(shared, "root").where(f"{_PLACE} != kept")
+        later = places.join(firsts, "root").where(f"{_PLACE} != kept")
         repeats = summarise(later, list(IDENTITY), repeats=f"sort_array(collect_set({repeat}))")
         return work.publish(repeats)
+
+
+def _signed_lines(work: Workspace, texts: DataFrame, method: LineMinHash) -> DataFrame:
+    """Per distinct line its ``buckets``, and whether it is ``copied`` exactly.
+
+    A line's shingles meet the same few groups again and again. Spark's fast cache of groups suits
+    that, in tasks that are small enough not to fill it.
+    """
+    conf = work.spark.conf
+    n_partitions = conf.get(_INITIAL_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions")
+    small_tasks = {
+        _INITIAL_PARTITIONS: str(_SIGNING_TASKS * int(n_partitions)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "3m",
+        "spark.sql.codegen.aggregate.map.twolevel.enabled": "true",
+    }
+    distinct = summarise(texts, ["node"], text="first(text)", copied="count(*) > 1")
+    with overridden(work.spark, small_tasks):
+        return work.stage(method.signed(distinct))

@@ -4,7 +4,8 @@ The result is what comparing every two members of every bucket would give, witho
 pairs. First each text is compared with just one of its bucket mates, which is enough to unite
 nearly all of a group of near copies. Then, in the buckets that still hold several groups, a growing
 share of the members act as pivots. A pivot meets only members of other groups, and then retires.
-A bucket is done when one group is left in it, so no bucket is capped and no link is lost.
+A bucket is done when one group is left in it, or when its only pair has been compared, so no bucket
+is capped and no link is lost.
 
 Only Spark's own functions are used.
 """
@@ -53,16 +54,17 @@ class Jaccard:
 
     def sketches(self, texts: DataFrame) -> DataFrame:
         """Per node, the size of its set and a bitmap in which each element has flipped one bit."""
-        exploded = texts.selectExpr("node", f"explode({self.elements('text')}) AS element")
+        # Spark compiles the explosion of a column, but not that of a lambda. As an outer one, it
+        # gets no filter for empty sets, which would compute them again.
+        sets = texts.selectExpr("node", f"{self.elements('text')} AS elements")
+        exploded = sets.selectExpr("node", "explode_outer(elements) AS element").dropna()
         bits = with_columns(exploded, bit=f"pmod(hash(element), {64 * self.sketch_words})")
-        by_word = summarise(
-            with_columns(bits, word="shiftright(bit, 6)"),
-            ["node", "word"],
-            n="count(*)",
-            bits="bit_xor(shiftleft(1L, bit & 63))",
+        flips = bits.selectExpr("node", "shiftright(bit, 6) word", "shiftleft(1L, bit & 63) flip")
+        words = ", ".join(
+            f"coalesce(bit_xor(flip) FILTER (WHERE word = {word}), 0L)"
+            for word in range(self.sketch_words)
         )
-        words = ", ".join(f"bit_xor(if(word = {i}, bits, 0L))" for i in range(self.sketch_words))
-        return summarise(by_word, ["node"], set_size="sum(n)", sketch=f"array({words})")
+        return summarise(flips, ["node"], set_size="count(*)", sketch=f"array({words})")
 
     def may_hold(self, one: Sql, other: Sql) -> Sql:
         """A test on two rows of :meth:`sketches` that no similar pair fails.
@@ -96,7 +98,7 @@ def link_similar(
     groups = UnionFind(work)
     groups.attach(judged.where("similar").select("high", "low"))
 
-    if (members := _in_mixed_buckets(work, groups, members)) is None:
+    if (members := _in_mixed_buckets(work, groups, members, judged)) is None:
         return groups
     undecided = texts.join(members.select("node").distinct(), "node")
     sketches = work.stage(similarity.sketches(undecided))
@@ -117,17 +119,28 @@ def link_similar(
     return groups
 
 
-def _in_mixed_buckets(work: Workspace, groups: UnionFind, members: DataFrame) -> DataFrame | None:
-    """The members of the buckets that hold several groups, or None if there are no such buckets."""
+def _in_mixed_buckets(
+    work: Workspace, groups: UnionFind, members: DataFrame, judged: DataFrame | None = None
+) -> DataFrame | None:
+    """The members of the buckets that hold several groups, or None if there are no such buckets.
+
+    A bucket whose only pair is among the ``judged`` has nothing more to give, and is left out.
+    """
     rooted = work.stage(groups.find(members.select("bucket", "node")))
     buckets = summarise(
-        summarise(rooted, ["bucket", "root"], n="count(*)"),
+        summarise(rooted, ["bucket", "root"], n="count(*)", first="min(node)", last="max(node)"),
         ["bucket"],
         n_members="sum(n)",
         n_main="max(n)",
         main_root="max_by(root, n)",
+        first="min(first)",
+        last="max(last)",
     )
-    mixed = work.stage(buckets.where("n_main < n_members"))
+    mixed = buckets.where("n_main < n_members")
+    if judged is not None:
+        is_only_pair = F.expr("n_members = 2 AND first = low AND last = high")
+        mixed = mixed.join(judged, is_only_pair, "left_anti")
+    mixed = work.stage(mixed.drop("first", "last"))
     return None if mixed.isEmpty() else work.stage(rooted.join(mixed, "bucket"))
 
 

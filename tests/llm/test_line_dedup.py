@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 from flatdock.llm.line_dedup import LineMinHash, drop_repeated_lines, find_repeated_lines
+from flatdock.llm.workspace import Workspace
 from flatdock.sources.local import local_table
 from tests.llm import brute_force
 from tests.llm.corpora import (
@@ -73,5 +74,21 @@ def test_dropping_keeps_the_columns_and_leaves_out_emptied_documents(spark, foun
     assert bag(rest.select("doc_id", "text")) == bag(expected)
 
 
+def test_a_line_that_is_like_no_other_is_stored_once(spark, monkeypatch):
+    sizes, stage = [], Workspace.stage
+
+    def counted(work, rows):
+        stored = stage(work, rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Workspace, "stage", counted)
+    docs = documents(spark, [(i, prose(i, 30, vocabulary=10**6)) for i in range(200)])
+    settings = spark.conf.getAll
+    assert find_repeated_lines(docs).where("cleaned_text = text").count() == 200
+    assert sum(sizes) == 200
+    assert spark.conf.getAll == settings
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_repeated_lines(documents(spark, [])).collect() == []

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from flatdock.llm import linking
 from flatdock.llm.linking import Jaccard, link_similar
 from flatdock.llm.union_find import UnionFind
@@ -44,6 +46,29 @@ def test_no_link_is_lost_in_a_crowded_bucket(spark, monkeypatch):
     assert found == {nodes[i]: nodes[first] for i, first in non_roots(expected).items()}
 
 
+def test_a_bucket_is_done_once_its_only_pair_is_compared(spark, monkeypatch):
+    monkeypatch.setattr(Jaccard, "sketches", lambda *_: pytest.fail("Nothing is left to sketch"))
+    rows = [(1, 0, "a b c d"), (2, 0, "a b x y"), (3, 1, "e f g h"), (4, 1, "e f g")]
+    table = local_table(spark, rows, "node bigint, bucket bigint, text string")
+    similarity = Jaccard(lambda text: f"split({text}, ' ')", 75, sketch_words=2)
+    with workspace(spark, "test") as work:
+        groups = link_similar(work, table.drop("text"), table.drop("bucket"), similarity)
+        assert dict(groups.parents.collect()) == {4: 3}
+
+
+def test_a_pair_is_linked_although_both_have_other_first_mates(spark):
+    texts = [(1, "p q"), (2, "x y"), (3, "a b c d"), (4, "a b c")]
+    members = [(1, 0), (3, 0), (2, 1), (4, 1), (3, 2), (4, 2)]
+    with workspace(spark, "test") as work:
+        groups = link_similar(
+            work,
+            local_table(spark, members, "node bigint, bucket bigint"),
+            local_table(spark, texts, "node bigint, text string"),
+            Jaccard(lambda text: f"split({text}, ' ')", 75, sketch_words=2),
+        )
+        assert dict(groups.parents.collect()) == {4: 3}
+
+
 def test_a_workspace_leaves_only_what_it_published(spark):
     settings = spark.conf.getAll
     with workspace(spark, "test") as work:
