@@ -84,6 +84,8 @@ class LineMinHash:
         """Per text its ``bins``: 32-bit minima, with null for an empty bin.
 
         Groups cost more than columns, so shingles are grouped by the few rows, not by the bands.
+        Every hash aggregate holds pages of memory until its task ends, so there is only one: the
+        rows are put together as arrays, for which Spark needs just a sort.
         """
         wide = texts.selectExpr(*keys, f"{_widened('text')} AS wide")
         placed = with_columns(wide, at=f"explode_outer({self._starts})")
@@ -94,9 +96,11 @@ class LineMinHash:
             "shiftrightunsigned(hash, 32) AS value",
         )
         rows, bands = range(self.band_rows), range(self.bands)
-        minima = {f"min{band}": f"min(value) FILTER (WHERE band = {band})" for band in bands}
-        bins = ", ".join(f"min({low}) FILTER (WHERE row = {row})" for low in minima for row in rows)
-        return summarise(summarise(binned, [*keys, "row"], **minima), keys, bins=f"array({bins})")
+        minima = ", ".join(f"min(value) FILTER (WHERE band = {band})" for band in bands)
+        by_row = summarise(binned, [*keys, "row"], minima=f"array({minima})")
+        empty = f"array_repeat(bigint(NULL), {self.bands})"
+        bins = (f"coalesce(first(minima) FILTER (WHERE row = {row}), {empty})" for row in rows)
+        return summarise(by_row, keys, bins=f"concat({', '.join(bins)})")
 
     def _own_or_borrowed(self, band: int, row: int) -> Sql:
         """The minimum of this bin, or else of the first lender that has one."""
@@ -108,7 +112,7 @@ class LineMinHash:
         return f"coalesce({', '.join(tries)}, {drawn})"
 
     def _bin(self, band: int, row: int) -> Sql:
-        return f"get(bins, {band * self.band_rows + row})"
+        return f"get(bins, {row * self.bands + band})"
 
 
 def _widened(line: Sql) -> Sql:

@@ -14,7 +14,7 @@ from tests.llm.corpora import (
     prose,
     with_clashing_columns,
 )
-from tests.support.frames import bag, plan_text
+from tests.support.frames import bag, plan_nodes, plan_text
 
 NOTICE, LONG = prose("notice", 60), prose("long", 15_000)
 EDGE = prose("edge", 30, vocabulary=10**6).replace(" ", "語")[:107]
@@ -66,6 +66,16 @@ def test_bands_propose_nearly_all_pairs_at_the_threshold(spark, n_shingles):
     assert "Python" not in plan_text(buckets)
 
 
+def test_signing_holds_the_memory_of_only_one_hash_aggregate(spark):
+    rows = [(1, "ok"), (2, " OK"), (3, "no")]
+    signed = LineMinHash().signed(local_table(spark, rows, "node bigint, text string"))
+    # Spark plans an aggregate as a partial and a final step.
+    assert sum(name.endswith("HashAggregate") for name in plan_nodes(signed)) == 2
+    buckets = {node: set(buckets) for node, buckets in signed.collect()}
+    assert len(buckets[1]) == LineMinHash().bands
+    assert buckets[1] == buckets[2] and buckets[1].isdisjoint(buckets[3])
+
+
 def test_dropping_keeps_the_columns_and_leaves_out_emptied_documents(spark, found):
     docs = with_clashing_columns(documents(spark, ROWS))
     rest = drop_repeated_lines(docs)
