@@ -46,6 +46,34 @@ def test_no_link_is_lost_in_a_crowded_bucket(spark, monkeypatch):
     assert found == {nodes[i]: nodes[first] for i, first in non_roots(expected).items()}
 
 
+def test_a_large_group_is_laid_out_once_and_meets_only_its_bucket_mates(spark, monkeypatch):
+    shared = [f"w{i}" for i in range(20)]
+    texts = [" ".join([*shared, f"a{i}", f"b{i}", f"c{i}"]) for i in range(40)]
+    # Texts 40 and 41 are similar only to 38 and 39, and 41 shares no bucket with 39.
+    texts += [text.split(" ", 3)[3] for text in texts[38:]]
+    nodes = [i * (2**64 // len(texts)) - 2**63 for i in range(len(texts))]
+    members = [(node, band) for node in nodes if node != nodes[39] for band in range(16)]
+    members += [(node, 16) for node in nodes if node != nodes[41]]
+    table = local_table(spark, zip(nodes, texts), "node bigint, text string")
+    n_sketches, join = [], type(table).join
+
+    def counted(left, right, *args):
+        n_sketches.extend(side.count() for side in (left, right) if "sketch" in side.columns)
+        return join(left, right, *args)
+
+    monkeypatch.setattr(type(table), "join", counted)
+    monkeypatch.setattr(linking, "_TILE_MEMBERS", 16)
+    with workspace(spark, "test") as work:
+        groups = link_similar(
+            work,
+            local_table(spark, members, "node bigint, bucket bigint"),
+            table,
+            Jaccard(lambda text: f"split({text}, ' ')", 75, sketch_words=2),
+        )
+        assert dict(groups.parents.collect()) == dict.fromkeys(nodes[1:41], nodes[0])
+    assert max(n_sketches) == 40 + sum(node in nodes[40:] for node, _ in members)
+
+
 def test_a_bucket_is_done_once_its_only_pair_is_compared(spark, monkeypatch):
     monkeypatch.setattr(Jaccard, "sketches", lambda *_: pytest.fail("Nothing is left to sketch"))
     rows = [(1, 0, "a b c d"), (2, 0, "a b x y"), (3, 1, "e f g h"), (4, 1, "e f g")]
