@@ -36,6 +36,8 @@ _LENDERS = 6
 # Signing takes up to this many tasks for each of the session's shuffle partitions.
 _SIGNING_TASKS = 4
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# The working tables hold hashes, for which Parquet would build dictionaries only to discard them.
+_NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -52,9 +54,8 @@ class LineMinHash:
     band_rows: int = 5
 
     def shingles(self, line: Sql) -> Sql:
-        """The 64-bit hashes of all distinct shingles of a line."""
-        hashes = f"transform({self._starts}, at -> {self._hash})"
-        return f"array_distinct({bind('wide', _widened(line), hashes)})"
+        """The 64-bit hashes of all shingles of a line."""
+        return bind("wide", _widened(line), f"transform({self._starts}, at -> {self._hash})")
 
     def buckets(self, texts: DataFrame) -> DataFrame:
         """A row of ``node`` and ``bucket`` per band. Rows stay in the partition of their node."""
@@ -103,13 +104,17 @@ class LineMinHash:
         return summarise(by_row, keys, bins=f"concat({', '.join(bins)})")
 
     def _own_or_borrowed(self, band: int, row: int) -> Sql:
-        """The minimum of this bin, or else of the first lender that has one."""
-        tries = [self._bin(band, row)]
+        """The minimum of this bin, or else of the first lender that has one.
+
+        Lenders are seldom needed. Inside a lambda, no task has to generate code for them.
+        """
+        tries = []
         for turn in range(1, _LENDERS + 1):
             offset = hashlib.sha256(f"{row} {turn}".encode()).digest()[0]
             tries.append(self._bin((band + offset) % self.bands, (row + turn) % self.band_rows))
         drawn = f"array_min(transform(bins, low -> nvl2(low, xxhash64({band}, {row}, low), NULL)))"
-        return f"coalesce({', '.join(tries)}, {drawn})"
+        borrowed = bind("bins", "bins", f"coalesce({', '.join(tries)}, {drawn})")
+        return f"coalesce({self._bin(band, row)}, {borrowed})"
 
     def _bin(self, band: int, row: int) -> Sql:
         return f"get(bins, {row * self.bands + band})"
@@ -165,7 +170,8 @@ def _repeats(docs: DataFrame, method: LineMinHash) -> DataFrame:
     found = with_columns(split.where(has_word("line")), node="xxhash64(line)")
     texts = found.selectExpr("node", "line AS text")
     similarity = Jaccard(method.shingles, method.percent, sketch_words=16)
-    with workspace(docs.sparkSession, "repeated-lines") as work:
+    spark = docs.sparkSession
+    with overridden(spark, _NO_DICTIONARIES), workspace(spark, "repeated-lines") as work:
         signed = _signed_lines(work, texts, method)
         groups = link_similar(work, _members(signed), texts, similarity)
         roots = groups.parents.selectExpr("root AS node", "root")

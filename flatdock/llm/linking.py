@@ -41,7 +41,7 @@ _SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 class Jaccard:
     """Texts are similar if their sets share at least ``percent`` of their union.
 
-    ``elements`` turns a text into the array of its distinct elements. A sketch has
+    ``elements`` turns a text into the array of its elements, which may repeat. A sketch has
     ``sketch_words`` times 64 bits, and is sharp for sets of up to about as many elements.
     """
 
@@ -50,21 +50,28 @@ class Jaccard:
     sketch_words: int
 
     def verdicts(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """``pairs`` with whether the full sets of their texts are ``similar``."""
+        """``pairs`` with whether the full sets of their texts are ``similar``.
+
+        Counting repeats only makes a pair look more alike, so they are taken out only for the pairs
+        that pass with them.
+        """
         # The pivot's text is attached first, so that the costly step is spread by the other end.
         both = pairs
         for end in _PAIR:
             both = both.join(texts.selectExpr(f"node AS {end}", f"text AS {end}_text"), end)
         sets = with_columns(both, one=self.elements("low_text"), other=self.elements("high_text"))
-        shared = f"{100 + self.percent}L * size(array_intersect(one, other))"
-        similar = f"{shared} >= {self.percent}L * (size(one) + size(other)) AS similar"
-        return sets.selectExpr(*pairs.columns, similar)
+        united = with_columns(sets, needed=f"{100 + self.percent}L * size(array_union(one, other))")
+        similar = (
+            "100L * (size(one) + size(other)) >= needed AND "
+            "100L * (size(array_distinct(one)) + size(array_distinct(other))) >= needed AS similar"
+        )
+        return united.selectExpr(*pairs.columns, similar)
 
     def sketches(self, texts: DataFrame) -> DataFrame:
         """Per node, the size of its set and a bitmap in which each element has flipped one bit."""
         # Spark compiles the explosion of a column, but not that of a lambda. As an outer one, it
         # gets no filter for empty sets, which would compute them again.
-        sets = texts.selectExpr("node", f"{self.elements('text')} AS elements")
+        sets = texts.selectExpr("node", f"array_distinct({self.elements('text')}) AS elements")
         exploded = sets.selectExpr("node", "explode_outer(elements) AS element").dropna()
         bits = with_columns(exploded, bit=f"pmod(hash(element), {64 * self.sketch_words})")
         flips = bits.selectExpr("node", "shiftright(bit, 6) word", "shiftleft(1L, bit & 63) flip")

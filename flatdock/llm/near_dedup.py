@@ -49,11 +49,11 @@ class MinMaxHash:
             raise ValueError("Sizes must be positive, and the number of bands even")
 
     def shingles(self, text: Sql) -> Sql:
-        """The set of a text that has words."""
+        """All shingles of a text that has words."""
         lowered = f"translate({text}, '{_CAPITALS}', '{_CAPITALS.lower()}')"
         starts = f"sequence(1, greatest(size(words) - {self.shingle_words - 1}, 1))"
         each = f"transform({starts}, i -> concat_ws(' ', slice(words, i, {self.shingle_words})))"
-        return bind("words", words(lowered), f"array_distinct({each})")
+        return bind("words", words(lowered), each)
 
     def signatures(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of shingles, and its row of minima followed by maxima."""

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from flatdock.llm.line_dedup import LineMinHash, drop_repeated_lines, find_repeated_lines
@@ -100,5 +101,20 @@ def test_a_line_that_is_like_no_other_is_stored_once(spark, monkeypatch):
     assert spark.conf.getAll == settings
 
 
+def test_hashes_are_stored_without_dictionaries(spark, monkeypatch):
+    has_dictionary, stage = set(), Workspace.stage
+
+    def inspected(work, rows):
+        stored = stage(work, rows)
+        for footer in map(pq.read_metadata, stored.inputFiles()):
+            for group in footer.to_dict()["row_groups"]:
+                has_dictionary.update(column["has_dictionary_page"] for column in group["columns"])
+        return stored
+
+    monkeypatch.setattr(Workspace, "stage", inspected)
+    find_repeated_lines(documents(spark, [(1, NOTICE), (2, NOTICE.upper())]))
+    assert has_dictionary == {False}
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_repeated_lines(documents(spark, [])).collect() == []

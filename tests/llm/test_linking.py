@@ -29,6 +29,17 @@ def test_union_find_joins_chains_stars_and_later_links(spark):
     assert found == non_roots(brute_force.components(range(2000), first + second))
 
 
+def test_an_element_counts_once_however_often_a_text_repeats_it(spark):
+    texts = ["a b c d", "a b c", "a a a a a a b c", "a b a b a b", "a b x y", "d c b a d c b a"]
+    table = local_table(spark, enumerate(texts), "node bigint, text string")
+    pairs = table.where("node > 0").selectExpr("0L AS low", "node AS high")
+    similarity = Jaccard(lambda text: f"split({text}, ' ')", 75, sketch_words=2)
+    verdicts = similarity.verdicts(pairs, table).select("high", "similar")
+    assert dict(verdicts.collect()) == {1: True, 2: True, 3: False, 4: False, 5: True}
+    sketches = {node: rest for node, *rest in similarity.sketches(table).collect()}
+    assert sketches[0] == sketches[5] and sketches[1] == sketches[2]
+
+
 def test_no_link_is_lost_in_a_crowded_bucket(spark, monkeypatch):
     monkeypatch.setattr(linking, "_TILE_MEMBERS", 16)
     texts = [edited(prose("copies", 40), i % 40, mark=f"m{i}") for i in range(90)]
